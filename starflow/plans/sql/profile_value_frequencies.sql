@@ -1,6 +1,8 @@
 -- with: landed_tickets as raw_tickets, feed_fields, cells
 WITH spelled AS (
-    SELECT field_name, upper(as_text) AS category, present, count(*) AS uses
+    SELECT
+        field_name, if(kind = 'gender', as_text, upper(stripped)) AS category, present,
+        count(*) AS uses
     FROM cells
     WHERE as_text IS NOT NULL
         AND field_name NOT IN ('airline_code', 'flight_number', 'seat', 'passenger_id')

@@ -141,7 +141,8 @@ class Table:
     def _no_rows(self) -> DataFrame:
         if self.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return self.spark.range(1).limit(0).to(self.schema)
+        columns = (f"cast(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
+        return self.spark.sql(f"SELECT {', '.join(columns)} LIMIT 0")
 
 
 def output_folder(spark: SparkSession, output: str | None, label: str) -> str:

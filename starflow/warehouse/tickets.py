@@ -86,9 +86,8 @@ def stage(paired: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     cleaned = _cleaned(paired, FIELDS, [*others, *_raw_copies(FIELDS.values())], rules)
     copies = ", ".join(f"raw_{name}" for name in FIELDS)
     raw = f"map_from_arrays(array({', '.join(map(literal, FIELDS))}), array({copies}))"
-    return cleaned.selectExpr("*", f"{_is_valid(_CHECKED_FIELDS, rules)} AS is_valid").selectExpr(
-        f"* EXCEPT ({copies})", f"if(is_valid, NULL, {raw}) AS raw"
-    )
+    checked = project_wide(cleaned, ["*"], {"is_valid": _is_valid(_CHECKED_FIELDS, rules)})
+    return checked.selectExpr(f"* EXCEPT ({copies})", f"if(is_valid, NULL, {raw}) AS raw")
 
 
 def with_faults(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
