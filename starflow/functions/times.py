@@ -33,7 +33,7 @@ def _shape(pattern: str) -> str:
     def part(found: re.Match) -> str:
         symbol = found.group()
         if not symbol.isalpha():
-            return re.escape(symbol)
+            return re.escape(symbol.strip("'"))
         if symbol == "yyyy":
             return "(?!0000)[0-9]{4}"
         if symbol == "a":
@@ -42,7 +42,7 @@ def _shape(pattern: str) -> str:
             return f"[0-9]{{{len(symbol)},2}}"
         raise ValueError(f"unsupported symbol {symbol!r} in time pattern {pattern!r}")
 
-    return re.sub(r"(.)\1*", part, pattern)
+    return re.sub(r"'[^']+'|(.)\1*", part, pattern)
 
 
 def time_by_pattern(text: str, pattern: str) -> str:

@@ -1,5 +1,6 @@
 """The dollar fare to expect for a ticket, to fill in or to question the seller's estimate."""
 
+import logging
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression
@@ -11,6 +12,8 @@ from starflow.sources.scratch import materialize
 from starflow.sources.table import output_folder, publish_table
 from starflow.warehouse.store import open_star
 
+log = logging.getLogger(__name__)
+
 _ENDS = "origin_airport_key, destination_airport_key"
 _LEAD_DAYS = "datediff(departure_date, booking_date)"
 
@@ -53,7 +56,8 @@ def fare_model(
     training = examples.where("is_past AND price_usd > 0").selectExpr("*", "ln(price_usd) AS label")
     size, median = training.selectExpr("count(*)", "percentile_approx(price_usd, 0.5)").first()
     if not size:
-        raise ValueError(f"no fact with a price departs before {cutoff}")
+        log.warning("no fact with a price departs before %s; predicting 0", cutoff)
+        return examples.where("NOT is_past").selectExpr("fact_key", "price_usd", "0D AS predicted_usd")
 
     regression = LinearRegression(
         regParam=_PRIOR_ROWS / size, standardization=False, maxIter=_ITERATIONS, solver="l-bfgs"

@@ -3,6 +3,15 @@
 from dataclasses import dataclass
 from enum import Enum, auto
 
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    TimestampNTZType,
+)
+
 from starflow.functions.numbers import decimal_comma_number, number, whole
 from starflow.functions.text import MISSING_TOKENS, fold, if_present, is_present, recode, strip
 from starflow.functions.times import DECLARED_PATTERNS, parse_time
@@ -34,6 +43,15 @@ class Kind(Enum):
     IDENTIFIER = auto()
 
 
+_TYPES = {
+    Kind.TIME: TimestampNTZType(),
+    Kind.NUMBER: DoubleType(),
+    Kind.PRICE: DoubleType(),
+    Kind.COUNT: IntegerType(),
+    Kind.IDENTIFIER: LongType(),
+}
+
+
 @dataclass(frozen=True)
 class Field:
     """One feed field.
@@ -48,9 +66,14 @@ class Field:
     strict: bool = False
     required_if: str | None = None
 
+    @property
+    def type(self) -> DataType:
+        """The type of the cleaned value."""
+        return _TYPES.get(self.kind, StringType())
+
     @property
     def is_text(self) -> bool:
-        return self.width is not None
+        return self.kind not in _TYPES
 
     @property
     def can_be_faulty(self) -> bool:

@@ -2,16 +2,7 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql.types import (
-    DataType,
-    DateType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import DataType, DateType, IntegerType, LongType, StructField, StructType
 
 from starflow.model.feeds import FIELDS
 
@@ -72,8 +63,10 @@ class Role:
     field: str
 
 
-def _text(name: str, field: str, required: bool = False) -> Column:
-    return Column(name, StringType(), field, required=required, width=FIELDS[field].width)
+def _loaded(name: str, field: str | None = None, required: bool = False) -> Column:
+    """A column with the type and width of a feed field, by default the one of its name."""
+    source = FIELDS[field or name]
+    return Column(name, source.type, source.name, required=required, width=source.width)
 
 
 def _dimension(name: str, key: str, natural_key: Column, *attributes: Column) -> Dimension:
@@ -82,23 +75,23 @@ def _dimension(name: str, key: str, natural_key: Column, *attributes: Column) ->
 
 
 def _lookup(name: str, field: str) -> Dimension:
-    return _dimension(name, "member_key", _text("member_value", field))
+    return _dimension(name, "member_key", _loaded("member_value", field))
 
 
 AIRLINE = _dimension(
     "airline",
     "airline_key",
-    _text("airline_code", "airline_code"),
-    _text("airline_name", "airline_name", required=True),
+    _loaded("airline_code"),
+    _loaded("airline_name", required=True),
 )
-AIRPORT = _dimension("airport", "airport_key", _text("airport_code", "origin_airport"))
+AIRPORT = _dimension("airport", "airport_key", _loaded("airport_code", "origin_airport"))
 PASSENGER = _dimension(
     "passenger",
     "passenger_key",
-    _text("passenger_id", "passenger_id"),
-    _text("gender", "passenger_gender"),
-    Column("age", IntegerType(), "passenger_age"),
-    _text("nationality", "passenger_nationality"),
+    _loaded("passenger_id"),
+    _loaded("gender", "passenger_gender"),
+    _loaded("age", "passenger_age"),
+    _loaded("nationality", "passenger_nationality"),
 )
 DATE = _dimension(
     "date",
@@ -142,21 +135,21 @@ ROLES = (
 ROLE_BY_KEY = {role.key: role for role in ROLES}
 
 MEASURES = (
-    Column("duration_min", DoubleType(), "duration_min"),
-    Column("delay_min", DoubleType(), "delay_min"),
-    Column("ticket_price", DoubleType(), "ticket_price"),
-    Column("price_usd", DoubleType(), "ticket_price_usd_est"),
-    Column("bags_total", IntegerType(), "bags_total"),
-    Column("bags_checked", IntegerType(), "bags_checked"),
+    _loaded("duration_min"),
+    _loaded("delay_min"),
+    _loaded("ticket_price"),
+    _loaded("price_usd", "ticket_price_usd_est"),
+    _loaded("bags_total"),
+    _loaded("bags_checked"),
 )
 
 FACT = ModelTable(
     "fact_flight",
     (
         Column("fact_key", LongType()),
-        Column("record_id", LongType(), "record_id", required=True),
-        _text("flight_number", "flight_number"),
-        _text("seat", "seat"),
+        _loaded("record_id", required=True),
+        _loaded("flight_number"),
+        _loaded("seat"),
         *(Column(role.key, LongType()) for role in ROLES),
         *MEASURES,
     ),

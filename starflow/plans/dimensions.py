@@ -106,8 +106,7 @@ def _load(
         extend_dimensions(warehouse, tickets, dimensions, load_id, scratch)
 
     def flagged(dimension: Dimension) -> DataFrame:
-        table = warehouse.table(dimension.table)
-        added = table.read_commits([c for c in table.commits() if c.label == load_id])
+        added = warehouse.table(dimension.table).read_labelled(load_id)
         stored = before[dimension].selectExpr("*", "FALSE AS is_new")
         return stored.unionByName(added.selectExpr("*", "TRUE AS is_new"))
 

@@ -26,7 +26,7 @@ from starflow.sources.scratch import materialize
 
 _BLOCK = ["file_name", "section", "block"]
 _IS_BLANK = "(trim(line_text) = '')"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def restore_files(archived: DataFrame, folder: str) -> None:

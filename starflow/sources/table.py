@@ -91,6 +91,10 @@ class Table:
         folders = [f"{self.path}/{commit.folder}" for commit in commits]
         return self.spark.read.load(folders, "parquet", self.schema, **options)
 
+    def read_labelled(self, label: str) -> DataFrame:
+        """The rows of the commit with this label; none if there is no such commit."""
+        return self.read_commits([commit for commit in self.commits() if commit.label == label])
+
     def read_history(self) -> DataFrame:
         """The rows of the current commits, with a ``commit`` column that sorts by age."""
         commits = self.current_commits()

@@ -1,5 +1,5 @@
 """Continuous versions of the ingest, the load and some reports, on Structured Streaming.
 
-``sinks`` turns streams into writers that the caller starts with any trigger. ``replay`` runs them
+``sinks`` turns streams into jobs that the caller starts with any trigger. ``replay`` runs them
 over rows that have already landed.
 """

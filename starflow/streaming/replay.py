@@ -8,14 +8,13 @@ job's table as it is at the end, and needs an ``output`` folder that no replay h
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from starflow.model.feeds import BOOKINGS, FLIGHTS
 from starflow.sources import files
 from starflow.sources.datasets import read_archived_lines, read_feed, read_feeds
 from starflow.sources.delimited import restore_files
 from starflow.sources.scratch import temporary_folder
-from starflow.sources.table import Table, output_folder
+from starflow.sources.table import output_folder
 from starflow.streaming import sinks
 from starflow.warehouse.store import Warehouse
 from starflow.warehouse.tickets import clean, pair
@@ -23,18 +22,18 @@ from starflow.warehouse.tickets import clean, pair
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The cleaned rows of all flight files, each file ingested once as it lands."""
-    staging = Table(spark, _new_target(spark, output, "staged_flights"))
+    target = _new_target(spark, output, "staged_flights")
     lines = read_archived_lines(spark, data_dir, FLIGHTS)
     with temporary_folder(spark, "landing") as landing:
         for wave in _waves(lines.select("file_name").distinct(), "hash(file_name)"):
             restore_files(lines.where(wave), landing)
-            _catch_up(sinks.ingest_flight_files(spark, landing, staging, in_parts=True))
-    return staging.read()
+            staged = sinks.ingest_flight_files(spark, landing, target, in_parts=True).catch_up()
+    return staged.read()
 
 
 def stream_pair_feeds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The tickets whose two rows both arrived. The feeds are replayed in opposite orders."""
-    tickets = Table(spark, _new_target(spark, output, "paired_tickets"))
+    target = _new_target(spark, output, "paired_tickets")
     flights, bookings = read_feeds(spark, data_dir)
     route = ["origin_airport", "destination_airport"]
     flight_fields = ["record_id", "airline_code", *route, "departure_datetime"]
@@ -43,7 +42,7 @@ def stream_pair_feeds(spark: SparkSession, data_dir: str, output: str | None = N
     streams = zip(_replay(flights, waves), _replay(bookings, waves[::-1]), strict=True)
     for flight_rows, booking_rows in streams:
         sides = clean(flight_rows, flight_fields), clean(booking_rows, booking_fields)
-        _catch_up(sinks.pair_feeds(*sides, tickets))
+        tickets = sinks.pair_feeds(*sides, target).catch_up()
     return tickets.read()
 
 
@@ -51,11 +50,12 @@ def stream_warehouse_load(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The facts of a warehouse that was loaded batch by batch, with their members' values."""
-    warehouse = Warehouse(spark, _new_target(spark, output, "warehouse")).create()
+    target = _new_target(spark, output, "warehouse")
     flights, bookings = read_feeds(spark, data_dir)
     waves = [pair(flights.where(w), bookings.where(w)) for w in _waves(flights, "row_pos")]
     for tickets in _land(waves):
-        _catch_up(sinks.load_warehouse(tickets, warehouse))
+        sinks.load_warehouse(tickets, target).catch_up()
+    warehouse = Warehouse(spark, target)
     trip = ("airline_name", "origin", "destination", "departure_date")
     traveller = ("passenger_id", "gender")
     facts = warehouse.label(warehouse.facts(), *trip, *traveller, "status", how="left")
@@ -68,11 +68,10 @@ def stream_latest_ticket(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Each ticket's current state. Later rows are replayed first, and must not be overwritten."""
-    path = _new_target(spark, output, "current_tickets")
-    current = Table(spark, path, key=sinks.CURRENT_TICKET_KEY)
+    target = _new_target(spark, output, "current_tickets")
     flights = read_feed(spark, data_dir, FLIGHTS)
     for rows in _replay(flights, _waves(flights, "row_pos")[::-1]):
-        _catch_up(sinks.keep_latest_tickets(rows, current))
+        current = sinks.keep_latest_tickets(rows, target).catch_up()
     return current.read()
 
 
@@ -80,23 +79,22 @@ def stream_airline_daily_status(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Delays and cancellations per airline and day, corrected as late rows come in."""
-    result = Table(spark, _new_target(spark, output, "daily_status"), key=sinks.DAILY_STATUS_KEY)
+    target = _new_target(spark, output, "daily_status")
     flights = read_feed(spark, data_dir, FLIGHTS)
     for rows in _replay(flights, _waves(flights, "row_pos")):
-        _catch_up(sinks.keep_daily_status(rows, result))
-    return result.read()
+        days = sinks.keep_daily_status(rows, target).catch_up()
+    return days.read()
 
 
 def stream_revenue_windows(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Revenue per currency over seven-day windows of booking time, one from every midnight."""
-    path = _new_target(spark, output, "revenue_windows")
-    result = Table(spark, path, key=sinks.REVENUE_WINDOW_KEY)
+    target = _new_target(spark, output, "revenue_windows")
     bookings = read_feed(spark, data_dir, BOOKINGS)
     for rows in _replay(bookings, _waves(bookings, "row_pos")):
-        _catch_up(sinks.keep_revenue_windows(rows, result))
-    return result.read()
+        weeks = sinks.keep_revenue_windows(rows, target).catch_up()
+    return weeks.read()
 
 
 def _new_target(spark: SparkSession, output: str | None, name: str) -> str:
@@ -123,7 +121,3 @@ def _land(waves: list[DataFrame]) -> Iterator[DataFrame]:
         for wave in waves:
             wave.write.mode("append").parquet(landing)
             yield spark.readStream.schema(wave.schema).parquet(landing)
-
-
-def _catch_up(writer: DataStreamWriter) -> None:
-    writer.trigger(availableNow=True).start().awaitTermination()

@@ -1,4 +1,4 @@
-"""Streaming jobs. Each takes streams and its target, and returns a writer ready to start.
+"""Streaming jobs. Each takes streams and a target folder, and returns a job ready to start.
 
 A micro-batch is written as a commit labelled with its number, so a batch that is replayed after
 a failure adds nothing. The checkpoint lies inside the target, which keeps the two in step. No job
@@ -6,13 +6,15 @@ uses a watermark: feed rows arrive months out of order, and none may be dropped.
 """
 
 from collections.abc import Callable
-from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starflow.functions.sums import rounded, total
 from starflow.model.feeds import FLIGHTS, LATE_AFTER_DAYS
+from starflow.model.star import FACT
 from starflow.operators.grouping import aggregate
 from starflow.sources.delimited import CsvFiles, lines_of_scan, scan_text
 from starflow.sources.scratch import materialize, temporary_folder
@@ -21,40 +23,51 @@ from starflow.warehouse.load import Load
 from starflow.warehouse.store import Warehouse
 from starflow.warehouse.tickets import clean
 
-# The keys of the tables that are kept current.
-CURRENT_TICKET_KEY = ("record_id",)
-DAILY_STATUS_KEY = ("airline_code", "departure_date")
-REVENUE_WINDOW_KEY = ("currency", "window_start")
-
 # A table that is kept current is rewritten once reading it has to merge this many commits.
 _COMPACT_OVER = 32
 
 
+class StreamingJob(NamedTuple):
+    """A ``writer`` to start with any trigger, and the ``table`` that it fills."""
+
+    writer: DataStreamWriter
+    table: Table
+
+    def catch_up(self) -> Table:
+        """Start from the checkpoint, process all that has arrived, and stop."""
+        self.writer.trigger(availableNow=True).start().awaitTermination()
+        return self.table
+
+
 def ingest_flight_files(
-    spark: SparkSession, landing_folder: str, staging: Table, in_parts: bool = False
-) -> DataStreamWriter:
+    spark: SparkSession, landing_folder: str, target: str, in_parts: bool = False
+) -> StreamingJob:
     """Clean each flight file that lands whole in a folder, and append its rows to a table."""
+    fields = [StructField(field.name, field.type) for field in FLIGHTS.fields]
+    staging = Table(spark, target, StructType([StructField("file_name", StringType()), *fields]))
 
     def ingest(batch: DataFrame, label: str) -> None:
         with temporary_folder(spark, "ingest") as scratch:
             files = CsvFiles(lines_of_scan(batch), FLIGHTS.separator, FLIGHTS.field_names, scratch)
             staging.append(clean(files.rows(), FLIGHTS.field_names, keep=["file_name"]), label)
 
-    return _writer(scan_text(spark.readStream, landing_folder, in_parts), staging.path, ingest)
+    lines = scan_text(spark.readStream, landing_folder, in_parts)
+    return StreamingJob(_writer(lines, target, ingest), staging)
 
 
-def pair_feeds(flights: DataFrame, bookings: DataFrame, tickets: Table) -> DataStreamWriter:
+def pair_feeds(flights: DataFrame, bookings: DataFrame, target: str) -> StreamingJob:
     """Append a ticket to a table as soon as both rows of its ``row_pos`` have arrived.
 
     Without a watermark, a stream-to-stream join would keep every row in its state for ever. Here
-    only rows that still lack their partner are kept, in a table beside the tickets.
+    only rows that still lack their partner are kept, in the table :func:`unpaired_rows`.
     """
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.selectExpr("row_pos", f"struct(* EXCEPT (row_pos)) AS {name}")
 
     arrivals = side(flights, "flight").unionByName(side(bookings, "booking"), True)
-    waiting = Table(tickets.spark, f"{tickets.path}_waiting", arrivals.schema)
+    tickets = Table(arrivals.sparkSession, target)
+    waiting = unpaired_rows(arrivals.sparkSession, target, arrivals.schema)
 
     def pair_up(batch: DataFrame, label: str) -> None:
         with temporary_folder(tickets.spark, "pairing") as scratch:
@@ -66,15 +79,25 @@ def pair_feeds(flights: DataFrame, bookings: DataFrame, tickets: Table) -> DataS
             paired = tickets.append(pairs, label)
             waiting.replace(rows.join(paired.select("row_pos"), "row_pos", "anti"), label)
 
-    return _writer(arrivals, tickets.path, pair_up)
+    return StreamingJob(_writer(arrivals, target, pair_up), tickets)
+
+
+def unpaired_rows(spark: SparkSession, target: str, schema: StructType | None = None) -> Table:
+    """The rows that :func:`pair_feeds` holds back for a target until their partner comes."""
+    return Table(spark, f"{target}/_unpaired", schema)
+
+
+def load_warehouse(tickets: DataFrame, target: str) -> StreamingJob:
+    """Load each batch of raw tickets into a warehouse: quarantine, unseen members, then facts."""
+    warehouse = Warehouse(tickets.sparkSession, target).create()
 
+    def load(batch: DataFrame, label: str) -> None:
+        Load(warehouse, label).run(batch)
 
-def load_warehouse(tickets: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Load each batch of raw tickets: quarantine, then unseen members, then facts."""
-    return _writer(tickets, warehouse.location, lambda batch, label: Load(warehouse, label).run(batch))
+    return StreamingJob(_writer(tickets, target, load), warehouse.table(FACT.table))
 
 
-def keep_latest_tickets(flights: DataFrame, current: Table) -> DataStreamWriter:
+def keep_latest_tickets(flights: DataFrame, target: str) -> StreamingJob:
     """Keep each ticket's last version, by position and not by arrival, and how often it came.
 
     There is a row per ticket, too many for a state store, so the table itself is the state.
@@ -90,7 +113,7 @@ def keep_latest_tickets(flights: DataFrame, current: Table) -> DataStreamWriter:
         "1L AS times_seen",
         "delivered_on AS first_delivered_on",
     )
-    current = replace(current, schema=versions.schema, key=CURRENT_TICKET_KEY)
+    current = Table(flights.sparkSession, target, versions.schema, key=["record_id"])
 
     def upsert(batch: DataFrame, label: str) -> None:
         with temporary_folder(current.spark, "versions") as scratch:
@@ -98,7 +121,7 @@ def keep_latest_tickets(flights: DataFrame, current: Table) -> DataStreamWriter:
             known = current.read().join(arrived.select("record_id").distinct(), "record_id", "semi")
             merged = aggregate(
                 known.unionByName(arrived),
-                CURRENT_TICKET_KEY,
+                current.key,
                 "max_by(struct(last_pos, status, departure_datetime, delay_min), last_pos) AS last",
                 "sum(times_seen) AS times_seen",
                 "min(first_delivered_on) AS first_delivered_on",
@@ -106,10 +129,10 @@ def keep_latest_tickets(flights: DataFrame, current: Table) -> DataStreamWriter:
             current.append(merged.selectExpr("record_id", "last.*", *merged.columns[2:]), label)
         current.compact(when_over=_COMPACT_OVER)
 
-    return _writer(versions, current.path, upsert)
+    return StreamingJob(_writer(versions, target, upsert), current)
 
 
-def keep_daily_status(flights: DataFrame, result: Table) -> DataStreamWriter:
+def keep_daily_status(flights: DataFrame, target: str) -> StreamingJob:
     """Keep delays, cancellations and late rows current per airline and departure date."""
     fields = ["airline_code", "departure_datetime", "status", "delay_min"]
     rows = clean(flights, fields, keep=["delivered_on"]).dropna(subset=fields[:2])
@@ -122,10 +145,10 @@ def keep_daily_status(flights: DataFrame, result: Table) -> DataStreamWriter:
         "avg(if(delay_min > 0, delay_min, NULL)) AS avg_delay_min",
         f"count_if(datediff(delivered_on, departure_date) > {LATE_AFTER_DAYS}) AS late_rows",
     )
-    return _keep_current(days, replace(result, key=DAILY_STATUS_KEY))
+    return _keep_current(days, target, key=["airline_code", "departure_date"])
 
 
-def keep_revenue_windows(bookings: DataFrame, result: Table) -> DataStreamWriter:
+def keep_revenue_windows(bookings: DataFrame, target: str) -> StreamingJob:
     """Keep tickets and revenue current per currency and sliding week of booking time."""
     fields = ["currency", "booking_datetime", "ticket_price"]
     windows = aggregate(
@@ -135,11 +158,12 @@ def keep_revenue_windows(bookings: DataFrame, result: Table) -> DataStreamWriter
         f"{rounded(total('ticket_price'))} AS revenue",
     )
     weeks = windows.selectExpr("currency", "date(week.start) AS window_start", "tickets", "revenue")
-    return _keep_current(weeks, replace(result, key=REVENUE_WINDOW_KEY))
+    return _keep_current(weeks, target, key=["currency", "window_start"])
 
 
-def _keep_current(aggregated: DataFrame, result: Table) -> DataStreamWriter:
+def _keep_current(aggregated: DataFrame, target: str, key: list[str]) -> StreamingJob:
     """Upsert the rows of a streaming aggregation that each batch changed."""
+    result = Table(aggregated.sparkSession, target, aggregated.schema, key)
 
     def upsert(changed: DataFrame, label: str) -> None:
         if result.has(label):
@@ -148,11 +172,11 @@ def _keep_current(aggregated: DataFrame, result: Table) -> DataStreamWriter:
         result.append(changed, label)
         result.compact(when_over=_COMPACT_OVER)
 
-    return _writer(aggregated, result.path, upsert).outputMode("update")
+    return StreamingJob(_writer(aggregated, target, upsert).outputMode("update"), result)
 
 
 def _writer(
-    stream: DataFrame, target: str, write: Callable[[DataFrame, str], object]
+    stream: DataFrame, target: str, write: Callable[[DataFrame, str], None]
 ) -> DataStreamWriter:
     def write_batch(batch: DataFrame, number: int) -> None:
         write(batch, f"batch-{number}")

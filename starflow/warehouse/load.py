@@ -120,7 +120,8 @@ class Load:
         with temporary_folder(self.warehouse.spark, "members") as scratch:
             groups = self._commit_dimensions(staged, scratch)
             if not self.warehouse.has_logged(self.load_id, "dimensions"):
-                self._log("dimensions", [c for group in groups for c in group.counts.values()])
+                counts = [count for group in groups for count in group.counts.values()]
+                self._log("dimensions", [self._with_earlier_sittings(count) for count in counts])
                 yield "dimensions"
             for label, tickets in self._remaining_parts(staged.where("is_valid"), fact_commits):
                 facts = build_facts(tickets, key_maps(groups), self.warehouse.highest_fact_key())
@@ -140,6 +141,13 @@ class Load:
         *groups, _ = concurrently(self.warehouse.spark, [*extensions, quarantine])
         return groups
 
+    def _with_earlier_sittings(self, count: TableCounts) -> TableCounts:
+        """Members that this load committed before it was restarted still count as added by it."""
+        table = self.warehouse.table(count.table_name)
+        if count.added or not table.has(self.load_id):
+            return count
+        return count._replace(added=table.read_labelled(self.load_id).count())
+
     def _fact_commits(self) -> list[Commit]:
         commits = self.warehouse.table(FACT.table).commits()
         return [commit for commit in commits if commit.label.startswith(f"{self.load_id}.to_")]

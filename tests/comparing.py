@@ -1,10 +1,17 @@
 """Comparing Spark results with DuckDB's and with plain Python values."""
 
+import io
 import math
+from collections.abc import Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tests.samples import arrow_table
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -12,6 +19,8 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns with their Spark types, and the rows, of a statement over a data folder."""
     with duckdb.connect() as connection:
+        # DuckDB's own upper() does not follow Unicode's rule that a sharp s becomes SS.
+        connection.sql("CREATE MACRO upper(text) AS ucase(replace(text, 'ß', 'SS'))")
         for path in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(path)).create_view(path.stem)
         result = connection.sql(sql)
@@ -19,6 +28,18 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]
         return list(zip(result.columns, types, strict=True)), result.fetchall()
 
 
+def frame(spark: SparkSession, columns: str, rows: Sequence[tuple | dict]) -> DataFrame:
+    """A DataFrame of Python rows, made through Arrow so that no Python worker has to start."""
+    schema = StructType.fromDDL(columns)
+    return spark.createDataFrame(arrow_table(to_arrow_schema(schema), rows), schema)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     return [tuple(row) for row in rows.collect()]
 
