@@ -2,17 +2,25 @@
 
 import argparse
 import importlib
+import json
 import logging
 from collections.abc import Sequence
+from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starflow.functions.times import DAY_FIRST_PATTERNS, DECLARED_PATTERNS
 from starflow.model.feeds import Rules
+from starflow.plans.ingest import land_delivery, read_ticket_files
 from starflow.plans.integrity import violations
 from starflow.plans.loads import load_files
 from starflow.plans.reports import report_suite
 from starflow.session import build_session
+from starflow.sources.jdbc import Database
+from starflow.sources.table import Table
+from starflow.warehouse.database import DatabaseWarehouse
+from starflow.warehouse.load import new_load_id
 from starflow.warehouse.store import open_star
 
 
@@ -25,14 +33,24 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    patterns = DAY_FIRST_PATTERNS if arguments.day_first else DECLARED_PATTERNS
-    rules = Rules(time_patterns=(*patterns, *arguments.time_pattern))
+    folders = (arguments.flights, arguments.bookings, arguments.warehouse)
     load = load_files(
-        spark, arguments.flights, arguments.bookings, arguments.warehouse, arguments.load_id, rules
+        spark, *folders, load_id=arguments.load_id, rules=_rules(arguments), strict=arguments.strict
     )
     _show(load.report(), arguments)
 
 
+def _load_database(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    properties = json.loads(Path(arguments.connection).read_text(encoding="utf-8"))
+    warehouse = DatabaseWarehouse(Database(spark, properties.pop("url"), properties)).create()
+    tickets = read_ticket_files(spark, arguments.flights, arguments.bookings)
+    warehouse.load(tickets, Table(spark, arguments.quarantine), _rules(arguments))
+
+
+def _land(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    land_delivery(spark, arguments.flights, arguments.bookings, arguments.data, arguments.day)
+
+
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _show(report_suite(spark, arguments.warehouse, arguments.output), arguments)
 
@@ -63,6 +81,11 @@ def _show(rows: DataFrame, arguments: argparse.Namespace) -> None:
     rows.show(arguments.rows, truncate=False)
 
 
+def _rules(arguments: argparse.Namespace) -> Rules:
+    patterns = DAY_FIRST_PATTERNS if arguments.day_first else DECLARED_PATTERNS
+    return Rules((*patterns, *arguments.time_pattern), arguments.guess_times)
+
+
 def _job(name: str):
     module, _, function = name.rpartition(".")
     try:
@@ -84,25 +107,38 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, help=meaning)
         return subparser
 
+    feeds = {
+        "flights": "comma-separated flight file, or folder of them",
+        "bookings": "semicolon-separated booking file, or folder of them",
+    }
     load = command(
-        "load",
-        _load,
-        "load CSV feeds into a warehouse",
-        flights="comma-separated flight file, or folder of them",
-        bookings="semicolon-separated booking file, or folder of them",
-        warehouse="warehouse folder; created unless it exists",
+        "load", _load, "load CSV feeds into a warehouse", **feeds, warehouse="its folder"
     )
-    load.add_argument("--load-id", help="a retry under the same id does only what is left")
-    load.add_argument("--day-first", action="store_true", help="read all ambiguous dates day first")
-    load.add_argument("--time-pattern", action="append", default=[], help="a further time layout")
+    load.add_argument("--load-id", default=new_load_id(), help="a retry does only what is left")
+    load.add_argument("--strict", action="store_true", help="fail if any ticket is invalid")
+    load_database = command(
+        "load-database",
+        _load_database,
+        "load CSV feeds into a relational database",
+        **feeds,
+        connection="JSON file with the JDBC url and properties such as user and password",
+        quarantine="folder for invalid tickets",
+    )
+    for loader in (load, load_database):
+        loader.add_argument("--day-first", action="store_true", help="for all ambiguous dates")
+        loader.add_argument("--guess-times", action="store_true", help="if no pattern fits")
+        loader.add_argument("--time-pattern", action="append", default=[], help="a further layout")
+
+    land = command("land", _land, "add CSV feeds to the landed feeds", **feeds, data="data folder")
+    land.add_argument("day", type=date.fromisoformat, help="day of the delivery")
 
-    stored = "warehouse or snapshot folder"
-    command("report", _report, "publish the fifteen reports", warehouse=stored, output="their folder")
-    command("check", _check, "check the model's constraints; exit 1 if broken", warehouse=stored)
-    command("sql", _sql, "query the model tables", warehouse=stored, query="Spark SQL")
+    stored = {"warehouse": "warehouse or snapshot folder"}
+    command("report", _report, "publish the fifteen reports", **stored, output="their folder")
+    command("check", _check, "check the model's constraints; exit 1 if broken", **stored)
+    command("sql", _sql, "query the model tables", **stored, query="Spark SQL")
 
     run = command("run", _run, "run any job on a data folder")
-    run.add_argument("job", type=_job, help="module and function, such as plans.traffic.airport_hub_rank")
+    run.add_argument("job", type=_job, help="such as plans.traffic.airport_hub_rank")
     run.add_argument("data", help="folder with the job's input tables")
     run.add_argument("--output", help="folder for what the job writes, if it writes anything")
     return parser

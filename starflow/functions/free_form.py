@@ -38,6 +38,12 @@ _COMPACT_DATE = r"^((?:19|20)[0-9]{2})([0-9]{2})([0-9]{2})(?![0-9])"
 _COMPACT_CLOCK = r"^([0-9-]{10}[t ])([0-9]{2})([0-9]{2})([0-9]{2})?(z?)\z"
 
 
+def guess_time(text: str) -> str:
+    """The text as a ``timestamp_ntz`` by its first reading that exists; null if none does."""
+    first_reading = f"coalesce({', '.join(readings('parts').values())})"
+    return f"transform(array({layout_parts(text)}), parts -> {first_reading})[0]"
+
+
 def layout_parts(text: str) -> str:
     """An array of three date parts, hour, minute, second and a or p; null if there is no date."""
     spaced = f"regexp_replace(lower({strip(text)}), {literal(_COMPACT_DATE)}, '$1-$2-$3')"

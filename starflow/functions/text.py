@@ -28,6 +28,9 @@ MISSING_TOKENS = (
 # Unicode white space and the separators U+001C to U+001F; the last of them is U+3000.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
+# Any run of those characters, as a regular expression.
+PADDING = r"[\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}]*+"
+
 
 def literal(value: str) -> str:
     """Quote a Python string as a SQL string literal."""
@@ -37,9 +40,8 @@ def literal(value: str) -> str:
 
 def matches(text: str, pattern: str) -> str:
     """Whether all of the text, apart from outer white space, fits a regular expression."""
-    padding = r"[\h\v\x1c-\x1f]*+"
     # Most values have no padding, and are matched faster by the first alternative.
-    anchored = rf"^(?:{pattern}|{padding}(?:{pattern}){padding})\z"
+    anchored = rf"^(?:{pattern}|{PADDING}(?:{pattern}){PADDING})\z"
     return f"{text} RLIKE {literal(anchored)}"
 
 

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from starflow.functions.text import literal, matches, strip
+from starflow.functions.text import PADDING, literal
 
 # Spark datetime patterns, in the order in which they are tried. The feeds declare slashed
 # dates as day first and dashed AM/PM dates as month first.
@@ -26,34 +26,59 @@ DAY_FIRST_PATTERNS = (
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
-
-def _shape(pattern: str) -> str:
-    """A regular expression for the texts that have the layout of a datetime pattern."""
-
-    def part(found: re.Match) -> str:
+# What each pattern symbol matches. Whether the date and time exist is checked afterwards.
+_SYMBOLS = {
+    "yyyy": "(?!0000)[0-9]{4}",
+    "M": "[0-9][0-9]?",
+    "MM": "[0-9][0-9]",
+    "d": "[0-9][0-9]?",
+    "dd": "[0-9][0-9]",
+    "H": "[0-9][0-9]?",
+    "HH": "[0-9][0-9]",
+    "h": "1[012]|0?[1-9]",
+    "hh": "1[012]|0[1-9]",
+    "mm": "[0-9][0-9]",
+    "ss": "[0-9][0-9]",
+    "a": "[AaPp][Mm]",
+}
+
+
+def _layout(pattern: str, **narrowed: str) -> tuple[str, dict[str, str]]:
+    """A regular expression for a pattern's texts, and the group reference for each letter."""
+    expression, groups = "", {}
+    for found in re.finditer(r"'[^']+'|(.)\1*", pattern):
         symbol = found.group()
-        if not symbol.isalpha():
-            return re.escape(symbol.strip("'"))
-        if symbol == "yyyy":
-            return "(?!0000)[0-9]{4}"
-        if symbol == "a":
-            return "[AaPp][Mm]"
-        if symbol[0] in "dMHhms" and len(symbol) <= 2:
-            return f"[0-9]{{{len(symbol)},2}}"
-        raise ValueError(f"unsupported symbol {symbol!r} in time pattern {pattern!r}")
-
-    return re.sub(r"'[^']+'|(.)\1*", part, pattern)
+        if symbol in _SYMBOLS:
+            expression += f"({narrowed.get(symbol[0], _SYMBOLS[symbol])})"
+            groups[symbol[0]] = f"${len(groups) + 1}"
+        elif symbol.isalpha():
+            raise ValueError(f"unsupported symbol {symbol!r} in time pattern {pattern!r}")
+        else:
+            expression += re.escape(symbol.strip("'"))
+    if not groups.keys() >= set("yMd") or ("h" in groups) != ("a" in groups):
+        raise ValueError(f"time pattern {pattern!r} needs a whole date, and h and a together")
+    return rf"^{PADDING}{expression}{PADDING}\z", groups
 
 
 def time_by_pattern(text: str, pattern: str) -> str:
     """The text as a ``timestamp_ntz`` if it has this layout and names a real date and time.
 
-    The layout is tested first because a failed parse costs an exception. The text is parsed as
-    UTC, so the session's zone cannot shift a time that falls in a daylight-saving gap.
+    The parts are rearranged into ISO order and cast. That is faster than ``try_to_timestamp``,
+    which would also shift the times in a daylight-saving gap of the session's zone.
     """
-    instant = f"try_to_timestamp({strip(text)} || 'Z', {literal(pattern + 'X')})"
-    parsed = f"{_EPOCH} + unix_seconds({instant}) * INTERVAL 1 SECOND"
-    return f"CASE WHEN {matches(text, _shape(pattern))} THEN {parsed} END"
+    layout, groups = _layout(pattern)
+    clock = (groups.get("H") or groups.get("h"), groups.get("m"), groups.get("s"))
+    iso = "{y}-{M}-{d} ".format(**groups) + ":".join(group or "00" for group in clock)
+    # Any other text matches the second alternative, and leaves a date without digits.
+    whole_text = f"(?s)^(?:{layout}|.*)"
+    time = f"try_cast(regexp_replace({text}, {literal(whole_text)}, '{iso}') AS TIMESTAMP_NTZ)"
+    if "a" not in groups:
+        return time
+    is_pm, is_twelve = (
+        f"int({text} RLIKE {literal(_layout(pattern, **part)[0])})"
+        for part in ({"a": "[Pp][Mm]"}, {"h": "12"})
+    )
+    return f"({time} + ({is_pm} - {is_twelve}) * INTERVAL 12 HOUR)"
 
 
 def parse_time(text: str, patterns: Sequence[str] = DECLARED_PATTERNS) -> str:

@@ -72,7 +72,8 @@ def delay_quality(scored: DataFrame) -> DataFrame:
         "double(count_if(NOT is_delayed)) AS others",
         "sum(delay_probability) AS expected",
     )
-    return bins.selectExpr("*", "sum(others) OVER (ORDER BY score) - others / 2 AS beaten").selectExpr(
+    ranked = bins.selectExpr("*", "sum(others) OVER (ORDER BY score) - others / 2 AS beaten")
+    return ranked.selectExpr(
         "bigint(sum(delayed + others)) AS labelled_rows",
         "try_divide(sum(delayed * beaten), sum(delayed) * sum(others)) AS area_under_roc",
         "sum(delayed) / sum(delayed + others) AS delayed_share",

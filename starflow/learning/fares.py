@@ -57,7 +57,9 @@ def fare_model(
     size, median = training.selectExpr("count(*)", "percentile_approx(price_usd, 0.5)").first()
     if not size:
         log.warning("no fact with a price departs before %s; predicting 0", cutoff)
-        return examples.where("NOT is_past").selectExpr("fact_key", "price_usd", "0D AS predicted_usd")
+        return examples.where("NOT is_past").selectExpr(
+            "fact_key", "price_usd", "0D AS predicted_usd"
+        )
 
     regression = LinearRegression(
         regParam=_PRIOR_ROWS / size, standardization=False, maxIter=_ITERATIONS, solver="l-bfgs"

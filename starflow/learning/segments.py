@@ -31,7 +31,9 @@ def passenger_segments(
     facts = star.label(star.facts(), "booking_date", "departure_date").where(
         "booking_date <= departure_date AND price_usd > 0 AND bags_total IS NOT NULL"
     )
-    features = aggregate(facts, [PASSENGER.key], *(f"{v} AS {name}" for name, v in FEATURES.items()))
+    features = aggregate(
+        facts, [PASSENGER.key], *(f"{v} AS {name}" for name, v in FEATURES.items())
+    )
     passengers = materialize(features.join(star.read(PASSENGER.table), PASSENGER.key, "semi"))
     assigned = publish_table(_cluster(passengers, segments), output, "passenger_segments")
     means = (f"avg({name}) AS {name}" for name in FEATURES)

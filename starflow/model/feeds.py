@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from starflow.functions.free_form import guess_time
 from starflow.functions.numbers import decimal_comma_number, number, whole
 from starflow.functions.text import MISSING_TOKENS, fold, if_present, is_present, recode, strip
 from starflow.functions.times import DECLARED_PATTERNS, parse_time
@@ -22,9 +23,13 @@ GENDER_CODES = {"MASCULINO": "M", "FEMENINO": "F", "NOBINARIO": "X"}
 
 @dataclass(frozen=True)
 class Rules:
-    """The cleaning choices that a caller can change."""
+    """The cleaning choices that a caller can change.
+
+    With ``guess_times``, a time that fits none of the patterns is guessed at instead of dropped.
+    """
 
     time_patterns: tuple[str, ...] = DECLARED_PATTERNS
+    guess_times: bool = False
     missing_tokens: tuple[str, ...] = MISSING_TOKENS
 
 
@@ -106,7 +111,8 @@ class Field:
             case Kind.GENDER:
                 return recode(fold(self.name), GENDER_CODES)
             case Kind.TIME:
-                return parse_time(self.name, rules.time_patterns)
+                time = parse_time(self.name, rules.time_patterns)
+                return f"coalesce({time}, {guess_time(self.name)})" if rules.guess_times else time
             case Kind.NUMBER:
                 return number(self.name)
             case Kind.PRICE:

@@ -1,7 +1,7 @@
 """Iterative graph algorithms over DataFrames of edges with the columns ``src`` and ``dst``.
 
-Each pass is written to the shared scratch folder, so plans stay short and a lost executor costs
-at most one pass.
+Nodes are never null. Each pass is written to the shared scratch folder, so plans stay short and a
+lost executor costs at most one pass.
 """
 
 import math
@@ -11,25 +11,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starflow.operators.grouping import aggregate, union_all
-from starflow.operators.joins import fits_broadcast, lookup
+from starflow.operators.joins import broadcast_if_small, lookup
 from starflow.sources.scratch import materialize, scratch_folder
 
+_HOPS_PER_PASS = 7
 _STEPS_PER_PASS = 12
-_MAX_TWO_STEP_WALKS = 5_000_000
+
+# Up to this many nodes, the chances of a whole pass of steps (nodes squared) are a small table.
+_MAX_NODES_TO_FUSE = 1000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, one of the component's nodes, for every node on an edge.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the
-    neighbour with the lowest hash. That removes a constant share of the nodes per pass, so even
-    a long chain needs only logarithmically many.
+    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the first
+    of itself and its neighbours in a random order, so even a long chain needs only logarithmically
+    many passes. Nodes of much higher degree come first, so a hub absorbs its neighbours in one.
     """
     scratch = scratch_folder(edges.sparkSession, "components")
     edges = materialize(edges, scratch)
     merges = []
     while not merges or not edges.isEmpty():
-        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges)), scratch))
+        merges.append(materialize(_first_neighbours(edges, seed=len(merges)), scratch))
         edges = materialize(_contract(edges, merges[-1]), scratch)
 
     components = merges.pop()
@@ -40,13 +43,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(node: str) -> str:
-        return f"struct(xxhash64({node}, {seed}) AS rank, {node} AS node)"
-
+def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)")
-    lowest = f"least(min({ranked('neighbour')}), {ranked('node')}).node AS component"
-    return aggregate(both_ways, ["node"], lowest)
+    sizes = aggregate(both_ways, ["neighbour"], "floor(log2(count(*))) AS size")
+    choices = lookup(both_ways, sizes, "neighbour", spread_by="node").unionByName(
+        sizes.selectExpr("*", "neighbour AS node")
+    )
+    first = f"min(struct(-size, xxhash64(neighbour, {seed}), neighbour)).neighbour"
+    return aggregate(choices, ["node"], f"{first} AS component")
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
@@ -59,75 +63,86 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """``src``, ``dst``, ``hops`` and ``first_hop`` for every reachable pair of different nodes.
 
-    ``first_hop`` is the lowest node that can follow ``src`` on a shortest path. A breadth-first
-    search from all nodes at once; each pass extends only the paths that the last one found.
+    ``first_hop`` is the lowest node that can follow ``src`` on a shortest path. This is a
+    breadth-first search from all nodes at once. Paths are partitioned by where they start, so if
+    the edges can be broadcast, a pass makes several hops without a shuffle.
     """
     scratch = scratch_folder(edges.sparkSession, "paths")
-    direct = edges.where("src <> dst").selectExpr("src", "dst", "1 AS hops", "dst AS first_hop")
-    found = [materialize(direct.distinct(), scratch)]
-    onward = _broadcast_if_small(found[0].selectExpr("src AS via", "dst"))
-    for hops in count(2):
-        extended = found[-1].withColumnRenamed("dst", "via").join(onward, "via").where("src <> dst")
-        known = _broadcast_if_small(union_all(found).select("src", "dst"))
-        unseen = extended.join(known, ["src", "dst"], "anti")
-        paths = aggregate(unseen, ["src", "dst"], f"{hops} AS hops", "min(first_hop) AS first_hop")
-        frontier = materialize(paths, scratch)
-        if frontier.isEmpty():
-            return union_all(found)
-        found.append(frontier)
+    edges = materialize(edges.where("src <> dst").select("src", "dst").distinct(), scratch)
+    # Staying put is a move of no length, which carries the paths found so far along.
+    stays = edges.selectExpr("dst AS via", "dst", "0 AS length").distinct()
+    moves = broadcast_if_small(edges.selectExpr("src AS via", "dst", "1 AS length").union(stays))
+    paths = edges.selectExpr("src", "dst", "struct(1 AS hops, dst AS first_hop) AS way")
+    for longest in count(1, _HOPS_PER_PASS):
+        paths = _by_source(paths)
+        for hops in range(longest, longest + _HOPS_PER_PASS):
+            moved = paths.toDF("src", "via", "way").join(moves, "via")
+            paths = aggregate(
+                moved.where(f"(length = 0 OR way.hops = {hops}) AND src <> dst"),
+                ["src", "dst"],
+                "min(struct(way.hops + length AS hops, way.first_hop)) AS way",
+            )
+        paths = materialize(paths, scratch)
+        if paths.where(f"way.hops = {longest + _HOPS_PER_PASS}").isEmpty():
+            return paths.select("src", "dst", "way.*")
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """``node`` and ``score`` by weighted PageRank; ``edges`` also has a positive ``weight``.
 
-    A walker who reaches a node without edges jumps, like one who chooses to. Scores are then
-    proportional to the expected visits between two jumps, ``visits = 1 + walk * visits``, where
-    ``walk`` holds the damped chances of following each edge. That needs no global sum per step,
-    and the damping alone fixes how many steps bring the total error within ``tolerance``.
+    A walker who reaches a node without edges always jumps. Each step of the power iteration
+    shrinks the error by the damping factor, which fixes how many steps reach ``tolerance``.
     """
     scratch = scratch_folder(edges.sparkSession, "rank")
-    edges = materialize(edges, scratch)
-    outflow = aggregate(edges, ["src"], "sum(weight) AS outflow")
-    walk = lookup(edges, outflow, "src", spread_by="dst").selectExpr(
-        "src", "dst", f"double({damping}) * weight / outflow AS chance"
-    )
-    nodes = edges.selectExpr("explode(array(src, dst)) AS node", "1D AS visits").distinct()
-    walk, start = materialize(walk, scratch), materialize(nodes, scratch)
-
-    # On a small graph the time goes into scheduling steps, so two steps are fused into one for as
-    # long as the number of two-step walks is known to be small.
-    steps = math.ceil(math.log(tolerance * (1 - damping)) / math.log(damping))
-    while steps > _STEPS_PER_PASS and _two_step_walks(walk) <= _MAX_TWO_STEP_WALKS:
-        start = materialize(_step(start, walk, start), scratch)
-        walk = materialize(_two_steps(walk), scratch)
-        steps = math.ceil(steps / 2)
+    moves = materialize(_random_walk(materialize(edges, scratch), damping), scratch)
+    steps = math.ceil(math.log(tolerance) / math.log(damping))
 
-    visits = start
-    for step in range(1, steps + 1):
-        visits = _step(visits, walk, start)
-        if step % _STEPS_PER_PASS == 0 or step == steps:
-            visits = materialize(visits, scratch)
-    all_visits = visits.selectExpr("sum(visits)").first()[0]
-    return visits.select("node", (F.col("visits") / F.lit(all_visits)).alias("score"))
+    # On a small graph the time goes into scheduling a shuffle for each step. The chances of many
+    # steps in a row can be had for each starting node without one.
+    if moves.where("src IS NULL").count() <= _MAX_NODES_TO_FUSE:
+        moves = materialize(_walk(_by_source(moves), moves, _STEPS_PER_PASS - 1), scratch)
+        steps = math.ceil(steps / _STEPS_PER_PASS)
 
+    walker = moves.where("src IS NULL")
+    for done in range(1, steps, _STEPS_PER_PASS):
+        walker = materialize(_walk(walker, moves, min(_STEPS_PER_PASS, steps - done)), scratch)
+    at_nodes = walker.where("dst IS NOT NULL")
+    overall = at_nodes.selectExpr("sum(chance)").first()[0]
+    return at_nodes.select("dst", F.col("chance") / F.lit(overall)).toDF("node", "score")
 
-def _step(visits: DataFrame, walk: DataFrame, start: DataFrame) -> DataFrame:
-    arriving = visits.toDF("src", "visits").join(_broadcast_if_small(walk), "src")
-    arrivals = arriving.selectExpr("dst AS node", "visits * chance AS visits")
-    return aggregate(arrivals.union(start), ["node"], "sum(visits) AS visits")
 
+def _random_walk(edges: DataFrame, damping: float) -> DataFrame:
+    """The chance of each move. Jumps go through a null node, so they need no edge per pair.
 
-def _two_step_walks(walk: DataFrame) -> float:
-    ends = walk.selectExpr("stack(2, src, 1D, 0D, dst, 0D, 1D) AS (node, leaving, entering)")
-    through = aggregate(ends, ["node"], "sum(leaving) * sum(entering) AS walks")
-    return through.selectExpr("coalesce(sum(walks), 0)").first()[0]
+    The walker may linger there, as often as others arrive, which keeps the walk from oscillating.
+    """
+    ends = edges.selectExpr("stack(2, src, weight, dst, NULL) AS (src, weight)")
+    nodes = aggregate(ends, ["src"], "sum(weight) AS outflow")
+    node_count = nodes.count()
+    follow, jump = f"{damping}D", f"(1 - {damping}D)"
+    return union_all(
+        [
+            lookup(edges, nodes, "src", spread_by="dst").selectExpr(
+                "src", "dst", f"{follow} * weight / outflow AS chance"
+            ),
+            nodes.selectExpr(
+                f"stack(2, src, NULL, if(outflow IS NULL, 1, {jump}),"
+                f" NULL, src, {follow} / {max(node_count, 1)}) AS (src, dst, chance)"
+            ),
+            edges.sparkSession.sql(f"SELECT NULL AS src, NULL AS dst, {jump} AS chance"),
+        ]
+    )
 
 
-def _two_steps(walk: DataFrame) -> DataFrame:
-    onward = _broadcast_if_small(walk.toDF("via", "dst", "onward_chance"))
-    chained = walk.toDF("src", "via", "chance").join(onward, "via")
-    return aggregate(chained, ["src", "dst"], "sum(chance * onward_chance) AS chance")
+def _walk(walkers: DataFrame, moves: DataFrame, steps: int) -> DataFrame:
+    """Where walkers who came from ``src`` and stand at ``dst`` are after some more steps."""
+    onward = broadcast_if_small(moves.toDF("here", "next", "onward_chance"))
+    for _ in range(steps):
+        moved = walkers.join(onward, F.expr("dst <=> here"))
+        walkers = aggregate(moved, ["src", "next AS dst"], "sum(chance * onward_chance) AS chance")
+    return walkers
 
 
-def _broadcast_if_small(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if fits_broadcast(table) else table
+def _by_source(rows: DataFrame) -> DataFrame:
+    """Spread rows that are about to multiply; left alone, Spark would merge such small tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "src")

@@ -28,6 +28,10 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(size)) <= _setting(table, BROADCAST_BYTES)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with too many rows for one task, and in ``_salts`` how many tasks each needs."""
     limit = _setting(rows, HOT_KEY_ROWS)

@@ -50,6 +50,5 @@ def _middle_bins(candidates: DataFrame, keys: Sequence[str], bin_of_value: str)
         f"_below + sum(_rows) OVER ({parent_bin} ORDER BY _bin) - _rows AS _start",
         f"coalesce(_size, sum(_rows) OVER ({parent_bin})) AS _total",
     )
-    return placed.where("_start <= _total DIV 2 AND _start + _rows > (_total - 1) DIV 2").selectExpr(
-        *keys, "_bin", "_rows", "_start AS _below", "_total AS _size"
-    )
+    middle = placed.where("_start <= _total DIV 2 AND _start + _rows > (_total - 1) DIV 2")
+    return middle.selectExpr(*keys, "_bin", "_rows", "_start AS _below", "_total AS _size")

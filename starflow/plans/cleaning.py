@@ -71,7 +71,8 @@ def timestamps_free_form(spark: SparkSession, data_dir: str) -> DataFrame:
     split = compute_once(unread.selectExpr("*", f"{free_form.layout_parts('raw_text')} AS parts"))
     readings = free_form.readings("parts")
     chosen = " ".join(f"WHEN {name} IS NOT NULL THEN '{name}'" for name in readings)
-    return split.selectExpr("*", *(f"{sql} AS {name}" for name, sql in readings.items())).selectExpr(
+    tried = split.selectExpr("*", *(f"{time} AS {name}" for name, time in readings.items()))
+    return tried.selectExpr(
         "row_pos",
         "time_role",
         "raw_text",

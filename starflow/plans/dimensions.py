@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starflow.model.feeds import FEEDS, Feed
 from starflow.model.star import (
     AIRLINE,
     AIRPORT,
@@ -17,13 +18,13 @@ from starflow.model.star import (
     Dimension,
 )
 from starflow.operators.grouping import aggregate, literal_rows, union_all
-from starflow.sources.datasets import read_feeds
+from starflow.sources.datasets import read_feed, read_feeds
 from starflow.sources.scratch import temporary_folder
 from starflow.warehouse.facts import resolve_keys
 from starflow.warehouse.load import extend_dimensions, new_load_id
 from starflow.warehouse.members import key_map, source_fields, stored_members, ticket_match
 from starflow.warehouse.store import new_warehouse, open_star
-from starflow.warehouse.tickets import all_tickets, valid_tickets
+from starflow.warehouse.tickets import cleaned_columns, pair, valid_tickets
 
 
 def dim_airline_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -58,12 +59,19 @@ def fact_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     ``unresolved`` counts the ticket's values that have no member yet.
     """
     star = open_star(spark, data_dir)
-    tickets = all_tickets(*read_feeds(spark, data_dir), [role.field for role in ROLES])
     key_maps = {group: key_map(stored_members(star, group)) for group in DIMENSION_GROUPS}
-    named = " + ".join(f"int({role.field} IS NOT NULL)" for role in ROLES)
+
+    # Each side is resolved before the pairing, which then shuffles keys instead of text.
+    def resolved(feed: Feed) -> DataFrame:
+        fields = [role.field for role in ROLES if role.field in feed.field_names]
+        named = " + ".join(f"int({field} IS NOT NULL)" for field in fields)
+        rows = cleaned_columns(read_feed(spark, data_dir, feed), fields)
+        return resolve_keys(rows, key_maps, keep=[f"{named} AS named_by_{feed.name}"])
+
+    named = " + ".join(f"coalesce(named_by_{feed.name}, 0)" for feed in FEEDS)
     found = " + ".join(f"int({role.key} IS NOT NULL)" for role in ROLES)
-    return resolve_keys(tickets, key_maps, keep=[f"{named} AS named"]).selectExpr(
-        "row_pos", *(role.key for role in ROLES), f"named - ({found}) AS unresolved"
+    return pair(*map(resolved, FEEDS)).selectExpr(
+        "row_pos", *(role.key for role in ROLES), f"{named} - ({found}) AS unresolved"
     )
 
 

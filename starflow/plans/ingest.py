@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from starflow.functions.text import if_present
 from starflow.model.feeds import BOOKINGS, FEEDS, FIELDS, FLIGHTS, Feed
 from starflow.operators.grouping import union_all
 from starflow.session import concurrently
-from starflow.sources.datasets import read_archived_lines
+from starflow.sources.datasets import landing_table, read_archived_lines
 from starflow.sources.delimited import CsvFiles, lines_of_archive, lines_of_folder, restore_files
 from starflow.sources.scratch import scratch_folder
 from starflow.warehouse.tickets import pair
@@ -31,6 +32,8 @@ BOOKING_TYPES = {
     "bags_checked": number,
 }
 
+_POSITIONS_PER_DAY = 10**12
+
 
 def open_files(spark: SparkSession, folder: str, feed: Feed) -> CsvFiles:
     """A feed's CSV file, or folder of files."""
@@ -71,6 +74,28 @@ def pair_files(flights: CsvFiles, bookings: CsvFiles) -> DataFrame:
     return pair(*(side.rows().drop("file_name", "row_no") for side in (flights, bookings)))
 
 
+def read_ticket_files(spark: SparkSession, flights_folder: str, bookings_folder: str) -> DataFrame:
+    """The raw tickets in two folders of CSV files."""
+    folders = {FLIGHTS: flights_folder, BOOKINGS: bookings_folder}
+    opening = [partial(open_files, spark, folder, feed) for feed, folder in folders.items()]
+    return pair_files(*concurrently(spark, opening))
+
+
+def land_delivery(
+    spark: SparkSession, flights_folder: str, bookings_folder: str, data_dir: str, day: date
+) -> None:
+    """Append one day's CSV files, uncleaned, to the landed feeds that the other jobs read.
+
+    Each day has its own range of positions, so a short feed cannot put other deliveries out of
+    step. Landing the same day again adds only a side that is still missing.
+    """
+    start = day.toordinal() * _POSITIONS_PER_DAY
+    position = (f"row_pos + {start} AS row_pos", f"DATE '{day}' AS delivered_on")
+    for feed, folder in {FLIGHTS: flights_folder, BOOKINGS: bookings_folder}.items():
+        rows = open_files(spark, folder, feed).rows().selectExpr(*position, *feed.field_names)
+        landing_table(spark, data_dir, feed).append(rows, f"delivery-{day}")
+
+
 def flights_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the comma-separated flight files, bound by each file's own header."""
     return read_typed(spark, restore_archive(spark, data_dir, FLIGHTS), FLIGHTS, FLIGHT_TYPES)

@@ -116,7 +116,9 @@ def _column_values(
     for name, model in MODEL_TABLES.items():
         for column in filter(is_checked, model.columns):
             subject = (f"'{name}'", f"'{column.name}'", str(column.width or 0))
-            frames.append(star.read(name).selectExpr(*subject, model.key, finding.format(column.name)))
+            frames.append(
+                star.read(name).selectExpr(*subject, model.key, finding.format(column.name))
+            )
             placeholders.append((*subject, "NULL", "NULL"))
     listed = literal_rows(spark, "table_name, column_name, max_width, key, finding", placeholders)
     return union_all([listed, *(frame.toDF(*listed.columns) for frame in frames)])

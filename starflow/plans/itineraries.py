@@ -60,8 +60,8 @@ def passenger_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     by_day_and_minute = (f"floor({departure} / 86400)", f"floor({departure} / 60)")
     connects = (
         "origin_airport = previous.destination_airport "
-        "AND departure_datetime >= previous.arrival_datetime "
-        f"AND departure_datetime <= previous.arrival_datetime + INTERVAL {MAX_CONNECTION_HOURS} HOUR"
+        "AND departure_datetime - previous.arrival_datetime "
+        f"BETWEEN INTERVAL 0 HOUR AND INTERVAL {MAX_CONNECTION_HOURS} HOUR"
     )
     whole_leg = f"struct({', '.join(leg)})"
     journeys = summarize_runs(

@@ -103,7 +103,10 @@ def summarize_stored(star: Star) -> DataFrame:
     facts = star.label(star.label(star.facts(), "departure_date"), "airline_code", how="left")
     return aggregate(
         facts,
-        ["trunc(departure_date, 'MONTH') AS month_start", f"{fold('airline_code')} AS airline_code"],
+        [
+            "trunc(departure_date, 'MONTH') AS month_start",
+            f"{fold('airline_code')} AS airline_code",
+        ],
         "count(*) AS stored_tickets",
         "0L AS new_tickets",
         f"{total('price_usd')} AS revenue",
@@ -114,7 +117,10 @@ def merge_into_summary(summary: Table, tickets: DataFrame, load_id: str) -> None
     """Upsert the summary rows that cleaned tickets add to; no fact and no other row is touched."""
     additions = aggregate(
         tickets.where("departure_datetime IS NOT NULL"),
-        ["trunc(departure_datetime, 'MONTH') AS month_start", "upper(airline_code) AS airline_code"],
+        [
+            "trunc(departure_datetime, 'MONTH') AS month_start",
+            "upper(airline_code) AS airline_code",
+        ],
         "0L AS stored_tickets",
         "count(*) AS new_tickets",
         f"{total('ticket_price_usd_est')} AS revenue",
@@ -151,7 +157,9 @@ def _merge(stored: DataFrame, incoming: DataFrame, highest_key: int, scratch: st
     corrections = materialize(incoming.join(stored_ids, "record_id", "semi"), scratch)
     corrected_ids = corrections.select("record_id")
     kept = lookup(stored, corrected_ids, "record_id", FACT.key, "anti")
-    updated = lookup(stored.select(FACT.key, "record_id"), corrections, "record_id", FACT.key, "inner")
+    updated = lookup(
+        stored.select(FACT.key, "record_id"), corrections, "record_id", FACT.key, "inner"
+    )
     inserted = number_facts(incoming.join(corrected_ids, "record_id", "anti"), highest_key)
     return union_all(
         facts.to(FACT.schema).selectExpr("*", f"'{action}' AS merge_action")

@@ -33,7 +33,7 @@ _MIN_VARIANCE = 1e-4
 
 
 def feed_slips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per delivery whose pairing slipped: from which position, by what, on what evidence."""
+    """Each delivery whose pairing slipped: from which position, how far, and on what evidence."""
     return _find_slips(_slots(spark, data_dir)).drop("slip_slot")
 
 
@@ -89,7 +89,8 @@ def _find_slips(slots: DataFrame) -> DataFrame:
     candidate = ["delivered_on", "shift"]
     to_the_end = total_before(gains, "later", "gain", Order.of_position("-slot"), candidate)
     needed = f"if(shift = surplus, {EVIDENCE_IF_COUNTS_AGREE}, {EVIDENCE_OTHERWISE})"
-    convincing = to_the_end.selectExpr("*", "gain + later AS evidence").where(f"evidence > {needed}")
+    weighed = to_the_end.selectExpr("*", "gain + later AS evidence")
+    convincing = weighed.where(f"evidence > {needed}")
     best = last_per_key(convincing, ["delivered_on"], f"struct(evidence - {needed}, slot, shift)")
     return best.selectExpr(
         "delivered_on", "row_pos AS slip_pos", "slot AS slip_slot", "shift", "evidence"

@@ -139,7 +139,8 @@ def report_suite(spark: SparkSession, location: str, output: str | None = None)
     output = output_folder(spark, output, "reports")
 
     def publish(report) -> DataFrame:
-        return _listed(report.__name__, publish_table(report(spark, location), output, report.__name__))
+        written = publish_table(report(spark, location), output, report.__name__)
+        return _listed(report.__name__, written)
 
     open_star(spark, location).register_views()
     return union_all(concurrently(spark, [partial(publish, report) for report in REPORTS]))
@@ -153,7 +154,8 @@ def _counts(star: Star, name: str, *labels: str) -> DataFrame:
 def _means(star: Star, facts: DataFrame, measure: str, name: str, label: str) -> DataFrame:
     parts = (f"{total(measure)} AS amount", f"count({measure}) AS amounts")
     mean = rounded_mean(add_totals("amount"), "sum(amounts)")
-    return _in_order(aggregate(star.summarize(facts, [label], *parts), [label], f"{mean} AS {name}"))
+    per_member = star.summarize(facts, [label], *parts)
+    return _in_order(aggregate(per_member, [label], f"{mean} AS {name}"))
 
 
 def _split_columns(report: DataFrame) -> tuple[list[str], list[str]]:

@@ -27,7 +27,7 @@ OUTLIER_FACTOR = 2
 
 
 def revenue_calendar_rollup(spark: SparkSession, location: str) -> DataFrame:
-    """Tickets, distinct passengers and revenue per departure day, month, quarter, year and in all."""
+    """Tickets, distinct passengers and revenue by departure day, month, quarter, year and total."""
     star = open_star(spark, location)
     sales = star.summarize(
         star.facts(), ["departure_date"], "count(*) AS tickets", f"{total('price_usd')} AS revenue"
@@ -128,7 +128,7 @@ def open_bookings_daily(spark: SparkSession, location: str) -> DataFrame:
 
 
 def passenger_lifetime_value(spark: SparkSession, location: str) -> DataFrame:
-    """Every passenger member's tickets, revenue, travel span, favourite airline and revenue rank."""
+    """Every passenger's tickets, revenue, travel span, favourite airline and rank by revenue."""
     star = open_star(spark, location)
     facts = star.label(star.facts(), "airline_name", "departure_date", how="left")
     spending = aggregate(
@@ -140,7 +140,9 @@ def passenger_lifetime_value(spark: SparkSession, location: str) -> DataFrame:
         "max(departure_date) AS last_departure",
     )
     per_airline = aggregate(
-        facts.where("airline_name IS NOT NULL"), ["passenger_key", "airline_name"], "count(*) AS trips"
+        facts.where("airline_name IS NOT NULL"),
+        ["passenger_key", "airline_name"],
+        "count(*) AS trips",
     )
     favourite = "min(struct(-trips, airline_name)).airline_name AS favourite_airline"
     members = materialize(

@@ -40,7 +40,9 @@ def approx_feed_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def estimate(feed: Feed) -> DataFrame:
         cleaned = clean(read_feed(spark, data_dir, feed), feed.field_names, keep=())
-        hashes = project_wide(cleaned, (), {field.name: fingerprint(field) for field in feed.fields})
+        hashes = project_wide(
+            cleaned, (), {field.name: fingerprint(field) for field in feed.fields}
+        )
         figures = hashes.selectExpr(
             *(
                 f"struct(count({name}) AS filled,"
@@ -96,7 +98,7 @@ def approx_delay_percentiles(spark: SparkSession, location: str) -> DataFrame:
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folded key values that hold 1% or more of their field, such as hubs and group accounts."""
+    """The folded keys that hold 1% or more of their field, such as hubs and group accounts."""
     most = int(1 / _FREQUENT_FROM_SHARE) * 2
 
     def sketch(feed: Feed) -> DataFrame:

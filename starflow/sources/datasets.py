@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starflow.model.feeds import BOOKINGS, FLIGHTS, Feed
+from starflow.sources import files
+from starflow.sources.table import Table
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | str) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, schema: StructType | str
+) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -20,7 +24,16 @@ def landed_schema(feed: Feed) -> str:
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return read_table(spark, data_dir, feed.landed_table, landed_schema(feed))
+    """A feed's landed rows, whether they are plain Parquet or a :func:`landing_table`."""
+    return read_table(spark, data_dir, feed.landed_table, landed_schema(feed)).drop("commit")
+
+
+def landing_table(spark: SparkSession, data_dir: str, feed: Feed) -> Table:
+    """The table to which a feed's deliveries are appended."""
+    table = Table(spark, f"{data_dir}/{feed.landed_table}.parquet")
+    if files.has_entry(spark, table.path, "*.parquet"):
+        raise ValueError(f"{table.path} holds plain Parquet files, which commits would hide")
+    return table
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -65,7 +65,7 @@ def lines_of_scan(scan: DataFrame) -> DataFrame:
 
 def lines_of_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of one UTF-8 file, or of all those in a folder."""
-    in_parts = bool(files.list_names(spark, folder, "file_name="))
+    in_parts = files.has_entry(spark, folder, "file_name=*")
     return lines_of_scan(scan_text(spark.read, folder, in_parts))
 
 
@@ -107,7 +107,9 @@ class CsvFiles:
         order = Order("section, block", ("section",)).for_summary(self._blocks)
         blocks = total_before(self._blocks, "lines_before", "filled_lines", order, ["file_name"])
         places = ", ".join(f"int(array_position(header, {literal(f)})) - 1" for f in self._fields)
-        bindings = self._headers().selectExpr("file_name", "first_pos", f"array({places}) AS places")
+        bindings = self._headers().selectExpr(
+            "file_name", "first_pos", f"array({places}) AS places"
+        )
         blocks = lookup(blocks.select(*_BLOCK, "lines_before"), bindings, "file_name", "block")
 
         in_block = f"row_number() OVER (PARTITION BY {', '.join(_BLOCK)} ORDER BY line_id)"
@@ -165,7 +167,9 @@ class CsvFiles:
             "sum(blank_lines) AS blank_lines",
             f"regexp_replace({first_filled}, '^{_BYTE_ORDER_MARK}', '') AS header_line",
         )
-        return summaries.selectExpr("*", f"coalesce({self._field_count('header_line')}, 0) AS width")
+        return summaries.selectExpr(
+            "*", f"coalesce({self._field_count('header_line')}, 0) AS width"
+        )
 
     def _headers(self) -> DataFrame:
         """One row per file, with its parsed header and the position of its first row."""

@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def has_entry(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether a name in the folder matches a glob pattern."""
+    file_system, location = resolve(spark, f"{folder}/{pattern}")
+    return bool(file_system.globStatus(location))
+
+
 def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """Sorted names in a folder that begin with a prefix; none if the folder is absent."""
     file_system, pattern = resolve(spark, f"{folder}/{prefix}*")

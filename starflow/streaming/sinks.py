@@ -74,9 +74,9 @@ def pair_feeds(flights: DataFrame, bookings: DataFrame, target: str) -> Streamin
             rows = materialize(batch, scratch).unionByName(waiting.read())
             with_flight = rows.where("flight IS NOT NULL").drop("booking")
             with_booking = rows.where("booking IS NOT NULL").drop("flight")
-            pairs = with_flight.join(with_booking, "row_pos").select("row_pos", "flight.*", "booking.*")
+            pairs = with_flight.join(with_booking, "row_pos")
             # Tickets first: a replay between the two commits still finds the old waiting rows.
-            paired = tickets.append(pairs, label)
+            paired = tickets.append(pairs.select("row_pos", "flight.*", "booking.*"), label)
             waiting.replace(rows.join(paired.select("row_pos"), "row_pos", "anti"), label)
 
     return StreamingJob(_writer(arrivals, target, pair_up), tickets)

@@ -24,7 +24,7 @@ from starflow.sources.table import Commit, Table
 from starflow.warehouse.facts import KeyMaps, build_facts
 from starflow.warehouse.members import Members, resolve_members
 from starflow.warehouse.store import TableCounts, Warehouse
-from starflow.warehouse.tickets import rejected, stage
+from starflow.warehouse.tickets import fault_counts, rejected, stage
 
 log = logging.getLogger(__name__)
 
@@ -59,11 +59,15 @@ def key_maps(groups: Sequence[Members]) -> KeyMaps:
 
 @dataclass(frozen=True)
 class Load:
-    """One load into a warehouse. All that it knows of its progress is stored in the warehouse."""
+    """One load into a warehouse. All that it knows of its progress is stored in the warehouse.
+
+    A ``strict`` load quarantines nothing: if any ticket is invalid, it raises before it writes.
+    """
 
     warehouse: Warehouse
     load_id: str = field(default_factory=new_load_id)
     rules: Rules = DEFAULT_RULES
+    strict: bool = False
 
     def __post_init__(self):
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", self.load_id):
@@ -95,7 +99,7 @@ class Load:
         return self
 
     def submit(self, paired: DataFrame) -> None:
-        """Stage raw tickets inside the warehouse, where :meth:`resume` in any process finds them."""
+        """Stage raw tickets in the warehouse, where :meth:`resume` in any process finds them."""
         self._submitted().append(stage(paired, self.rules), self.load_id)
 
     def resume(self, fact_commits: int = 1, max_steps: int | None = None) -> "Load":
@@ -117,6 +121,8 @@ class Load:
         """Do the steps that remain, naming each once it is committed."""
         if self.is_complete:
             return
+        if self.strict:
+            self._require_valid(staged)
         with temporary_folder(self.warehouse.spark, "members") as scratch:
             groups = self._commit_dimensions(staged, scratch)
             if not self.warehouse.has_logged(self.load_id, "dimensions"):
@@ -129,6 +135,11 @@ class Load:
                 yield label
         self._reconcile(staged)
 
+    def _require_valid(self, staged: DataFrame) -> None:
+        faults = sorted(map(tuple, fault_counts(staged, rules=self.rules).collect()))
+        if faults:
+            raise ValueError(f"load {self.load_id} has faults (field, fault, tickets): {faults}")
+
     def _commit_dimensions(self, staged: DataFrame, scratch: str) -> list[Members]:
         def quarantine() -> None:
             self.warehouse.quarantine.append(rejected(staged, self.rules), self.load_id)
@@ -159,10 +170,7 @@ class Load:
             return
         if ends:
             valid = valid.where(f"row_pos > {ends[-1]}")
-        parts -= len(ends)
-        shares = [part / parts for part in range(1, parts)]
-        cuts = valid.approxQuantile("row_pos", shares, 0.01) if shares else []
-        for cut in sorted(set(map(int, cuts))):
+        for cut in _cuts(valid, parts - len(ends)):
             yield f"{self.load_id}.to_{cut}", valid.where(f"row_pos <= {cut}")
             valid = valid.where(f"row_pos > {cut}")
         yield f"{self.load_id}.to_end", valid
@@ -175,10 +183,21 @@ class Load:
         )
         if loaded != valid:
             raise ValueError(f"load {self.load_id} has {loaded} facts for {valid} valid tickets")
-        counts = [TableCounts(FACT.table, valid, loaded), TableCounts("quarantine", invalid, invalid)]
+        counts = [
+            TableCounts(FACT.table, valid, loaded), TableCounts("quarantine", invalid, invalid)
+        ]
         self._log("facts", counts)
 
     def _log(self, step: str, counts: Sequence[TableCounts]) -> None:
         self.warehouse.log_step(self.load_id, step, counts)
         for count in counts:
             log.info("load %s: %s saw %d, added %d", self.load_id, *count)
+
+
+def _cuts(tickets: DataFrame, parts: int) -> list[int]:
+    """Positions that cut tickets into about equal parts."""
+    if parts <= 1:
+        return []
+    shares = ", ".join(f"{part / parts}D" for part in range(1, parts))
+    positions = tickets.selectExpr(f"percentile_approx(row_pos, array({shares}), 1000)").first()[0]
+    return sorted(set(positions or ()))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starflow.functions.text import fold
 from starflow.model.star import DATE, ROLES, Column, Dimension, Role
 from starflow.operators.grouping import aggregate, first_per_key, union_all
+from starflow.operators.joins import fits_broadcast
 from starflow.operators.ordering import BLOCK_ROWS, Order, number_rows
 from starflow.sources.scratch import materialize
 from starflow.warehouse.store import Star, TableCounts
@@ -106,7 +107,11 @@ def resolve_members(
     The tickets are read once; the result lives in the ``scratch`` folder.
     """
     stored = stored_members(star, dimensions)
-    seen = first_sightings(tickets, dimensions).join(key_map(stored), "match", "left")
+    sighted, candidates = first_sightings(tickets, dimensions), stored
+    if fits_broadcast(tickets) and not fits_broadcast(stored):
+        # A small load picks its members out of a large dimension instead of shuffling it all.
+        candidates = stored.join(F.broadcast(sighted.select("match")), "match", "semi")
+    seen = sighted.join(key_map(candidates), "match", "left")
     seen = materialize(seen.selectExpr("*", "member_key IS NULL AS is_new"), scratch)
     counts = _count_members(seen, dimensions)
     most_added = max(count.added for count in counts.values())
@@ -128,7 +133,9 @@ def resolve_members(
     return Members(dimensions, materialize(keyed, scratch), counts)
 
 
-def _count_members(seen: DataFrame, dimensions: Sequence[Dimension]) -> dict[Dimension, TableCounts]:
+def _count_members(seen: DataFrame, dimensions: Sequence[Dimension]) -> dict[
+    Dimension, TableCounts
+]:
     per_dimension = aggregate(seen, ["dim_name"], "count(*)", "count_if(is_new)").collect()
     found = {name: figures for name, *figures in per_dimension}
     return {d: TableCounts(d.table, *found.get(d.name, (0, 0))) for d in dimensions}

@@ -10,19 +10,30 @@ from pyspark.sql import DataFrame
 
 from starflow.functions.text import literal
 from starflow.model.feeds import BOOKINGS, DEFAULT_RULES, FIELDS, FLIGHTS, Feed, Field, Rules
+from starflow.operators.grouping import aggregate
 from starflow.operators.projection import compute_once, project_wide
 
 _CHECKED_FIELDS = [field for field in FIELDS.values() if field.can_be_faulty]
 
 
-def clean(
+def cleaned_columns(
     rows: DataFrame,
     fields: Iterable[str],
     keep: Iterable[str] = ("row_pos",),
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The ``keep`` columns and the named fields, cleaned. No row is dropped."""
-    return compute_once(_cleaned(rows, fields, keep, rules))
+    return project_wide(rows, keep, {name: FIELDS[name].cleaned(rules) for name in fields})
+
+
+def clean(
+    rows: DataFrame,
+    fields: Iterable[str],
+    keep: Iterable[str] = ("row_pos",),
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Like :func:`cleaned_columns`, but the result can be filtered without cleaning again."""
+    return compute_once(cleaned_columns(rows, fields, keep, rules))
 
 
 def pair(flights: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -33,7 +44,8 @@ def pair(flights: DataFrame, bookings: DataFrame) -> DataFrame:
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         day = "delivered_on" if "delivered_on" in rows.columns else "date(NULL)"
-        return rows.selectExpr("*", f"{day} AS _{name}_day", f"TRUE AS _{name}").drop("delivered_on")
+        marked = rows.selectExpr("*", f"{day} AS _{name}_day", f"TRUE AS _{name}")
+        return marked.drop("delivered_on")
 
     joined = side(flights, "flight").join(side(bookings, "booking"), "row_pos", "full")
     return joined.selectExpr(
@@ -83,7 +95,7 @@ def stage(paired: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     Invalid tickets also keep their raw text, in the map ``raw``.
     """
     others = [name for name in paired.columns if name not in FIELDS]
-    cleaned = _cleaned(paired, FIELDS, [*others, *_raw_copies(FIELDS.values())], rules)
+    cleaned = cleaned_columns(paired, FIELDS, [*others, *_raw_copies(FIELDS.values())], rules)
     copies = ", ".join(f"raw_{name}" for name in FIELDS)
     raw = f"map_from_arrays(array({', '.join(map(literal, FIELDS))}), array({copies}))"
     checked = project_wide(cleaned, ["*"], {"is_valid": _is_valid(_CHECKED_FIELDS, rules)})
@@ -107,8 +119,12 @@ def rejected(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return invalid.select("row_pos", "delivered_on", "raw", "faults")
 
 
-def _cleaned(rows: DataFrame, fields: Iterable[str], keep: Iterable[str], rules: Rules) -> DataFrame:
-    return project_wide(rows, keep, {name: FIELDS[name].cleaned(rules) for name in fields})
+def fault_counts(
+    staged: DataFrame, by: Sequence[str] = (), rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """How many staged tickets have each fault in each field, perhaps per some other columns."""
+    faults = rejected(staged, rules).selectExpr(*by, "inline(faults)")
+    return aggregate(faults, [*by, "field_name", "fault"], "count(*) AS tickets")
 
 
 def _fields_of(feed: Feed, names: Iterable[str]) -> list[str]:

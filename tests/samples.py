@@ -17,7 +17,10 @@ from starflow.model.star import AIRLINE, AIRPORT, DATE, FACT, PASSENGER, ROLES
 _LINES = pa.schema({"line_id": pa.int64(), "file_name": pa.string(), "line_text": pa.string()})
 _POSITION = {"row_pos": pa.int64(), "delivered_on": pa.date32()}
 _SCHEMAS = {
-    **{f.landed_table: pa.schema(_POSITION | dict.fromkeys(f.field_names, pa.string())) for f in FEEDS},
+    **{
+        f.landed_table: pa.schema(_POSITION | dict.fromkeys(f.field_names, pa.string()))
+        for f in FEEDS
+    },
     **{feed.lines_table: _LINES for feed in FEEDS},
     **{m.table: to_arrow_schema(m.schema) for m in (AIRLINE, AIRPORT, PASSENGER, DATE, FACT)},
     "dim_lookup": pa.schema(
@@ -72,7 +75,9 @@ _ODD_NUMBERS = ["1e2", "\u00a07 ", "5.", ".5", "-0", "12F", "inf", "1e999", "1,5
 
 # Per field: its usual values, and odd ones.
 _VALUES = {
-    "record_id": ([str(n) for n in range(1, 150)], ["7.9", "1e1", "R-1", "9007199254740993", "1e30"]),
+    "record_id": (
+        [str(n) for n in range(1, 150)], ["7.9", "1e1", "R-1", "9007199254740993", "1e30"]
+    ),
     "airline_code": (["N1", "n1", "S2", "Z9"], [" N1\u2003", "ß1", "TOOLONG", "a'b"]),
     "airline_name": (["North Air", "Líneas, S.A.", '"Sur" Jet'], ["x" * 101, "ß" * 51, "a\\b"]),
     "flight_number": (["N1100", "n1100 ", "S2200"], ["note " * 400]),
@@ -81,7 +86,9 @@ _VALUES = {
     "departure_datetime": (_TIMES, _ODD_TIMES),
     "arrival_datetime": (_TIMES, _ODD_TIMES),
     "duration_min": (["60", "95.5", "400"], _ODD_NUMBERS),
-    "status": (["ON_TIME", "DELAYED", "CANCELLED", "cancelled", "Boarding"], ["\tDelayed", "x" * 21]),
+    "status": (
+        ["ON_TIME", "DELAYED", "CANCELLED", "cancelled", "Boarding"], ["\tDelayed", "x" * 21]
+    ),
     "delay_min": (["0", "-3", "15", "45.5"], _ODD_NUMBERS),
     "aircraft_type": (["K220", "k220", "V510"], ["#1", "a:b"]),
     "cabin_class": (["ECONOMY", "First"], ["first\u3000"]),
@@ -93,7 +100,9 @@ _VALUES = {
     "booking_datetime": (["1/3/2024 9:00", "03-01-2024 9:00 AM", *_TIMES[:3]], _ODD_TIMES),
     "sales_channel": (["WEB", "app", "TELÉFONO"], ["teléfono", "Kiosk"]),
     "payment_method": (["CARD", "CARD; MILES"], ["cash"]),
-    "ticket_price": (["77,60", "80.10", "100", "2,455"], ["1.234,56", "-5", "0", ",99", "250000.125"]),
+    "ticket_price": (
+        ["77,60", "80.10", "100", "2,455"], ["1.234,56", "-5", "0", ",99", "250000.125"]
+    ),
     "currency": (["USD", "usd", "EUR"], ["DOLLARS"]),
     "ticket_price_usd_est": (["77.60", "80.10", "100.005"], ["-5", "0", "77,60", "1e999"]),
     "bags_total": (["0", "1", "2.7"], ["4000000000", "1+1"]),
@@ -130,7 +139,9 @@ def _odd_lines(rng: random.Random, feed: Feed, rows_per_file: int) -> list[tuple
     def line(values: list, quoting: int) -> str:
         text = io.StringIO()
         one_line = [(value or "").replace("\n", "") for value in values]
-        csv.writer(text, delimiter=feed.separator, quoting=quoting, lineterminator="").writerow(one_line)
+        csv.writer(text, delimiter=feed.separator, quoting=quoting, lineterminator="").writerow(
+            one_line
+        )
         return text.getvalue()
 
     def file(header: list[str], quoting: int = csv.QUOTE_MINIMAL) -> list[str]:
@@ -184,18 +195,30 @@ def _odd_warehouse(rng: random.Random) -> dict[str, list]:
     ids = ["GROUP", "P1", " p1", "P1", "P2", "p2", "", "P5", "P6", "P7", "P8", "é" * 51]
     return {
         "fact_flight": facts + rng.choices(facts, k=20),
-        "dim_airline": [(1, "N1", "NORTH"), (2, "n1", "NORTH"), (3, " S2", None), (5, "TOOLONG", "Ñ")],
+        "dim_airline": [
+            (1, "N1", "NORTH"), (2, "n1", "NORTH"), (3, " S2", None), (5, "TOOLONG", "Ñ")
+        ],
         "dim_airport": [(1, "AAA"), (2, "BBB"), (3, "BBB"), (4, "ccc"), (5, "ÑU")],
         "dim_passenger": [
             *(
-                (key, name, rng.choice(["M", "F", None, "OTRO"]), 34, rng.choice(["GT", "gt", None]))
+                (
+                    key,
+                    name,
+                    rng.choice(["M", "F", None, "OTRO"]),
+                    34,
+                    rng.choice(["GT", "gt", None]),
+                )
                 for key, name in enumerate(ids, 1)
             ),
             (2**35, "UNUSED", None, None, None),
             (2**35 + 1, "unused", None, None, None),
         ],
-        "dim_date": [*calendar(date(2023, 12, 10), 66), (68, *calendar(date(2023, 12, 10), 1)[0][1:])],
+        "dim_date": [
+            *calendar(date(2023, 12, 10), 66), (68, *calendar(date(2023, 12, 10), 1)[0][1:])
+        ],
         "dim_lookup": [
-            (key, name, value) for name, values in lookups.items() for key, value in enumerate(values, 1)
+            (key, name, value)
+            for name, values in lookups.items()
+            for key, value in enumerate(values, 1)
         ],
     }

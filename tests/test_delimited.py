@@ -18,7 +18,9 @@ def test_positions_follow_file_names_and_lines_across_splits(spark, tmp_path, se
         numbers = range(len(expected), len(expected) + size)
         (tmp_path / name).write_text("\n" * 1500 + "b,a\n" + "".join(f"x,{n}\n\n" for n in numbers))
         expected += [(name, row_no, n, str(n), "x") for row_no, n in enumerate(numbers, 1)]
-    tiny_splits = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}
+    tiny_splits = {
+        "spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"
+    }
     with settings(tiny_splits):
         assert lines_of_folder(spark, str(tmp_path)).rdd.getNumPartitions() > 10
         assert read(spark, tmp_path) == expected
@@ -27,7 +29,8 @@ def test_positions_follow_file_names_and_lines_across_splits(spark, tmp_path, se
 def test_values_survive_a_round_trip_through_the_csv_module(spark, tmp_path):
     rng = random.Random(1)
     rows = [
-        ["".join(rng.choices("a;,\"' \\#\té", k=rng.randint(1, 5))) for _ in "ab"] for _ in range(3000)
+        ["".join(rng.choices("a;,\"' \\#\té", k=rng.randint(1, 5))) for _ in "ab"]
+        for _ in range(3000)
     ]
     with open(tmp_path / "f.csv", "w", newline="", encoding="utf-8-sig") as file:
         csv.writer(file, delimiter=";").writerows([["a", "b"], *rows])

@@ -6,7 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from starflow.functions import free_form
+from starflow.functions.free_form import guess_time
 from starflow.functions.numbers import decimal_comma_number, number, whole
 from starflow.functions.sums import add_totals, rounded, rounded_mean, total
 from starflow.functions.text import MISSING_TOKENS, fold, if_present, literal, recode, strip
@@ -35,7 +35,9 @@ def test_padding_around_numbers_is_exactly_white_space(spark):
 
 
 def test_fold(spark):
-    cases = {" jfk ": "JFK", "\tjfk\n": "JFK", "teléfono": "TELÉFONO", "straße": "STRASSE", None: None}
+    cases = {
+        " jfk ": "JFK", "\tjfk\n": "JFK", "teléfono": "TELÉFONO", "straße": "STRASSE", None: None
+    }
     assert_reads(spark, fold("text"), cases)
 
 
@@ -47,7 +49,9 @@ def test_missing_tokens_count_only_when_exact(spark):
 def test_missing_tokens_can_be_changed(spark):
     rules = Rules(missing_tokens=("", "??"))
     rows = frame(spark, "passenger_nationality STRING", [("NA",), ("??",)])
-    assert tuples(rows.selectExpr(FIELDS["passenger_nationality"].cleaned(rules))) == [("NA",), (None,)]
+    assert tuples(rows.selectExpr(FIELDS["passenger_nationality"].cleaned(rules))) == [
+        ("NA",), (None,)
+    ]
 
 
 def test_recode_passes_other_values_through(spark):
@@ -61,7 +65,9 @@ def test_literal_survives_quotes_and_backslashes(spark):
 
 
 def test_number(spark):
-    junk = ["abc", "12F", "3d", "NaN", "inf", "-Infinity", "1e999", "0x1A", "77,60", ".", "1 2", "٣"]
+    junk = [
+        "abc", "12F", "3d", "NaN", "inf", "-Infinity", "1e999", "0x1A", "77,60", ".", "1 2", "٣"
+    ]
     cases = {" 7 ": 7.0, "1e3": 1000.0, "-3": -3.0, "+.5": 0.5, "5.": 5.0, "1e-999": 0.0}
     assert_reads(spark, number("text"), cases | dict.fromkeys([*junk, "9" * 5000 + "x"]))
 
@@ -89,7 +95,9 @@ def test_whole_keeps_all_64_bits(spark):
     ],
 )
 def test_parse_time(spark, patterns, ambiguous):
-    unreadable = ["31/02/2024 10:00", "1/1/0000 1:00", "1/1/24 1:00", "1/1/2024 1:5", "1/1/2024", "x"]
+    unreadable = [
+        "31/02/2024 10:00", "1/1/0000 1:00", "1/1/24 1:00", "1/1/2024 1:5", "1/1/2024", "x"
+    ]
     cases = {
         "03-05-2024 02:30 PM": ambiguous,
         "05/03/2024 14:30": datetime(2024, 3, 5, 14, 30),
@@ -129,10 +137,11 @@ def test_free_form_guesses(spark):
         "1/2/99 12 am": datetime(1999, 2, 1),
         "20240305": datetime(2024, 3, 5),
     }
-    hopeless = ["por confirmar", "45391.6", "########", "30/02/2024", "17/06/2024 25:10", "3/2024", " "]
-    guess = f"coalesce({', '.join(free_form.readings('parts').values())})"
-    expression = f"transform(array({free_form.layout_parts('text')}), parts -> {guess})[0]"
-    assert_reads(spark, expression, dict.fromkeys(same, afternoon) | cases | dict.fromkeys(hopeless))
+    hopeless = [
+        "por confirmar", "45391.6", "########", "30/02/2024", "17/06/2024 25:10", "3/2024", " "
+    ]
+    expected = dict.fromkeys(same, afternoon) | cases | dict.fromkeys(hopeless)
+    assert_reads(spark, guess_time("text"), expected)
 
 
 def test_free_form_job_lists_only_unread_times(spark, tmp_path):

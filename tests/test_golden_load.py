@@ -1,5 +1,6 @@
 """Eight made-up tickets from CSV files to reports, with every result worked out by hand."""
 
+import json
 from types import SimpleNamespace
 
 import pytest
@@ -7,8 +8,11 @@ import pytest
 from starflow.cli import main
 from starflow.model.star import DIMENSIONS, FACT, STATUS
 from starflow.plans import reports
+from starflow.plans.profiling import feed_pairing_audit
+from starflow.sources.jdbc import embedded_database
+from starflow.warehouse.database import DatabaseWarehouse
 from starflow.warehouse.store import Warehouse
-from tests.comparing import tuples
+from tests.comparing import assert_same_rows, tuples
 
 FLIGHT_ROWS = """\
 record_id,airline_code,airline_name,flight_number,origin_airport,destination_airport,\
@@ -40,7 +44,8 @@ P7;otro;30;GT;;KIOSK;;;;;;
 MEMBERS = {
     "airline": "N1 NORTH AIR; S2 SOUTH JET; N2 NORTH AIR",
     "airport": "JFK; GUA; MEX; MAD; BOG",
-    "passenger": "P1 M 34 GT; P2 F None None; P3 X 28 MX; P4 None 55 None; P5 U None US; P6 F 19 GT",
+    "passenger": "P1 M 34 GT; P2 F None None; P3 X 28 MX; P4 None 55 None; P5 U None US; "
+    "P6 F 19 GT",
     "date": "2024-01-15; 2024-03-05; 2024-03-25; 2024-12-31; 2024-02-29; 2024-04-04; 2025-01-01; "
     "2024-01-02; 2024-02-20; 2024-12-01",
     "channel": "WEB; APP; AGENCIA",
@@ -99,7 +104,9 @@ def test_reports(spark, golden, report):
 def test_the_booking_without_a_flight_is_quarantined(golden):
     (ticket,) = golden.warehouse.quarantine.read().collect()
     assert (ticket.row_pos, ticket.raw["sales_channel"]) == (8, "KIOSK")
-    assert ticket.faults == [("record_id", "required", None), ("passenger_gender", "length", "otro")]
+    assert ticket.faults == [
+        ("record_id", "required", None), ("passenger_gender", "length", "otro")
+    ]
 
 
 def test_the_load_is_logged(golden):
@@ -121,9 +128,31 @@ def test_sql_run_and_check_commands(spark, golden, capsys):
     assert main(["check", golden.location], spark) == 0
 
 
+def test_a_strict_load_writes_nothing_if_a_ticket_is_invalid(spark, golden, tmp_path):
+    with pytest.raises(ValueError, match="'record_id', 'required', 1"):
+        main(["load", *golden.inputs, str(tmp_path), "--strict"], spark)
+    assert not list(tmp_path.rglob("*.parquet"))
+
+
+def test_files_load_into_a_named_database(spark, golden, tmp_path):
+    connection = tmp_path / "connection.json"
+    with embedded_database(spark) as database:
+        connection.write_text(json.dumps({"url": database.url}))
+        main(["load-database", *golden.inputs, str(connection), str(tmp_path / "invalid")], spark)
+        facts = DatabaseWarehouse(database).facts()
+    assert_same_rows(tuples(facts), tuples(golden.warehouse.facts()))
+
+
+def test_a_surplus_row_does_not_shift_the_next_delivery(spark, golden, tmp_path):
+    for day in ("2025-01-06", "2025-01-13"):
+        main(["land", *golden.inputs, str(tmp_path), day], spark)
+    audit = feed_pairing_audit(spark, str(tmp_path)).orderBy("delivered_on")
+    assert as_text(audit.select(audit.columns[:4])) == "2025-01-06 8 0 1; 2025-01-13 8 0 1"
+
+
 def test_day_first_mode_and_a_damaged_warehouse(spark, golden, tmp_path, capsys):
     location = str(tmp_path)
-    main(["load", *golden.inputs, location, "--day-first"], spark)
+    main(["load", *golden.inputs, location, "--day-first", "--guess-times"], spark)
     months = "2024 1 2; 2024 2 1; 2024 3 1; 2024 4 1; 2024 5 1; 2024 12 1"
     assert as_text(reports.flights_by_month(spark, location)) == months
 

@@ -50,7 +50,9 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     random.Random(1).shuffle(chain)
     edges = [*pairwise(chain), *((500, leaf) for leaf in range(501, 540)), (900, 900), (501, 500)]
     found = defaultdict(set)
-    for node, component in tuples(graphs.connected_components(frame(spark, "src INT, dst INT", edges))):
+    for node, component in tuples(
+        graphs.connected_components(frame(spark, "src INT, dst INT", edges))
+    ):
         found[component].add(node)
     assert set(map(frozenset, found.values())) == merged(edges)
 
@@ -62,7 +64,7 @@ def test_shortest_paths_break_ties_by_the_lowest_first_hop(spark):
 
 
 def test_page_rank_without_fused_steps(spark, monkeypatch, as_if_large):
-    monkeypatch.setattr(graphs, "_MAX_TWO_STEP_WALKS", 0)
+    monkeypatch.setattr(graphs, "_MAX_NODES_TO_FUSE", 0)
     edges = [("a", "b", 3), ("b", "a", 1), ("c", "a", 1), ("c", "dead end", 5)]
     rows = frame(spark, "src STRING, dst STRING, weight INT", edges)
     scores = dict(tuples(graphs.page_rank(rows, damping=0.5, tolerance=1e-4)))

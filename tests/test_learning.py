@@ -32,7 +32,9 @@ def altered(data: str, folder: Path, table: str, replacement: str) -> str:
 
 def test_delay_risk_ranks_later_flights(spark, medium_data, tmp_path):
     scored = tuples(delay_risk_model(spark, medium_data, str(tmp_path)))
-    late, others = (np.array([p for _, label, p in scored if label is side]) for side in (True, False))
+    late, others = (
+        np.array([p for _, label, p in scored if label is side]) for side in (True, False)
+    )
     area = (np.sign(late[:, None] - others).mean() + 1) / 2
     assert area >= 0.62
     (quality,) = figures(spark, tmp_path, "delay_model_quality")
@@ -61,12 +63,16 @@ def test_fares_beat_the_median(spark, medium_data, tmp_path):
 
 def test_fares_ignore_the_prices_they_predict(spark, odd_data, tmp_path):
     later = "departure_date_key BETWEEN 54 AND 66"
-    other = altered(odd_data, tmp_path / "other", "fact_flight", f"if({later}, 9, price_usd) AS price_usd")
+    other = altered(
+        odd_data, tmp_path / "other", "fact_flight", f"if({later}, 9, price_usd) AS price_usd"
+    )
     first, second = (
         sorted(tuples(fare_model(spark, data, cutoff=date(2024, 2, 1)).drop("price_usd")))
         for data in (odd_data, other)
     )
-    _, keys = run_sql(odd_data, f"SELECT DISTINCT fact_key FROM fact_flight WHERE {later} ORDER BY 1")
+    _, keys = run_sql(
+        odd_data, f"SELECT DISTINCT fact_key FROM fact_flight WHERE {later} ORDER BY 1"
+    )
     assert [(key,) for key, fare in first if 0 <= fare < math.inf] == keys
     assert dict(second) == pytest.approx(dict(first), rel=1e-9)
 
@@ -77,7 +83,8 @@ def test_segments_are_compact(spark, medium_data, tmp_path):
     centres = np.array([points[segments == segment].mean(axis=0) for segment in range(5)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == segments).mean() >= 0.95
-    assert ((points - centres[segments]) ** 2).sum() <= 0.55 * ((points - points.mean(axis=0)) ** 2).sum()
+    within = ((points - centres[segments]) ** 2).sum()
+    assert within <= 0.55 * ((points - points.mean(axis=0)) ** 2).sum()
     sizes = {row.segment: row.passengers for row in figures(spark, tmp_path, "segment_profiles")}
     assert sizes == dict(enumerate(np.bincount(segments), 1))
 

@@ -45,7 +45,9 @@ def damaged(tmp_path_factory):
             if booking is not None:
                 estimate = rng.choices([fare, None, "0", "-5"], weights=[30, 1, 1, 1])[0]
                 bookings.append(feed_row(booking, day, ticket_price_usd_est=estimate))
-    folder = write_data(tmp_path_factory.mktemp("damaged"), flight_feed=flights, booking_feed=bookings)
+    folder = write_data(
+        tmp_path_factory.mktemp("damaged"), flight_feed=flights, booking_feed=bookings
+    )
     return folder, true_pairs
 
 

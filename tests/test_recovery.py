@@ -18,7 +18,9 @@ from tests.comparing import assert_matches_sql, assert_same_rows, tuples
 
 
 def fingerprint(folder: str) -> dict[str, str]:
-    return {path.name: hashlib.sha256(path.read_bytes()).hexdigest() for path in Path(folder).iterdir()}
+    return {
+        path.name: hashlib.sha256(path.read_bytes()).hexdigest() for path in Path(folder).iterdir()
+    }
 
 
 def test_a_load_that_fails_at_each_step_ends_like_an_unbroken_one(
@@ -46,7 +48,8 @@ def test_a_load_that_fails_at_each_step_ends_like_an_unbroken_one(
         with pytest.raises(ConnectionError):
             load.resume(fact_commits=2)
         assert not load.is_complete
-        assert check_foreign_keys(spark, location).where(f"first_fact_key >= {first_new_key}").isEmpty()
+        orphans = check_foreign_keys(spark, location)
+        assert orphans.where(f"first_fact_key >= {first_new_key}").isEmpty()
         committed.append(load.facts().count())
 
     load = Load(Warehouse(spark, location), "shaky").resume(fact_commits=3)
@@ -64,12 +67,16 @@ def test_a_warehouse_cannot_become_a_copy_later(spark, odd_data, tmp_path):
 
 
 def test_loading_a_dimension_again_adds_nothing(spark, odd_data, tmp_path):
-    first, second = (dimensions.dim_passenger_load(spark, odd_data, str(tmp_path)) for _ in range(2))
+    first, second = (
+        dimensions.dim_passenger_load(spark, odd_data, str(tmp_path)) for _ in range(2)
+    )
     assert_same_rows(tuples(second), [(*row[:-1], False) for row in tuples(first)])
 
 
 def test_merging_passengers_again_changes_nothing(spark, odd_data, tmp_path):
-    first, second = (passengers.dim_passenger_upsert(spark, odd_data, str(tmp_path)) for _ in range(2))
+    first, second = (
+        passengers.dim_passenger_upsert(spark, odd_data, str(tmp_path)) for _ in range(2)
+    )
     assert_same_rows(tuples(second), [(*row[:-1], "unchanged") for row in tuples(first)])
 
 
@@ -99,7 +106,9 @@ def test_a_retried_refresh_counts_once_and_writes_only_touched_rows(spark, odd_d
 
 def test_deduplication_accounts_for_every_row_and_is_final(spark, odd_data, tmp_path):
     kept = maintenance.fact_deduplicate(spark, odd_data, str(tmp_path))
-    assert maintenance.fact_deduplicate(spark, odd_data, str(tmp_path)).where("copies > 1").isEmpty()
+    assert (
+        maintenance.fact_deduplicate(spark, odd_data, str(tmp_path)).where("copies > 1").isEmpty()
+    )
     removed = tuples(Table(spark, str(tmp_path / "removed_facts")).read())
     together = [row[:-1] for row in removed for _ in range(row[-1])] + tuples(kept.drop("copies"))
     assert_same_rows(together, tuples(Snapshot(spark, odd_data).facts()))
@@ -109,5 +118,9 @@ def test_merging_members_leaves_no_new_orphan(spark, odd_data, tmp_path):
     merges = passengers.passenger_member_merge(spark, odd_data, str(tmp_path))
     before, after = Snapshot(spark, odd_data), Warehouse(spark, str(tmp_path))
     assert after.facts().count() == before.facts().count()
-    assert after.read(PASSENGER.table).count() == before.read(PASSENGER.table).count() - merges.count()
-    assert_same_rows(*(tuples(check_foreign_keys(spark, star.location)) for star in (after, before)))
+    assert (
+        after.read(PASSENGER.table).count() == before.read(PASSENGER.table).count() - merges.count()
+    )
+    assert_same_rows(
+        *(tuples(check_foreign_keys(spark, star.location)) for star in (after, before))
+    )

@@ -43,7 +43,9 @@ def target(tmp_path) -> str:
 def test_each_file_is_ingested_once_by_its_own_header(spark, tmp_path, target):
     landing = tmp_path / "landing"
     landing.mkdir()
-    for name, text in [("b.csv", "record_id,seat\n1,1A\n1,1A\n"), ("a.csv", "\nseat,record_id\n2B,2\n")]:
+    for name, text in [
+        ("b.csv", "record_id,seat\n1,1A\n1,1A\n"), ("a.csv", "\nseat,record_id\n2B,2\n")
+    ]:
         (landing / name).write_text(text)
         job = sinks.ingest_flight_files(spark, str(landing), target)
         catch_up_and_forget(job.writer, target)
@@ -88,6 +90,8 @@ def test_an_older_version_that_comes_later_overwrites_nothing(land, target):
 def test_an_aggregation_is_current_after_each_batch(land, target):
     flight = {"airline_code": "n1", "departure_datetime": "1/3/2024 9:00", "status": "DELAYED"}
     for batch, (delay, mean) in enumerate([("10", 10.0), ("30", 20.0)], 1):
-        job = sinks.keep_daily_status(land(FLIGHTS, feed_row(batch, delay_min=delay, **flight)), target)
+        job = sinks.keep_daily_status(
+            land(FLIGHTS, feed_row(batch, delay_min=delay, **flight)), target
+        )
         catch_up_and_forget(job.writer, target)
         assert tuples(job.table.read()) == [("N1", date(2024, 3, 1), batch, batch, 0, mean, batch)]
