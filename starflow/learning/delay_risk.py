@@ -47,11 +47,15 @@ def delay_risk_model(
     )
     labelled = examples.where("is_past AND is_delayed IS NOT NULL")
     # Laplace smoothing: one featureless example of each outcome keeps the fit defined.
-    training = labelled.selectExpr("double(is_delayed) AS label", *FEATURES).unionByName(
+    smoothed = labelled.selectExpr("double(is_delayed) AS label", *FEATURES).unionByName(
         literal_rows(spark, "label", [["0D"], ["1D"]]), allowMissingColumns=True
     )
+    training = materialize(aggregate(smoothed, [*FEATURES, "label"], "count(*) AS tickets"))
     regression = LogisticRegression(
-        regParam=_PRIOR_ROWS / training.count(), standardization=False, maxIter=_ITERATIONS
+        weightCol="tickets",
+        regParam=_PRIOR_ROWS / training.selectExpr("sum(tickets)").first()[0],
+        standardization=False,
+        maxIter=_ITERATIONS,
     )
     model, path = fit_and_save(regression, training, FEATURES, output)
     scored = model.transform(examples.where("NOT is_past")).select(

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starflow.functions.text import literal
 from starflow.learning.linear import fit_and_save
+from starflow.operators.duplicates import drop_copies
+from starflow.operators.grouping import aggregate
 from starflow.sources.scratch import materialize
 from starflow.sources.table import output_folder, publish_table
 from starflow.warehouse.store import open_star
@@ -45,24 +47,30 @@ def fare_model(
     """
     output = output_folder(spark, output, "fares")
     star = open_star(spark, location)
-    facts = star.label(star.label(star.facts(), "departure_date"), "booking_date", how="left")
+    facts = star.label(drop_copies(star.facts(), "fact_key"), "departure_date")
+    facts = star.label(facts, "booking_date", how="left")
     examples = facts.selectExpr(
         "fact_key",
         "price_usd",
         f"departure_date < DATE '{cutoff}' AS is_past",
         *(f"coalesce(string({value}), 'unknown') AS {name}" for name, value in FEATURES.items()),
     )
-    examples = materialize(examples.distinct())
-    training = examples.where("is_past AND price_usd > 0").selectExpr("*", "ln(price_usd) AS label")
-    size, median = training.selectExpr("count(*)", "percentile_approx(price_usd, 0.5)").first()
+    priced = examples.where("is_past AND price_usd > 0")
+    size, median = priced.selectExpr("count(*)", "percentile_approx(price_usd, 0.5)").first()
     if not size:
         log.warning("no fact with a price departs before %s; predicting 0", cutoff)
         return examples.where("NOT is_past").selectExpr(
             "fact_key", "price_usd", "0D AS predicted_usd"
         )
 
+    measures = ("avg(ln(price_usd)) AS label", "count(*) AS tickets")
+    training = materialize(aggregate(priced, FEATURES, *measures))
     regression = LinearRegression(
-        regParam=_PRIOR_ROWS / size, standardization=False, maxIter=_ITERATIONS, solver="l-bfgs"
+        weightCol="tickets",
+        regParam=_PRIOR_ROWS / size,
+        standardization=False,
+        maxIter=_ITERATIONS,
+        solver="l-bfgs",
     )
     model, path = fit_and_save(regression, training, FEATURES, output)
     scored = model.transform(examples.where("NOT is_past")).selectExpr(

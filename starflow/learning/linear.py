@@ -1,4 +1,8 @@
-"""What the linear models share: hashed features, and scoring from the saved model."""
+"""What the linear models share: hashed features, and scoring from the saved model.
+
+They are fitted to one weighted row per combination of inputs. That gives the same model as the
+tickets themselves would, but the optimizer's passes no longer grow with the number of tickets.
+"""
 
 import uuid
 from collections.abc import Sequence

@@ -114,7 +114,8 @@ DIMENSIONS = (AIRLINE, AIRPORT, PASSENGER, DATE, *LOOKUPS)
 
 # Dimensions that are loaded and looked up together. Passengers grow with the facts, so they are
 # kept apart from the nine short code lists.
-DIMENSION_GROUPS = ((AIRLINE, AIRPORT, DATE, *LOOKUPS), (PASSENGER,))
+CODE_DIMENSIONS = (AIRLINE, AIRPORT, DATE, *LOOKUPS)
+DIMENSION_GROUPS = (CODE_DIMENSIONS, (PASSENGER,))
 
 # A dimension numbers its new members in the order of its roles here.
 ROLES = (

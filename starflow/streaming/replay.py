@@ -1,15 +1,15 @@
 """Replaying landed data through the streaming jobs, to backfill or to rehearse them.
 
-The rows are copied unchanged to a landing folder in waves. After each wave the job is started
+All rows are copied unchanged to a landing folder, in two waves. After each wave the job is started
 from its checkpoint, takes what has arrived as one batch and stops. Each function returns the
 job's table as it is at the end, and needs an ``output`` folder that no replay has used before.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starflow.model.feeds import BOOKINGS, FLIGHTS
+from starflow.model.feeds import BOOKINGS, FLIGHTS, Feed
 from starflow.sources import files
 from starflow.sources.datasets import read_archived_lines, read_feed, read_feeds
 from starflow.sources.delimited import restore_files
@@ -25,23 +25,24 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = N
     target = _new_target(spark, output, "staged_flights")
     lines = read_archived_lines(spark, data_dir, FLIGHTS)
     with temporary_folder(spark, "landing") as landing:
-        for wave in _waves(lines.select("file_name").distinct(), "hash(file_name)"):
+        for wave in _halves(lines.select("file_name").distinct(), "hash(file_name)"):
             restore_files(lines.where(wave), landing)
             staged = sinks.ingest_flight_files(spark, landing, target, in_parts=True).catch_up()
     return staged.read()
 
 
 def stream_pair_feeds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The tickets whose two rows both arrived. The feeds are replayed in opposite orders."""
+    """The tickets whose two rows both arrived, whichever came first."""
     target = _new_target(spark, output, "paired_tickets")
-    flights, bookings = read_feeds(spark, data_dir)
     route = ["origin_airport", "destination_airport"]
     flight_fields = ["record_id", "airline_code", *route, "departure_datetime"]
     booking_fields = ["passenger_id", "ticket_price", "currency"]
-    waves = _waves(flights, "row_pos")
-    streams = zip(_replay(flights, waves), _replay(bookings, waves[::-1]), strict=True)
-    for flight_rows, booking_rows in streams:
-        sides = clean(flight_rows, flight_fields), clean(booking_rows, booking_fields)
+    for flights, bookings in zip(
+        _replay_shuffled(spark, data_dir, FLIGHTS, flight_fields),
+        _replay_shuffled(spark, data_dir, BOOKINGS, booking_fields),
+        strict=True,
+    ):
+        sides = clean(flights, flight_fields), clean(bookings, booking_fields)
         tickets = sinks.pair_feeds(*sides, target).catch_up()
     return tickets.read()
 
@@ -49,11 +50,11 @@ def stream_pair_feeds(spark: SparkSession, data_dir: str, output: str | None = N
 def stream_warehouse_load(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The facts of a warehouse that was loaded batch by batch, with their members' values."""
+    """The facts of a warehouse that was loaded in order, batch by batch, with their members."""
     target = _new_target(spark, output, "warehouse")
     flights, bookings = read_feeds(spark, data_dir)
-    waves = [pair(flights.where(w), bookings.where(w)) for w in _waves(flights, "row_pos")]
-    for tickets in _land(waves):
+    halves = _halves(flights, "row_pos")
+    for tickets in _land([pair(flights.where(half), bookings.where(half)) for half in halves]):
         sinks.load_warehouse(tickets, target).catch_up()
     warehouse = Warehouse(spark, target)
     trip = ("airline_name", "origin", "destination", "departure_date")
@@ -67,11 +68,10 @@ def stream_warehouse_load(
 def stream_latest_ticket(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Each ticket's current state. Later rows are replayed first, and must not be overwritten."""
+    """Each ticket's current state after its resent and corrected rows came in any order."""
     target = _new_target(spark, output, "current_tickets")
-    flights = read_feed(spark, data_dir, FLIGHTS)
-    for rows in _replay(flights, _waves(flights, "row_pos")[::-1]):
-        current = sinks.keep_latest_tickets(rows, target).catch_up()
+    for flights in _replay_shuffled(spark, data_dir, FLIGHTS, sinks.LATEST_TICKET_FIELDS):
+        current = sinks.keep_latest_tickets(flights, target).catch_up()
     return current.read()
 
 
@@ -80,9 +80,8 @@ def stream_airline_daily_status(
 ) -> DataFrame:
     """Delays and cancellations per airline and day, corrected as late rows come in."""
     target = _new_target(spark, output, "daily_status")
-    flights = read_feed(spark, data_dir, FLIGHTS)
-    for rows in _replay(flights, _waves(flights, "row_pos")):
-        days = sinks.keep_daily_status(rows, target).catch_up()
+    for flights in _replay_shuffled(spark, data_dir, FLIGHTS, sinks.DAILY_STATUS_FIELDS):
+        days = sinks.keep_daily_status(flights, target).catch_up()
     return days.read()
 
 
@@ -91,9 +90,8 @@ def stream_revenue_windows(
 ) -> DataFrame:
     """Revenue per currency over seven-day windows of booking time, one from every midnight."""
     target = _new_target(spark, output, "revenue_windows")
-    bookings = read_feed(spark, data_dir, BOOKINGS)
-    for rows in _replay(bookings, _waves(bookings, "row_pos")):
-        weeks = sinks.keep_revenue_windows(rows, target).catch_up()
+    for bookings in _replay_shuffled(spark, data_dir, BOOKINGS, sinks.REVENUE_WINDOW_FIELDS):
+        weeks = sinks.keep_revenue_windows(bookings, target).catch_up()
     return weeks.read()
 
 
@@ -104,17 +102,22 @@ def _new_target(spark: SparkSession, output: str | None, name: str) -> str:
     return path
 
 
-def _waves(rows: DataFrame, position: str) -> list[str]:
+def _halves(rows: DataFrame, position: str) -> list[str]:
     """Conditions for about the lower and the upper half of the rows; together they take all."""
     middle = rows.selectExpr(f"percentile_approx({position}, 0.5, 100)").first()[0] or 0
     return [f"{position} <= {middle}", f"{position} > {middle}"]
 
 
-def _replay(rows: DataFrame, waves: list[str]) -> Iterator[DataFrame]:
-    return _land([rows.where(wave) for wave in waves])
+def _replay_shuffled(
+    spark: SparkSession, data_dir: str, feed: Feed, fields: Sequence[str]
+) -> Iterator[DataFrame]:
+    """Land some fields of a feed's rows, in an order unrelated to position or to the other feed."""
+    rows = read_feed(spark, data_dir, feed).select("row_pos", "delivered_on", *fields)
+    is_early = f"hash(row_pos, '{feed.name}') < 0"
+    return _land([rows.where(is_early), rows.where(f"NOT {is_early}")])
 
 
-def _land(waves: list[DataFrame]) -> Iterator[DataFrame]:
+def _land(waves: Sequence[DataFrame]) -> Iterator[DataFrame]:
     """Land one wave after another, each time giving the stream of all that has landed."""
     spark = waves[0].sparkSession
     with temporary_folder(spark, "landing") as landing:

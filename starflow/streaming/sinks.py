@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from starflow.functions.sums import rounded, total
 from starflow.model.feeds import FLIGHTS, LATE_AFTER_DAYS
-from starflow.model.star import FACT
+from starflow.model.star import CODE_DIMENSIONS, FACT
 from starflow.operators.grouping import aggregate
 from starflow.sources.delimited import CsvFiles, lines_of_scan, scan_text
 from starflow.sources.scratch import materialize, temporary_folder
@@ -23,7 +23,12 @@ from starflow.warehouse.load import Load
 from starflow.warehouse.store import Warehouse
 from starflow.warehouse.tickets import clean
 
-# A table that is kept current is rewritten once reading it has to merge this many commits.
+# The raw feed fields that these jobs read.
+LATEST_TICKET_FIELDS = ("record_id", "status", "departure_datetime", "delay_min")
+DAILY_STATUS_FIELDS = ("airline_code", "departure_datetime", "status", "delay_min")
+REVENUE_WINDOW_FIELDS = ("currency", "booking_datetime", "ticket_price")
+
+# A table that each batch reads or updates is rewritten once it has this many commits.
 _COMPACT_OVER = 32
 
 
@@ -93,6 +98,8 @@ def load_warehouse(tickets: DataFrame, target: str) -> StreamingJob:
 
     def load(batch: DataFrame, label: str) -> None:
         Load(warehouse, label).run(batch)
+        for dimension in CODE_DIMENSIONS:
+            warehouse.table(dimension.table).compact(when_over=_COMPACT_OVER)
 
     return StreamingJob(_writer(tickets, target, load), warehouse.table(FACT.table))
 
@@ -102,9 +109,8 @@ def keep_latest_tickets(flights: DataFrame, target: str) -> StreamingJob:
 
     There is a row per ticket, too many for a state store, so the table itself is the state.
     """
-    fields = ["record_id", "status", "departure_datetime", "delay_min"]
-    rows = clean(flights, fields, keep=["row_pos", "delivered_on"]).where("record_id IS NOT NULL")
-    versions = rows.selectExpr(
+    rows = clean(flights, LATEST_TICKET_FIELDS, keep=["row_pos", "delivered_on"])
+    versions = rows.where("record_id IS NOT NULL").selectExpr(
         "record_id",
         "row_pos AS last_pos",
         "upper(status) AS status",
@@ -134,10 +140,10 @@ def keep_latest_tickets(flights: DataFrame, target: str) -> StreamingJob:
 
 def keep_daily_status(flights: DataFrame, target: str) -> StreamingJob:
     """Keep delays, cancellations and late rows current per airline and departure date."""
-    fields = ["airline_code", "departure_datetime", "status", "delay_min"]
-    rows = clean(flights, fields, keep=["delivered_on"]).dropna(subset=fields[:2])
+    rows = clean(flights, DAILY_STATUS_FIELDS, keep=["delivered_on"])
+    dated = rows.selectExpr("*", "date(departure_datetime) AS departure_date")
     days = aggregate(
-        rows.selectExpr("*", "date(departure_datetime) AS departure_date"),
+        dated.dropna(subset=["airline_code", "departure_date"]),
         ["upper(airline_code) AS airline_code", "departure_date"],
         "count(*) AS tickets",
         "count_if(upper(status) = 'DELAYED') AS delayed",
@@ -150,9 +156,9 @@ def keep_daily_status(flights: DataFrame, target: str) -> StreamingJob:
 
 def keep_revenue_windows(bookings: DataFrame, target: str) -> StreamingJob:
     """Keep tickets and revenue current per currency and sliding week of booking time."""
-    fields = ["currency", "booking_datetime", "ticket_price"]
+    rows = clean(bookings, REVENUE_WINDOW_FIELDS, keep=())
     windows = aggregate(
-        clean(bookings, fields, keep=()).dropna(subset=fields[:2]),
+        rows.dropna(subset=["currency", "booking_datetime"]),
         ["upper(currency) AS currency", "window(booking_datetime, '7 days', '1 day') AS week"],
         "count(*) AS tickets",
         f"{rounded(total('ticket_price'))} AS revenue",
