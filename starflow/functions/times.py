@@ -44,7 +44,7 @@ _SYMBOLS = {
 
 
 def _layout(pattern: str, **narrowed: str) -> tuple[str, dict[str, str]]:
-    """A regular expression for a pattern's texts, and the group reference for each letter."""
+    """A regular expression for a pattern's texts, and each letter's group as ``$n``."""
     expression, groups = "", {}
     for found in re.finditer(r"'[^']+'|(.)\1*", pattern):
         symbol = found.group()

@@ -145,4 +145,4 @@ def _walk(walkers: DataFrame, moves: DataFrame, steps: int) -> DataFrame:
 
 def _by_source(rows: DataFrame) -> DataFrame:
     """Spread rows that are about to multiply; left alone, Spark would merge such small tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "src")
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "src")

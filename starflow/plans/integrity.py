@@ -54,7 +54,7 @@ def check_foreign_keys(spark: SparkSession, location: str) -> DataFrame:
     star = open_star(spark, location)
     # Roles are told apart by number until the facts are aggregated, which keeps that pass cheap.
     keys = f"posexplode(array({', '.join(role.key for role in ROLES)})) AS (role_no, member_key)"
-    references = aggregate(
+    named_keys = aggregate(
         star.facts().selectExpr(FACT.key, keys).where("member_key IS NOT NULL"),
         ["role_no", "member_key"],
         "count(*) AS fact_rows",
@@ -63,7 +63,7 @@ def check_foreign_keys(spark: SparkSession, location: str) -> DataFrame:
     columns = ", ".join(f"'{role.key}'" for role in ROLES)
     dimensions = ", ".join(f"'{role.dimension.name}'" for role in ROLES)
     return (
-        references.selectExpr("*", f"array({dimensions})[role_no] AS dim_name")
+        named_keys.selectExpr("*", f"array({dimensions})[role_no] AS dim_name")
         .join(stored_members(star, DIMENSIONS), ["dim_name", "member_key"], "anti")
         .selectExpr(
             f"array({columns})[role_no] AS key_column",

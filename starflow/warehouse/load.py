@@ -183,10 +183,8 @@ class Load:
         )
         if loaded != valid:
             raise ValueError(f"load {self.load_id} has {loaded} facts for {valid} valid tickets")
-        counts = [
-            TableCounts(FACT.table, valid, loaded), TableCounts("quarantine", invalid, invalid)
-        ]
-        self._log("facts", counts)
+        set_aside = TableCounts("quarantine", invalid, invalid)
+        self._log("facts", [TableCounts(FACT.table, valid, loaded), set_aside])
 
     def _log(self, step: str, counts: Sequence[TableCounts]) -> None:
         self.warehouse.log_step(self.load_id, step, counts)
