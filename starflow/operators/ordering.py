@@ -27,7 +27,7 @@ def magnitude_bin(number: str, bits: int) -> str:
 class Order:
     """An ``ORDER BY`` list without ties, and expressions that cut it into blocks.
 
-    Blocks go from coarse to fine. Each is never null and never decreases along the order.
+    Blocks go from coarse to fine and are never null. Sorting by them all agrees with the order.
     """
 
     by: str
@@ -116,7 +116,7 @@ def _over_preceding(
     summaries = aggregate(
         rows if source is None else source, [*within, *labels], f"{function}({value}) AS _summary"
     )
-    block_order = Order(blocks[-1], tuple(blocks[:-1])).for_summary(summaries)
+    block_order = Order(", ".join(blocks), tuple(blocks[:-1])).for_summary(summaries)
     carried = _over_preceding(summaries, function, "_summary", block_order, within)
     return (
         rows.selectExpr("*", *labels)

@@ -23,7 +23,7 @@ from starflow.sources.scratch import temporary_folder
 from starflow.warehouse.facts import resolve_keys
 from starflow.warehouse.load import extend_dimensions, new_load_id
 from starflow.warehouse.members import key_map, source_fields, stored_members, ticket_match
-from starflow.warehouse.store import new_warehouse, open_star
+from starflow.warehouse.store import open_star, output_warehouse
 from starflow.warehouse.tickets import cleaned_columns, pair, valid_tickets
 
 
@@ -106,7 +106,7 @@ def _load(
     spark: SparkSession, data_dir: str, output: str | None, dimensions: Sequence[Dimension]
 ) -> dict[Dimension, DataFrame]:
     """Extend dimensions in a copy of the stored warehouse, and read them back with ``is_new``."""
-    warehouse = new_warehouse(spark, output, copy_of=data_dir)
+    warehouse = output_warehouse(spark, output, copy_of=data_dir)
     before = {dimension: warehouse.read(dimension.table) for dimension in dimensions}
     tickets = valid_tickets(*read_feeds(spark, data_dir), source_fields(dimensions))
     load_id = new_load_id()

@@ -17,7 +17,7 @@ from starflow.sources.scratch import materialize, temporary_folder
 from starflow.sources.table import Table, output_folder, publish_table
 from starflow.warehouse.facts import number_facts, unnumbered_facts
 from starflow.warehouse.load import extend_dimensions, key_maps, new_load_id
-from starflow.warehouse.store import Star, new_warehouse, open_star
+from starflow.warehouse.store import Star, open_star, output_warehouse
 from starflow.warehouse.tickets import valid_tickets
 
 _SUMMARY_KEY = ("month_start", "airline_code")
@@ -32,7 +32,7 @@ def fact_upsert_by_record(
     A ticket's last valid version overwrites all its facts, which keep only their keys, or else is
     inserted. Returns each fact's status, main measures and ``merge_action``.
     """
-    warehouse = new_warehouse(spark, output, copy_of=data_dir)
+    warehouse = output_warehouse(spark, output, copy_of=data_dir)
     earlier_statuses = warehouse.read(STATUS.table).selectExpr("member_key", "TRUE AS was_stored")
     tickets = valid_tickets(*read_feeds(spark, data_dir), list(FIELDS))
     load_id = new_load_id()
@@ -52,8 +52,8 @@ def fact_upsert_by_record(
     # A new member may take a number that an untouched fact held as an orphan key.
     status = "if(was_stored OR merge_action <> 'kept', status, NULL) AS status"
     columns = ("fact_key", "record_id", status, "delay_min", "ticket_price", "price_usd")
-    described = lookup(merged, materialize(statuses), "status_key", FACT.key)
-    return described.selectExpr(*columns, "merge_action").distinct()
+    described = lookup(drop_copies(merged, FACT.key), materialize(statuses), "status_key", FACT.key)
+    return described.selectExpr(*columns, "merge_action")
 
 
 def fact_deduplicate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -63,7 +63,7 @@ def fact_deduplicate(spark: SparkSession, data_dir: str, output: str | None = No
     the table ``removed_facts``, each once with the number of times it was removed. Returns the
     kept facts with ``copies``, the stored rows that each stands for.
     """
-    warehouse = new_warehouse(spark, output, copy_of=data_dir)
+    warehouse = output_warehouse(spark, output, copy_of=data_dir)
     ticket = ["ticket_id", "by_record"]
     facts = warehouse.facts().selectExpr(
         "*", "coalesce(record_id, fact_key) AS ticket_id", "record_id IS NOT NULL AS by_record"

@@ -1,5 +1,8 @@
 """Folder operations on any file system that the Spark session can reach."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -20,12 +23,17 @@ def has_entry(spark: SparkSession, folder: str, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
-def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """Sorted names in a folder that begin with a prefix; none if the folder is absent."""
     file_system, pattern = resolve(spark, f"{folder}/{prefix}*")
     return sorted(found.getPath().getName() for found in file_system.globStatus(pattern) or ())
 
 
+def draft_in(folder: str) -> str:
+    """A new name in a folder, hidden from Spark's readers, to write to before publishing."""
+    return f"{folder}/_draft-{uuid.uuid4().hex}"
+
+
 def publish(spark: SparkSession, draft: str, target: str) -> None:
     """Give a finished file or folder its final name, which must be free."""
     file_system, destination = resolve(spark, target)
@@ -36,19 +44,15 @@ def publish(spark: SparkSession, draft: str, target: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a new small file; an existing one is never overwritten."""
-    file_system, location = resolve(spark, path)
-    stream = file_system.create(location, False)
-    try:
+    """Write a new small file, whole or not at all."""
+    draft = draft_in(path.rpartition("/")[0])
+    file_system, location = resolve(spark, draft)
+    with closing(file_system.create(location)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
+    publish(spark, draft, path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = resolve(spark, path)
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()

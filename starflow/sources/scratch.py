@@ -48,6 +48,7 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     finally:
         file_system, location = resolve(spark, folder)
         file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:

@@ -47,13 +47,14 @@ class Table:
     key: Sequence[str] = ()
     base: DataFrame | None = None
 
+    def exists(self) -> bool:
+        return files.exists(self.spark, self.path)
+
     def create(self) -> None:
         """Declare the table unless it exists; an existing one must have the same columns."""
         declaration, columns = f"{self.path}/_schema", self.schema.simpleString()
         if not files.exists(self.spark, declaration):
-            draft = self._draft()
-            files.write_text(self.spark, draft, columns)
-            files.publish(self.spark, draft, declaration)
+            files.write_text(self.spark, declaration, columns)
         elif files.read_text(self.spark, declaration) != columns:
             raise ValueError(f"{self.path} exists with other columns than {columns}")
 
@@ -127,7 +128,7 @@ class Table:
         commit = next((commit for commit in commits if commit.label == label), None)
         if commit is None:
             commit = Commit(commits[-1].number + 1 if commits else 1, mode, label)
-            draft = self._draft()
+            draft = files.draft_in(self.path)
             rows.write.parquet(draft, partitionBy=list(partition_by) or None)
             files.publish(self.spark, draft, f"{self.path}/{commit.folder}")
         return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{commit.folder}")
@@ -139,9 +140,6 @@ class Table:
         if lacking:
             raise ValueError(f"rows for {self.path} lack the columns {sorted(lacking)}")
 
-    def _draft(self) -> str:
-        return f"{self.path}/_draft-{uuid.uuid4().hex}"
-
     def _no_rows(self) -> DataFrame:
         if self.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")

@@ -1,9 +1,9 @@
 """Stored star schemas: the warehouse that loads write to, and read-only snapshots."""
 
 import json
-import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starflow.model.star import FACT, LABELS, LOOKUPS, MODEL_TABLES, ROLE_BY_KEY, ModelTable
 from starflow.operators.grouping import aggregate
-from starflow.operators.joins import lookup
+from starflow.operators.joins import broadcast_if_small, lookup
 from starflow.session import concurrently
 from starflow.sources import files
 from starflow.sources.datasets import read_table
@@ -28,38 +28,43 @@ class Star(ABC):
     def facts(self) -> DataFrame:
         return self.read(FACT.table)
 
-    def label(self, rows: DataFrame, *labels: str, how: str = "inner") -> DataFrame:
-        """Add member values, named as in ``LABELS``, to facts or to a summary of facts.
+    def label(self, facts: DataFrame, *labels: str, how: str = "inner") -> DataFrame:
+        """Add member values, named as in ``LABELS``, to facts.
 
-        A row whose key is null or names no member drops out, or with ``how="left"`` gets nulls.
+        A fact whose key is null or names no member drops out, or with ``how="left"`` gets nulls.
         """
-        columns_by_key = {}
-        for label in labels:
-            key, column = LABELS[label]
-            columns_by_key.setdefault(key, []).append(f"{column} AS {label}")
-        identity = FACT.key if FACT.key in rows.columns else ", ".join(rows.columns)
-        labelled = rows
-        for key, columns in columns_by_key.items():
-            dimension = ROLE_BY_KEY[key].dimension
-            members = self.read(dimension.table).selectExpr(f"{dimension.key} AS {key}", *columns)
-            labelled = lookup(labelled, members, key, identity, how, key_source=rows)
+        labelled = facts
+        for key, members in self._members(labels):
+            labelled = lookup(labelled, members, key, FACT.key, how, key_source=facts)
         return labelled
 
-    def summarize(
-        self, facts: DataFrame, labels: Sequence[str], *measures: str, how: str = "inner"
-    ) -> DataFrame:
-        """Aggregate facts by the keys behind some labels, and only then look the labels up.
+    def summarize(self, facts: DataFrame, labels: Sequence[str], *measures: str) -> DataFrame:
+        """Aggregate facts by the keys behind some labels, and only then join the members.
 
-        Members can share a label, so the caller aggregates the result once more.
+        The joins then meet no hot key. Members can share a label, so the caller aggregates the
+        result once more.
         """
-        keys = dict.fromkeys(LABELS[label][0] for label in labels)
-        return self.label(aggregate(facts, keys, *measures), *labels, how=how)
+        members_by_key = dict(self._members(labels))
+        summary = aggregate(facts, members_by_key, *measures)
+        for key, members in members_by_key.items():
+            summary = summary.join(broadcast_if_small(members), key)
+        return summary
 
     def register_views(self) -> None:
         """Expose the model tables to ``spark.sql`` as temporary views under their names."""
         for name in MODEL_TABLES:
             self.read(name).createOrReplaceTempView(name)
 
+    def _members(self, labels: Sequence[str]) -> Iterator[tuple[str, DataFrame]]:
+        """Each foreign key behind some labels, and its dimension under the facts' names."""
+        columns_by_key = defaultdict(list)
+        for label in labels:
+            key, column = LABELS[label]
+            columns_by_key[key].append(f"{column} AS {label}")
+        for key, columns in columns_by_key.items():
+            dimension = ROLE_BY_KEY[key].dimension
+            yield key, self.read(dimension.table).selectExpr(f"{dimension.key} AS {key}", *columns)
+
 
 class Snapshot(Star):
     """A star schema delivered as plain Parquet tables in a data folder.
@@ -109,7 +114,7 @@ class Warehouse(Star):
         With ``copy_of``, a new warehouse starts as a copy of that snapshot folder. The copy
         shares the snapshot's files, which it never changes, so making it moves no data.
         """
-        if copy_of:
+        if copy_of and self._origin is None and not is_warehouse(self.spark, self.location):
             self._record_origin(copy_of)
         tables = [Table(self.spark, self.path(n), m.schema) for n, m in MODEL_TABLES.items()]
         concurrently(self.spark, [table.create for table in tables])
@@ -146,9 +151,7 @@ class Warehouse(Star):
     def log_step(self, load_id: str, step: str, counts: Iterable[TableCounts]) -> None:
         """Record that a step of a load is complete, with its figures."""
         lines = (json.dumps({"load_id": load_id, **row._asdict()}) + "\n" for row in counts)
-        draft = self.path(f"load_log/_draft-{uuid.uuid4().hex}")
-        files.write_text(self.spark, draft, "".join(lines))
-        files.publish(self.spark, draft, self._log_entry(load_id, step))
+        files.write_text(self.spark, self._log_entry(load_id, step), "".join(lines))
 
     def has_logged(self, load_id: str, step: str) -> bool:
         return files.exists(self.spark, self._log_entry(load_id, step))
@@ -164,11 +167,8 @@ class Warehouse(Star):
     def _record_origin(self, snapshot: str) -> None:
         file_system, location = files.resolve(self.spark, snapshot)
         snapshot = file_system.makeQualified(location).toString()
-        if self._origin is None and not files.exists(self.spark, self.path(FACT.table)):
-            files.write_text(self.spark, self.path("_copy_of"), snapshot)
-            self._origin = Snapshot(self.spark, snapshot)
-        elif self._origin is None or self._origin.location != snapshot:
-            raise ValueError(f"{self.location} exists and is not a copy of {snapshot}")
+        files.write_text(self.spark, self.path("_copy_of"), snapshot)
+        self._origin = Snapshot(self.spark, snapshot)
 
     @cached_property
     def _origin(self) -> Snapshot | None:
@@ -178,12 +178,17 @@ class Warehouse(Star):
         return Snapshot(self.spark, files.read_text(self.spark, marker))
 
 
+def is_warehouse(spark: SparkSession, location: str) -> bool:
+    return Table(spark, f"{location}/{FACT.table}").exists()
+
+
 def open_star(spark: SparkSession, location: str) -> Star:
     """The warehouse or the snapshot in a folder, whichever it holds."""
-    is_warehouse = files.exists(spark, f"{location}/{FACT.table}/_schema")
-    return Warehouse(spark, location) if is_warehouse else Snapshot(spark, location)
+    return (Warehouse if is_warehouse(spark, location) else Snapshot)(spark, location)
 
 
-def new_warehouse(spark: SparkSession, output: str | None, copy_of: str | None = None) -> Warehouse:
-    """The warehouse in a job's output folder, created unless it exists."""
+def output_warehouse(
+    spark: SparkSession, output: str | None, copy_of: str | None = None
+) -> Warehouse:
+    """The warehouse that a job writes to: the one in ``output``, or else a new one there."""
     return Warehouse(spark, output_folder(spark, output, "warehouse")).create(copy_of)

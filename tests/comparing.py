@@ -1,9 +1,7 @@
 """Comparing Spark results with DuckDB's and with plain Python values."""
 
-import io
 import math
 from collections.abc import Sequence
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -35,9 +33,8 @@ def frame(spark: SparkSession, columns: str, rows: Sequence[tuple | dict]) -> Da
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def tuples(rows: DataFrame) -> list[tuple]:

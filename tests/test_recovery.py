@@ -60,10 +60,9 @@ def test_a_load_that_fails_at_each_step_ends_like_an_unbroken_one(
     assert fingerprint(odd_data) == inputs
 
 
-def test_a_warehouse_cannot_become_a_copy_later(spark, odd_data, tmp_path):
+def test_an_existing_warehouse_is_used_as_it_is(spark, odd_data, tmp_path):
     Warehouse(spark, str(tmp_path)).create()
-    with pytest.raises(ValueError, match="not a copy"):
-        Warehouse(spark, str(tmp_path)).create(copy_of=odd_data)
+    assert Warehouse(spark, str(tmp_path)).create(copy_of=odd_data).facts().isEmpty()
 
 
 def test_loading_a_dimension_again_adds_nothing(spark, odd_data, tmp_path):
