@@ -55,8 +55,9 @@ def lookup(
     """Join rows with skewed keys to a table that has one row per key.
 
     A small table is broadcast. Otherwise the rows of hot and null keys are spread over many
-    tasks by a hash of ``spread_by``, an expression that tells rows apart, and only the table's
-    hot rows are replicated. The salt is deterministic, so retried tasks repeat it.
+    tasks, and only the table's hot rows are replicated. The salt is a hash of ``spread_by``, an
+    expression that tells rows apart, and of the row's partition, which spreads exact copies too.
+    Neither depends on the order of rows, so a retried task repeats its salts.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. ``key_source`` has the same keys as
     ``rows`` and is cheaper to scan; give it when chaining lookups.
@@ -67,9 +68,8 @@ def lookup(
     hot = F.broadcast(hot_keys(rows if key_source is None else key_source, keys))
     has_null = " OR ".join(f"{key} IS NULL" for key in keys)
     salts = f"if({has_null}, {_MAX_SALTS}, coalesce(_salts, 1))"
-    salted = rows.join(hot, keys, "left").selectExpr(
-        "* EXCEPT (_salts)", f"int(pmod(xxhash64({spread_by}), {salts})) AS _salt"
-    )
+    salt = f"int(pmod(xxhash64({spread_by}, spark_partition_id()), {salts}))"
+    salted = rows.join(hot, keys, "left").selectExpr("* EXCEPT (_salts)", f"{salt} AS _salt")
     replicated = table.join(hot, keys, "left").selectExpr(
         "* EXCEPT (_salts)", "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
     )

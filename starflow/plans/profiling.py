@@ -83,7 +83,7 @@ def feed_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw field: missing, distinct and numeric values, and the type it could be read as."""
-    judged = _value_counts(spark, data_dir, list(FIELDS)).selectExpr(
+    classified = _value_counts(spark, data_dir, list(FIELDS)).selectExpr(
         "*",
         f"{number('value')} IS NOT NULL AS is_number",
         f"{matches('value', '[+-]?[0-9]{1,18}')} AS is_integer",
@@ -94,7 +94,7 @@ def profile_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in feed.field_names
     ]
     return aggregate(
-        judged.union(literal_rows(spark, ", ".join(judged.columns), unseen)),
+        classified.union(literal_rows(spark, ", ".join(classified.columns), unseen)),
         ["feed", "field_name"],
         "sum(if(value IS NULL, frequency, 0)) AS missing_rows",
         "count(value) AS distinct_values",

@@ -1,6 +1,7 @@
 -- with: labelled_facts
 WITH movements AS (
-    SELECT origin AS airport_code, departure_date AS calendar_date, TRUE AS leaves FROM labelled_facts
+    SELECT origin AS airport_code, departure_date AS calendar_date, TRUE AS leaves
+    FROM labelled_facts
     UNION ALL SELECT destination, arrival_date, FALSE FROM labelled_facts
 )
 SELECT

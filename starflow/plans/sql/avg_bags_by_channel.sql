@@ -9,6 +9,7 @@ WITH sums AS (
     WHERE sales_channel IS NOT NULL
     GROUP BY sales_channel
 )
-SELECT sales_channel, sign(units) * ((2 * abs(units) + cent) // nullif(2 * cent, 0)) / 100 AS avg_bags
+SELECT sales_channel, sign(units) * ((2 * abs(units) + cent) // nullif(2 * cent, 0)) / 100
+    AS avg_bags
 FROM sums
 ORDER BY avg_bags DESC, sales_channel

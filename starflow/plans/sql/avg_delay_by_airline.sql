@@ -9,6 +9,7 @@ WITH sums AS (
     WHERE airline_code IS NOT NULL AND delay_min > 0
     GROUP BY airline_name
 )
-SELECT airline_name, sign(units) * ((2 * abs(units) + cent) // nullif(2 * cent, 0)) / 100 AS avg_delay_min
+SELECT airline_name, sign(units) * ((2 * abs(units) + cent) // nullif(2 * cent, 0)) / 100
+    AS avg_delay_min
 FROM sums
 ORDER BY avg_delay_min DESC, airline_name

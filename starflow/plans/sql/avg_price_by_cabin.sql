@@ -9,6 +9,7 @@ WITH sums AS (
     WHERE cabin_class IS NOT NULL
     GROUP BY cabin_class
 )
-SELECT cabin_class, sign(units) * ((2 * abs(units) + cent) // nullif(2 * cent, 0)) / 100 AS avg_price_usd
+SELECT cabin_class, sign(units) * ((2 * abs(units) + cent) // nullif(2 * cent, 0)) / 100
+    AS avg_price_usd
 FROM sums
 ORDER BY avg_price_usd DESC, cabin_class

@@ -3,7 +3,8 @@
 WITH booked AS (
     SELECT
         *,
-        upper(regexp_replace(flight_number, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g'))
+        upper(regexp_replace(flight_number, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$',
+            '', 'g'))
             || '|' || departure_datetime || '|' || booking_datetime AS party
     FROM tickets
     WHERE passenger_id IS NOT NULL

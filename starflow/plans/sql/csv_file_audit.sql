@@ -1,6 +1,7 @@
 -- with: feed_fields, file_lines
 WITH headed AS (
-    SELECT *, coalesce(max(fields) FILTER (row_no = 0) OVER (PARTITION BY feed, file_name), []) AS head
+    SELECT *, coalesce(max(fields) FILTER (row_no = 0) OVER (PARTITION BY feed, file_name), [])
+        AS head
     FROM file_lines
     JOIN (SELECT feed, list(field_name) AS known FROM feed_fields GROUP BY feed) USING (feed)
 )

@@ -8,12 +8,14 @@ WITH booked AS (
     WHERE passenger_id IS NOT NULL
 ),
 changes AS (
-    SELECT *, attributes IS DISTINCT FROM lag(attributes) OVER (PARTITION BY passenger_id ORDER BY row_pos)
+    SELECT *, attributes IS DISTINCT FROM lag(attributes)
+        OVER (PARTITION BY passenger_id ORDER BY row_pos)
         AS is_change
     FROM booked
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (is_change) OVER (PARTITION BY passenger_id ORDER BY row_pos) AS version_no
+    SELECT *, count(*) FILTER (is_change) OVER (PARTITION BY passenger_id ORDER BY row_pos)
+        AS version_no
     FROM changes
 )
 SELECT

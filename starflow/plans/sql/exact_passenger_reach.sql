@@ -1,5 +1,6 @@
 -- with: labelled_facts
-SELECT airline_name, grain, period_start::DATE AS period_start, count(DISTINCT passenger_key) AS passengers
+SELECT airline_name, grain, period_start::DATE AS period_start, count(DISTINCT passenger_key)
+    AS passengers
 FROM labelled_facts, LATERAL (VALUES
     ('month', date_trunc('month', departure_date)),
     ('year', date_trunc('year', departure_date)),

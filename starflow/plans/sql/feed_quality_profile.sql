@@ -2,7 +2,8 @@
 SELECT 'rows' AS metric, 'flights' AS subject, count(*) AS amount FROM flight_feed
 UNION ALL SELECT 'rows', 'bookings', count(*) FROM booking_feed
 UNION ALL SELECT 'rows', 'tickets', count(*) FROM raw_tickets
-UNION ALL SELECT 'columns', coalesce(feed, 'tickets'), count(*) FROM feed_fields GROUP BY ROLLUP (feed)
+UNION ALL SELECT 'columns', coalesce(feed, 'tickets'), count(*)
+FROM feed_fields GROUP BY ROLLUP (feed)
 UNION ALL
 SELECT 'distinct', field_name, count(DISTINCT as_text)
 FROM feed_fields LEFT JOIN cells USING (field_name)
@@ -22,4 +23,5 @@ WHERE field_name IN (
 )
 GROUP BY field_name
 UNION ALL
-SELECT 'gender', as_text, count(*) FROM cells WHERE kind = 'gender' AND as_text IS NOT NULL GROUP BY 2
+SELECT 'gender', as_text, count(*) FROM cells WHERE kind = 'gender'
+    AND as_text IS NOT NULL GROUP BY 2

@@ -5,6 +5,7 @@ WITH met AS (
     WHERE is_valid
     UNION ALL SELECT 'fact_flight', NULL, FALSE FROM tickets WHERE is_valid
 )
-SELECT table_name, count(is_stored) AS seen, count(*) FILTER (is_stored) AS reused, seen - reused AS added
+SELECT table_name, count(is_stored) AS seen, count(*) FILTER (is_stored) AS reused, seen - reused
+    AS added
 FROM model_tables LEFT JOIN met USING (table_name)
 GROUP BY table_name

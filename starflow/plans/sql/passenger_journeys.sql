@@ -18,7 +18,8 @@ connections AS (
     )
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (connects IS NOT TRUE) OVER (PARTITION BY passenger_id ORDER BY leg_no)
+    SELECT *, count(*) FILTER (connects IS NOT TRUE)
+        OVER (PARTITION BY passenger_id ORDER BY leg_no)
         AS journey_no
     FROM connections
 )

@@ -2,7 +2,8 @@
 WITH kept AS (
     SELECT
         row_pos, upper(airline_code) AS airline_code, departure_datetime, status, delay_min,
-        upper(regexp_replace(flight_number, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g'))
+        upper(regexp_replace(flight_number, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$',
+            '', 'g'))
             AS flight_number,
         upper(regexp_replace(seat, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g'))
             AS seat
@@ -11,7 +12,8 @@ WITH kept AS (
     QUALIFY row_pos = max(row_pos) OVER (PARTITION BY record_id)
 ),
 seated AS (
-    SELECT *, count(*) OVER (PARTITION BY airline_code, flight_number, departure_datetime, seat) AS holders
+    SELECT *, count(*) OVER (PARTITION BY airline_code, flight_number, departure_datetime, seat)
+        AS holders
     FROM kept
     WHERE airline_code IS NOT NULL AND flight_number IS NOT NULL AND departure_datetime IS NOT NULL
 )

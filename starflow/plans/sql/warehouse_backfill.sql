@@ -6,7 +6,8 @@ WITH first_seen AS (
         count(*) OVER (PARTITION BY dim_name, folded) AS uses
     FROM sightings
     WHERE is_valid
-    QUALIFY 1 = row_number() OVER (PARTITION BY dim_name, folded ORDER BY load_quarter, role_no, row_pos)
+    QUALIFY 1 = row_number() OVER (PARTITION BY dim_name, folded ORDER BY load_quarter, role_no,
+        row_pos)
 )
 SELECT
     dim_name,

@@ -6,7 +6,8 @@ WITH lines AS (
 numbered AS (
     SELECT
         *,
-        if(is_blank, NULL, row_number() OVER (PARTITION BY feed, file_name, is_blank ORDER BY line_id) - 1)
+        if(is_blank, NULL, row_number()
+            OVER (PARTITION BY feed, file_name, is_blank ORDER BY line_id) - 1)
             AS row_no
     FROM lines
 )
@@ -14,7 +15,8 @@ SELECT
     feed,
     file_name,
     row_no,
-    if(row_no > 0, row_number() OVER (PARTITION BY feed, row_no > 0 ORDER BY file_name, line_id) - 1, NULL)
+    if(row_no > 0, row_number()
+        OVER (PARTITION BY feed, row_no > 0 ORDER BY file_name, line_id) - 1, NULL)
         AS row_pos,
     [
         if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)

@@ -12,7 +12,8 @@ WITH texts AS (
         regexp_replace(present, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g')
             AS stripped
     FROM raw_tickets UNPIVOT INCLUDE NULLS (
-        raw_value FOR field_name IN (COLUMNS(* EXCLUDE (row_pos, delivered_on, has_flight, has_booking)))
+        raw_value FOR field_name IN (COLUMNS(* EXCLUDE (row_pos, delivered_on, has_flight,
+            has_booking)))
     )
     JOIN feed_fields USING (field_name)
 ),

@@ -9,4 +9,5 @@ SELECT
     coalesce(highest, 0) + row_number() OVER (PARTITION BY dim_name ORDER BY role_no, row_pos)
         AS member_key
 FROM first_seen
-LEFT JOIN (SELECT dim_name, max(member_key) AS highest FROM stored_members GROUP BY 1) USING (dim_name)
+LEFT JOIN (SELECT dim_name, max(member_key) AS highest
+FROM stored_members GROUP BY 1) USING (dim_name)

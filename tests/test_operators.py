@@ -61,11 +61,12 @@ def test_lookup_equals_a_plain_join(spark, either_size, how):
     assert Counter(tuples(lookup(rows, table, "k", "id", how))) == expected
 
 
-def test_lookup_splits_a_hot_key_when_it_cannot_broadcast(spark, as_if_large, settings):
-    rows = spark.range(3000).selectExpr("id", "if(id < 2000, 0, id) AS k")
+@pytest.mark.parametrize("spread_by", ["id", "k"], ids=["different rows", "exact copies"])
+def test_lookup_splits_a_hot_key_when_it_cannot_broadcast(spark, as_if_large, settings, spread_by):
+    rows = spark.range(3000, numPartitions=48).selectExpr("id", "if(id < 2000, 0, id) AS k")
     table = spark.range(3000).selectExpr("id AS k", "-id AS v")
     with settings({"spark.sql.adaptive.enabled": "false"}):
-        joined = lookup(rows, table, "k", "id").selectExpr("v", "spark_partition_id()")
+        joined = lookup(rows, table, "k", spread_by).selectExpr("v", "spark_partition_id()")
         assert "SortMergeJoin" in physical_plan(joined)
         assert max(Counter(task for _, task in tuples(joined)).values()) < 1000
 

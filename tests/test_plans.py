@@ -3,7 +3,7 @@
 import re
 
 from starflow.model.feeds import FLIGHTS
-from starflow.plans import dimensions, profiling, reports
+from starflow.plans import dimensions, profiling, reports, sales
 from starflow.sources.datasets import read_feed, read_feeds
 from starflow.warehouse.tickets import clean, pair, stage
 from tests.comparing import physical_plan
@@ -30,6 +30,12 @@ def test_a_feed_job_reads_only_the_fields_it_uses(spark, small_data):
     ]
 
 
+def test_a_salted_lookup_still_prunes_the_facts(spark, small_data, as_if_large):
+    plan = physical_plan(sales.sales_mix_cube(spark, small_data))
+    assert "_salt" in plan
+    assert not any("seat" in scan for scan in scanned_columns(plan))
+
+
 def test_a_filter_does_not_clean_its_field_again(spark, small_data):
     cleaned = clean(read_feed(spark, small_data, FLIGHTS), ["delay_min"])
     filtered = cleaned.where("delay_min > 0")
