@@ -11,10 +11,12 @@ from starflow.operators.grouping import aggregate
 BROADCAST_BYTES = ("spark.starflow.broadcastBytes", 10 * 1024 * 1024)
 HOT_KEY_ROWS = ("spark.starflow.hotKeyRows", 20_000)
 
-# A key outside the most frequent thousand holds under a thousandth of the rows and needs no
-# special treatment. This bounds the list of hot keys, so it can always be broadcast.
-_HOT_KEYS = 1000
-_MAX_SALTS = 10_000
+# Hot keys are summarised by the top bits of their hashes, so any number of them can be broadcast.
+_SLOT_BITS = 18
+_SLOT = f"shiftright(_hash, {64 - _SLOT_BITS})"
+
+# With this many salts for each shuffle partition, a key is as evenly spread as it can be.
+_SALTS_PER_PARTITION = 8
 
 
 def _setting(rows: DataFrame, setting: tuple[str, int]) -> int:
@@ -22,25 +24,44 @@ def _setting(rows: DataFrame, setting: tuple[str, int]) -> int:
     return int(rows.sparkSession.conf.get(name, str(default)))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame, copies: int = 1) -> bool:
     """Whether the optimizer's size for a table, taken from its files, is within the limit."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= _setting(table, BROADCAST_BYTES)
+    return int(str(size)) * copies <= _setting(table, BROADCAST_BYTES)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with too many rows for one task, and in ``_salts`` how many tasks each needs."""
+def hot_keys(rows: DataFrame, keys: Sequence[str], key_rows: str | None = None) -> DataFrame:
+    """A summary of bounded size, for :func:`with_salts`, of all keys too large for one task.
+
+    If the rows are counted already, there is one per key and ``key_rows`` names the count.
+    """
     limit = _setting(rows, HOT_KEY_ROWS)
+    counts = rows if key_rows else aggregate(rows, keys, "count(*) AS _rows")
+    hot = counts.selectExpr(_key_hash(keys), f"{key_rows or '_rows'} AS _rows")
+    return aggregate(
+        hot.where(f"_rows > {limit}"),
+        [f"{_SLOT} AS _slot"],
+        "min(_hash) AS _lowest",
+        "max(_hash) AS _highest",
+        f"int(least(ceil(max(_rows) / {limit}), {_most_salts(rows)})) AS _salts",
+    )
+
+
+def with_salts(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Add ``_salts``, the number of tasks that a row's key needs; it is over 1 for every hot key.
+
+    It is also for the few others whose hash lies between those of two hot keys of one slot.
+    """
+    matches = F.expr(f"{_SLOT} = _slot AND _hash BETWEEN _lowest AND _highest")
     return (
-        aggregate(rows, keys, "count(*) AS _rows")
-        .where(f"_rows > {limit}")
-        .orderBy(F.desc("_rows"), *keys)
-        .limit(_HOT_KEYS)
-        .selectExpr(*keys, f"int(least(ceil(_rows / {limit}), {_MAX_SALTS})) AS _salts")
+        rows.selectExpr("*", _key_hash(keys))
+        .join(F.broadcast(hot), matches, "left")
+        .drop("_hash", "_slot", "_lowest", "_highest")
+        .withColumn("_salts", F.expr("coalesce(_salts, 1)"))
     )
 
 
@@ -51,6 +72,7 @@ def lookup(
     spread_by: str,
     how: str = "left",
     key_source: DataFrame | None = None,
+    key_rows: str | None = None,
 ) -> DataFrame:
     """Join rows with skewed keys to a table that has one row per key.
 
@@ -60,17 +82,28 @@ def lookup(
     Neither depends on the order of rows, so a retried task repeats its salts.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. ``key_source`` has the same keys as
-    ``rows`` and is cheaper to scan; give it when chaining lookups.
+    ``rows`` and is cheaper to scan; give it when chaining lookups. ``key_rows`` names a column of
+    the table that holds each key's number of rows, which saves counting them.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    hot = F.broadcast(hot_keys(rows if key_source is None else key_source, keys))
+    counted = table if key_rows else rows if key_source is None else key_source
+    hot = hot_keys(counted, keys, key_rows)
     has_null = " OR ".join(f"{key} IS NULL" for key in keys)
-    salts = f"if({has_null}, {_MAX_SALTS}, coalesce(_salts, 1))"
+    salts = f"if({has_null}, {_most_salts(rows)}, _salts)"
     salt = f"int(pmod(xxhash64({spread_by}, spark_partition_id()), {salts}))"
-    salted = rows.join(hot, keys, "left").selectExpr("* EXCEPT (_salts)", f"{salt} AS _salt")
-    replicated = table.join(hot, keys, "left").selectExpr(
-        "* EXCEPT (_salts)", "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
+    salted = with_salts(rows, keys, hot).selectExpr("* EXCEPT (_salts)", f"{salt} AS _salt")
+    replicated = with_salts(table, keys, hot).selectExpr(
+        "* EXCEPT (_salts)", "explode(sequence(0, _salts - 1)) AS _salt"
     )
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _key_hash(keys: Sequence[str]) -> str:
+    """Keys are hashed as text, so that integers of different widths agree."""
+    return f"xxhash64({', '.join(f'string({key})' for key in keys)}) AS _hash"
+
+
+def _most_salts(rows: DataFrame) -> int:
+    return _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -3,10 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starflow.operators.grouping import aggregate
-from starflow.operators.joins import hot_keys, lookup
+from starflow.operators.joins import hot_keys, lookup, with_salts
 from starflow.operators.ordering import Order, greatest_before, total_before
 from starflow.sources.scratch import materialize
 
@@ -35,8 +34,9 @@ def summarize_runs(
     hot = materialize(hot_keys(rows, [key]))
     if hot.isEmpty():
         return runs(rows, order.unblocked())
-    ordinary = runs(rows.join(F.broadcast(hot), key, "anti"), order.unblocked())
-    return ordinary.unionByName(runs(rows.join(F.broadcast(hot), key, "semi"), order))
+    marked = with_salts(rows, [key], hot)
+    ordinary = runs(marked.where("_salts = 1").drop("_salts"), order.unblocked())
+    return ordinary.unionByName(runs(marked.where("_salts > 1").drop("_salts"), order))
 
 
 def next_within(
