@@ -1,82 +1,113 @@
-"""Token ids of a byte-level BPE tokenizer, which is asked about each different word only once."""
+"""Token ids of a byte-level BPE tokenizer, with each different word of a batch encoded once."""
 
+import json
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from starflow.llm.arrays import binary_array, bytes_of, offsets_of
+from starflow.llm.arrays import binary_array, bytes_of, offsets_of, run_sums
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 256
+# The pattern by which byte-level tokenizers split a text before they merge its bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A character whose UTF-8 form begins with one of these bytes may be white space.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
+_PLAIN_WORD_BYTES = 256
+
 
 class WordwiseTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
-    The byte-level split pattern always cuts before a space that is followed by anything but white
-    space, and neither side of such a cut affects the other. So the parts can be encoded alone.
+    The split pattern always cuts before a space that is followed by anything but white space, and
+    neither side of such a cut affects the other, so the words between cuts can be encoded alone.
+    Plain words are merged by tiktoken, given the definition's own vocabulary. The tokenizer itself
+    takes the rest: long words, special tokens, and characters from U+0800 on, where the two
+    libraries' Unicode tables may differ.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder()
+        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
         if (
             tokenizer.normalizer
             or not (isinstance(splitter, ByteLevel) and splitter.use_regex)
             or splitter.add_prefix_space
-            or any(" " in token.content or token.lstrip or token.rstrip for token in added.values())
+            or any(" " in token.content or token.lstrip or token.rstrip for token in added)
         ):
             raise ValueError("the tokenizer must be plain byte-level BPE, which keeps every byte")
-        sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
-        sizes |= {number: len(token.content.encode()) for number, token in added.items()}
-        self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
-        self._known: dict[bytes, bytes] = {}
+        self._special_tokens = [token.content for token in added]
+        ranks = _merge_ranks(json.loads(definition)["model"])
+        self._merger = tiktoken.Encoding("", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's offset. A null text is empty."""
         data, text_offsets = bytes_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & ~_MAY_BE_SPACE[data[1:]]
+        is_cut = _starts_word(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        ids, offsets = bytes_of(self._ids_of(words.dictionary.to_numpy(False)).take(words.indices))
+
+        is_plain = self._are_plain(words.dictionary)
+        others, plain = words.dictionary.filter(~is_plain), words.dictionary.filter(is_plain)
+        encoded = pa.concat_arrays([self._encode_each(others), self._encode_together(plain)])
+        places = np.where(is_plain, len(others) + np.cumsum(is_plain), np.cumsum(~is_plain)) - 1
+        ids, offsets = bytes_of(encoded.take(places[words.indices.to_numpy()]))
         return ids.view(ID_TYPE), offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
 
-    def _ids_of(self, words: np.ndarray) -> pa.Array:
-        """Each word's ids as bytes. When memory is full, the later and so rarer half is forgotten."""
-        found = np.fromiter(map(self._known.get, words), object, len(words))
-        new = np.flatnonzero(~found.astype(bool))
-        found[new] = self._tokenize(words[new])
-        self._known.update(zip(words[new], found[new], strict=True))
-        if len(self._known) > _REMEMBERED_WORDS:
-            for _ in range(len(self._known) - _REMEMBERED_WORDS // 2):
-                self._known.popitem()
-        return pa.array(found, pa.binary())
-
-    def _tokenize(self, words: np.ndarray) -> np.ndarray:
-        encodings = (
-            self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
-            for some in batched(map(bytes.decode, words), _WORDS_PER_CALL)
-        )
-        ids = np.fromiter(chain.from_iterable(encoding.ids for (encoding,) in encodings), ID_TYPE)
-        word_ends = offsets_of(np.fromiter(map(len, words), np.int64))
-        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), word_ends)
-        return binary_array(ids, offsets).to_numpy(False)
+    def _are_plain(self, words: pa.Array) -> np.ndarray:
+        data, offsets = bytes_of(words)
+        lengths = np.diff(offsets)
+        is_plain = _starts_word(data)[offsets[:-1]] & (lengths > 1) & (lengths <= _PLAIN_WORD_BYTES)
+        is_plain &= run_sums(data >= 0xE0, offsets) == 0
+        for token in self._special_tokens:
+            is_plain &= ~pc.match_substring(words, token).to_numpy(False)
+        return is_plain
+
+    def _encode_together(self, words: pa.Array) -> pa.Array:
+        data, offsets = bytes_of(words)
+        ids = self._merger.encode_to_numpy(str(data, "utf-8"), disallowed_special=())
+        token_offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return binary_array(ids.astype(ID_TYPE), token_offsets)
+
+    def _encode_each(self, words: pa.Array) -> pa.Array:
+        strings = words.view(pa.string()).to_pylist()
+        encodings = [self._tokenizer.encode(word, add_special_tokens=False) for word in strings]
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
+        return binary_array(ids, offsets_of(np.fromiter(map(len, encodings), np.int64)))
 
 
 @lru_cache(maxsize=1)
 def shared_tokenizer(definition: str) -> WordwiseTokenizer:
-    """One tokenizer per Python worker, so that later tasks profit from the words it has met."""
+    """One tokenizer per Python worker, since building it takes as long as a megabyte of text."""
     return WordwiseTokenizer(definition)
+
+
+def _starts_word(data: np.ndarray) -> np.ndarray:
+    """Where, up to and including the end, a space is surely followed by no white space."""
+    found = np.zeros(len(data) + 1, bool)
+    found[:-2] = (data[:-1] == ord(" ")) & ~_MAY_BE_SPACE[data[1:]]
+    return found
+
+
+def _merge_ranks(model: dict) -> dict[bytes, int]:
+    """Each token's bytes and id. Unprintable bytes are written as U+0100 and on, in their order."""
+    alphabet = sorted(ByteLevel.alphabet())
+    byte_of = dict(zip(alphabet, sorted(range(256), key=lambda byte: chr(byte) not in alphabet)))
+    merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
+    ids = [model["vocab"][token] for token in merged]
+    if ids != sorted(set(ids)):
+        raise ValueError("the tokenizer's ids must follow the order of its merges")
+    return {bytes(map(byte_of.get, token)): model["vocab"][token] for token in alphabet + merged}
