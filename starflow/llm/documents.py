@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starflow.operators.joins import broadcast_if_small
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -33,11 +35,18 @@ def column(name: str) -> Column:
     return F.col(f"`{name.replace('`', '``')}`")
 
 
-def unused_name(docs: DataFrame, name: str) -> str:
-    """``name``, lengthened until none of the columns has it."""
-    while name in map(str.lower, docs.columns):
+def with_details(docs: DataFrame, details: DataFrame) -> tuple[DataFrame, str]:
+    """Left-join a table of ``doc_id`` and one value, under a name that no column has yet.
+
+    Returns the rows and that name. Rows without an id are spread by their text, not left in one task.
+    """
+    name = "details"
+    while any(other.lower().startswith(name) for other in docs.columns):
         name += "_"
-    return name
+    details = broadcast_if_small(details.toDF(f"{name}_id", name))
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text_column()))
+    matches = (key == F.col(f"{name}_id")) & F.col("doc_id").isNotNull()
+    return docs.join(details, matches, "left").drop(f"{name}_id"), name
 
 
 def with_fields(docs: DataFrame, struct: Column, names: Iterable[str]) -> DataFrame:

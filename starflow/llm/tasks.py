@@ -1,6 +1,7 @@
 """Running Numpy and Arrow code inside Spark tasks, on slices of bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
@@ -23,6 +24,8 @@ from starflow.sources.scratch import scratch_folder
 # The working memory of a task is a small multiple of this, or of its longest text.
 SLICE_BYTES = 2**21
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _contexts_with_package = WeakSet()
 
 type Columns = Iterable[np.ndarray | pa.Array | list]
@@ -44,6 +47,26 @@ def ship_package(spark: SparkSession) -> None:
     _contexts_with_package.add(spark.sparkContext)
 
 
+def write(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new folder and read them back, letting Spark free their shuffle files at once.
+
+    Otherwise those stay on the executors until the application happens to collect its garbage.
+    """
+    spark = rows.sparkSession
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def store(rows: DataFrame, scratch: str | None = None) -> DataFrame:
+    """:func:`write` under a scratch folder, by default a new one. This cuts the rows' lineage."""
+    return write(rows, f"{scratch or scratch_folder(rows.sparkSession, 'rows')}/{uuid.uuid4().hex}")
+
+
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     """Cut strings or lists into stretches of about ``size`` bytes or elements; none is split."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
