@@ -3,12 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starflow.llm.documents import in_fold, read_documents, texts
+from starflow.llm.documents import in_fold, read_documents, read_labels, texts
+from starflow.llm.katz import fit_katz, score_documents
 from starflow.llm.language import fit_languages, identify_language
 from starflow.llm.merge_dropout import PieceCodec, decode_pieces, encode_pieces
+from starflow.llm.minhash import MinHash
+from starflow.llm.near_duplicates import near_duplicate_components
 from starflow.llm.packing import pack_documents
 from starflow.llm.quality import assess_quality
+from starflow.llm.repeats import remove_repeats
 from starflow.llm.token_counts import count_tokens
+from starflow.llm.toxicity import fit_toxicity, score_toxicity
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 or more words that occurred before, and their spans."""
+    return remove_repeats(texts(read_documents(spark, data_dir)))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,11 +44,34 @@ def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a Katz model of all but a held-out seventh."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(7, 2)
+    model = fit_katz(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.constants.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of words, greedy word pieces and unknown words of every document."""
     return count_tokens(texts(read_documents(spark, data_dir))).drop("text")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the labels of a held-out third."""
+    docs, held_out = texts(read_documents(spark, data_dir)), in_fold(3, 1)
+    model = fit_toxicity(docs, read_labels(spark, data_dir).where(~held_out))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's main counts and verdict; ``base_failed`` is too short or too repetitive."""
     return assess_quality(texts(read_documents(spark, data_dir))).selectExpr(
@@ -52,3 +85,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept",
         "array_join(failed_rules, ',') AS failed_rules",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates on four-word shingles, and whether it is kept."""
+    return near_duplicate_components(read_documents(spark, data_dir), MinHash(shingle_words=4))
