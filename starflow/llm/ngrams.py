@@ -6,7 +6,6 @@ known by a 64-bit hash. Histories are padded at the start of a document and neve
 
 from collections.abc import Iterator
 from functools import cached_property, partial
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from starflow.llm.arrays import GOLDEN, list_array, mix, offsets_of, sorted_distinct
 from starflow.llm.documents import texts
 from starflow.llm.shards import pack, pack_keys, unpack, unpack_keys
-from starflow.llm.tasks import map_partitions, slices
+from starflow.llm.tasks import gathered, map_partitions, slices
 from starflow.llm.words import Words
 
 _BLOCKS = "block long, n_tokens long, doc_ids array<long>, lengths binary, words binary, tokens binary"
@@ -80,23 +79,16 @@ def _keyed(hashes: np.ndarray) -> Keyed:
 
 
 def _blocks(block_tokens: int, batches: Iterator[pa.RecordBatch]):
-    numbers, held = count(TaskContext.get().partitionId() << 32), []
-    for batch in batches:
-        for part in slices(batch["text"], block_tokens):
-            words = Words(batch["text"][part], lower_ascii=True)
-            tokens = np.insert(words.hashes(), words.offsets[1:], _END)
-            held.append((batch["doc_id"][part].to_pylist(), words.counts + 1, tokens))
-            if sum(len(tokens) for *_, tokens in held) >= block_tokens:
-                yield _block(next(numbers), held)
-                held = []
-    if held:
-        yield _block(next(numbers), held)
-
-
-def _block(number: int, parts: list[tuple]):
-    ids, lengths, tokens = zip(*parts, strict=True)
-    doc_ids = pa.concat_arrays([pa.array(some, pa.int64()) for some in ids])
-    words = _keyed(np.concatenate(tokens))
-    packed = pack(np.concatenate(lengths)), pack_keys(words.keys), pack(words.indices)
-    listed = list_array(doc_ids, np.array([0, len(doc_ids)]))
-    return [number], [len(words.indices)], listed, *([value] for value in packed)
+    parts = (batch[part] for batch in batches for part in slices(batch["text"], block_tokens))
+    runs = gathered(map(_tokenized, parts), block_tokens, size_of=lambda part: len(part[-1]))
+    for number, run in enumerate(runs, TaskContext.get().partitionId() << 32):
+        ids, lengths, tokens = zip(*run, strict=True)
+        doc_ids, words = pa.concat_arrays(ids), _keyed(np.concatenate(tokens))
+        packed = pack(np.concatenate(lengths)), pack_keys(words.keys), pack(words.indices)
+        listed = list_array(doc_ids, np.array([0, len(doc_ids)]))
+        yield [number], [len(words.indices)], listed, *([value] for value in packed)
+
+
+def _tokenized(docs: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    words = Words(docs["text"], lower_ascii=True)
+    return docs["doc_id"], words.counts + 1, np.insert(words.hashes(), words.offsets[1:], _END)

@@ -1,13 +1,8 @@
 """Running Numpy and Arrow code inside Spark tasks, on slices of bounded size."""
 
-import io
 import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import closing
 from itertools import pairwise
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -18,35 +13,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starflow.llm.arrays import offsets_of, run_offsets
-from starflow.sources.files import resolve
 from starflow.sources.scratch import scratch_folder
+from starflow.sources.shipping import ship_package
 
 # The working memory of a task is a small multiple of this, or of its longest text.
 SLICE_BYTES = 2**21
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_contexts_with_package = WeakSet()
-
 type Columns = Iterable[np.ndarray | pa.Array | list]
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import Starflow, whether or not it is installed on them."""
-    if spark.sparkContext in _contexts_with_package:
-        return
-    package, content = Path(__file__).parents[1], io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    path = f"{scratch_folder(spark, 'code')}/starflow-tasks.zip"
-    file_system, location = resolve(spark, path)
-    with closing(file_system.create(location)) as stream:
-        stream.write(content.getvalue())
-    spark.sparkContext.addPyFile(file_system.makeQualified(location).toString())
-    _contexts_with_package.add(spark.sparkContext)
-
-
 def write(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a new folder and read them back, letting Spark free their shuffle files at once.
 
@@ -74,6 +51,19 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     return [slice(*bounds) for bounds in pairwise(run_offsets(starts // size).tolist())]
 
 
+def gathered[T](parts: Iterable[T], size: int, size_of: Callable[[T], int] = len) -> Iterator[list[T]]:
+    """Consecutive parts in lists that just reach ``size``; the last may fall short."""
+    held, total = [], 0
+    for part in parts:
+        held.append(part)
+        total += size_of(part)
+        if total >= size:
+            yield held
+            held, total = [], 0
+    if held:
+        yield held
+
+
 def per_row(
     spark: SparkSession, function: Callable[..., pa.Array], result_type: str, *columns: Column
 ) -> Column:
