@@ -55,6 +55,10 @@ class Evidence:
     columns: np.ndarray
     targets: np.ndarray
 
+    @property
+    def is_stem(self) -> np.ndarray:
+        return np.array([term.endswith(STEM_MARK) for term in self.terms], bool)
+
 
 def gather_evidence(sample: DataFrame, max_terms: int) -> Evidence:
     """The terms that most surely go with a high ``target``, and where they occur in a sample.
@@ -73,7 +77,10 @@ def gather_evidence(sample: DataFrame, max_terms: int) -> Evidence:
         .where(f"positive > 1.5 AND positive / texts > {(1 + rate) / 2}D")
         .orderBy(F.expr(ratio).desc(), "term")
     )
-    terms = [row.term for row in best.take(max_terms)]
+    return locate_terms(sample, [row.term for row in best.take(max_terms)])
+
+
+def locate_terms(sample: DataFrame, terms: list[str]) -> Evidence:
     schema = "key long, target double, terms array<int>"
     found = map_texts(sample, partial(_term_lists, terms), schema).toArrow().sort_by("key")
     lists = found["terms"].combine_chunks()

@@ -1,11 +1,12 @@
 """Toxicity scores by weak supervision.
 
-Lexicons and patterns vote on every document, and a few labels, if there are any, add mined
-lexicons. A label model learns from the votes of the whole corpus how far to trust each voter. Its
-posteriors then train a logistic classifier, which also picks up terms that no voter knows.
+Lexicons and patterns vote on every document. More lexicons are mined from a few labels, if there
+are any, and from the words that keep the company of known ones. A label model learns from the
+votes of the whole corpus how far to trust each voter, and its posteriors train a linear classifier.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 from starflow.llm.arrays import struct_array
 from starflow.llm.documents import text_column, texts, with_fields
 from starflow.llm.label_model import LabelModel, logistic
+from starflow.llm.minhash import MinHash
 from starflow.llm.tasks import per_row, store
-from starflow.llm.terms import Evidence, gather_evidence, terms_of
-from starflow.llm.voters import LEXICONS, PATTERNS, Voters, mine_lexicons
-from starflow.operators.grouping import aggregate
+from starflow.llm.terms import Evidence, gather_evidence, locate_terms, terms_of
+from starflow.llm.voters import LEXICONS, PATTERNS, Voters, companion_lexicons, mine_lexicons
+from starflow.operators.grouping import aggregate, first_per_key
 from starflow.sources.scratch import temporary_folder
 
 _STEPS = 1000
@@ -52,27 +54,29 @@ def fit_toxicity(
     Votes are counted over every row. Lexicons are mined from at most ``sample_texts`` different
     labelled texts, and the classifier, of at most ``max_terms`` terms, is fitted on as many with
     posterior labels; a hash picks both samples. Null labels and ids are ignored, conflicting labels
-    are averaged, and copies of a text are sampled once. Without rows, every text scores low.
+    are averaged, and near copies are sampled once. Without rows, every text scores low.
     """
     spark = docs.sparkSession
     keyed = texts(docs).selectExpr("*", "xxhash64(text) AS key")
     if labels is None:
         labels = docs.selectExpr("doc_id", "0 AS toxic").limit(0)
     with temporary_folder(spark, "toxicity") as scratch:
-        known = store(_known_labels(keyed, labels).orderBy("key").limit(sample_texts), scratch)
+        family = per_row(spark, _families, "long", text_column()).alias("family")
+        index = store(keyed.select("doc_id", "key", family).distinct(), scratch)
+        known = store(_drawn(_with_labels(index, labels), sample_texts), scratch)
         labelled = store(_texts_of(known, keyed).withColumnRenamed("label", "target"), scratch)
-        mined = mine_lexicons(gather_evidence(labelled, max_terms))
-        voters = Voters({**voters.lexicons, **mined}, voters.patterns)
-        label_model = _fit_label_model(keyed.join(F.broadcast(known), "key", "left"), voters)
+        voters = voters.vetted(locate_terms(labelled, voters.terms))
+        voters = voters.extended(mine_lexicons(gather_evidence(labelled, max_terms)))
 
-        def posterior(text: pa.Array) -> pa.Array:
-            return pa.array(label_model.posterior(_vote_matrix(voters.vote(text), voters)))
+        drawn = _drawn(index.drop("doc_id"), sample_texts).join(F.broadcast(known), "key", "left")
+        sample = store(_with_target(_texts_of(drawn, keyed), voters, voters.first_guess), scratch)
+        evidence = gather_evidence(sample, max_terms)
+        voters = voters.extended(companion_lexicons(evidence))
 
-        drawn = keyed.select("key").distinct().orderBy("key").limit(sample_texts)
-        sample = _texts_of(drawn.join(F.broadcast(known), "key", "left"), keyed)
-        target = F.coalesce("label", per_row(spark, posterior, "double", text_column()))
-        evidence = gather_evidence(store(sample.withColumn("target", target), scratch), max_terms)
-    return ToxicityModel(voters, label_model, *_fit_classifier(evidence))
+        label_model = _fit_label_model(keyed.join(F.broadcast(known), "key", "left"), voters)
+        posteriors = _with_target(sample, voters, label_model.posterior).select("key", "target")
+        targets = posteriors.toArrow().sort_by("key")["target"].to_numpy()
+    return ToxicityModel(voters, label_model, *_fit_classifier(replace(evidence, targets=targets)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -91,10 +95,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     return with_fields(docs, verdict, ["score", "predicted"])
 
 
-def _known_labels(keyed: DataFrame, labels: DataFrame) -> DataFrame:
+def _families(text: pa.Array) -> pa.Array:
+    """Each text's least shingle hash, which most of its near copies share."""
+    least = [shingles[:1].sum() for shingles in MinHash().shingle_sets(text)]
+    return pa.array(np.array(least, np.uint64).view(np.int64))
+
+
+def _with_labels(index: DataFrame, labels: DataFrame) -> DataFrame:
     by_id = aggregate(labels.where("toxic IS NOT NULL"), ["doc_id"], "avg(double(toxic)) AS label")
-    joined = keyed.select("doc_id", "key").distinct().join(by_id, "doc_id")
-    return aggregate(joined, ["key"], "avg(label) AS label")
+    return aggregate(index.join(by_id, "doc_id"), ["family", "key"], "avg(label) AS label")
+
+
+def _drawn(index: DataFrame, limit: int) -> DataFrame:
+    """One text of each of some families, or the rare words of a much-copied text would look telling."""
+    firsts = first_per_key(index, ["family"], "key")
+    return firsts.orderBy(F.xxhash64("family")).limit(limit).drop("family")
 
 
 def _texts_of(chosen: DataFrame, keyed: DataFrame) -> DataFrame:
@@ -102,8 +117,14 @@ def _texts_of(chosen: DataFrame, keyed: DataFrame) -> DataFrame:
     return keyed.join(F.broadcast(chosen), "key").drop("doc_id").dropDuplicates(["key"])
 
 
-def _vote_matrix(votes: pa.Array | pa.ChunkedArray, voters: Voters) -> np.ndarray:
-    return votes.to_numpy()[:, None] >> np.arange(len(voters.names)) & 1
+def _with_target(sample: DataFrame, voters: Voters, belief: Callable) -> DataFrame:
+    """Add ``target``: a text's label if it has one, or else a belief based on its votes."""
+
+    def believed(text: pa.Array) -> pa.Array:
+        return pa.array(belief(voters.matrix(voters.vote(text))))
+
+    guess = per_row(sample.sparkSession, believed, "double", text_column())
+    return sample.withColumn("target", F.coalesce("label", guess))
 
 
 def _fit_label_model(docs: DataFrame, voters: Voters) -> LabelModel:
@@ -111,9 +132,9 @@ def _fit_label_model(docs: DataFrame, voters: Voters) -> LabelModel:
     votes = per_row(docs.sparkSession, voters.vote, "long", text_column()).alias("votes")
     patterns = docs.select(votes, "label").groupBy("votes", "label").count().toArrow()
     patterns = patterns.sort_by([("votes", "ascending"), ("label", "ascending")])
-    matrix = _vote_matrix(patterns["votes"], voters)
-    guesses = 1 - 0.2 ** matrix[:, : len(voters.lexicons)].sum(axis=1) * 0.9 ** matrix.sum(axis=1)
-    return LabelModel.fit(matrix, patterns["count"].to_numpy(), patterns["label"].to_numpy(), guesses)
+    matrix = voters.matrix(patterns["votes"])
+    counts, labels = patterns["count"].to_numpy(), patterns["label"].to_numpy()
+    return LabelModel.fit(matrix, counts, labels, voters.first_guess(matrix))
 
 
 def _fit_classifier(evidence: Evidence) -> tuple[dict[str, float], float]:

@@ -2,12 +2,13 @@
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starflow.llm.terms import STEM_MARK, Evidence, terms_of
+from starflow.llm.terms import Evidence, terms_of
 
 # Everyday abusive words by kind and language; a star marks a stem.
 LEXICONS = {
@@ -32,6 +33,9 @@ PATTERNS = {
 _FOLDS = 3
 _MAX_VOTERS = 63
 
+# A companion's texts must be suspect by this share, and by so many texts more.
+_COMPANION_SHARE, _COMPANION_MARGIN = 0.6, 3
+
 
 @dataclass(frozen=True)
 class Voters:
@@ -61,10 +65,32 @@ class Voters:
             votes[matches.to_numpy(False)] |= 1 << voter
         return pa.array(votes)
 
+    def matrix(self, votes: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """Texts by voters: the bits of :meth:`vote`."""
+        return votes.to_numpy()[:, None] >> np.arange(len(self.names)) & 1
+
+    def first_guess(self, matrix: np.ndarray) -> np.ndarray:
+        """The chance of toxicity before anything is learned, trusting lexicons more than patterns."""
+        doubts = [0.2] * len(self.lexicons) + [0.9] * len(self.patterns)
+        return 1 - np.prod(np.power(doubts, matrix), axis=1)
+
+    @property
+    def terms(self) -> list[str]:
+        return sorted(set().union(*self.lexicons.values()))
+
+    def vetted(self, labelled: Evidence) -> "Voters":
+        """Without the terms that mostly clean texts have, as when another language uses the word."""
+        balance = np.bincount(labelled.columns, 2 * labelled.targets[labelled.rows] - 1)
+        harmless = set(compress(labelled.terms, balance < -1))
+        return self.extended({name: sorted(set(own) - harmless) for name, own in self.lexicons.items()})
+
+    def extended(self, lexicons: Mapping[str, Collection[str]]) -> "Voters":
+        return Voters({**self.lexicons, **lexicons}, self.patterns)
+
 
 def mine_lexicons(evidence: Evidence) -> dict[str, list[str]]:
     """Lexicons of words and of stems, each drawn from the labelled texts outside one fold."""
-    is_stem = np.array([term.endswith(STEM_MARK) for term in evidence.terms], bool)
+    is_stem = evidence.is_stem
     return {
         f"mined_{kind}_{fold}": _cover(evidence, usable[evidence.columns] & (evidence.rows % _FOLDS != fold))
         for kind, usable in (("words", ~is_stem), ("stems", is_stem))
@@ -72,6 +98,17 @@ def mine_lexicons(evidence: Evidence) -> dict[str, list[str]]:
     }
 
 
+def companion_lexicons(evidence: Evidence) -> dict[str, list[str]]:
+    """Lexicons of the words and stems that occur far too often in suspect texts for chance."""
+    texts = np.bincount(evidence.columns)
+    suspect = np.bincount(evidence.columns, evidence.targets[evidence.rows])
+    telling = suspect >= _COMPANION_SHARE * texts + _COMPANION_MARGIN
+    return {
+        "companion_words": list(compress(evidence.terms, telling & ~evidence.is_stem)),
+        "companion_stems": list(compress(evidence.terms, telling & evidence.is_stem)),
+    }
+
+
 def _cover(evidence: Evidence, usable: np.ndarray) -> list[str]:
     """Greedily take terms that flag at least two more toxic than clean texts not flagged yet.
 
