@@ -5,12 +5,15 @@ in a document with a lower id, or further left in the same one. Words are compar
 whatever white space parts them.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starflow.llm.arrays import binary_array, list_array, offsets_of, owners, run_sums, struct_array
+from starflow.llm import arrays
 from starflow.llm.documents import (
     one_row_per_document,
     text_column,
@@ -19,24 +22,36 @@ from starflow.llm.documents import (
     with_fields,
 )
 from starflow.llm.suffixes import SparseSuffixes
-from starflow.llm.tasks import map_partitions, map_texts, per_row, store, whole_groups
+from starflow.llm.tasks import (
+    gathered,
+    map_groups,
+    map_partitions,
+    map_texts,
+    per_row,
+    store,
+    text_slices,
+    whole_groups,
+)
 from starflow.llm.words import Words
 from starflow.operators.grouping import aggregate
-from starflow.operators.joins import broadcast_if_small, lookup
+from starflow.operators.joins import lookup
 from starflow.sources.scratch import temporary_folder
 
 _SUFFIX = "seed long, doc_id long, position int"
-_SPANS = "array<struct<start: int, end: int>>"
+_MATCH = "doc_id long, start int, end int"
+
+_WINDOW = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("start", "<i4")])
+_WINDOWS_AT_ONCE = 2**20
 
 
 def find_repeats(
     docs: DataFrame, suffixes: SparseSuffixes = SparseSuffixes(), crowd: int = 1000
 ) -> DataFrame:
-    """``doc_id`` and ``matches``, overlapping spans of word positions, where a text has repeats.
+    """``doc_id`` and the ``spans`` of words that occurred before, for the documents that have any.
 
     A suffix whose seed is unique matches no neighbour and is not sorted further. The suffixes of a
     seed are compared in one task, unless there are more than ``crowd``. Those are first extended
-    to whole windows, whose earliest place is an aggregate. Both ways give the same result.
+    to whole windows, which splits the crowd. Both ways give the same result.
     """
     documents = one_row_per_document(texts(docs).where("doc_id IS NOT NULL"))
     with temporary_folder(docs.sparkSession, "suffixes") as scratch:
@@ -48,13 +63,18 @@ def find_repeats(
             f"collect_list(position) FILTER (WHERE uses <= {crowd}) AS ordinary",
             f"collect_list(position) FILTER (WHERE uses > {crowd}) AS crowded",
         )
-        marked = store(documents.join(broadcast_if_small(store(shared, scratch)), "doc_id"), scratch)
+        marked = store(documents.join(shared, "doc_id"), scratch)
         ordinary, crowded = (
             marked.where(f"size({kind}) > 0").selectExpr("doc_id", "text", f"{kind} AS positions")
             for kind in ("ordinary", "crowded")
         )
-        matches = _sorted_matches(ordinary, suffixes).union(_crowd_matches(crowded, suffixes, scratch))
-        return store(aggregate(matches, ["doc_id"], "collect_list(struct(start, end)) AS matches"))
+        matches = _sorted_matches(ordinary, suffixes)
+        if in_crowds := seeds.where(f"uses > {crowd}").selectExpr("sum(uses)").first()[0]:
+            buckets = in_crowds * (suffixes.reach + 1) // _WINDOWS_AT_ONCE + 1
+            matches = matches.union(_crowd_matches(crowded, suffixes, buckets, scratch))
+        by_document = matches.repartition("doc_id").sortWithinPartitions("doc_id")
+        schema = "doc_id long, spans array<struct<start: int, end: int>>"
+        return store(map_partitions(by_document, _span_lists, schema))
 
 
 def remove_repeats(
@@ -82,21 +102,15 @@ def without_repeats(docs: DataFrame, suffixes: SparseSuffixes = SparseSuffixes()
 def _with_cuts(docs: DataFrame, *settings) -> tuple[DataFrame, str]:
     """The documents and the name of an added struct. Only texts with repeats go to Python."""
     rows, name = with_details(one_row_per_document(docs), find_repeats(docs, *settings))
-    has_repeats = F.col(name).isNotNull()
-    cut = per_row(
-        docs.sparkSession,
-        _cut_out,
-        f"text string, removed_words long, spans {_SPANS}",
-        F.when(has_repeats, text_column()),
-        F.col(name),
+    has_repeats, text = F.col(name).isNotNull(), text_column()
+    cut = per_row(docs.sparkSession, _cut_out, "string", F.when(has_repeats, text), F.col(name))
+    spans = f"coalesce({name}, array())"
+    fields = F.struct(
+        F.when(has_repeats, cut).otherwise(text).alias("text"),
+        F.expr(f"aggregate({spans}, 0L, (n, span) -> n + span.end - span.start) AS removed_words"),
+        F.expr(f"{spans} AS spans"),
     )
-    untouched = F.struct(
-        text_column().alias("text"),
-        F.expr("0L AS removed_words"),
-        F.array().cast(_SPANS).alias("spans"),
-    )
-    chosen = F.when(has_repeats, cut).otherwise(untouched)
-    return with_fields(rows, F.struct(chosen.alias(name)), [name]), name
+    return with_fields(rows, F.struct(fields.alias(name)), [name]), name
 
 
 def _sorted_matches(docs: DataFrame, suffixes: SparseSuffixes) -> DataFrame:
@@ -104,47 +118,72 @@ def _sorted_matches(docs: DataFrame, suffixes: SparseSuffixes) -> DataFrame:
     return map_partitions(
         contexts.repartition("seed").sortWithinPartitions("seed", "ahead"),
         lambda batches: map(suffixes.matches, whole_groups(batches, "seed")),
-        "doc_id long, start int, end int",
+        _MATCH,
     )
 
 
-def _crowd_matches(docs: DataFrame, suffixes: SparseSuffixes, scratch: str) -> DataFrame:
-    windows = store(map_texts(docs, suffixes.whole_windows, _SUFFIX), scratch)
-    place = "struct(doc_id, position)"
-    firsts = aggregate(windows, ["seed"], f"min({place}) AS earliest", "count(*) AS uses")
-    firsts = store(firsts.where("uses > 1"), scratch)
-    repeated = lookup(windows, firsts, "seed", "doc_id, position", "inner", key_rows="uses")
-    return repeated.where(f"{place} > earliest").selectExpr(
-        "doc_id", "position AS start", f"position + {suffixes.min_words} AS end"
-    )
+def _crowd_matches(docs: DataFrame, suffixes: SparseSuffixes, buckets: int, scratch: str) -> DataFrame:
+    """Each task settles the repeats among its own windows, and sends only the earliest on."""
+
+    def settle(bucket: pa.Table):
+        windows = arrays.bytes_of(bucket["windows"].combine_chunks())[0].view(_WINDOW)
+        return _earliest_and_repeats(windows, suffixes.min_words)[1]
+
+    schema = f"bucket long, windows binary, matches array<struct<{_MATCH}>>"
+    local = store(map_partitions(docs, partial(_local_windows, suffixes, buckets), schema), scratch)
+    across_tasks = map_groups(local.drop("matches").dropna(), ["bucket"], settle, _MATCH)
+    return local.selectExpr("inline(matches)").union(across_tasks)
+
+
+def _local_windows(suffixes: SparseSuffixes, buckets: int, batches: Iterator[pa.RecordBatch]):
+    parts = (suffixes.whole_windows(docs) for docs in text_slices(batches))
+    records = (np.rec.fromarrays(columns, _WINDOW) for columns in parts)
+    for some in gathered(records, _WINDOWS_AT_ONCE):
+        earliest, (ids, starts, ends) = _earliest_and_repeats(np.concatenate(some), suffixes.min_words)
+        matches = arrays.struct_array(doc_id=ids, start=starts, end=ends)
+        yield [None], [None], arrays.list_array(matches, np.array([0, len(ids)]))
 
+        earliest = earliest[np.argsort(earliest["key"] % buckets)]
+        homes = earliest["key"] % buckets
+        offsets = arrays.run_offsets(homes)
+        yield homes[offsets[:-1]], arrays.binary_array(earliest, offsets), pa.nulls(len(offsets) - 1)
 
-def _cut_out(text: pa.Array, matches: pa.Array) -> pa.Array:
-    words, flat = Words(text), matches.flatten()
-    bases = words.offsets[owners(matches.value_lengths().fill_null(0).to_numpy())]
-    bounds = (flat.field(side).to_numpy() + bases for side in ("start", "end"))
-    removed = _covered(*bounds, len(words.starts))
 
-    joins_previous = np.append(removed, False) & np.append(False, removed)
-    joins_previous[words.offsets] = False
-    firsts = np.flatnonzero(removed & ~joins_previous[:-1])
-    ends = np.flatnonzero(removed & ~joins_previous[1:]) + 1
-    doc = owners(words.counts)[firsts]
+def _earliest_and_repeats(windows: np.ndarray, width: int) -> tuple[np.ndarray, tuple]:
+    """The earliest of each set of equal windows, and the spans that the others cover."""
+    windows = windows[np.lexsort((windows["start"], windows["doc_id"], windows["key"]))]
+    is_earliest = arrays.changes(windows["key"])
+    later = windows[~is_earliest]
+    return windows[is_earliest], _merged(later["doc_id"], later["start"], later["start"] + width)
 
+
+def _merged(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sorted spans, with those of a document that overlap or touch made one."""
+    order = np.lexsort((starts, ids))
+    ids, starts, ends = ids[order], starts[order], ends[order]
+    bases = np.cumsum(arrays.changes(ids)) << 32
+    reached = np.append(0, np.maximum.accumulate(bases + ends))[:-1]
+    firsts = np.flatnonzero(bases + starts > reached)
+    return ids[firsts], starts[firsts], np.maximum.reduceat(ends, firsts)
+
+
+def _span_lists(batches: Iterator[pa.RecordBatch]):
+    for matches in whole_groups(batches, "doc_id"):
+        ids, starts, ends = _merged(*(column.to_numpy() for column in matches.columns))
+        offsets = arrays.run_offsets(ids)
+        spans = arrays.struct_array(start=starts, end=ends)
+        yield ids[offsets[:-1]], arrays.list_array(spans, offsets)
+
+
+def _cut_out(text: pa.Array, spans: pa.Array) -> pa.Array:
+    words, flat = Words(text), spans.flatten()
+    doc = arrays.owners(spans.value_lengths().fill_null(0).to_numpy())
+    starts, ends = (flat.field(side).to_numpy() + words.offsets[doc] for side in ("start", "end"))
     text_bounds = np.append(words.text_starts - 1, len(words.data))
     resumes = np.minimum(np.append(words.starts, len(words.data))[ends], text_bounds[doc + 1])
-    stays = ~_covered(words.starts[firsts], resumes, len(words.data))
-    stays[text_bounds[:-1]] = False
-    rest = binary_array(words.data[stays], offsets_of(run_sums(stays, text_bounds)))
-    start, end = ((at - words.offsets[doc]).astype(np.int32) for at in (firsts, ends))
-    return struct_array(
-        text=rest.view(pa.string()),
-        removed_words=run_sums(removed, words.offsets),
-        spans=list_array(struct_array(start=start, end=end), np.searchsorted(firsts, words.offsets)),
-    )
 
-
-def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """Which of ``size`` positions lie in any of the ranges."""
-    steps = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
-    return np.cumsum(steps[:-1]) > 0
+    stays = np.ones(len(words.data), bool)
+    stays[text_bounds[:-1]] = False
+    stays[arrays.ranges(words.starts[starts], resumes - words.starts[starts])] = False
+    offsets = arrays.offsets_of(arrays.run_sums(stays, text_bounds))
+    return arrays.binary_array(words.data[stays], offsets).view(pa.string())
