@@ -24,14 +24,18 @@ def _setting(rows: DataFrame, setting: tuple[str, int]) -> int:
     return int(rows.sparkSession.conf.get(name, str(default)))
 
 
-def fits_broadcast(table: DataFrame, copies: int = 1) -> bool:
-    """Whether the optimizer's size for a table, taken from its files, is within the limit."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) * copies <= _setting(table, BROADCAST_BYTES)
+def size_in_bytes(table: DataFrame) -> int:
+    """The optimizer's size for a table, which it takes from the table's files."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if fits_broadcast(table) else table
+def fits_broadcast(table: DataFrame, allowance: int = 1) -> bool:
+    """Whether a table is within the limit, or within ``allowance`` times the limit."""
+    return size_in_bytes(table) <= allowance * _setting(table, BROADCAST_BYTES)
+
+
+def broadcast_if_small(table: DataFrame, allowance: int = 1) -> DataFrame:
+    return F.broadcast(table) if fits_broadcast(table, allowance) else table
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], key_rows: str | None = None) -> DataFrame:

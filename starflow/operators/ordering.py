@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from starflow.operators.grouping import aggregate
-from starflow.operators.joins import fits_broadcast
+from starflow.operators.joins import broadcast_if_small, fits_broadcast
+from starflow.sources.scratch import materialize
 
 _BLOCK_BITS = 14
 BLOCK_ROWS = 2**_BLOCK_BITS
@@ -70,6 +71,30 @@ def number_rows(
     return counted.selectExpr("* EXCEPT (_before)", f"coalesce(_before, 0) + {start} AS {name}")
 
 
+def number_positions(
+    rows: DataFrame, name: str, position: str, start: int, source: DataFrame, scratch: str
+) -> DataFrame:
+    """Number wide rows from ``start`` by a unique integer, which ``source`` has more cheaply.
+
+    The positions are summarised at a bit each. While that summary can be broadcast, which holds for
+    tens of millions of consecutive positions, the rows themselves are not shuffled.
+    """
+    word, bit = f"shiftright({position}, 6) AS _word", f"shiftleft(1L, int({position} & 63))"
+    words = aggregate(source, [word], f"bit_or({bit}) AS _bits")
+    order = Order.of_position("_word").for_summary(words)
+    words = total_before(words, "_earlier", "bit_count(_bits)", order)
+    if not fits_broadcast(words):
+        words = materialize(words, scratch)
+    lower_bits = f"~shiftleft(-1L, int({position} & 63))"
+    return (
+        rows.selectExpr("*", word)
+        .join(broadcast_if_small(words), "_word")
+        .selectExpr(
+            *rows.columns, f"{start} + _earlier + bit_count(_bits & {lower_bits}) AS {name}"
+        )
+    )
+
+
 def total_before(
     rows: DataFrame, name: str, amount: str, order: Order, within: Sequence[str] = ()
 ) -> DataFrame:

@@ -12,6 +12,12 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address of a location, which means the same in any process."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = resolve(spark, path)
     return file_system.exists(location)
@@ -26,7 +32,13 @@ def has_entry(spark: SparkSession, folder: str, pattern: str) -> bool:
 def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """Sorted names in a folder that begin with a prefix; none if the folder is absent."""
     file_system, pattern = resolve(spark, f"{folder}/{prefix}*")
-    return sorted(found.getPath().getName() for found in file_system.globStatus(pattern) or ())
+    statuses = file_system.globStatus(pattern)
+    if not statuses:
+        return []
+    # One string crosses from the JVM, rather than three calls for every name.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0"))
 
 
 def draft_in(folder: str) -> str:

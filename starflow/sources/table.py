@@ -16,11 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starflow.operators.grouping import last_per_key
+from starflow.operators.joins import size_in_bytes
 from starflow.sources import files
 from starflow.sources.scratch import scratch_folder
 
 _PREFIX = "commit="
 
+_COMMITS_PER_LOOK = 32
+
+# Opening a commit costs about as much as reading this many bytes.
+_COMMIT_COST_BYTES = 4 * 1024 * 1024
+
 
 class Commit(NamedTuple):
     number: int
@@ -67,6 +73,10 @@ class Table:
     def has(self, label: str) -> bool:
         return any(commit.label == label for commit in self.commits())
 
+    def state_label(self) -> str:
+        """A label for what a change of this state records elsewhere, so a retry records it once."""
+        return f"after-commit-{len(self.commits())}"
+
     def current_commits(self) -> list[Commit]:
         """The commits from the latest replacement on."""
         commits = self.commits()
@@ -112,11 +122,31 @@ class Table:
         """Like :meth:`append`, but the rows take the place of all earlier ones."""
         return self._commit(rows, "replace", label, partition_by)
 
-    def compact(self, when_over: int = 1) -> None:
-        """Rewrite the table as one commit if reading it takes more than ``when_over``."""
-        if len(self.current_commits()) > when_over:
+    def compact(self) -> None:
+        """Rewrite the table as one commit."""
+        if len(self.current_commits()) > 1:
             self.replace(self.read())
 
+    def is_fragmented(self) -> bool:
+        """Whether many commits together cost as much to read as the one they were added to.
+
+        Compacting only then keeps the rewriting in proportion to what was added, however large
+        the table has become. Sizes are looked at after every 32 commits.
+        """
+        commits = self.current_commits()
+        if len(commits) == 1 or len(commits) % _COMMITS_PER_LOOK != 1:
+            return False
+        first, added = (
+            size_in_bytes(self.read_commits(some)) for some in (commits[:1], commits[1:])
+        )
+        return added + len(commits) * _COMMIT_COST_BYTES >= first
+
+    def hide_superseded(self) -> None:
+        """Give replaced commits a name that Parquet readers skip. Their labels are forgotten."""
+        for commit in self.commits()[: -len(self.current_commits())]:
+            hidden = commit.folder.replace(_PREFIX, "_superseded-")
+            files.publish(self.spark, f"{self.path}/{commit.folder}", f"{self.path}/{hidden}")
+
     def _commit(
         self, rows: DataFrame, mode: str, label: str | None, partition_by: Sequence[str]
     ) -> DataFrame:
@@ -155,7 +185,13 @@ def output_folder(spark: SparkSession, output: str | None, label: str) -> str:
 def publish_table(
     rows: DataFrame, output: str | None, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Make ``rows`` the content of table ``name`` in an output folder, and read them back."""
+    """Make ``rows`` the content of table ``name`` in an output folder, and read them back.
+
+    Other tools can read the table's folder as plain Parquet: earlier results are hidden in it, but
+    only once the new one is whole.
+    """
     spark = rows.sparkSession
     table = Table(spark, f"{output_folder(spark, output, name)}/{name}")
-    return table.replace(rows, partition_by=partition_by)
+    written = table.replace(rows, partition_by=partition_by)
+    table.hide_superseded()
+    return written

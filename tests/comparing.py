@@ -1,7 +1,9 @@
 """Comparing Spark results with DuckDB's and with plain Python values."""
 
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -37,6 +39,23 @@ def physical_plan(rows: DataFrame) -> str:
     return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def counting_rows(spark: SparkSession) -> Iterator[Counter]:
+    """Count the rows that tasks ``read`` from files and ``wrote`` to them during a block."""
+    context, counts = spark._jsc.sc(), Counter()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+
+    def newest_stages():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+
+    earlier = newest_stages().next().stageId()
+    yield counts
+    stages = newest_stages()
+    while stages.hasNext() and (stage := stages.next()).stageId() > earlier:
+        counts.update(read=stage.inputRecords(), wrote=stage.outputRecords())
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     return [tuple(row) for row in rows.collect()]
 

@@ -9,9 +9,9 @@ import pytest
 
 from starflow.operators.duplicates import drop_copies
 from starflow.operators.grouping import first_per_key, last_per_key
-from starflow.operators.joins import lookup
+from starflow.operators.joins import hot_keys, lookup, with_salts
 from starflow.operators.medians import exact_medians
-from starflow.operators.ordering import Order, number_rows, total_before
+from starflow.operators.ordering import Order, number_positions, number_rows, total_before
 from starflow.operators.sequences import next_within, summarize_runs
 from tests.comparing import frame, physical_plan, tuples
 
@@ -71,6 +71,22 @@ def test_lookup_splits_a_hot_key_when_it_cannot_broadcast(spark, as_if_large, se
         assert max(Counter(task for _, task in tuples(joined)).values()) < 1000
 
 
+def test_any_number_of_hot_keys_is_split(spark, as_if_large):
+    rows = spark.range(40_000).selectExpr("id", "if(id < 30000, id % 3000, id) AS k")
+    split = with_salts(rows, ["k"], hot_keys(rows, ["k"])).where("_salts > 1")
+    keys = {row.k for row in split.collect()}
+    assert keys >= set(range(3000)) and len(keys) < 3010
+    table = spark.range(40_000).selectExpr("int(id) AS k")
+    assert lookup(rows, table, "k", "id", "inner").count() == 40_000
+
+
+def test_number_positions_equals_sorting(spark, either_size, tmp_path):
+    positions = far_flung_positions(random.Random(4))
+    rows = frame(spark, "position BIGINT", [(position,) for position in positions])
+    numbered = number_positions(rows, "n", "position", 7, rows, str(tmp_path))
+    assert sorted(tuples(numbered)) == [(at, n) for n, at in enumerate(sorted(positions), 7)]
+
+
 def test_drop_copies(spark, either_size):
     rows = frame(spark, "k INT, v STRING", [(1, None)] * 9 + [(2, "a"), (3, "b"), (3, "b")])
     assert sorted(tuples(drop_copies(rows, "k"))) == [(1, None), (2, "a"), (3, "b")]
