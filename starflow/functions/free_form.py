@@ -1,13 +1,15 @@
 """Guessing the layout of a time that fits no declared pattern.
 
 The guess needs a whole date: three parts in day, month or year first order, with any usual
-separators, English or Spanish month names and two- or four-digit years, and then perhaps a clock
-time. Bare numbers, words and impossible dates or times are not guessed at.
+separators, English or Spanish month names and two- or four-digit years. A clock time may stand
+after the date, before it or before its year. Times have no zone here, so an offset or a zone is
+dropped and the clock is kept as written. Bare numbers, words and impossible dates or times are
+not guessed at.
 """
 
 from starflow.functions.text import literal, strip
 
-# The English and Spanish names of the months, from January; their first three letters also count.
+# The English and Spanish names of the months, from January; three or four letters suffice.
 MONTH_NAMES = (
     ("january", "enero"),
     ("february", "febrero"),
@@ -30,12 +32,22 @@ _PART = r"([0-9]{1,4}|[a-z]{3,10})(?:st|nd|rd|th)?"
 _GAP = r"(?: del? | of |[-/., ]++)"
 _WEEKDAY = r"(?:(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*,? )?"
 _CLOCK = (
-    r"([0-9]{1,2})(?:[:h.]([0-9]{2})?(?::([0-5][0-9])(?:\.[0-9]+)?)?)?"
-    r" ?(?:([ap])\.? ?m\.?)?(?:z| ?utc)?"
+    r"([0-9]{1,2})(?:[:h.]([0-9]{2})?(?::([0-5][0-9])(?:\.[0-9]+)?)?)? ?(?:([ap])\.? ?m\.?)?"
 )
 _LAYOUT = rf"^{_WEEKDAY}{_PART}{_GAP}{_PART}{_GAP}{_PART}(?:(?:t|,? +(?:at )?){_CLOCK})?\z"
-_COMPACT_DATE = r"^((?:19|20)[0-9]{2})([0-9]{2})([0-9]{2})(?![0-9])"
-_COMPACT_CLOCK = r"^([0-9-]{10}[t ])([0-9]{2})([0-9]{2})([0-9]{2})?(z?)\z"
+
+_OFFSET = r"[+-](?:0[0-9]|1[0-4])(?::?[0-5][0-9])?"
+_WHOLE_CLOCK = r"([0-9]{1,2}[:h][0-9]{2}(?::[0-9.]+)?(?: ?[ap]\.?m\b\.?)?)"
+
+# Rewrites, in order, that bring other layouts to the one above.
+_REWRITES = {
+    rf"(?<=[0-9m.])(?: ?(?:utc|gmt)(?:{_OFFSET}|[+-][0-9])?|z)(?= |\z)": "",
+    rf"(:[0-9]{{2}}(?:\.[0-9]+)?(?: ?[ap]m)?|[0-9]t[0-9]{{4,6}}) ?{_OFFSET}(?= |\z)": "$1",
+    r"^((?:19|20)[0-9]{2})([0-9]{2})([0-9]{2})(?![0-9])": "$1-$2-$3",
+    r"^([0-9-]{10}[t ])([0-9]{2})([0-9]{2})([0-9]{2})?\z": "$1$2:$3:$4",
+    rf"^{_WHOLE_CLOCK},? +(?:on )?(.+)\z": "$2 $1",
+    rf" {_WHOLE_CLOCK} +([0-9]{{4}})\z": " $2 $1",
+}
 
 
 def guess_time(text: str) -> str:
@@ -46,9 +58,10 @@ def guess_time(text: str) -> str:
 
 def layout_parts(text: str) -> str:
     """An array of three date parts, hour, minute, second and a or p; null if there is no date."""
-    spaced = f"regexp_replace(lower({strip(text)}), {literal(_COMPACT_DATE)}, '$1-$2-$3')"
-    spaced = f"regexp_replace({spaced}, {literal(_COMPACT_CLOCK)}, '$1$2:$3:$4')"
-    fitting = f"regexp_substr(btrim({spaced}, ':'), {literal(_LAYOUT)})"
+    usual = f"lower({strip(text)})"
+    for pattern, replacement in _REWRITES.items():
+        usual = f"regexp_replace({usual}, {literal(pattern)}, '{replacement}')"
+    fitting = f"regexp_substr(btrim({usual}, ':'), {literal(_LAYOUT)})"
     return f"split(regexp_replace({fitting}, {literal(_LAYOUT)}, '$1,$2,$3,$4,$5,$6,$7'), ',')"
 
 
@@ -88,7 +101,7 @@ def _month(part: str) -> str:
         spelling: number
         for number, names in enumerate(MONTH_NAMES, start=1)
         for name in names
-        for spelling in (name, name[:3])
+        for spelling in (name, name[:3], name[:4])
     }
     entries = ", ".join(f"'{spelling}', {number}" for spelling, number in numbers.items())
     return f"coalesce({_small(part)}, try_element_at(map({entries}), {part}))"

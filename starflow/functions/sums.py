@@ -1,46 +1,101 @@
-"""Sums and means of doubles that do not depend on how the rows are partitioned.
+"""Sums and means of finite doubles that do not depend on how the rows are partitioned.
 
 Adding doubles in another order gives another result, which can flip a rounded cent. These
-aggregates add the decimals that the doubles print as instead. A *total* is a struct of that
-exact decimal and, apart, the plain sum of amounts too large to have cents at all, so that an
-absurd price cannot overflow a job. Totals can be stored and added up further.
+aggregates add the decimals that the doubles print as instead. No decimal type spans all doubles,
+so a *total* is a struct of a decimal for ordinary amounts and, for absurdly large ones, the sums
+of their cents in groups of digits. Both are exact; totals can be stored and added up further.
 """
 
+from pyspark.sql import DataFrame
+
 _DECIMAL = "DECIMAL(38, 17)"
-_EXACT_BELOW = "1e15"
+_HUGE_FROM = "1e15"
+
+# Twelve groups hold the cents of any double, and leave room for a trillion of them to be added.
+_GROUPS, _DIGITS = 12, 26
+_WHOLE, _BASE = "DECIMAL(38, 0)", f"{10**_DIGITS}BD"
 
 # Whole cents below this amount are added as integers, which is several times faster than adding
 # wide decimals. A group needs about a trillion such rows before the integer could overflow.
 _INTEGER_BELOW = "1e5"
 
 
-def _as_total(exact: str, huge: str) -> str:
-    return f"named_struct('exact', cast({exact} AS {_DECIMAL}), 'huge', {huge})"
+def has_huge(rows: DataFrame, amount: str) -> bool:
+    """Whether any amount needs the groups of digits; Parquet's statistics mostly answer that.
+
+    If none does, ``huge=False`` in all the functions below gives the same from a smaller plan.
+    """
+    large = rows.where(f"{amount} >= {_HUGE_FROM} OR {amount} <= -{_HUGE_FROM}")
+    return dict(rows.dtypes)[amount] != "int" and not large.isEmpty()
 
 
-def total(amount: str) -> str:
+def total(amount: str, huge: bool = True) -> str:
     """Aggregate: the total of a numeric expression, skipping nulls."""
     cents = f"rint({amount} * 1e2)"
     in_cents = f"abs({amount}) < {_INTEGER_BELOW} AND {cents} / 1e2 = {amount}"
-    is_huge = f"abs({amount}) >= {_EXACT_BELOW}"
+    is_huge = f"abs({amount}) >= {_HUGE_FROM}"
     integers = f"sum(if({in_cents}, bigint({cents}), 0))"
-    decimals = f"sum(if({in_cents} OR {is_huge}, NULL, cast({amount} AS DECIMAL(38, 18))))"
+    decimals = _sum_where(f"NOT ({in_cents} OR {is_huge})", f"cast({amount} AS DECIMAL(38, 18))")
     exact = f"if(count({amount}) > 0, {integers} * 0.01 + coalesce({decimals}, 0), NULL)"
-    return _as_total(exact, f"sum(if({is_huge}, double({amount}), 0))")
+    if not huge:
+        return _as_total(exact, [])
 
+    # The format adds zeros to the printed digits, and leaves room for the decimal point.
+    digits = f"replace(format_string('%0{_GROUPS * _DIGITS + 1}.2f', abs(double({amount}))), '.')"
+    groups = (
+        f"if({amount} < 0, '-', '') || substr({digits}, {group * _DIGITS + 1}, {_DIGITS})"
+        for group in reversed(range(_GROUPS))
+    )
+    return _as_total(exact, [_sum_where(is_huge, f"cast({part} AS {_WHOLE})") for part in groups])
 
-def add_totals(totals: str, window: str = "") -> str:
+
+def add_totals(totals: str, window: str = "", huge: bool = True) -> str:
     """Aggregate, or window function if a window is given: the total of several totals."""
     over = f" OVER ({window})" if window else ""
-    return _as_total(f"sum({totals}.exact){over}", f"sum({totals}.huge){over}")
+    groups = [f"sum({totals}.huge[{group}]){over}" for group in range(_GROUPS * huge)]
+    return _as_total(f"sum({totals}.exact){over}", groups)
 
 
-def rounded(a_total: str) -> str:
+def rounded(a_total: str, huge: bool = True) -> str:
     """A total as a double, rounded to 2 places with halves away from zero; null if empty."""
-    return f"(double(round({a_total}.exact, 2)) + {a_total}.huge)"
+    return _finished(a_total, "{}", huge)
 
 
-def rounded_mean(a_total: str, count: str) -> str:
+def rounded_mean(a_total: str, count: str, huge: bool = True) -> str:
     """A total divided by the count of its values, rounded like :func:`rounded`."""
-    exact = f"double(round(try_divide({a_total}.exact, {count}), 2))"
-    return f"({exact} + try_divide({a_total}.huge, {count}))"
+    return _finished(a_total, f"try_divide({{}}, {count})", huge)
+
+
+def _sum_where(condition: str, value: str) -> str:
+    """The filter spares other rows the slow decimal buffer, but not the value's evaluation."""
+    return f"sum(if({condition}, {value}, NULL)) FILTER (WHERE {condition})"
+
+
+def _as_total(exact: str, groups: list[str]) -> str:
+    """The groups of digits come lowest first."""
+    return f"named_struct('exact', cast({exact} AS {_DECIMAL}), 'huge', array({', '.join(groups)}))"
+
+
+def _finished(a_total: str, formula: str, huge: bool) -> str:
+    """A formula of the total, rounded. Beyond the decimal's range a double has no cents."""
+    if not huge:
+        return f"double(round({formula.format(f'{a_total}.exact')}, 2))"
+    ordinary = _finished("total", formula, huge=False)
+    within = formula.format(f"try_add(try_cast(huge AS {_DECIMAL}), total.exact)")
+    beyond = formula.format("double(huge) + double(total.exact)")
+    text = f"coalesce({_written_out('')}, {_written_out('-')})"
+    large = f"transform(array({text}), huge -> coalesce(double(round({within}, 2)), {beyond}))[0]"
+    either = f"if(array_max(total.huge) IS NULL, {ordinary}, {large})"
+    return f"transform(array({a_total}), total -> {either})[0]"
+
+
+def _written_out(sign: str) -> str:
+    """The sum of the huge amounts as text, by carrying upwards; null if it has the other sign."""
+    value = f"(done.carry + {sign}coalesce(part, 0))"
+    digits = f"pmod({value}, {_BASE})"
+    return (
+        f"aggregate(total.huge, struct(cast(0 AS {_WHOLE}) AS carry, '' AS digits), (done, part) ->"
+        f" struct(cast(({value} - {digits}) / {_BASE} AS {_WHOLE}) AS carry,"
+        f" lpad(string({digits}), {_DIGITS}, '0') || done.digits AS digits),"
+        f" done -> if(done.carry < 0, NULL, '{sign}' || done.carry || done.digits || 'E-2'))"
+    )

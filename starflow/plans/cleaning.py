@@ -11,17 +11,17 @@ from starflow.operators.ordering import Order, number_rows
 from starflow.operators.projection import compute_once
 from starflow.sources.datasets import read_feed, read_feeds
 from starflow.sources.table import publish_table
-from starflow.warehouse.tickets import clean, pair, stage, with_faults
+from starflow.warehouse.tickets import cleaned_columns, pair, stage, with_faults
 
 
 def flights_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight row with standard case and padding, parsed times and lenient numbers."""
-    return clean(read_feed(spark, data_dir, FLIGHTS), FLIGHTS.field_names)
+    return cleaned_columns(read_feed(spark, data_dir, FLIGHTS), FLIGHTS.field_names)
 
 
 def bookings_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every booking row with gender codes, repaired decimal commas, parsed times and counts."""
-    return clean(read_feed(spark, data_dir, BOOKINGS), BOOKINGS.field_names)
+    return cleaned_columns(read_feed(spark, data_dir, BOOKINGS), BOOKINGS.field_names)
 
 
 def tickets_stage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

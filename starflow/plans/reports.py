@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starflow.functions.sums import add_totals, rounded, rounded_mean, total
+from starflow.functions.sums import add_totals, has_huge, rounded, rounded_mean, total
 from starflow.functions.text import fold
 from starflow.model.star import LABELS
 from starflow.operators.grouping import aggregate, union_all
@@ -54,9 +54,10 @@ def avg_delay_by_airline(spark: SparkSession, location: str) -> DataFrame:
 def revenue_by_currency(spark: SparkSession, location: str) -> DataFrame:
     """Unconverted revenue per currency, beside a count that includes tickets without a price."""
     star = open_star(spark, location)
-    measures = (f"{total('ticket_price')} AS amount", "count(*) AS tickets")
+    huge = has_huge(star.facts(), "ticket_price")
+    measures = (f"{total('ticket_price', huge)} AS amount", "count(*) AS tickets")
     per_member = star.summarize(star.facts(), ["currency"], *measures)
-    revenue = f"{rounded(add_totals('amount'))} AS revenue"
+    revenue = f"{rounded(add_totals('amount', huge=huge), huge)} AS revenue"
     return _in_order(aggregate(per_member, ["currency"], revenue, "sum(tickets) AS tickets"))
 
 
@@ -95,7 +96,7 @@ def passengers_by_nationality(spark: SparkSession, location: str) -> DataFrame:
 def avg_bags_by_channel(spark: SparkSession, location: str) -> DataFrame:
     """The mean number of bags per sales channel."""
     star = open_star(spark, location)
-    return _means(star, star.facts(), "double(bags_total)", "avg_bags", "sales_channel")
+    return _means(star, star.facts(), "bags_total", "avg_bags", "sales_channel")
 
 
 def cancellations_by_airline(spark: SparkSession, location: str) -> DataFrame:
@@ -152,8 +153,9 @@ def _counts(star: Star, name: str, *labels: str) -> DataFrame:
 
 
 def _means(star: Star, facts: DataFrame, measure: str, name: str, label: str) -> DataFrame:
-    parts = (f"{total(measure)} AS amount", f"count({measure}) AS amounts")
-    mean = rounded_mean(add_totals("amount"), "sum(amounts)")
+    huge = has_huge(facts, measure)
+    parts = (f"{total(f'double({measure})', huge)} AS amount", f"count({measure}) AS amounts")
+    mean = rounded_mean(add_totals("amount", huge=huge), "sum(amounts)", huge)
     per_member = star.summarize(facts, [label], *parts)
     return _in_order(aggregate(per_member, [label], f"{mean} AS {name}"))
 

@@ -1,8 +1,8 @@
 """The scalar rules, case by case. The corrupted texts are made up for the tests."""
 
 import random
-from datetime import datetime
-from decimal import ROUND_HALF_UP, Decimal
+from datetime import date, datetime
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 
@@ -14,8 +14,10 @@ from starflow.functions.times import DAY_FIRST_PATTERNS, DECLARED_PATTERNS, pars
 from starflow.model.feeds import FIELDS, GENDER_CODES, Rules
 from starflow.operators.grouping import aggregate
 from starflow.plans.cleaning import timestamps_free_form
+from starflow.plans.reports import revenue_by_currency
+from starflow.plans.sales import open_bookings_daily
 from tests.comparing import frame, tuples
-from tests.samples import feed_row, write_data
+from tests.samples import calendar, feed_row, write_data
 
 
 def assert_reads(spark, expression: str, cases: dict) -> None:
@@ -131,11 +133,20 @@ def test_free_form_guesses(spark):
         "2024/03/05T14:30:00.250Z",
         "20240305T1430",
         "5-mar-24 14:30",
+        "2024-03-05T14:30:00+02:00",
+        "2024-03-05 14:30 -0600",
+        "20240305T143000Z",
+        "05-03-2024 2:30 pm UTC",
+        "Tue, 05 Mar 2024 14:30:00 GMT",
+        "Tue Mar 5 14:30:00 2024",
+        "Tue Mar  5 14:30:00 UTC 2024",
+        "14:30 05/03/2024",
     ]
     cases = {
         "03.25.2024": datetime(2024, 3, 25),
         "1/2/99 12 am": datetime(1999, 2, 1),
         "20240305": datetime(2024, 3, 5),
+        "5 Sept 2024 10:00": datetime(2024, 9, 5, 10),
     }
     hopeless = [
         "por confirmar", "45391.6", "########", "30/02/2024", "17/06/2024 25:10", "3/2024", " "
@@ -166,6 +177,8 @@ def test_totals_are_exact_in_one_step_or_two(spark):
         "half": [1.005],
         "negative half": [-0.01, -0.02],
         "tenths": [0.1] * 10 + [0.005, None],
+        "cancelling": [1e40, 100.0, 2e15, -1e40, 1.7e308, -2e15, -1.7e308],
+        "large": [1000000000000000.1, 0.005, -3e15, 2e15],
         "mixed": [round(rng.uniform(-1e7, 1e7), rng.randint(0, 5)) for _ in range(300)],
     }
 
@@ -175,7 +188,8 @@ def test_totals_are_exact_in_one_step_or_two(spark):
     expected = {("none", None, None), ("absurd", 1e300, 5e299)}
     for name, amounts in groups.items():
         exact = [Decimal(repr(amount)) for amount in amounts if amount is not None]
-        expected.add((name, cents(sum(exact)), cents(sum(exact) / len(exact))))
+        with localcontext(prec=400):
+            expected.add((name, cents(sum(exact)), cents(sum(exact) / len(exact))))
 
     groups |= {"none": [None], "absurd": [1e300, 0.5]}
     rows = [(name, n % 3, x) for name, amounts in groups.items() for n, x in enumerate(amounts)]
@@ -188,3 +202,23 @@ def test_totals_are_exact_in_one_step_or_two(spark):
     overall = add_totals("amount")
     result = aggregate(parts, ["name"], rounded(overall), rounded_mean(overall, "sum(amounts)"))
     assert set(tuples(result)) == expected
+
+
+def test_absurd_prices_leave_no_trace_once_they_are_gone(spark, tmp_path):
+    sold = {"airline_key": 1, "currency_key": 1, "booking_date_key": 1}
+    prices = {2: (1e40, 1e40), 3: (2e15, -1e40), 4: (100.0, 0.25)}
+    data = write_data(
+        tmp_path,
+        fact_flight=[
+            sold | {
+                "fact_key": day, "departure_date_key": day, "price_usd": usd, "ticket_price": own
+            }
+            for day, (usd, own) in prices.items()
+        ],
+        dim_airline=[(1, "N1", "NORTH")],
+        dim_date=calendar(date(2024, 3, 1), 4),
+        dim_lookup=[(1, "currency", "USD")],
+    )
+    days = sorted(open_bookings_daily(spark, data).collect())
+    assert [day.open_value_usd for day in days] == [1e40, 2e15 + 100, 100]
+    assert tuples(revenue_by_currency(spark, data)) == [("USD", 0.25, 3)]
