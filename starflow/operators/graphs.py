@@ -4,21 +4,18 @@ Nodes are never null. Each pass is written to the shared scratch folder, so plan
 lost executor costs at most one pass.
 """
 
-import math
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starflow.operators.grouping import aggregate, union_all
-from starflow.operators.joins import broadcast_if_small, lookup
+from starflow.operators.grouping import aggregate
+from starflow.operators.joins import fits_broadcast, hot_keys, lookup, with_salts
 from starflow.sources.scratch import materialize, scratch_folder
 
 _HOPS_PER_PASS = 7
-_STEPS_PER_PASS = 12
-
-# Up to this many nodes, the chances of a whole pass of steps (nodes squared) are a small table.
-_MAX_NODES_TO_FUSE = 1000
+_STEPS_PER_PASS = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -71,12 +68,14 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.where("src <> dst").select("src", "dst").distinct(), scratch)
     # Staying put is a move of no length, which carries the paths found so far along.
     stays = edges.selectExpr("dst AS via", "dst", "0 AS length").distinct()
-    moves = broadcast_if_small(edges.selectExpr("src AS via", "dst", "1 AS length").union(stays))
+    along_moves = _joiner(
+        edges.selectExpr("src AS via", "dst", "1 AS length").union(stays), scratch
+    )
     paths = edges.selectExpr("src", "dst", "struct(1 AS hops, dst AS first_hop) AS way")
     for longest in count(1, _HOPS_PER_PASS):
         paths = _by_source(paths)
         for hops in range(longest, longest + _HOPS_PER_PASS):
-            moved = paths.toDF("src", "via", "way").join(moves, "via")
+            moved = along_moves(paths.toDF("src", "via", "way"))
             paths = aggregate(
                 moved.where(f"(length = 0 OR way.hops = {hops}) AND src <> dst"),
                 ["src", "dst"],
@@ -90,57 +89,54 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """``node`` and ``score`` by weighted PageRank; ``edges`` also has a positive ``weight``.
 
-    A walker who reaches a node without edges always jumps. Each step of the power iteration
-    shrinks the error by the damping factor, which fixes how many steps reach ``tolerance``.
+    A walker who reaches a node without edges always jumps. Jumps add the same amount to every node,
+    and any amount gives the same scores once they are scaled to one. So it is a plain number, set
+    once for each pass of several steps. Passes end when their change bounds the summed error of the
+    scores by ``tolerance``.
     """
     scratch = scratch_folder(edges.sparkSession, "rank")
-    moves = materialize(_random_walk(materialize(edges, scratch), damping), scratch)
-    steps = math.ceil(math.log(tolerance) / math.log(damping))
-
-    # On a small graph the time goes into scheduling a shuffle for each step. The chances of many
-    # steps in a row can be had for each starting node without one.
-    if moves.where("src IS NULL").count() <= _MAX_NODES_TO_FUSE:
-        moves = materialize(_walk(_by_source(moves), moves, _STEPS_PER_PASS - 1), scratch)
-        steps = math.ceil(steps / _STEPS_PER_PASS)
-
-    walker = moves.where("src IS NULL")
-    for done in range(1, steps, _STEPS_PER_PASS):
-        walker = materialize(_walk(walker, moves, min(_STEPS_PER_PASS, steps - done)), scratch)
-    at_nodes = walker.where("dst IS NOT NULL")
-    overall = at_nodes.selectExpr("sum(chance)").first()[0]
-    return at_nodes.select("dst", F.col("chance") / F.lit(overall)).toDF("node", "score")
-
-
-def _random_walk(edges: DataFrame, damping: float) -> DataFrame:
-    """The chance of each move. Jumps go through a null node, so they need no edge per pair.
-
-    The walker may linger there, as often as others arrive, which keeps the walk from oscillating.
-    """
+    edges = materialize(edges, scratch)
     ends = edges.selectExpr("stack(2, src, weight, dst, NULL) AS (src, weight)")
-    nodes = aggregate(ends, ["src"], "sum(weight) AS outflow")
-    node_count = nodes.count()
-    follow, jump = f"{damping}D", f"(1 - {damping}D)"
-    return union_all(
-        [
-            lookup(edges, nodes, "src", spread_by="dst").selectExpr(
-                "src", "dst", f"{follow} * weight / outflow AS chance"
-            ),
-            nodes.selectExpr(
-                f"stack(2, src, NULL, if(outflow IS NULL, 1, {jump}),"
-                f" NULL, src, {follow} / {max(node_count, 1)}) AS (src, dst, chance)"
-            ),
-            edges.sparkSession.sql(f"SELECT NULL AS src, NULL AS dst, {jump} AS chance"),
-        ]
+    nodes = materialize(aggregate(ends, ["src"], "sum(weight) AS outflow"), scratch)
+    follows = lookup(edges, nodes, "src", spread_by="dst").selectExpr(
+        "src AS via", "dst", f"{damping}D * weight / outflow AS chance", "FALSE AS stays"
     )
-
-
-def _walk(walkers: DataFrame, moves: DataFrame, steps: int) -> DataFrame:
-    """Where walkers who came from ``src`` and stand at ``dst`` are after some more steps."""
-    onward = broadcast_if_small(moves.toDF("here", "next", "onward_chance"))
-    for _ in range(steps):
-        moved = walkers.join(onward, F.expr("dst <=> here"))
-        walkers = aggregate(moved, ["src", "next AS dst"], "sum(chance * onward_chance) AS chance")
-    return walkers
+    # A move of no chance from each node to itself keeps it listed, with its score before the pass.
+    moves = follows.union(nodes.selectExpr("src", "src", "0D", "TRUE"))
+    along_moves = _joiner(materialize(moves, scratch), scratch)
+
+    scores, jump = nodes.selectExpr("src AS via", "1D AS score"), 1 - damping
+    shrinkage = damping**_STEPS_PER_PASS
+    while True:
+        scores = scores.selectExpr("via", "score", "score AS before")
+        for _ in range(_STEPS_PER_PASS):
+            scores = aggregate(
+                along_moves(scores),
+                ["dst AS via"],
+                f"{jump}D + sum(score * chance) AS score",
+                "max(if(stays, before, NULL)) AS before",
+                "max(if(stays, score, NULL)) AS previous",
+            )
+        scores = materialize(scores, scratch)
+        figures = ("sum(score)", "sum(abs(score - before))", "avg(score - previous)")
+        overall, change, growth = scores.selectExpr(*figures).first()
+        if not overall or 2 * change * shrinkage <= tolerance * overall * (1 - shrinkage):
+            return scores.select("via", F.col("score") / F.lit(overall)).toDF("node", "score")
+        jump -= growth
+
+
+def _joiner(moves: DataFrame, scratch: str) -> Callable[[DataFrame], DataFrame]:
+    """A join of rows to all moves from their ``via``. Unless broadcast, hubs are salted."""
+    if fits_broadcast(moves):
+        return lambda rows: rows.join(F.broadcast(moves), "via")
+    hubs = materialize(hot_keys(moves, ["via"]), scratch)
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        return with_salts(rows, ["via"], hubs).selectExpr("* EXCEPT (_salts)", f"{salt} AS _salt")
+
+    spread = materialize(salted(moves, "pmod(hash(dst), _salts)"), scratch)
+    every_salt = "explode(sequence(0, _salts - 1))"
+    return lambda rows: salted(rows, every_salt).join(spread, ["via", "_salt"])
 
 
 def _by_source(rows: DataFrame) -> DataFrame:

@@ -57,15 +57,24 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert set(map(frozenset, found.values())) == merged(edges)
 
 
-def test_shortest_paths_break_ties_by_the_lowest_first_hop(spark):
+def test_shortest_paths_break_ties_by_the_lowest_first_hop(spark, either_size):
     edges = [*pairwise("azdefga"), *pairwise("abd"), ("a", "a"), ("a", "b"), ("x", "y")]
+    edges += [("d", spoke) for spoke in "klmnopqrstu"]
     paths = graphs.shortest_paths(frame(spark, "src STRING, dst STRING", edges))
     assert sorted(tuples(paths)) == breadth_first(edges)
 
 
-def test_page_rank_without_fused_steps(spark, monkeypatch, as_if_large):
-    monkeypatch.setattr(graphs, "_MAX_NODES_TO_FUSE", 0)
+def test_page_rank_of_over_a_thousand_nodes(spark):
+    rng = random.Random(2)
+    pairs = {(rng.randrange(1100), rng.randrange(1200)) for _ in range(6000)}
+    edges = [(*pair, rng.randint(1, 9)) for pair in pairs]
+    scores = dict(tuples(graphs.page_rank(frame(spark, "src INT, dst INT, weight INT", edges))))
+    assert len(scores) > 1000 and scores == pytest.approx(stationary_shares(edges), abs=1e-12)
+
+
+def test_page_rank_with_a_salted_hub(spark, as_if_large):
     edges = [("a", "b", 3), ("b", "a", 1), ("c", "a", 1), ("c", "dead end", 5)]
+    edges += [("b", f"spoke {number}", 1) for number in range(20)]
     rows = frame(spark, "src STRING, dst STRING, weight INT", edges)
     scores = dict(tuples(graphs.page_rank(rows, damping=0.5, tolerance=1e-4)))
     assert scores == pytest.approx(stationary_shares(edges, damping=0.5), abs=1e-4)
