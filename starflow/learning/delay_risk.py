@@ -28,11 +28,16 @@ _ITERATIONS = 25
 
 
 def delay_risk_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = date(2024, 10, 1)
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cutoff: date = date(2024, 10, 1),
+    feature_slots: int | None = None,
 ) -> DataFrame:
     """Fit a logistic regression to flights before ``cutoff``, and score all later flight rows.
 
-    Their outcomes are used only for the table ``delay_model_quality``.
+    Their outcomes are used only for the table ``delay_model_quality``. ``feature_slots`` is the
+    number of hashed weights; by default it grows with the number of categories.
     """
     output = output_folder(spark, output, "delay-risk")
     fields = ["airline_code", "origin_airport", "departure_datetime", "status"]
@@ -57,7 +62,7 @@ def delay_risk_model(
         standardization=False,
         maxIter=_ITERATIONS,
     )
-    model, path = fit_and_save(regression, training, FEATURES, output)
+    model, path = fit_and_save(regression, training, FEATURES, output, feature_slots)
     scored = model.transform(examples.where("NOT is_past")).select(
         "row_pos", "is_delayed", vector_to_array("probability")[1].alias("delay_probability")
     )

@@ -38,12 +38,17 @@ _ITERATIONS = 40
 
 
 def fare_model(
-    spark: SparkSession, location: str, output: str | None = None, cutoff: date = date(2023, 10, 1)
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    cutoff: date = date(2023, 10, 1),
+    feature_slots: int | None = None,
 ) -> DataFrame:
     """Fit fares of departures before ``cutoff``, and predict those of all later facts.
 
     Fares are products of their factors, so the model is linear in the log fare. The table
     ``fare_model_quality`` compares its error with that of always predicting the median.
+    ``feature_slots`` is the number of hashed weights; by default it grows with the network.
     """
     output = output_folder(spark, output, "fares")
     star = open_star(spark, location)
@@ -72,7 +77,7 @@ def fare_model(
         maxIter=_ITERATIONS,
         solver="l-bfgs",
     )
-    model, path = fit_and_save(regression, training, FEATURES, output)
+    model, path = fit_and_save(regression, training, FEATURES, output, feature_slots)
     scored = model.transform(examples.where("NOT is_past")).selectExpr(
         "fact_key", "price_usd", "exp(prediction) AS predicted_usd"
     )

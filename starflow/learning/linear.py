@@ -11,15 +11,27 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
 
-# Hashing needs no vocabulary, so the model has a fixed size and unseen or null inputs just work.
-_FEATURE_SLOTS = 2**15
+# With this many hash slots for each category, under one category in 32 shares its slot.
+_SLOTS_PER_CATEGORY = 32
 
 
 def fit_and_save(
-    estimator: Estimator, training: DataFrame, inputs: Sequence[str], output: str
+    estimator: Estimator,
+    training: DataFrame,
+    inputs: Sequence[str],
+    output: str,
+    feature_slots: int | None = None,
 ) -> tuple[PipelineModel, str]:
-    """Fit on text and numeric ``inputs``, save under a new name, and load the saved model."""
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_FEATURE_SLOTS)
+    """Fit on text and numeric ``inputs``, save under a new name, and load the saved model.
+
+    Inputs are hashed, so unseen or null ones just work. ``feature_slots`` is the number of weights;
+    by default it grows with the number of categories in ``training``.
+    """
+    if feature_slots is None:
+        categories = " + ".join(f"approx_count_distinct({name}) + 1" for name in inputs)
+        (count,) = training.selectExpr(categories).first()
+        feature_slots = _SLOTS_PER_CATEGORY << count.bit_length()
+    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=feature_slots)
     path = f"{output}/model-{uuid.uuid4().hex}"
     Pipeline(stages=[hasher, estimator]).fit(training).save(path)
     return PipelineModel.load(path), path

@@ -58,7 +58,13 @@ def test_fares_beat_the_median(spark, medium_data, tmp_path):
     error = np.mean([abs(price - predicted) for _, price, predicted in scored if (price or 0) > 0])
     (quality,) = figures(spark, tmp_path, "fare_model_quality")
     assert quality.mean_absolute_error == pytest.approx(error)
-    assert error <= 0.55 * quality.baseline_error
+    _, ((median,),) = run_sql(
+        medium_data,
+        "SELECT median(price_usd) FROM fact_flight JOIN dim_date ON departure_date_key = date_key"
+        " WHERE calendar_date < '2023-10-01' AND price_usd > 0",
+    )
+    baseline = np.mean([abs(price - median) for _, price, _ in scored if (price or 0) > 0])
+    assert error <= 0.55 * baseline and quality.baseline_error == pytest.approx(baseline, rel=0.01)
 
 
 def test_fares_ignore_the_prices_they_predict(spark, odd_data, tmp_path):
@@ -100,7 +106,16 @@ def test_forecast_beats_repeating_the_last_week(spark, medium_data, tmp_path):
     error = math.sqrt(np.mean([(actual - forecast) ** 2 for *_, actual, forecast in rows]))
     (quality,) = figures(spark, tmp_path, "demand_model_quality")
     assert quality.root_mean_squared_error == pytest.approx(error)
-    assert error <= quality.baseline_error
+    _, days = run_sql(medium_data, statement("daily_airline_tickets"))
+    start = min(day for _, day, *_ in rows)
+    last_week = {
+        (airline, day.weekday()): n for airline, day, n in days if 0 < (start - day).days <= 7
+    }
+    misses = [
+        actual - last_week.get((airline, day.weekday()), 0) for airline, day, actual, _ in rows
+    ]
+    baseline = math.sqrt(np.mean(np.square(misses)))
+    assert error <= baseline and quality.baseline_error == pytest.approx(baseline)
 
 
 def test_forecast_ignores_the_days_it_predicts(spark, odd_data, tmp_path):
