@@ -2,68 +2,96 @@
 
 The feeds share no key, but a true pair is not random: the fare follows the cabin and the length
 of the flight, and the booking precedes the departure. That relation is learned from the feeds
-themselves, since most of their pairs are right. Within each delivery, the slip is the place from
-which shifted pairs explain the data better than the delivered ones, all the way to the end.
+themselves, since most of their pairs are right. Each delivery is cut into chunks, and in each
+chunk any number of runs is found in which one shift explains the pairs better than chance.
 
-A *shift* above zero is the number of booking lines lost; below zero, of flight lines. Tried are
-the difference of the delivery's two row counts, and one line either way, which a feed that was
-also cut short can hide. One slip is found per delivery. A feed that was only cut short at its end
-gives no evidence, and stays as it is.
+A *shift* is the number of booking lines lost so far, less that of flight lines. A *slip* is where
+it changes. Rows without evidence keep the shift before them, so a feed that was only cut short
+stays as it is. A stretch that speaks against its shift, and for no other, is only flagged.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starflow.operators.grouping import aggregate, last_per_key
-from starflow.operators.joins import lookup
-from starflow.operators.ordering import Order, number_rows, total_before
+from starflow.operators.grouping import aggregate
+from starflow.operators.joins import broadcast_if_small, lookup
+from starflow.operators.ordering import Order, greatest_before, number_rows
+from starflow.plans.pair_evidence import CHUNK_SLOTS, RUNS, PairEvidence
 from starflow.sources.datasets import read_feeds
 from starflow.sources.scratch import materialize
+from starflow.sources.shipping import ship_package
 from starflow.warehouse.tickets import all_tickets
 
-# The log-likelihood ratio needed to accept a slip: less where the row counts already show that so
-# many lines were lost. A sound delivery reaches x by chance about once in e**x.
-EVIDENCE_IF_COUNTS_AGREE = 5
-EVIDENCE_OTHERWISE = 15
-
-# The share of true pairs with an unexplained fare, which limits the weight of any one pair.
-_ODD_FARE_SHARE = 0.05
-_BOOKED_AFTER_DEPARTURE_PENALTY = 3
 _MIN_PAIRS_PER_CABIN = 10
 _MIN_VARIANCE = 1e-4
 
 
 def feed_slips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivery whose pairing slipped: from which position, how far, and on what evidence."""
-    return _find_slips(_slots(spark, data_dir)).drop("slip_slot")
+    """Every slip of every delivery, and every stretch of tickets that no shift explains.
+
+    A slip has the ``shift`` from ``slip_pos`` on, and in ``lost_lines`` its change: booking lines
+    above zero, flight lines below. A stretch has neither, but a number of ``unexplained_tickets``.
+    """
+    slots = _slots(spark, data_dir)
+    runs = _find_runs(slots)
+    slips = _slips(runs).selectExpr("*", "2 * slot - 1 AS turn")
+    stretches = runs.where("shift IS NULL").selectExpr(
+        "*",
+        "first_slot AS slot",
+        "last_slot - first_slot + 1 AS unexplained_tickets",
+        "(first_slot + last_slot) DIV 2 * 2 AS turn",
+    )
+    # A chunk cannot see that flights at its edge lost their bookings to a slip found in another.
+    both = materialize(slips.unionByName(stretches, allowMissingColumns=True))
+    order = Order.of_position("turn").for_summary(both)
+    both = greatest_before(both, "lost_until", "slot + lost_lines", order, ["delivered_on"])
+    findings = materialize(both.where("shift IS NOT NULL OR turn > 2 * coalesce(lost_until, 0)"))
+    return slots.join(broadcast_if_small(findings), ["delivered_on", "slot"]).selectExpr(
+        "delivered_on",
+        "row_pos AS slip_pos",
+        "shift",
+        "lost_lines",
+        "unexplained_tickets",
+        "evidence",
+    )
 
 
 def feed_realign(spark: SparkSession, data_dir: str) -> DataFrame:
     """The true pairing: one row per ticket, with its ``flight_pos`` and ``booking_pos``.
 
     Every row of both feeds appears once; a position is null where that line was lost. ``shift``
-    is the slip that was undone for the ticket, and 0 where it was paired rightly as delivered.
+    is what was undone for the ticket's flight: 0 if it has none or was paired rightly as delivered.
     """
     slots = _slots(spark, data_dir)
-    slips = materialize(_find_slips(slots))
-    placed = lookup(slots, slips, "delivered_on", spread_by="row_pos")
-    as_delivered = placed.where("slip_slot IS NULL OR slot < slip_slot").selectExpr(
+    slips = materialize(_slips(_find_runs(slots)))
+    slipped = slips.select("delivered_on").distinct()
+    as_delivered = lookup(slots, slipped, "delivered_on", "row_pos", "anti").selectExpr(
         "delivered_on",
         "if(has_flight, row_pos, NULL) AS flight_pos",
         "if(has_booking, row_pos, NULL) AS booking_pos",
         "0L AS shift",
     )
 
-    def restored(side: str, lost_lines: str) -> DataFrame:
-        return placed.where(f"has_{side} AND slot >= slip_slot").selectExpr(
-            "delivered_on",
-            "shift",
-            f"slot + greatest({lost_lines}, 0) AS true_slot",
-            f"row_pos AS {side}_pos",
-        )
-
-    flights, bookings = restored("flight", "-shift"), restored("booking", "shift")
-    repaired = flights.join(bookings, ["delivered_on", "shift", "true_slot"], "full")
-    return as_delivered.unionByName(repaired.drop("true_slot"))
+    # Each slip is sorted in just before the first flight that it applies to.
+    damaged = lookup(slots, slipped, "delivered_on", "row_pos", "semi")
+    rows = damaged.where("has_flight").selectExpr(
+        "delivered_on", "2 * slot AS turn", "slot", "row_pos"
+    )
+    marks = slips.selectExpr(
+        "delivered_on", "2 * slot - 1 AS turn", "struct(slot, shift, used) AS slip"
+    )
+    both = rows.unionByName(marks, allowMissingColumns=True)
+    placed = greatest_before(both, "latest", "slip", Order.of_position("turn"), ["delivered_on"])
+    flights = placed.where("slip IS NULL").selectExpr(
+        "delivered_on",
+        "row_pos AS flight_pos",
+        "coalesce(latest.shift, 0) AS shift",
+        "if(slot - shift > coalesce(latest.used, 0), slot - shift, -slot) AS partner",
+    )
+    bookings = damaged.where("has_booking").selectExpr(
+        "delivered_on", "slot AS partner", "row_pos AS booking_pos"
+    )
+    repaired = flights.join(bookings, ["delivered_on", "partner"], "full").fillna({"shift": 0})
+    return as_delivered.unionByName(repaired.drop("partner"))
 
 
 def _slots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,60 +108,81 @@ def _slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(number_rows(materialize(tickets), "slot", order, within=["delivered_on"]))
 
 
-def _find_slips(slots: DataFrame) -> DataFrame:
-    deliveries = aggregate(
-        slots, ["delivered_on"], "count_if(has_flight) - count_if(has_booking) AS surplus"
-    )
-    counted = lookup(slots, materialize(deliveries), "delivered_on", spread_by="row_pos")
-    gains = materialize(_gains(counted, slots))
-    candidate = ["delivered_on", "shift"]
-    to_the_end = total_before(gains, "later", "gain", Order.of_position("-slot"), candidate)
-    needed = f"if(shift = surplus, {EVIDENCE_IF_COUNTS_AGREE}, {EVIDENCE_OTHERWISE})"
-    weighed = to_the_end.selectExpr("*", "gain + later AS evidence")
-    convincing = weighed.where(f"evidence > {needed}")
-    best = last_per_key(convincing, ["delivered_on"], f"struct(evidence - {needed}, slot, shift)")
-    return best.selectExpr(
-        "delivered_on", "row_pos AS slip_pos", "slot AS slip_slot", "shift", "evidence"
+def _find_runs(slots: DataFrame) -> DataFrame:
+    """The runs of all chunks. A chunk meets the bookings around some ``centres`` of shifts.
+
+    Those begin as 0 and the difference of the row counts. While a delivery has an unexplained
+    stretch, the shifts found in it add theirs, so the search follows a drift of any size.
+    """
+    ship_package(slots.sparkSession)
+    figures = ("coalesce(avg(log_fare), 0)", f"greatest(var_pop(log_fare), {_MIN_VARIANCE})")
+    evidence = PairEvidence(*slots.selectExpr(*figures).first())
+    flights = lookup(slots.where("has_flight"), _fare_lines(slots), "cabin", "row_pos")
+    surplus = "count_if(has_flight) - count_if(has_booking) AS surplus"
+    deliveries = aggregate(slots, ["delivered_on"], surplus).selectExpr(
+        "*", f"array_distinct(array(0L, {_centre('round', 'surplus')})) AS centres"
     )
+    runs, searched = slots.sparkSession.createDataFrame([], RUNS).limit(0), materialize(deliveries)
+    while not searched.isEmpty():
+        found = _chunk_runs(flights, slots.where("has_booking"), searched, evidence)
+        runs = materialize(runs.join(searched, "delivered_on", "anti").union(found))
+        sides = ", ".join(f"collect_set({_centre(side, 'shift')})" for side in ("floor", "ceil"))
+        measures = (f"array_union({sides}) AS met", "any(shift IS NULL) AS in_doubt")
+        grown = searched.join(aggregate(runs, ["delivered_on"], *measures), "delivered_on").where(
+            "in_doubt AND size(array_except(met, centres)) > 0"
+        )
+        searched = materialize(
+            grown.selectExpr("delivered_on", "surplus", "array_union(centres, met) AS centres")
+        )
+    return runs
 
 
-def _gains(counted: DataFrame, slots: DataFrame) -> DataFrame:
-    """Per slot and shift to try, how much likelier the shifted pair is than the delivered one."""
-    score = _pair_score(slots)
-    tried = lookup(counted, _fare_lines(slots), "cabin", "row_pos", key_source=slots).selectExpr(
-        "*", "intercept + slope * log_duration AS expected"
-    )
-    tried = tried.selectExpr("*", f"{score} AS delivered_score").selectExpr(
-        "*", "explode(array_except(array(-1L, 1L, surplus), array(0L))) AS shift"
-    )
-    # The side that lost lines stays in its slot, and meets a later row of the other side.
-    own = "struct(row_pos, delivered_score)"
-    flights = tried.where("has_flight").selectExpr(
-        "delivered_on",
-        "shift",
-        "slot - greatest(shift, 0) AS slot",
-        "surplus",
-        "expected",
+def _centre(rounding: str, shift: str) -> str:
+    return f"bigint({rounding}({shift} / {CHUNK_SLOTS})) * {CHUNK_SLOTS}"
+
+
+def _chunk_runs(
+    flights: DataFrame, bookings: DataFrame, searched: DataFrame, evidence: PairEvidence
+) -> DataFrame:
+    def minutes(time: str) -> str:
+        return f"double(timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01', {time}))"
+
+    own = f"slot DIV {CHUNK_SLOTS}"
+    flights = lookup(flights, searched, "delivered_on", "row_pos", "inner").selectExpr(
+        *searched.columns,
+        f"{own} AS chunk",
+        "slot",
+        "intercept + slope * log_duration AS expected",
         "variance",
-        "departure_datetime",
-        f"{own} AS flight",
+        f"{minutes('departure_datetime')} AS departs",
     )
-    bookings = tried.where("has_booking").selectExpr(
-        "delivered_on",
-        "shift",
-        "slot - greatest(-shift, 0) AS slot",
+    middle = f"{own} + centre DIV {CHUNK_SLOTS}"
+    chunks = f"flatten(transform(centres, centre -> sequence({middle} - 1, {middle} + 1)))"
+    bookings = lookup(bookings, searched, "delivered_on", "row_pos", "inner").selectExpr(
+        "delivered_on AS day",
+        f"explode(array_distinct({chunks})) AS chunk",
+        "slot AS partner",
         "log_fare",
-        "booking_datetime",
-        f"{own} AS booking",
+        f"{minutes('booking_datetime')} AS booked",
     )
-    staying = "if(shift > 0, booking, flight)"
-    return flights.join(bookings, ["delivered_on", "shift", "slot"]).selectExpr(
-        "delivered_on",
-        "shift",
-        "slot",
-        "surplus",
-        f"{staying}.row_pos AS row_pos",
-        f"{score} - {staying}.delivered_score AS gain",
+    sides = flights.groupBy("delivered_on", "chunk").cogroup(bookings.groupBy("day", "chunk"))
+    return sides.applyInArrow(lambda one, other: evidence.runs(one, other), RUNS)
+
+
+def _slips(runs: DataFrame) -> DataFrame:
+    """The flight ``slot`` of each change of shift, and the last booking slot ``used`` before it."""
+    order, delivery = Order.of_position("first_slot").for_summary(runs), ["delivered_on"]
+    explained = runs.where("shift IS NOT NULL")
+    compared = greatest_before(explained, "previous", "struct(last_slot, shift)", order, delivery)
+    changes = compared.selectExpr(
+        "*",
+        "shift - coalesce(previous.shift, 0) AS lost_lines",
+        "greatest(first_slot - greatest(lost_lines, 0), previous.last_slot + 1, 1) AS slot",
+        "slot - 1 - coalesce(previous.shift, 0) AS reached",
+    ).where("lost_lines <> 0")
+    used = "greatest(reached, earlier, 0) AS used"
+    return greatest_before(changes, "earlier", "reached", order, delivery).selectExpr(
+        "delivered_on", "slot", "shift", "lost_lines", "evidence", used
     )
 
 
@@ -150,20 +199,3 @@ def _fare_lines(slots: DataFrame) -> DataFrame:
         f"greatest(try_divide({unexplained}, regr_count({pairs})), {_MIN_VARIANCE}) AS variance",
     )
     return materialize(lines.where(f"pairs >= {_MIN_PAIRS_PER_CABIN}").drop("pairs"))
-
-
-def _pair_score(slots: DataFrame) -> str:
-    """SQL for the log-likelihood ratio that a flight and a booking belong together."""
-    mean, variance = slots.selectExpr(
-        "coalesce(avg(log_fare), 0)", f"greatest(var_pop(log_fare), {_MIN_VARIANCE})"
-    ).first()
-
-    def log_density(centre: str, spread: str) -> str:
-        return f"-(pow(log_fare - {centre}, 2) / {spread} + ln({spread})) / 2"
-
-    ratio = f"({log_density('expected', 'variance')}) - ({log_density(f'{mean}D', f'{variance}D')})"
-    fare = f"ln({_ODD_FARE_SHARE} + {1 - _ODD_FARE_SHARE} * exp(least({ratio}, 10)))"
-    return (
-        f"(if(log_fare + expected IS NULL, 0, {fare})"
-        f" - if(booking_datetime > departure_datetime, {_BOOKED_AFTER_DEPARTURE_PENALTY}, 0))"
-    )

@@ -1,6 +1,7 @@
 """Lines are removed on purpose from made-up deliveries, whose true pairing is therefore known."""
 
 import random
+from collections import Counter
 from datetime import date, timedelta
 
 import pytest
@@ -9,17 +10,23 @@ from starflow.plans.realignment import feed_realign, feed_slips
 from tests.comparing import run_sql, tuples
 from tests.samples import feed_row, write_data
 
-TICKETS = 150
-
-# Per delivery: the tickets whose flight line is lost, and those whose booking line is.
+# Per delivery: its tickets, those whose flight line is lost, and those whose booking line is.
 LOSSES = [
-    ([], [40]),
-    ([70, 71, 72], []),
-    (range(140, 150), [25]),
-    ([], range(130, 150)),
-    *[([], [])] * 8,
+    (150, [], [40]),
+    (150, [70, 71, 72], []),
+    (150, range(140, 150), [25]),
+    (300, [], [40, 200]),
+    (300, [200], [40]),
+    (300, range(290, 300), [40, 41]),
+    # Shifts far beyond a chunk's reach, of which the row counts show nothing.
+    (6000, range(3900, 6000), [*range(100, 800), *range(1100, 1800), *range(2300, 3000)]),
+    (150, [], range(130, 150)),
+    *[(3000, [], [])] * 8,
 ]
 
+# In this delivery, the fares of these tickets do not fit their flights.
+SCRAMBLED = (len(LOSSES) - 1, range(500, 600))
+
 
 def delivery_day(delivery: int) -> date:
     return date(2024, 1, 1) + timedelta(weeks=delivery)
@@ -29,12 +36,14 @@ def delivery_day(delivery: int) -> date:
 def damaged(tmp_path_factory):
     rng = random.Random(5)
     flights, bookings, true_pairs = [], [], set()
-    for delivery, (lost_flights, lost_bookings) in enumerate(LOSSES):
+    for delivery, (tickets, lost_flights, lost_bookings) in enumerate(LOSSES):
         # Positions step by three, since gaps between them must not matter.
         places = [iter(range(delivery * 10**9, (delivery + 1) * 10**9, 3)) for _ in range(2)]
-        for ticket in range(TICKETS):
+        for ticket in range(tickets):
             cabin, rate = rng.choice([("ECONOMY", 1), ("economy", 1), ("FIRST", 5)])
             minutes = round(40 * 15 ** rng.random())
+            if delivery == SCRAMBLED[0] and ticket in SCRAMBLED[1]:
+                rate *= 4
             fare = f"{minutes * rate * rng.lognormvariate(0, 0.15):.2f}"
             flight = None if ticket in lost_flights else next(places[0])
             booking = None if ticket in lost_bookings else next(places[1])
@@ -52,20 +61,27 @@ def damaged(tmp_path_factory):
 
 
 def test_slips_are_found_and_a_cut_feed_is_left_alone(spark, damaged):
-    slips = sorted(feed_slips(spark, damaged[0]).collect())
+    *slips, stretch = sorted(feed_slips(spark, damaged[0]).collect())
+    shifts = [(0, 1), (1, -3), (2, 1), (3, 1), (3, 2), (4, 1), (4, 0), (5, 2)]
+    shifts += [(6, 700), (6, 1400), (6, 2100)]
     assert [(slip.delivered_on, slip.shift) for slip in slips] == [
-        (delivery_day(0), 1),
-        (delivery_day(1), -3),
-        (delivery_day(2), 1),
+        (delivery_day(delivery), shift) for delivery, shift in shifts
     ]
-    assert [slip.slip_pos % 10**9 / 3 for slip in slips] == pytest.approx([40, 70, 25], abs=3)
+    places = [40, 70, 25, 40, 200, 40, 200, 40, 100, 1100, 2300]
+    assert [slip.slip_pos % 10**9 / 3 for slip in slips] == pytest.approx(places, abs=3)
+    assert (stretch.delivered_on, stretch.shift) == (delivery_day(SCRAMBLED[0]), None)
+    assert stretch.unexplained_tickets == pytest.approx(len(SCRAMBLED[1]), abs=5)
 
 
 def test_nearly_every_true_pair_is_restored(spark, damaged):
     folder, true_pairs = damaged
     restored = set(tuples(feed_realign(spark, folder).select("flight_pos", "booking_pos")))
-    assert sum(None not in pair and pair[0] != pair[1] for pair in true_pairs) == 300
-    assert len(true_pairs - restored) <= 10
+    assert sum(None not in pair and pair[0] != pair[1] for pair in true_pairs) > 2500
+    missed = Counter((flight or booking) // 10**9 for flight, booking in true_pairs - restored)
+    assert all(
+        missed[delivery] <= min(10, 0.05 * size) for delivery, (size, *_) in enumerate(LOSSES)
+    ), missed
+    assert missed[0] + missed[1] + missed[2] <= 10 and max(missed) < 7
 
 
 @pytest.mark.parametrize("data", ["odd_data", "medium_data"])
