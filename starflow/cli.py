@@ -15,11 +15,15 @@ from starflow.model.feeds import Rules
 from starflow.plans.ingest import land_delivery, read_ticket_files
 from starflow.plans.integrity import violations
 from starflow.plans.loads import load_files
+from starflow.plans.publishing import publish_star
 from starflow.plans.reports import report_suite
+from starflow.plans.schedule import load_new_deliveries, withdraw_deliveries
 from starflow.session import build_session
+from starflow.sources.datasets import read_feeds
 from starflow.sources.jdbc import Database
 from starflow.sources.table import Table
 from starflow.warehouse.database import DatabaseWarehouse
+from starflow.warehouse.deliveries import Period
 from starflow.warehouse.load import new_load_id
 from starflow.warehouse.store import open_star
 
@@ -47,6 +51,20 @@ def _load_database(spark: SparkSession, arguments: argparse.Namespace) -> None:
     warehouse.load(tickets, Table(spark, arguments.quarantine), _rules(arguments))
 
 
+def _load_landed(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    feeds, period = read_feeds(spark, arguments.data), Period(arguments.first, arguments.last)
+    for load in load_new_deliveries(*feeds, arguments.warehouse, period, _rules(arguments)):
+        _show(load.report(), arguments)
+
+
+def _withdraw(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    withdraw_deliveries(spark, arguments.warehouse, arguments.days)
+
+
+def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    publish_star(spark, arguments.warehouse, arguments.place)
+
+
 def _land(spark: SparkSession, arguments: argparse.Namespace) -> None:
     land_delivery(spark, arguments.flights, arguments.bookings, arguments.data, arguments.day)
 
@@ -73,8 +91,10 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    output = {"output": arguments.output} if arguments.output else {}
-    _show(arguments.job(spark, arguments.data, **output), arguments)
+    options = {"output": arguments.output} if arguments.output else {}
+    if arguments.first or arguments.last:
+        options["period"] = Period(arguments.first, arguments.last)
+    _show(arguments.job(spark, arguments.data, **options), arguments)
 
 
 def _show(rows: DataFrame, arguments: argparse.Namespace) -> None:
@@ -124,7 +144,14 @@ def _parser() -> argparse.ArgumentParser:
         connection="JSON file with the JDBC url and properties such as user and password",
         quarantine="folder for invalid tickets",
     )
-    for loader in (load, load_database):
+    load_landed = command(
+        "load-landed",
+        _load_landed,
+        "load the landed deliveries that a warehouse lacks",
+        data="data folder",
+        warehouse="its folder",
+    )
+    for loader in (load, load_database, load_landed):
         loader.add_argument("--day-first", action="store_true", help="for all ambiguous dates")
         loader.add_argument("--guess-times", action="store_true", help="if no pattern fits")
         loader.add_argument("--time-pattern", action="append", default=[], help="a further layout")
@@ -132,13 +159,22 @@ def _parser() -> argparse.ArgumentParser:
     land = command("land", _land, "add CSV feeds to the landed feeds", **feeds, data="data folder")
     land.add_argument("day", type=date.fromisoformat, help="day of the delivery")
 
+    withdraw = command("withdraw", _withdraw, "undo the load of deliveries", warehouse="its folder")
+    withdraw.add_argument("days", nargs="+", type=date.fromisoformat, help="their days")
+
     stored = {"warehouse": "warehouse or snapshot folder"}
     command("report", _report, "publish the fifteen reports", **stored, output="their folder")
     command("check", _check, "check the model's constraints; exit 1 if broken", **stored)
+    command(
+        "publish", _publish, "write the tables as plain Parquet", **stored, place="their folder"
+    )
     command("sql", _sql, "query the model tables", **stored, query="Spark SQL")
 
     run = command("run", _run, "run any job on a data folder")
     run.add_argument("job", type=_job, help="such as plans.traffic.airport_hub_rank")
     run.add_argument("data", help="folder with the job's input tables")
     run.add_argument("--output", help="folder for what the job writes, if it writes anything")
+    for ranged in (load_landed, run):
+        ranged.add_argument("--first", type=date.fromisoformat, help="first delivery day to take")
+        ranged.add_argument("--last", type=date.fromisoformat, help="last delivery day to take")
     return parser

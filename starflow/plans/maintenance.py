@@ -7,18 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from starflow.functions.sums import add_totals, rounded, total
 from starflow.functions.text import fold
 from starflow.model.feeds import FIELDS
-from starflow.model.star import DIMENSION_GROUPS, FACT, LABELS, MEASURES, STATUS
+from starflow.model.star import DIMENSION_GROUPS, FACT, LABELS, MEASURES, ROLES, STATUS
 from starflow.operators.duplicates import drop_copies, split_repeated
-from starflow.operators.grouping import aggregate, first_per_key, last_per_key, union_all
-from starflow.operators.joins import lookup
+from starflow.operators.grouping import aggregate, first_per_key, last_per_key, stack
+from starflow.operators.joins import broadcast_if_small, lookup
+from starflow.operators.ordering import number_positions
+from starflow.operators.projection import compute_once
 from starflow.session import concurrently
 from starflow.sources.datasets import read_feeds
 from starflow.sources.scratch import materialize, temporary_folder
 from starflow.sources.table import Table, output_folder, publish_table
-from starflow.warehouse.facts import number_facts, unnumbered_facts
+from starflow.warehouse.deliveries import ALL_DAYS, Ledger, Period, deliveries_in
+from starflow.warehouse.facts import unnumbered_facts
 from starflow.warehouse.load import extend_dimensions, key_maps, new_load_id
 from starflow.warehouse.store import Star, open_star, output_warehouse
-from starflow.warehouse.tickets import valid_tickets
+from starflow.warehouse.tickets import stage, valid_tickets
 
 _SUMMARY_KEY = ("month_start", "airline_code")
 _EXPORT_FOLDERS = ("cal_year", "cal_month")
@@ -41,8 +44,9 @@ def fact_upsert_by_record(
         extend = partial(extend_dimensions, warehouse, winners, load_id=load_id, scratch=scratch)
         groups = concurrently(spark, [partial(extend, group) for group in DIMENSION_GROUPS])
         incoming = materialize(unnumbered_facts(winners, key_maps(groups)), scratch)
-        merge = _merge(warehouse.facts(), incoming, warehouse.highest_fact_key(), scratch)
-        merged = warehouse.table(FACT.table).replace(merge, load_id)
+        facts = warehouse.traced_facts
+        merge = _merge(facts.read(), incoming, warehouse.highest_fact_key(), scratch)
+        merged = facts.replace(merge, load_id)
 
     statuses = (
         warehouse.read(STATUS.table)
@@ -52,8 +56,8 @@ def fact_upsert_by_record(
     # A new member may take a number that an untouched fact held as an orphan key.
     status = "if(was_stored OR merge_action <> 'kept', status, NULL) AS status"
     columns = ("fact_key", "record_id", status, "delay_min", "ticket_price", "price_usd")
-    described = lookup(drop_copies(merged, FACT.key), materialize(statuses), "status_key", FACT.key)
-    return described.selectExpr(*columns, "merge_action")
+    described = lookup(merged, materialize(statuses), "status_key", FACT.key)
+    return described.selectExpr(*columns, "merge_action").distinct()
 
 
 def fact_deduplicate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -65,7 +69,8 @@ def fact_deduplicate(spark: SparkSession, data_dir: str, output: str | None = No
     """
     warehouse = output_warehouse(spark, output, copy_of=data_dir)
     ticket = ["ticket_id", "by_record"]
-    facts = warehouse.facts().selectExpr(
+    fact_table = warehouse.traced_facts
+    facts = fact_table.read().selectExpr(
         "*", "coalesce(record_id, fact_key) AS ticket_id", "record_id IS NOT NULL AS by_record"
     )
     single, repeated = split_repeated(facts, ticket)
@@ -75,26 +80,57 @@ def fact_deduplicate(spark: SparkSession, data_dir: str, output: str | None = No
             kept.selectExpr("* EXCEPT (copies)", "-1 AS change")
         )
         removed = aggregate(balance, FACT.column_names, "sum(change) AS copies").where("copies > 0")
-        fact_table = warehouse.table(FACT.table)
-        # Labelled by the state being repaired, so a retry does not record the same rows twice.
-        label = f"after-commit-{len(fact_table.commits())}"
-        Table(spark, warehouse.path("removed_facts")).append(removed, label)
+        Table(spark, warehouse.path("removed_facts")).append(removed, fact_table.state_label())
         repaired = single.selectExpr("*", "1L AS copies").unionByName(kept)
-        return fact_table.replace(repaired.selectExpr(*FACT.column_names, "copies"))
+        return fact_table.replace(repaired.drop(*ticket)).drop("delivered_on")
+
+
+def fact_orphan_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Clear the fact keys that name no member in a copy of the stored warehouse.
+
+    Otherwise a later load could hand those numbers to new members. The cleared values go to the
+    table ``cleared_keys``. Returns each fact's keys and how many of them were cleared.
+    """
+    warehouse = output_warehouse(spark, output, copy_of=data_dir)
+    fact_table = warehouse.traced_facts
+    facts = checked = fact_table.read()
+    for role in ROLES:
+        members = warehouse.read(role.dimension.table)
+        known = members.selectExpr(
+            f"{role.dimension.key} AS {role.key}", f"TRUE AS {role.key}_known"
+        )
+        checked = lookup(checked, known, role.key, FACT.key, key_source=facts)
+
+    keys = [role.key for role in ROLES]
+    orphans = {key: f"if({key}_known, NULL, {key})" for key in keys}
+    cleared = checked.selectExpr(FACT.key, stack(orphans, "key_column, orphan_key")).dropna()
+    Table(spark, warehouse.path("cleared_keys")).append(
+        cleared.distinct(), fact_table.state_label()
+    )
+    repaired = checked.selectExpr(
+        *(f"if({c}_known, {c}, NULL) AS {c}" if c in keys else c for c in facts.columns),
+        f"array_size(array_compact(array({', '.join(orphans.values())}))) AS keys_cleared",
+    )
+    return fact_table.replace(repaired).select(FACT.key, *keys, "keys_cleared").distinct()
 
 
 def monthly_summary_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None, load_id: str = "landed-feeds"
+    spark: SparkSession, data_dir: str, output: str | None = None, period: Period = ALL_DAYS
 ) -> DataFrame:
     """Summarize the stored facts per month and airline, then merge the landed feeds into that.
 
-    The table ``monthly_summary`` counts each ``load_id`` once, however often it is retried.
+    The table ``monthly_summary`` records the deliveries that it holds, and each refresh merges only
+    the others. If one of them has changed since, the refresh raises.
     """
     path = f"{output_folder(spark, output, 'summary')}/monthly_summary"
     summary = Table(spark, path, key=_SUMMARY_KEY)
     summary.append(summarize_stored(open_star(spark, data_dir)), "stored-facts")
-    fields = ["departure_datetime", "airline_code", "ticket_price_usd_est"]
-    merge_into_summary(summary, valid_tickets(*read_feeds(spark, data_dir), fields), load_id)
+    ledger = Ledger(spark, f"{path}/_deliveries", summary.has)
+    for batch in ledger.due(read_feeds(spark, data_dir), period, lambda day: "refresh"):
+        ledger.record(batch.load_id, deliveries_in(batch.tickets()))
+        fields = ("is_valid", "departure_datetime", "airline_code", "ticket_price_usd_est")
+        tickets = compute_once(stage(batch.tickets()).select(*fields))
+        merge_into_summary(summary, tickets.where("is_valid"), batch.load_id)
     return summary.read().selectExpr("* EXCEPT (revenue)", f"{rounded('revenue')} AS revenue_usd")
 
 
@@ -152,16 +188,25 @@ def star_flat_export(spark: SparkSession, location: str, output: str | None = No
 
 
 def _merge(stored: DataFrame, incoming: DataFrame, highest_key: int, scratch: str) -> DataFrame:
-    """All facts after a merge of unnumbered ones with unique ``record_id``, and the action."""
-    stored_ids = stored.select("record_id").distinct()
-    corrections = materialize(incoming.join(stored_ids, "record_id", "semi"), scratch)
-    corrected_ids = corrections.select("record_id")
-    kept = lookup(stored, corrected_ids, "record_id", FACT.key, "anti")
-    updated = lookup(
-        stored.select(FACT.key, "record_id"), corrections, "record_id", FACT.key, "inner"
+    """All facts after a merge of unnumbered ones with unique ``record_id``, and the action.
+
+    The stored facts' ids are probed with the incoming ones; their other columns pass through once.
+    """
+    incoming_ids = incoming.select("record_id")
+    probed = lookup(
+        stored.select(FACT.key, "record_id"), incoming_ids, "record_id", FACT.key, "semi"
+    )
+    matched = materialize(probed.select("record_id").distinct(), scratch)
+    unmatched = materialize(
+        incoming.join(broadcast_if_small(matched), "record_id", "anti"), scratch
     )
-    inserted = number_facts(incoming.join(corrected_ids, "record_id", "anti"), highest_key)
-    return union_all(
-        facts.to(FACT.schema).selectExpr("*", f"'{action}' AS merge_action")
-        for action, facts in {"kept": kept, "updated": updated, "inserted": inserted}.items()
+    inserted = number_positions(unmatched, FACT.key, "row_pos", highest_key + 1, unmatched, scratch)
+
+    values = [name for name in FACT.column_names if name not in (FACT.key, "record_id")]
+    corrections = incoming.selectExpr("record_id", f"struct({', '.join(values)}) AS new")
+    merged = lookup(stored, corrections, "record_id", FACT.key).selectExpr(
+        *(f"if(new IS NULL, {c}, new.{c}) AS {c}" if c in values else c for c in stored.columns),
+        "if(new IS NULL, 'kept', 'updated') AS merge_action",
     )
+    added = inserted.selectExpr(*FACT.column_names, "'inserted' AS merge_action")
+    return merged.unionByName(added, allowMissingColumns=True)

@@ -5,8 +5,9 @@ stood. Here the files are scanned as splittable text and each line goes through
 parser. A first pass summarizes each block of lines; from those summaries the second pass knows
 each row's header and position, so even one huge file is read by many tasks.
 
-Lines are a DataFrame of ``file_name`` and ``line_text``, ordered within a file by ``section``,
-``block`` and ``line_id``. No record may span lines.
+Lines are a DataFrame of ``file_name`` and ``line_text``, ordered within a file by ``section`` and
+``block``. In a scan, a block is a split, whose lines come in order and are never shuffled; archived
+lines are ordered within a block by ``line_id``. No record may span lines.
 """
 
 import re
@@ -14,12 +15,13 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from starflow.functions.text import literal
 from starflow.operators.grouping import aggregate
-from starflow.operators.joins import lookup
+from starflow.operators.joins import fits_broadcast, lookup
 from starflow.operators.ordering import Order, total_before
 from starflow.sources import files
 from starflow.sources.scratch import materialize
@@ -28,6 +30,10 @@ _BLOCK = ["file_name", "section", "block"]
 _IS_BLANK = "(trim(line_text) = '')"
 _BYTE_ORDER_MARK = "\ufeff"
 
+# The summary has one row for each split, which Spark lists in one place anyway. Broadcasting it
+# saves shuffling all the text, so it may be this many times as large as other broadcasts.
+_BLOCKS_ALLOWANCE = 20
+
 
 def restore_files(archived: DataFrame, folder: str) -> None:
     """Write archived lines (``file_name``, ``line_id``, ``line_text``) back out as text files.
@@ -58,15 +64,11 @@ def scan_text(reader: DataFrameReader | DataStreamReader, folder: str, in_parts:
     )
 
 
-def lines_of_scan(scan: DataFrame) -> DataFrame:
-    """Lines from :func:`scan_text`. Only the order of ids within one split is relied on."""
-    return scan.selectExpr("*", "monotonically_increasing_id() AS line_id")
-
-
 def lines_of_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of one UTF-8 file, or of all those in a folder."""
-    in_parts = files.has_entry(spark, folder, "file_name=*")
-    return lines_of_scan(scan_text(spark.read, folder, in_parts))
+    if hidden := files.list_names(spark, folder, "_*.[cC][sS][vV]"):
+        raise ValueError(f"Spark would skip {hidden} and so shift all later rows; rename them")
+    return scan_text(spark.read, folder, in_parts=files.has_entry(spark, folder, "file_name=*"))
 
 
 def lines_of_archive(archived: DataFrame) -> DataFrame:
@@ -89,12 +91,17 @@ class CsvFiles:
         self._lines = lines
         self._separator = separator
         self._fields = fields
+        self._is_scan = "line_id" not in lines.columns
+        self._filled = lines.where(f"NOT {_IS_BLANK}")
+        if self._is_scan:
+            _pin_splits(lines.sparkSession)
+            self._filled = self._filled.selectExpr("*", "monotonically_increasing_id() AS line_id")
         summaries = aggregate(
-            lines,
+            self._filled,
             _BLOCK,
-            f"count_if(NOT {_IS_BLANK}) AS filled_lines",
-            f"count_if({_IS_BLANK}) AS blank_lines",
-            f"min_by(line_text, if({_IS_BLANK}, NULL, line_id)) AS first_line",
+            "count(*) AS filled_lines",
+            "min(line_id) AS first_id",
+            "min_by(line_text, line_id) AS first_line",
         )
         self._blocks = materialize(summaries, scratch)
 
@@ -110,14 +117,12 @@ class CsvFiles:
         bindings = self._headers().selectExpr(
             "file_name", "first_pos", f"array({places}) AS places"
         )
-        blocks = lookup(blocks.select(*_BLOCK, "lines_before"), bindings, "file_name", "block")
-
-        in_block = f"row_number() OVER (PARTITION BY {', '.join(_BLOCK)} ORDER BY line_id)"
+        blocks = lookup(blocks.drop("first_line"), bindings, "file_name", "block")
+        if fits_broadcast(self._blocks, _BLOCKS_ALLOWANCE):
+            blocks = F.broadcast(blocks)
         return (
-            self._lines.where(f"NOT {_IS_BLANK}")
-            .selectExpr("*", f"{in_block} AS line_no")
-            .join(blocks, _BLOCK, "left")
-            .selectExpr("*", "lines_before + line_no - 1 AS row_no")
+            self._with_line_numbers(blocks)
+            .selectExpr("*", "coalesce(lines_before, 0) + line_no - 1 AS row_no")
             .where("row_no > 0")
             .selectExpr("*", f"{self._values('line_text')} AS texts")
             .selectExpr(
@@ -144,11 +149,13 @@ class CsvFiles:
         known = f"array({', '.join(map(literal, self._fields))})"
         unknown = f"filter(header, name -> name IS NULL OR NOT array_contains({known}, name))"
         return (
-            self._headers()
+            aggregate(self._lines, ["file_name"], f"count_if({_IS_BLANK}) AS blank_lines")
+            .join(self._headers(), "file_name", "left")
             .join(misshapen, "file_name", "left")
+            .withColumn("header", F.expr("coalesce(header, array())"))
             .selectExpr(
                 "file_name",
-                "data_rows",
+                "coalesce(data_rows, 0) AS data_rows",
                 "blank_lines",
                 "coalesce(short_rows, 0) AS short_rows",
                 "coalesce(long_rows, 0) AS long_rows",
@@ -158,13 +165,24 @@ class CsvFiles:
             )
         )
 
+    def _with_line_numbers(self, blocks: DataFrame) -> DataFrame:
+        """The filled lines with their block's summary, and ``line_no`` from 1 within the block."""
+        if not self._is_scan:
+            in_block = f"row_number() OVER (PARTITION BY {', '.join(_BLOCK)} ORDER BY line_id)"
+            numbered = self._filled.selectExpr("*", f"{in_block} AS line_no")
+            return numbered.join(blocks, _BLOCK, "left")
+        # Had the ids moved between the two passes, some of every block would fall outside it.
+        in_block = "line_id - first_id + 1"
+        failure = "raise_error('the files or their splits changed while being read')"
+        checked = f"if({in_block} BETWEEN 1 AND filled_lines, {in_block}, {failure}) AS line_no"
+        return self._filled.join(blocks, _BLOCK, "left").selectExpr("*", checked)
+
     def _files(self) -> DataFrame:
-        first_filled = "min_by(first_line, if(filled_lines > 0, struct(section, block), NULL))"
+        first_filled = "min_by(first_line, struct(section, block))"
         summaries = aggregate(
             self._blocks,
             ["file_name"],
-            "greatest(sum(filled_lines) - 1, 0) AS data_rows",
-            "sum(blank_lines) AS blank_lines",
+            "sum(filled_lines) - 1 AS data_rows",
             f"regexp_replace({first_filled}, '^{_BYTE_ORDER_MARK}', '') AS header_line",
         )
         return summaries.selectExpr(
@@ -195,3 +213,10 @@ class CsvFiles:
         separator = re.escape(self._separator)
         field = f'(?:"[^"]*+")++[^{separator}]*+|[^{separator}]++'
         return f"length(regexp_replace({line}, {literal(field)}, '')) + 1"
+
+
+def _pin_splits(spark: SparkSession) -> None:
+    """Fix at its present value the setting by which splits would follow the number of executors."""
+    setting = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)

@@ -14,12 +14,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from starflow.functions.sums import rounded, total
 from starflow.model.feeds import FLIGHTS, LATE_AFTER_DAYS
-from starflow.model.star import CODE_DIMENSIONS, FACT
+from starflow.model.star import FACT
 from starflow.operators.grouping import aggregate
-from starflow.sources.delimited import CsvFiles, lines_of_scan, scan_text
+from starflow.sources.delimited import CsvFiles, scan_text
 from starflow.sources.scratch import materialize, temporary_folder
 from starflow.sources.table import Table
-from starflow.warehouse.load import Load
+from starflow.warehouse.load import Load, compact_if_fragmented
 from starflow.warehouse.store import Warehouse
 from starflow.warehouse.tickets import clean
 
@@ -28,8 +28,8 @@ LATEST_TICKET_FIELDS = ("record_id", "status", "departure_datetime", "delay_min"
 DAILY_STATUS_FIELDS = ("airline_code", "departure_datetime", "status", "delay_min")
 REVENUE_WINDOW_FIELDS = ("currency", "booking_datetime", "ticket_price")
 
-# A table that each batch reads or updates is rewritten once it has this many commits.
-_COMPACT_OVER = 32
+# A batch looks for waiting partners within at most this many ranges of positions.
+_POSITION_RANGES = 32
 
 
 class StreamingJob(NamedTuple):
@@ -53,7 +53,7 @@ def ingest_flight_files(
 
     def ingest(batch: DataFrame, label: str) -> None:
         with temporary_folder(spark, "ingest") as scratch:
-            files = CsvFiles(lines_of_scan(batch), FLIGHTS.separator, FLIGHTS.field_names, scratch)
+            files = CsvFiles(batch, FLIGHTS.separator, FLIGHTS.field_names, scratch)
             staging.append(clean(files.rows(), FLIGHTS.field_names, keep=["file_name"]), label)
 
     lines = scan_text(spark.readStream, landing_folder, in_parts)
@@ -64,7 +64,8 @@ def pair_feeds(flights: DataFrame, bookings: DataFrame, target: str) -> Streamin
     """Append a ticket to a table as soon as both rows of its ``row_pos`` have arrived.
 
     Without a watermark, a stream-to-stream join would keep every row in its state for ever. Here
-    only rows that still lack their partner are kept, in the table :func:`unpaired_rows`.
+    only rows that still lack their partner are kept: the :func:`unpaired_rows`. A batch reads those
+    in its own ranges of positions, and writes only the ones that it adds or releases.
     """
 
     def side(rows: DataFrame, name: str) -> DataFrame:
@@ -72,34 +73,43 @@ def pair_feeds(flights: DataFrame, bookings: DataFrame, target: str) -> Streamin
 
     arrivals = side(flights, "flight").unionByName(side(bookings, "booking"), True)
     tickets = Table(arrivals.sparkSession, target)
-    waiting = unpaired_rows(arrivals.sparkSession, target, arrivals.schema)
+    waiting = _waiting_table(arrivals.sparkSession, target, arrivals.schema)
 
     def pair_up(batch: DataFrame, label: str) -> None:
         with temporary_folder(tickets.spark, "pairing") as scratch:
-            rows = materialize(batch, scratch).unionByName(waiting.read())
+            arrived = materialize(batch, scratch)
+            nearby = materialize(_still_waiting(waiting).where(_near(arrived)), scratch)
+            rows = arrived.unionByName(nearby)
             with_flight = rows.where("flight IS NOT NULL").drop("booking")
             with_booking = rows.where("booking IS NOT NULL").drop("flight")
             pairs = with_flight.join(with_booking, "row_pos")
             # Tickets first: a replay between the two commits still finds the old waiting rows.
             paired = tickets.append(pairs.select("row_pos", "flight.*", "booking.*"), label)
-            waiting.replace(rows.join(paired.select("row_pos"), "row_pos", "anti"), label)
+            held = arrived.join(paired.select("row_pos"), "row_pos", "anti")
+            released = nearby.select("row_pos").join(paired.select("row_pos"), "row_pos", "semi")
+            changes = held.unionByName(released, allowMissingColumns=True)
+            waiting.append(changes.sortWithinPartitions("row_pos"), label)
+        if waiting.is_fragmented():
+            waiting.replace(_still_waiting(waiting).orderBy("row_pos"))
 
     return StreamingJob(_writer(arrivals, target, pair_up), tickets)
 
 
-def unpaired_rows(spark: SparkSession, target: str, schema: StructType | None = None) -> Table:
+def unpaired_rows(spark: SparkSession, target: str) -> DataFrame:
     """The rows that :func:`pair_feeds` holds back for a target until their partner comes."""
-    return Table(spark, f"{target}/_unpaired", schema)
+    return _still_waiting(_waiting_table(spark, target))
 
 
 def load_warehouse(tickets: DataFrame, target: str) -> StreamingJob:
-    """Load each batch of raw tickets into a warehouse: quarantine, unseen members, then facts."""
+    """Load each batch of raw tickets into a warehouse: quarantine, unseen members, then facts.
+
+    Members are compacted into hash buckets, and a small batch reads only the buckets that it names.
+    """
     warehouse = Warehouse(tickets.sparkSession, target).create()
 
     def load(batch: DataFrame, label: str) -> None:
         Load(warehouse, label).run(batch)
-        for dimension in CODE_DIMENSIONS:
-            warehouse.table(dimension.table).compact(when_over=_COMPACT_OVER)
+        compact_if_fragmented(warehouse)
 
     return StreamingJob(_writer(tickets, target, load), warehouse.table(FACT.table))
 
@@ -107,35 +117,20 @@ def load_warehouse(tickets: DataFrame, target: str) -> StreamingJob:
 def keep_latest_tickets(flights: DataFrame, target: str) -> StreamingJob:
     """Keep each ticket's last version, by position and not by arrival, and how often it came.
 
-    There is a row per ticket, too many for a state store, so the table itself is the state.
+    The versions are merged in Spark's keyed state, so a batch touches only the tickets that it
+    brings and never reads the table. Use the RocksDB state store, as ``build_session`` does.
     """
     rows = clean(flights, LATEST_TICKET_FIELDS, keep=["row_pos", "delivered_on"])
-    versions = rows.where("record_id IS NOT NULL").selectExpr(
-        "record_id",
-        "row_pos AS last_pos",
-        "upper(status) AS status",
-        "departure_datetime",
-        "delay_min",
-        "1L AS times_seen",
-        "delivered_on AS first_delivered_on",
+    version = "struct(row_pos AS last_pos, upper(status) AS status, departure_datetime, delay_min)"
+    merged = aggregate(
+        rows.where("record_id IS NOT NULL"),
+        ["record_id"],
+        f"max_by({version}, row_pos) AS last",
+        "count(*) AS times_seen",
+        "min(delivered_on) AS first_delivered_on",
     )
-    current = Table(flights.sparkSession, target, versions.schema, key=["record_id"])
-
-    def upsert(batch: DataFrame, label: str) -> None:
-        with temporary_folder(current.spark, "versions") as scratch:
-            arrived = materialize(batch, scratch)
-            known = current.read().join(arrived.select("record_id").distinct(), "record_id", "semi")
-            merged = aggregate(
-                known.unionByName(arrived),
-                current.key,
-                "max_by(struct(last_pos, status, departure_datetime, delay_min), last_pos) AS last",
-                "sum(times_seen) AS times_seen",
-                "min(first_delivered_on) AS first_delivered_on",
-            )
-            current.append(merged.selectExpr("record_id", "last.*", *merged.columns[2:]), label)
-        current.compact(when_over=_COMPACT_OVER)
-
-    return StreamingJob(_writer(versions, target, upsert), current)
+    current = merged.select("record_id", "last.*", "times_seen", "first_delivered_on")
+    return _keep_current(current, target, key=["record_id"])
 
 
 def keep_daily_status(flights: DataFrame, target: str) -> StreamingJob:
@@ -167,6 +162,25 @@ def keep_revenue_windows(bookings: DataFrame, target: str) -> StreamingJob:
     return _keep_current(weeks, target, key=["currency", "window_start"])
 
 
+def _waiting_table(spark: SparkSession, target: str, schema: StructType | None = None) -> Table:
+    return Table(spark, f"{target}/_unpaired", schema, key=["row_pos"])
+
+
+def _still_waiting(waiting: Table) -> DataFrame:
+    """A released row is overwritten by one that has neither side."""
+    return waiting.read().where("flight IS NOT NULL OR booking IS NOT NULL")
+
+
+def _near(rows: DataFrame) -> str:
+    """A condition that holds at the rows' positions, and by which Parquet can skip others."""
+    lowest, highest = rows.selectExpr("min(row_pos)", "max(row_pos)").first()
+    if lowest is None:
+        return "FALSE"
+    bits = ((highest - lowest) // _POSITION_RANGES).bit_length()
+    ranges = aggregate(rows, [f"shiftright(row_pos, {bits})"], "min(row_pos)", "max(row_pos)")
+    return " OR ".join(f"row_pos BETWEEN {first} AND {last}" for _, first, last in ranges.collect())
+
+
 def _keep_current(aggregated: DataFrame, target: str, key: list[str]) -> StreamingJob:
     """Upsert the rows of a streaming aggregation that each batch changed."""
     result = Table(aggregated.sparkSession, target, aggregated.schema, key)
@@ -176,7 +190,8 @@ def _keep_current(aggregated: DataFrame, target: str, key: list[str]) -> Streami
             # A replayed batch must still be computed, or its state would not be saved.
             changed.write.format("noop").mode("append").save()
         result.append(changed, label)
-        result.compact(when_over=_COMPACT_OVER)
+        if result.is_fragmented():
+            result.compact()
 
     return StreamingJob(_writer(aggregated, target, upsert).outputMode("update"), result)
 

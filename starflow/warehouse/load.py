@@ -2,7 +2,8 @@
 
 Every write is a commit labelled with the load's id, and all dimensions are committed before any
 fact. So a load that stops anywhere leaves no orphan key, and running the same id again does only
-what is left. Loading the same tickets under a new id appends their facts a second time.
+what is left; with other tickets it raises. Loading the same tickets under a new id appends their
+facts a second time.
 """
 
 import logging
@@ -17,12 +18,13 @@ from itertools import islice
 from pyspark.sql import DataFrame
 
 from starflow.model.feeds import DEFAULT_RULES, Rules
-from starflow.model.star import DIMENSION_GROUPS, FACT, Dimension
+from starflow.model.star import DIMENSION_GROUPS, DIMENSIONS, FACT, Dimension
 from starflow.session import concurrently
 from starflow.sources.scratch import materialize, temporary_folder
 from starflow.sources.table import Commit, Table
+from starflow.warehouse.deliveries import deliveries_in
 from starflow.warehouse.facts import KeyMaps, build_facts
-from starflow.warehouse.members import Members, resolve_members
+from starflow.warehouse.members import Members, in_buckets, resolve_members
 from starflow.warehouse.store import TableCounts, Warehouse
 from starflow.warehouse.tickets import fault_counts, rejected, stage
 
@@ -53,6 +55,18 @@ def extend_dimensions(
     return members
 
 
+def compact_if_fragmented(warehouse: Warehouse) -> None:
+    """Rewrite those tables that many small loads have left in many commits."""
+    for dimension in DIMENSIONS:
+        table = warehouse.table(dimension.table)
+        if table.is_fragmented():
+            warehouse.compact(dimension.table, in_buckets(table.read(), dimension))
+    if warehouse.traced_facts.is_fragmented():
+        warehouse.compact(FACT.table, warehouse.traced_facts.read())
+    if warehouse.quarantine.is_fragmented():
+        warehouse.quarantine.compact()
+
+
 def key_maps(groups: Sequence[Members]) -> KeyMaps:
     return {members.dimensions: members.key_map() for members in groups}
 
@@ -75,14 +89,15 @@ class Load:
 
     @property
     def is_complete(self) -> bool:
-        return self.warehouse.has_logged(self.load_id, "facts")
+        return self.warehouse.is_loaded(self.load_id)
 
     def run(self, paired: DataFrame, fact_commits: int = 1) -> "Load":
         """Clean, check and load raw tickets."""
-        if not self.is_complete:
-            with temporary_folder(self.warehouse.spark, "tickets") as scratch:
-                self.run_staged(materialize(stage(paired, self.rules), scratch), fact_commits)
-        return self
+        staged = stage(paired, self.rules)
+        if self.is_complete:
+            return self.run_staged(staged)
+        with temporary_folder(self.warehouse.spark, "tickets") as scratch:
+            return self.run_staged(materialize(staged, scratch), fact_commits)
 
     def run_staged(
         self, staged: DataFrame, fact_commits: int = 1, max_steps: int | None = None
@@ -100,7 +115,11 @@ class Load:
 
     def submit(self, paired: DataFrame) -> None:
         """Stage raw tickets in the warehouse, where :meth:`resume` in any process finds them."""
-        self._submitted().append(stage(paired, self.rules), self.load_id)
+        staged, submitted = stage(paired, self.rules), self._submitted()
+        was_submitted = submitted.has(self.load_id)
+        self._take_in(submitted.append(staged, self.load_id))
+        if was_submitted:
+            self._take_in(staged)
 
     def resume(self, fact_commits: int = 1, max_steps: int | None = None) -> "Load":
         """Start or continue loading the tickets that were submitted under this load's id."""
@@ -110,6 +129,10 @@ class Load:
         """The facts that this load has committed."""
         return self.warehouse.table(FACT.table).read_commits(self._fact_commits())
 
+    def traced_facts(self) -> DataFrame:
+        """Those facts with the ``delivered_on`` of their tickets."""
+        return self.warehouse.traced_facts.read_commits(self._fact_commits())
+
     def report(self) -> DataFrame:
         """Per table, the members or rows that this load saw and added."""
         return self.warehouse.load_log().where(f"load_id = '{self.load_id}'").drop("load_id")
@@ -119,10 +142,11 @@ class Load:
 
     def _steps(self, staged: DataFrame, fact_commits: int) -> Iterator[str]:
         """Do the steps that remain, naming each once it is committed."""
-        if self.is_complete:
-            return
         if self.strict:
             self._require_valid(staged)
+        valid, invalid = self._take_in(staged)
+        if self.is_complete:
+            return
         with temporary_folder(self.warehouse.spark, "members") as scratch:
             groups = self._commit_dimensions(staged, scratch)
             if not self.warehouse.has_logged(self.load_id, "dimensions"):
@@ -130,10 +154,19 @@ class Load:
                 self._log("dimensions", [self._with_earlier_sittings(count) for count in counts])
                 yield "dimensions"
             for label, tickets in self._remaining_parts(staged.where("is_valid"), fact_commits):
-                facts = build_facts(tickets, key_maps(groups), self.warehouse.highest_fact_key())
+                highest = self.warehouse.highest_fact_key()
+                facts = build_facts(tickets, key_maps(groups), highest, scratch)
                 self.warehouse.table(FACT.table).append(facts, label)
                 yield label
-        self._reconcile(staged)
+        self._reconcile(valid, invalid)
+
+    def _take_in(self, staged: DataFrame) -> tuple[int, int]:
+        """Enter the tickets in the ledger or check them against it; count valid and invalid."""
+        measures = ("count_if(is_valid)", "count_if(NOT is_valid)", "bit_xor(checksum)")
+        deliveries = deliveries_in(staged, *measures)
+        valid, invalid, checksum = map(sum, zip((0, 0, 0), *deliveries.values(), strict=True))
+        self.warehouse.ledger.record(self.load_id, deliveries, checksum)
+        return valid, invalid
 
     def _require_valid(self, staged: DataFrame) -> None:
         faults = sorted(map(tuple, fault_counts(staged, rules=self.rules).collect()))
@@ -175,12 +208,9 @@ class Load:
             valid = valid.where(f"row_pos > {cut}")
         yield f"{self.load_id}.to_end", valid
 
-    def _reconcile(self, staged: DataFrame) -> None:
+    def _reconcile(self, valid: int, invalid: int) -> None:
         """Check that there is one written fact per valid ticket, and log the load as complete."""
-        tally = staged.selectExpr("count_if(is_valid)", "count_if(NOT is_valid)")
-        (valid, invalid), loaded = concurrently(
-            self.warehouse.spark, [tally.first, self.facts().count]
-        )
+        loaded = self.facts().count()
         if loaded != valid:
             raise ValueError(f"load {self.load_id} has {loaded} facts for {valid} valid tickets")
         set_aside = TableCounts("quarantine", invalid, invalid)

@@ -5,8 +5,9 @@ column is the dimension's name and the folded natural key, so case and outer whi
 tell members apart. Members are only ever inserted: the first spelling and attributes stay.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +15,13 @@ from pyspark.sql import functions as F
 from starflow.functions.text import fold
 from starflow.model.star import DATE, ROLES, Column, Dimension, Role
 from starflow.operators.grouping import aggregate, first_per_key, union_all
-from starflow.operators.joins import fits_broadcast
+from starflow.operators.joins import broadcast_if_small, fits_broadcast
 from starflow.operators.ordering import BLOCK_ROWS, Order, number_rows
 from starflow.sources.scratch import materialize
 from starflow.warehouse.store import Star, TableCounts
 
+_BUCKETS = 4096
+
 
 @dataclass(frozen=True)
 class Members:
@@ -57,17 +60,14 @@ def ticket_match(role: Role) -> str:
 
 def stored_members(star: Star, dimensions: Sequence[Dimension]) -> DataFrame:
     """``dim_name``, ``member_key`` and ``match`` of every stored member."""
-    members = union_all(
-        star.read(dimension.table).selectExpr(
-            f"'{dimension.name}' AS dim_name",
-            f"{dimension.key} AS member_key",
-            f"string({dimension.natural_key.name}) AS spelling",
-        )
-        for dimension in dimensions
-    )
-    return members.selectExpr(
-        "dim_name", "member_key", f"dim_name || ':' || {fold('spelling')} AS match"
-    )
+    return _in_common_shape(star.read, dimensions)
+
+
+def in_buckets(members: DataFrame, dimension: Dimension) -> DataFrame:
+    """Members sorted by a hash ``bucket`` of their match. Stored so, a small load skips most."""
+    match = f"'{dimension.name}:' || {fold(f'string({dimension.natural_key.name})')}"
+    bucketed = members.selectExpr("*", f"{_bucket(match)} AS bucket")
+    return bucketed.repartitionByRange("bucket").sortWithinPartitions("bucket")
 
 
 def key_map(stored: DataFrame) -> DataFrame:
@@ -110,7 +110,12 @@ def resolve_members(
     sighted, candidates = first_sightings(tickets, dimensions), stored
     if fits_broadcast(tickets) and not fits_broadcast(stored):
         # A small load picks its members out of a large dimension instead of shuffling it all.
-        candidates = stored.join(F.broadcast(sighted.select("match")), "match", "semi")
+        sighted = materialize(sighted, scratch)
+        buckets = [
+            bucket for (bucket,) in sighted.selectExpr(_bucket("match")).distinct().collect()
+        ]
+        nearby = _in_common_shape(partial(star.read_buckets, buckets=buckets), dimensions)
+        candidates = nearby.join(broadcast_if_small(sighted.select("match")), "match", "semi")
     seen = sighted.join(key_map(candidates), "match", "left")
     seen = materialize(seen.selectExpr("*", "member_key IS NULL AS is_new"), scratch)
     counts = _count_members(seen, dimensions)
@@ -123,7 +128,8 @@ def resolve_members(
     if most_added <= BLOCK_ROWS:
         order = order.unblocked()
     unseen = seen.where("is_new").drop("member_key")
-    highest = aggregate(stored, ["dim_name"], "max(member_key) AS highest")
+    newest = _in_common_shape(star.read_newest, [d for d in dimensions if counts[d].added])
+    highest = aggregate(newest, ["dim_name"], "max(member_key) AS highest")
     added = (
         number_rows(unseen, "place", order, within=["dim_name"])
         .join(F.broadcast(highest), "dim_name", "left")
@@ -133,6 +139,26 @@ def resolve_members(
     return Members(dimensions, materialize(keyed, scratch), counts)
 
 
+def _bucket(match: str) -> str:
+    return f"pmod(hash({match}), {_BUCKETS})"
+
+
+def _in_common_shape(
+    read: Callable[[str], DataFrame], dimensions: Sequence[Dimension]
+) -> DataFrame:
+    members = union_all(
+        read(dimension.table).selectExpr(
+            f"'{dimension.name}' AS dim_name",
+            f"{dimension.key} AS member_key",
+            f"string({dimension.natural_key.name}) AS spelling",
+        )
+        for dimension in dimensions
+    )
+    return members.selectExpr(
+        "dim_name", "member_key", f"dim_name || ':' || {fold('spelling')} AS match"
+    )
+
+
 def _count_members(seen: DataFrame, dimensions: Sequence[Dimension]) -> dict[
     Dimension, TableCounts
 ]:

@@ -1,6 +1,7 @@
 """Stored star schemas: the warehouse that loads write to, and read-only snapshots."""
 
 import json
+import uuid
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
@@ -8,6 +9,7 @@ from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from starflow.model.star import FACT, LABELS, LOOKUPS, MODEL_TABLES, ROLE_BY_KEY, ModelTable
 from starflow.operators.grouping import aggregate
@@ -15,7 +17,10 @@ from starflow.operators.joins import broadcast_if_small, lookup
 from starflow.session import concurrently
 from starflow.sources import files
 from starflow.sources.datasets import read_table
-from starflow.sources.table import Table, output_folder
+from starflow.sources.table import Commit, Table, output_folder
+from starflow.warehouse.deliveries import Ledger
+
+_HIGHEST_KEY = ".highest_"
 
 
 class Star(ABC):
@@ -28,6 +33,14 @@ class Star(ABC):
     def facts(self) -> DataFrame:
         return self.read(FACT.table)
 
+    def read_newest(self, table_name: str) -> DataFrame:
+        """Some of a dimension's members, among them the one with the highest key."""
+        return self.read(table_name)
+
+    def read_buckets(self, table_name: str, buckets: Sequence[int]) -> DataFrame:
+        """A dimension's members, perhaps without those known to lie in other buckets."""
+        return self.read(table_name)
+
     def label(self, facts: DataFrame, *labels: str, how: str = "inner") -> DataFrame:
         """Add member values, named as in ``LABELS``, to facts.
 
@@ -123,13 +136,43 @@ class Warehouse(Star):
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
-    def table(self, table_name: str) -> Table:
+    def table(self, table_name: str, *further: StructField) -> Table:
+        """A model table, perhaps with further columns, which are null where not stored."""
+        schema = StructType([*MODEL_TABLES[table_name].schema, *further])
         base = self._origin.read(table_name) if self._origin else None
-        return Table(self.spark, self.path(table_name), MODEL_TABLES[table_name].schema, base=base)
+        if base is not None and further:
+            base = base.to(schema)
+        return Table(self.spark, self.path(table_name), schema, base=base)
 
     def read(self, table_name: str) -> DataFrame:
         return self.table(table_name).read()
 
+    def read_newest(self, table_name: str) -> DataFrame:
+        table = self.table(table_name)
+        commits = table.commits()
+        return self._upper_rows(table_name, commits[-1]) if commits else table.read()
+
+    def compact(self, table_name: str, rows: DataFrame) -> None:
+        """Replace a table by its own rows. The commit's label notes their highest key."""
+        key = MODEL_TABLES[table_name].key
+        newest = self.read_newest(table_name).selectExpr(f"max({key})")
+        highest = self.highest_fact_key() if table_name == FACT.table else newest.first()[0]
+        self.table(table_name).replace(rows, f"{uuid.uuid4().hex}{_HIGHEST_KEY}{highest}")
+
+    def read_buckets(self, table_name: str, buckets: Sequence[int]) -> DataFrame:
+        listed = ", ".join(map(str, [-1, *buckets]))
+        rows = self.table(table_name, StructField("bucket", IntegerType())).read()
+        return rows.where(f"bucket IS NULL OR bucket IN ({listed})").drop("bucket")
+
+    @property
+    def traced_facts(self) -> Table:
+        """The facts with ``delivered_on``, the delivery that a load took each from, if any."""
+        return self.table(FACT.table, StructField("delivered_on", DateType()))
+
+    @property
+    def ledger(self) -> Ledger:
+        return Ledger(self.spark, self.path("deliveries"), self.is_loaded)
+
     @property
     def quarantine(self) -> Table:
         """Invalid tickets with their raw fields and faults."""
@@ -142,7 +185,7 @@ class Warehouse(Star):
         """
         facts = self.table(FACT.table)
         for commit in [*reversed(facts.current_commits()), None]:
-            rows = facts.base if commit is None else facts.read_commits([commit])
+            rows = facts.base if commit is None else self._upper_rows(FACT.table, commit)
             highest = None if rows is None else rows.selectExpr(f"max({FACT.key})").first()[0]
             if highest is not None:
                 return highest
@@ -156,17 +199,25 @@ class Warehouse(Star):
     def has_logged(self, load_id: str, step: str) -> bool:
         return files.exists(self.spark, self._log_entry(load_id, step))
 
+    def is_loaded(self, load_id: str) -> bool:
+        return self.has_logged(load_id, "facts")
+
     def load_log(self) -> DataFrame:
         """Per load and table, the members or rows seen and added."""
         schema = "load_id STRING, table_name STRING, seen BIGINT, added BIGINT"
         return self.spark.read.schema(schema).json(self.path("load_log"))
 
+    def _upper_rows(self, table_name: str, commit: Commit) -> DataFrame:
+        """A commit's rows; if it notes its highest key, only those with that key."""
+        rows = self.table(table_name).read_commits([commit])
+        highest = commit.label.partition(_HIGHEST_KEY)[2]
+        return rows.where(f"{MODEL_TABLES[table_name].key} = {highest}") if highest else rows
+
     def _log_entry(self, load_id: str, step: str) -> str:
         return self.path(f"load_log/{load_id}.{step}.json")
 
     def _record_origin(self, snapshot: str) -> None:
-        file_system, location = files.resolve(self.spark, snapshot)
-        snapshot = file_system.makeQualified(location).toString()
+        snapshot = files.qualified(self.spark, snapshot)
         files.write_text(self.spark, self.path("_copy_of"), snapshot)
         self._origin = Snapshot(self.spark, snapshot)
 

@@ -92,13 +92,16 @@ def valid_tickets(
 def stage(paired: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Clean all 26 fields of raw tickets and add ``is_valid``.
 
-    Invalid tickets also keep their raw text, in the map ``raw``.
+    Invalid tickets also keep their raw text, in the map ``raw``. All get a ``checksum`` of it.
     """
     others = [name for name in paired.columns if name not in FIELDS]
     cleaned = cleaned_columns(paired, FIELDS, [*others, *_raw_copies(FIELDS.values())], rules)
     copies = ", ".join(f"raw_{name}" for name in FIELDS)
     raw = f"map_from_arrays(array({', '.join(map(literal, FIELDS))}), array({copies}))"
-    checked = project_wide(cleaned, ["*"], {"is_valid": _is_valid(_CHECKED_FIELDS, rules)})
+    checks = {
+        "is_valid": _is_valid(_CHECKED_FIELDS, rules), "checksum": f"xxhash64(row_pos, {copies})"
+    }
+    checked = project_wide(cleaned, ["*"], checks)
     return checked.selectExpr(f"* EXCEPT ({copies})", f"if(is_valid, NULL, {raw}) AS raw")
 
 

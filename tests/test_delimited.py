@@ -4,6 +4,9 @@ import csv
 import gzip
 import random
 
+import pytest
+from pyspark.errors import PySparkException
+
 from starflow.sources.delimited import CsvFiles, lines_of_folder, restore_files
 from tests.comparing import frame, tuples
 
@@ -54,3 +57,17 @@ def test_a_restored_file_keeps_its_order_over_several_parts(spark, tmp_path, set
         restore_files(archived, str(tmp_path))
     assert len(list(tmp_path.glob("*/part-*"))) > 1
     assert read(spark, tmp_path) == [("f.csv", n + 1, n, str(n), None) for n in range(500)]
+
+
+def test_a_file_that_spark_would_skip_is_refused(spark, tmp_path):
+    (tmp_path / "_late.csv").write_text("a\n1\n")
+    with pytest.raises(ValueError, match="_late.csv"):
+        read(spark, tmp_path)
+
+
+def test_other_splits_in_the_second_pass_raise_rather_than_shift_rows(spark, tmp_path, settings):
+    (tmp_path / "f.csv").write_text("a\n" * 2000)
+    files = CsvFiles(lines_of_folder(spark, str(tmp_path)), ",", ["a"])
+    with settings({"spark.sql.files.maxPartitionBytes": "1000"}):
+        with pytest.raises(PySparkException, match="changed while being read"):
+            files.rows().collect()

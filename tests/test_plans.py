@@ -3,8 +3,13 @@
 import re
 
 from starflow.model.feeds import FLIGHTS
-from starflow.plans import dimensions, profiling, reports, sales
+from starflow.model.star import DIMENSIONS
+from starflow.plans import cleaning, dimensions, ingest, profiling, reports, sales
 from starflow.sources.datasets import read_feed, read_feeds
+from starflow.sources.scratch import materialize
+from starflow.warehouse.facts import build_facts
+from starflow.warehouse.members import key_map, stored_members
+from starflow.warehouse.store import Snapshot
 from starflow.warehouse.tickets import clean, pair, stage
 from tests.comparing import physical_plan
 
@@ -16,6 +21,30 @@ def scanned_columns(plan: str) -> list[set[str]]:
     return [set(re.findall(r"(\w+):", schema)) for schema in schemas]
 
 
+def shuffled_columns(plan: str) -> set[str]:
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return set(re.findall(r"(\w+)#", "".join(inputs)))
+
+
+def test_reading_a_folder_shuffles_no_text(spark, small_data):
+    shuffled = shuffled_columns(physical_plan(ingest.flights_csv_read(spark, small_data)))
+    assert "filled_lines" in shuffled and not shuffled & {"line_text", "value"}
+
+
+def test_facts_are_numbered_without_being_shuffled(spark, small_data, tmp_path):
+    tickets = materialize(stage(pair(*read_feeds(spark, small_data)))).where("is_valid")
+    keys = materialize(key_map(stored_members(Snapshot(spark, small_data), DIMENSIONS)))
+    facts = build_facts(tickets, {DIMENSIONS: keys}, 0, str(tmp_path))
+    shuffled = shuffled_columns(physical_plan(facts))
+    assert shuffled and "seat" not in shuffled
+
+
+def test_a_cleaned_feed_can_be_filtered_and_pruned(spark, small_data):
+    rows = cleaning.flights_clean(spark, small_data).where("row_pos < 10").select("row_pos", "seat")
+    plan = physical_plan(rows)
+    assert "LessThan(row_pos,10)" in plan and scanned_columns(plan) == [{"row_pos", "seat"}]
+
+
 def test_a_report_pushes_its_filter_and_reads_two_fact_columns(spark, small_data):
     plan = physical_plan(reports.avg_delay_by_airline(spark, small_data))
     assert "GreaterThan(delay_min,0.0)" in plan

@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from starflow.expected_sql import expected_sql
-from starflow.model.star import FACT, PASSENGER
-from starflow.plans import cleaning, dimensions, loads, maintenance, passengers
+from starflow.model.star import FACT, PASSENGER, ROLE_BY_KEY
+from starflow.plans import dimensions, loads, maintenance, passengers
 from starflow.plans.integrity import check_foreign_keys
 from starflow.sources.datasets import read_feeds
 from starflow.sources.table import Table
@@ -87,13 +87,6 @@ def test_merging_facts_again_changes_nothing(spark, odd_data, tmp_path):
     assert_same_rows(*states)
 
 
-@pytest.mark.parametrize("job", [cleaning.tickets_stage, maintenance.star_flat_export])
-def test_writing_again_replaces_the_table(spark, odd_data, tmp_path, job):
-    first, _ = (job(spark, odd_data, str(tmp_path)) for _ in range(2))
-    (table,) = tmp_path.iterdir()
-    assert_same_rows(tuples(Table(spark, str(table)).read().select(first.columns)), tuples(first))
-
-
 def test_a_retried_refresh_counts_once_and_writes_only_touched_rows(spark, odd_data, tmp_path):
     job = maintenance.monthly_summary_refresh
     job(spark, odd_data, str(tmp_path))
@@ -123,3 +116,14 @@ def test_merging_members_leaves_no_new_orphan(spark, odd_data, tmp_path):
     assert_same_rows(
         *(tuples(check_foreign_keys(spark, star.location)) for star in (after, before))
     )
+
+
+def test_repairing_orphans_records_them_and_is_final(spark, odd_data, tmp_path):
+    runs = [maintenance.fact_orphan_repair(spark, odd_data, str(tmp_path)) for _ in range(2)]
+    cleared = Table(spark, str(tmp_path / "cleared_keys")).read()
+    assert [run.selectExpr("sum(keys_cleared)").first()[0] for run in runs] == [cleared.count(), 0]
+    orphans = check_foreign_keys(spark, odd_data).select("key_column", "orphan_key")
+    assert set(tuples(cleared.drop("fact_key"))) == set(tuples(orphans))
+    assert check_foreign_keys(spark, str(tmp_path)).isEmpty()
+    stars = Warehouse(spark, str(tmp_path)), Snapshot(spark, odd_data)
+    assert_same_rows(*(tuples(star.facts().drop(*ROLE_BY_KEY)) for star in stars))

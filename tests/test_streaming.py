@@ -1,4 +1,4 @@
-"""Streams that die after writing a batch, but before their checkpoint records it."""
+"""Streams that die before their checkpoint records a batch, that run long, or hold much state."""
 
 from datetime import date
 from pathlib import Path
@@ -6,11 +6,13 @@ from pathlib import Path
 import pytest
 
 from starflow.model.feeds import BOOKINGS, FLIGHTS
+from starflow.operators.joins import BROADCAST_BYTES
+from starflow.sources import table
 from starflow.sources.datasets import landed_schema
 from starflow.streaming import sinks
 from starflow.warehouse.store import Warehouse
 from starflow.warehouse.tickets import pair
-from tests.comparing import frame, tuples
+from tests.comparing import counting_rows, frame, tuples
 from tests.samples import feed_row
 
 
@@ -61,7 +63,7 @@ def test_rows_wait_for_their_partner_and_no_longer(spark, land, target):
         job = sinks.pair_feeds(*sides, target)
         catch_up_and_forget(job.writer, target)
     assert sorted(tuples(job.table.read())) == [(n, f"{n}A", None) for n in (1, 2, 3)]
-    assert tuples(sinks.unpaired_rows(spark, target).read().select("row_pos")) == [(4,)]
+    assert tuples(sinks.unpaired_rows(spark, target).select("row_pos")) == [(4,)]
 
 
 def test_a_replayed_batch_adds_no_member_and_no_fact(spark, tmp_path, target):
@@ -75,7 +77,7 @@ def test_a_replayed_batch_adds_no_member_and_no_fact(spark, tmp_path, target):
         catch_up_and_forget(sinks.load_warehouse(stream, target).writer, target)
     warehouse = Warehouse(spark, target)
     tables = (warehouse.facts(), warehouse.read("dim_passenger"), warehouse.quarantine.read())
-    assert [table.count() for table in tables] == [1, 1, 1]
+    assert [rows.count() for rows in tables] == [1, 1, 1]
 
 
 def test_an_older_version_that_comes_later_overwrites_nothing(land, target):
@@ -95,3 +97,99 @@ def test_an_aggregation_is_current_after_each_batch(land, target):
         )
         catch_up_and_forget(job.writer, target)
         assert tuples(job.table.read()) == [("N1", date(2024, 3, 1), batch, batch, 0, mean, batch)]
+
+
+def test_a_replayed_batch_of_bookings_counts_once(land, target):
+    sale = {"currency": "usd", "booking_datetime": "8/3/2024 9:00", "ticket_price": "0,10"}
+    for batch in (1, 2, 3):
+        job = sinks.keep_revenue_windows(land(BOOKINGS, feed_row(batch, **sale)), target)
+        catch_up_and_forget(job.writer, target)
+    expected = [("USD", date(2024, 3, day), 3, 0.3) for day in range(2, 9)]
+    assert sorted(tuples(job.table.read())) == expected
+
+
+def paired_rows(stream, target):
+    """Each landed row is a flight, and the booking of the position given as its record id."""
+    bookings = stream.selectExpr("bigint(record_id) AS row_pos", "passenger_id")
+    return sinks.pair_feeds(stream.select("row_pos", "seat"), bookings, target)
+
+
+@pytest.fixture
+def land_tickets(spark, tmp_path):
+    """Land raw tickets from (position, record id), a file and so a batch for each list of them."""
+    empty = pair(*(frame(spark, landed_schema(feed), []) for feed in (FLIGHTS, BOOKINGS)))
+    folder, columns = tmp_path / "tickets", ", ".join(map(" ".join, empty.dtypes))
+    sides = {"has_flight": True, "has_booking": True}
+
+    def append(*batches):
+        for batch in batches:
+            rows = [
+                feed_row(at, record_id=str(n), passenger_id=f"P{n}", **sides) for at, n in batch
+            ]
+            frame(spark, columns, rows).coalesce(1).write.mode("append").parquet(str(folder))
+        return spark.readStream.schema(columns).option("maxFilesPerTrigger", 1).parquet(str(folder))
+
+    return append
+
+
+@pytest.mark.parametrize(
+    ("start", "record_at", "columns", "expected"),
+    [
+        (
+            sinks.keep_latest_tickets,
+            lambda at: at % 17,
+            ["last_pos", "times_seen"],
+            lambda n: (n + 17, 2),
+        ),
+        (
+            paired_rows,
+            lambda at: 50 - at,
+            ["row_pos", "passenger_id"],
+            lambda n: (n + 17, f"P{n + 17}"),
+        ),
+    ],
+)
+def test_many_batches_with_a_restart(
+    land_tickets, target, settings, start, record_at, columns, expected
+):
+    with settings({"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.enabled": "false"}):
+        for positions in (range(33), [33]):
+            job = start(land_tickets(*([(at, record_at(at))] for at in positions)), target)
+            catch_up_and_forget(job.writer, target)
+    assert sorted(tuples(job.table.read().select(columns))) == list(map(expected, range(17)))
+    assert len(list(Path(target).rglob("commit=*.replace.*"))) == 1
+
+
+def test_a_warehouse_is_compacted_between_batches(spark, land_tickets, target, monkeypatch):
+    monkeypatch.setattr(table, "_COMMITS_PER_LOOK", 2)
+    for positions in (range(3), [3, 4]):
+        job = sinks.load_warehouse(land_tickets(*([(at, at % 4)] for at in positions)), target)
+        catch_up_and_forget(job.writer, target)
+    warehouse = Warehouse(spark, target)
+    facts = warehouse.traced_facts.read().select("fact_key", "passenger_key", "delivered_on")
+    assert sorted(tuples(facts)) == [(at + 1, at % 4 + 1, date(2024, 3, 11)) for at in range(5)]
+    grown = (job.table, warehouse.quarantine, warehouse.table("dim_passenger"))
+    assert [len(each.current_commits()) for each in grown] == [1, 1, 2]
+
+
+@pytest.mark.parametrize(
+    ("start", "record_id", "column", "found"),
+    [
+        (sinks.keep_latest_tickets, -7, "times_seen", 2),
+        (paired_rows, 7, "row_pos", 7),
+        (sinks.load_warehouse, -7, "passenger_key", 3),
+    ],
+)
+def test_a_small_batch_leaves_unrelated_state_alone(
+    spark, land_tickets, target, settings, monkeypatch, start, record_id, column, found
+):
+    monkeypatch.setattr(table, "_COMMITS_PER_LOOK", 2)
+    many = [[(at, -at) for at in range(first, 6000, 3)] for first in (1, 2, 3)]
+    small_pages = {"parquet.page.row.count.limit": "50", BROADCAST_BYTES[0]: "30000"}
+    with settings(small_pages):
+        start(land_tickets(*many), target).catch_up()
+        job = start(land_tickets([(70_000, record_id)]), target)
+        with counting_rows(spark) as rows:
+            job.catch_up()
+    assert 0 < rows["read"] < 300 and 0 < rows["wrote"] < 100
+    assert tuples(job.table.read_commits(job.table.commits()[-1:]).select(column)) == [(found,)]
