@@ -29,6 +29,7 @@ UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 _MAX_LANGUAGES = 1000
+_DOCS_PER_LANE = 20
 _PSEUDO_COUNT = 0.1
 _MODELS_AT_ONCE = 8
 
@@ -126,7 +127,7 @@ def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
 
 
 def _sampled_words(labelled: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
-    """Word counts by language number. A rough draw first keeps large languages out of one task."""
+    """Word counts by language number. A rough draw is cut to size in lanes, not in one task."""
     names = F.lit(list(sizes))
     rates = F.lit([2 * limit / size for size in sizes.values()])
     drawn = labelled.select(
@@ -134,8 +135,10 @@ def _sampled_words(labelled: DataFrame, sizes: dict[str, int], limit: int) -> Da
         F.expr(f"pmod(xxhash64(doc_id, text), {2**53}) / {2**53}").alias("draw"),
         "text",
     ).where(F.col("draw") < F.get(rates, "language"))
-    turn = "row_number() OVER (PARTITION BY language ORDER BY draw, text) AS turn"
-    sample = drawn.selectExpr("*", turn).where(f"turn <= {limit}")
+    lanes = max(limit // _DOCS_PER_LANE, 1)
+    lane = f"PARTITION BY language, pmod(hash(draw), {lanes}) ORDER BY draw, text"
+    ranked = drawn.selectExpr("*", f"row_number() OVER ({lane}) AS turn")
+    sample = ranked.where(f"turn <= {limit // lanes}")
     words = sample.selectExpr("language", f"explode({words_sql('text')}) AS text")
     return aggregate(words, ["language", "text"], "count(*) AS occurrences")
 
