@@ -56,7 +56,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a 1024-token sequence.
 
-    A null or empty text is just the end token. Ids are treated as in :func:`remove_near_duplicates`.
+    A null or empty text is just the end token. Ids are treated as in
+    :func:`remove_near_duplicates`.
     """
     return pack_documents(docs)
 
@@ -71,7 +72,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to a folder's ``documents``, writing each result as Parquet for the next."""
+    """Apply the ``STAGES`` to a folder's ``documents``, passing each result on as Parquet."""
     docs = read_documents(spark, sf_dir)
     *cleaning, (_, last) = STAGES
     with temporary_folder(spark, "corpus") as scratch:

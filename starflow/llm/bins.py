@@ -94,7 +94,9 @@ class _Search:
         The squared fill rises exactly if the bin ends up fuller than its partner was.
         """
         fill = self._fills[number]
-        deals = [(lot, sum(lot), n) for lot in [(), *self._lots(number)] for n in _MAY_GET[len(lot)]]
+        deals = [
+            (lot, sum(lot), n) for lot in [(), *self._lots(number)] for n in _MAY_GET[len(lot)]
+        ]
         for gain in range(self._capacity - fill, 0, -1):
             choices = [
                 (offer, given)

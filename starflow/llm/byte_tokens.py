@@ -48,7 +48,9 @@ class WordwiseTokenizer:
             raise ValueError("the tokenizer must be plain byte-level BPE, which keeps every byte")
         self._special_tokens = [token.content for token in added]
         ranks = _merge_ranks(json.loads(definition)["model"])
-        self._merger = tiktoken.Encoding("", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._merger = tiktoken.Encoding(
+            "", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}
+        )
         self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         self._token_bytes[list(ranks.values())] = list(map(len, ranks))
 

@@ -44,4 +44,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    return aggregate(ends, ["node"], "any(is_high) AND count(*) > 1 AS busy").where("busy").isEmpty()
+    return aggregate(
+        ends, ["node"], "any(is_high) AND count(*) > 1 AS busy"
+    ).where("busy").isEmpty()

@@ -38,7 +38,7 @@ def column(name: str) -> Column:
 def with_details(docs: DataFrame, details: DataFrame) -> tuple[DataFrame, str]:
     """Left-join a table of ``doc_id`` and one value, under a name that no column has yet.
 
-    Returns the rows and that name. Rows without an id are spread by their text, not left in one task.
+    Returns the rows and that name. Rows without an id are spread over tasks by their text.
     """
     name = "details"
     while any(other.lower().startswith(name) for other in docs.columns):

@@ -88,11 +88,13 @@ class Fingerprinter:
         chance in all borrowers at once.
         """
         probes = [
-            f"get(binned, hash(bin, {attempt}) & {self.bins - 1})" for attempt in range(_DIRECT_PROBES)
+            f"get(binned, hash(bin, {attempt}) & {self.bins - 1})"
+            for attempt in range(_DIRECT_PROBES)
         ]
         turns = f"transform(minima, value -> array(xxhash64(bin, {self._bin('value')}), value))"
         borrowed = f"xxhash64(bin, coalesce({', '.join(probes)}, array_min({turns})[1]))"
-        return f"transform(sequence(0, {self.bins - 1}), bin -> coalesce(get(binned, bin), {borrowed}))"
+        value = f"coalesce(get(binned, bin), {borrowed})"
+        return f"transform(sequence(0, {self.bins - 1}), bin -> {value})"
 
     def _packed(self) -> str:
         per_pack, mask = _PACK_BITS // self.bits, 2**self.bits - 1

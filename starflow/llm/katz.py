@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starflow.llm import shards
 from starflow.llm.arrays import run_sums
-from starflow.llm.ngrams import Block, blocks_in, token_blocks
+from starflow.llm.ngrams import Block, TokenBlocks, blocks_in
 from starflow.llm.tasks import Columns, map_cogroups, map_partitions, store, write
 from starflow.operators.grouping import aggregate, union_all
 from starflow.sources.files import read_text, write_text
@@ -87,23 +87,23 @@ def fit_katz(
     spark = docs.sparkSession
     folder = output or scratch_folder(spark, "katz")
     with temporary_folder(spark, "ngrams") as scratch:
-        blocks = store(token_blocks(docs, block_tokens), scratch)
-        tokens = blocks.selectExpr("sum(n_tokens)").first()[0] or 0
-        shard_count = tokens // block_tokens + 1
-        local = map_partitions(blocks, partial(_local_counts, order, shard_count), shards.ENTRIES)
-        counts = write(shards.summed(local, columns=1), f"{folder}/counts")
+        corpus = TokenBlocks(docs, block_tokens, scratch)
+        hop = shards.Hop.first(corpus.tokens // block_tokens + 1)
+        local = map_partitions(corpus.rows, partial(_local_counts, order, hop), shards.ENTRIES)
+        counts = write(hop.summed(local, columns=1), f"{folder}/counts")
 
         spectra = _counts_of_counts(counts, order, discount_up_to + 2)
         discounts = [good_turing_discounts(spectrum, discount_up_to) for spectrum in spectra]
         freed = sum(spectra[0][c] * c * (1 - left) for c, left in enumerate(discounts[0]))
-        model = KatzModel(folder, Constants(shard_count, tokens, sum(spectra[0]), discounts, freed))
+        constants = Constants(hop.shards, corpus.tokens, sum(spectra[0]), discounts, freed)
+        model = KatzModel(folder, constants)
 
         for n in range(2, order + 1):
-            parts, masses = _parts(n - 1) | {_counts(n): 1}, partial(_masses, model.constants, n)
-            turns = _consult(model, blocks, parts, masses, shards.ENTRIES, passes)
-            sums = union_all([store(shards.summed(turn, columns=3), scratch) for turn in turns])
-            write(shards.summed(sums, 3, _total_and_weight), f"{folder}/{_backoffs(n)}")
-    write_text(spark, f"{folder}/constants.json", json.dumps(asdict(model.constants)))
+            parts, masses = _parts(n - 1) | {_counts(n): 1}, partial(_masses, constants, hop, n)
+            turns = _consult(model, corpus, parts, masses, shards.ENTRIES, passes)
+            sums = union_all([store(hop.summed(turn, columns=3), scratch) for turn in turns])
+            write(hop.combined(sums, 3, _total_and_weight), f"{folder}/{_backoffs(n)}")
+    write_text(spark, f"{folder}/constants.json", json.dumps(asdict(constants)))
     return model
 
 
@@ -119,9 +119,9 @@ def score_documents(
     """
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
     with temporary_folder(docs.sparkSession, "ngrams") as scratch:
-        blocks = store(token_blocks(docs, block_tokens), scratch)
+        corpus = TokenBlocks(docs, block_tokens, scratch)
         parts, scores = _parts(model.constants.order), partial(_scores, model.constants)
-        return union_all(list(map(store, _consult(model, blocks, parts, scores, schema, passes))))
+        return union_all(list(map(store, _consult(model, corpus, parts, scores, schema, passes))))
 
 
 def good_turing_discounts(spectrum: list[int], up_to: int) -> list[float]:
@@ -130,7 +130,9 @@ def good_turing_discounts(spectrum: list[int], up_to: int) -> list[float]:
     If the data are too few or too odd for ratios within 0 and 1, fewer counts are discounted.
     """
     for top in range(up_to, 1, -1):
-        if all(spectrum[1 : top + 2]) and (trusted := (top + 1) * spectrum[top + 1] / spectrum[1]) < 1:
+        if all(spectrum[1 : top + 2]) and (
+            trusted := (top + 1) * spectrum[top + 1] / spectrum[1]
+        ) < 1:
             turing = [(c + 1) * spectrum[c + 1] / (c * spectrum[c]) for c in range(1, top + 1)]
             ratios = [(ratio - trusted) / (1 - trusted) for ratio in turing]
             if all(0 < ratio <= 1 for ratio in ratios):
@@ -154,7 +156,7 @@ def _parts(order: int) -> dict[str, int]:
 
 def _consult(
     model: KatzModel,
-    blocks: DataFrame,
+    corpus: TokenBlocks,
     parts: dict[str, int],
     function: Callable[[Block, Found], Columns],
     schema: str,
@@ -163,35 +165,35 @@ def _consult(
     """For each turn, ``function`` of its blocks and of what the named tables hold for them."""
     folders = {"counts" if part.startswith("counts") else part for part in parts}
     paths = [f"{model.folder}/{name}" for name in sorted(folders)]
-    table = blocks.sparkSession.read.schema(shards.ENTRIES).parquet(*paths)
+    table = corpus.rows.sparkSession.read.schema(shards.ENTRIES).parquet(*paths)
     table = table.where(table["part"].isin(list(parts)))
 
     def evaluate(own: pa.Table, answers: pa.Table) -> Columns:
         return function(Block(own.to_pylist()[0]), shards.numbers_by_part(answers, parts))
 
-    turns = max(1, min(passes, blocks.count()))
-    for turn in range(turns):
-        own = f"pmod(shiftright(block, 32) + (block & {2**32 - 1}), {turns}) = {turn}"
-        ask = partial(_requests, model.constants, parts)
-        asked = map_partitions(blocks.where(own), ask, shards.REQUESTS)
-        answers = shards.answered(asked, table, parts)
-        yield map_cogroups(blocks.where(own), answers, ["block"], evaluate, schema)
+    hop = shards.Hop.first(model.constants.shards)
+    ask = partial(_requests, hop, model.constants.order, parts)
+    turns = corpus.in_turns(passes)
+    for blocks in turns:
+        requests = map_partitions(blocks, ask, shards.REQUESTS)
+        answers = hop.answered(requests, corpus.full_blocks / len(turns), table, parts)
+        yield map_cogroups(blocks, answers, ["block"], evaluate, schema)
 
 
-def _requests(constants: Constants, parts: dict[str, int], batches: Iterator[pa.RecordBatch]):
+def _requests(hop: shards.Hop, order: int, parts: dict, batches: Iterator[pa.RecordBatch]):
     for block in blocks_in(batches):
-        orders = range(1, constants.order + 1)
-        wanted = {_backoffs(n): block.histories(n).keys for n in orders if _backoffs(n) in parts}
-        wanted |= {_counts(n): block.gram_keys(n) for n in orders if _counts(n) in parts}
-        for part, keys in wanted.items():
-            yield _columns(shards.requests(block.number, part, keys, constants.shards))
+        for n in range(order, 0, -1):
+            if _backoffs(n) in parts:
+                yield hop.requests(block.number, _backoffs(n), block.histories(n).keys)
+            if _counts(n) in parts:
+                yield hop.requests(block.number, _counts(n), block.gram_keys(n))
 
 
-def _local_counts(order: int, shard_count: int, batches: Iterator[pa.RecordBatch]):
+def _local_counts(order: int, hop: shards.Hop, batches: Iterator[pa.RecordBatch]):
     for block in blocks_in(batches):
         for n in range(1, order + 1):
             keys, indices = block.grams(n)
-            yield _columns(shards.entries(_counts(n), keys, np.bincount(indices), shard_count))
+            yield hop.entries(block.number, _counts(n), keys, np.bincount(indices))
 
 
 def _counts_of_counts(counts: DataFrame, order: int, top: int) -> list[list[int]]:
@@ -209,8 +211,8 @@ def _counts_of_counts(counts: DataFrame, order: int, top: int) -> list[list[int]
     return [[grams.get((_counts(n), c), 0) for c in range(top + 1)] for n in range(1, order + 1)]
 
 
-def _masses(constants: Constants, order: int, block: Block, found: Found):
-    """Per history: its count, the count that discounts free, and its followers' shorter-history mass.
+def _masses(constants: Constants, hop: shards.Hop, order: int, block: Block, found: Found):
+    """Per history: its count, what discounts free of it, and its followers' lower-order mass.
 
     The last two are sums over different n-grams, so each of ``c`` occurrences adds a ``c``-th.
     """
@@ -218,10 +220,11 @@ def _masses(constants: Constants, order: int, block: Block, found: Found):
     counts = found[_counts(order)][:, 0]
     freed = (1 - constants.discounted(order, counts) / counts)[grams.indices]
     shorter = constants.probabilities(order - 1, block, found) / counts[grams.indices]
-    sums = np.column_stack([np.bincount(histories.indices, each) for each in (None, freed, shorter)])
+    sums = np.column_stack(
+        [np.bincount(histories.indices, each) for each in (None, freed, shorter)]
+    )
     used = np.flatnonzero(sums[:, 0])
-    rows = shards.entries(_backoffs(order), histories.keys[used], sums[used], constants.shards)
-    return _columns(rows)
+    return hop.entries(block.number, _backoffs(order), histories.keys[used], sums[used])
 
 
 def _total_and_weight(masses: np.ndarray) -> np.ndarray:
@@ -236,7 +239,3 @@ def _scores(constants: Constants, block: Block, found: Found):
     katz = np.log10(constants.probabilities(constants.order, block, found))
     sums = (run_sums(each, block.offsets) for each in ((counts > 0)[tokens], add_one[tokens], katz))
     return block.doc_ids, block.lengths, *sums
-
-
-def _columns(rows: list[tuple]) -> Columns:
-    return map(list, zip(*rows, strict=True))

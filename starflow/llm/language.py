@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starflow.llm.arrays import run_sums, struct_array
 from starflow.llm.documents import text_column, with_fields, words_sql
 from starflow.llm.lattice import Lattice, PieceTrie
-from starflow.llm.tasks import map_texts, per_row
+from starflow.llm.tasks import map_texts, per_row, slices
 from starflow.llm.vocabulary import Pieces
 from starflow.llm.words import Words
 from starflow.operators.grouping import aggregate
@@ -31,7 +31,9 @@ _LETTER = r"\p{L}"
 _MAX_LANGUAGES = 1000
 _DOCS_PER_LANE = 20
 _PSEUDO_COUNT = 0.1
-_MODELS_AT_ONCE = 8
+
+# A lattice has a number for each byte of its words and each model.
+_LATTICE_CELLS = 2**19
 
 
 @dataclass(frozen=True)
@@ -47,10 +49,11 @@ class LanguageModel:
         """Texts by models. No piece spans two words, so each different word is scored once."""
         words = Words(texts)
         distinct, indices = words.distinct()
-        lattice = Lattice(self.trie, pc.utf8_lower(distinct))
-        cuts = range(_MODELS_AT_ONCE, len(self.log_priors), _MODELS_AT_ONCE)
-        by_word = (lattice.log_likelihoods(some.copy()) for some in np.hsplit(self.log_probs, cuts))
-        return np.hstack([run_sums(part.take(indices, 0), words.offsets) for part in by_word])
+        distinct = pc.utf8_lower(distinct)
+        by_word = np.empty((len(self.log_priors), len(distinct)))
+        for some in slices(distinct, _LATTICE_CELLS // len(by_word)):
+            by_word[:, some] = Lattice(self.trie, distinct[some]).log_likelihoods(self.log_probs).T
+        return np.column_stack([run_sums(model[indices], words.offsets) for model in by_word])
 
     def predict(self, texts: pa.Array) -> pa.Array:
         if not self.languages:
@@ -123,7 +126,9 @@ def keep_identified(
 
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
-    return per_row(docs.sparkSession, model.predict, "lang_pred string, score double", text_column())
+    return per_row(
+        docs.sparkSession, model.predict, "lang_pred string, score double", text_column()
+    )
 
 
 def _sampled_words(labelled: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
@@ -145,7 +150,9 @@ def _sampled_words(labelled: DataFrame, sizes: dict[str, int], limit: int) -> Da
 
 def _improved(words: DataFrame, trie: PieceTrie, log_probs: np.ndarray) -> np.ndarray:
     """One step of expectation maximisation. It gathers at most a number per language and piece."""
-    expected = map_texts(words, partial(_expected_counts, trie, log_probs), "cell long, uses double")
+    expected = map_texts(
+        words, partial(_expected_counts, trie, log_probs), "cell long, uses double"
+    )
     totals = aggregate(expected, ["cell"], "sum(uses) AS uses").toArrow()
     counts = np.full(log_probs.shape, _PSEUDO_COUNT)
     counts.flat[totals["cell"].to_numpy()] += totals["uses"].to_numpy()
@@ -156,8 +163,10 @@ def _expected_counts(trie: PieceTrie, log_probs: np.ndarray, words: pa.RecordBat
     counts = np.zeros(log_probs.shape)
     for language in words["language"].unique().to_pylist():
         own = words.filter(pc.equal(words["language"], language))
-        lattice = Lattice(trie, pc.utf8_lower(own["text"]))
-        occurrences = own["occurrences"].to_numpy()
-        counts[:, language] = lattice.expected_counts(log_probs[:, language].copy(), occurrences)
+        model = log_probs[:, language].copy()
+        for some in slices(own["text"], _LATTICE_CELLS // 2):
+            lattice = Lattice(trie, pc.utf8_lower(own["text"][some]))
+            occurrences = own["occurrences"][some].to_numpy()
+            counts[:, language] += lattice.expected_counts(model, occurrences)
     cells = np.flatnonzero(counts)
     return cells, counts.flat[cells]

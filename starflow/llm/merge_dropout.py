@@ -80,7 +80,9 @@ class PieceCodec:
         spelled = self._spellings.take(pc.if_else(is_piece, flat, None))
         offsets = offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())
         joined = pc.binary_join(list_array(spelled, offsets, mask=ids.is_null()), b"")
-        return pc.if_else(pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, 1, ""), joined)
+        return pc.if_else(
+            pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, 1, ""), joined
+        )
 
     def _encode(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> pa.Array:
         symbols, offsets = self._characters(texts)

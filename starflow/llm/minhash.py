@@ -101,5 +101,7 @@ class MinHash:
 @cache
 def _binomial_quantile(trials: int, chance: float, risk: float) -> int:
     """The greatest number of successes that is missed with a probability of at most ``risk``."""
-    exactly = (math.comb(trials, n) * chance**n * (1 - chance) ** (trials - n) for n in range(trials))
+    exactly = (
+        math.comb(trials, n) * chance**n * (1 - chance) ** (trials - n) for n in range(trials)
+    )
     return sum(at_most <= risk for at_most in accumulate(exactly))

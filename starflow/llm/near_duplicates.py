@@ -43,7 +43,9 @@ def near_duplicate_components(
         schema = "doc_id long, n_shingles long, digest binary, signature binary"
         sketches = store(map_texts(documents, partial(_sketches, minhash), schema), scratch)
         measures = ("min(doc_id) AS doc_id", "min(signature) AS content", "count(*) AS copies")
-        distinct = store(aggregate(sketches.where("n_shingles > 0"), ["digest"], *measures), scratch)
+        distinct = store(
+            aggregate(sketches.where("n_shingles > 0"), ["digest"], *measures), scratch
+        )
 
         bucketed = store(_with_buckets(distinct, minhash, scratch), scratch)
         likely = spanning_links(bucketed, minhash.compare_signatures, scratch, block_bytes)
@@ -81,7 +83,9 @@ def _with_buckets(distinct: DataFrame, minhash: MinHash, scratch: str) -> DataFr
     named after their members, so the many buckets of the same few documents count as one.
     """
     width = minhash.band_rows * SIGNATURE_TYPE.itemsize
-    bands = (f"xxhash64({n}, substr(content, {n * width + 1}, {width}))" for n in range(minhash.bands))
+    bands = (
+        f"xxhash64({n}, substr(content, {n * width + 1}, {width}))" for n in range(minhash.bands)
+    )
     entries = distinct.selectExpr("doc_id", f"explode(array({', '.join(bands)})) AS bucket")
     buckets = aggregate(
         entries, ["bucket"], "count(*) AS members", "bit_xor(xxhash64(doc_id)) AS group_id"

@@ -16,16 +16,30 @@ from pyspark.sql import DataFrame
 from starflow.llm.arrays import GOLDEN, list_array, mix, offsets_of, sorted_distinct
 from starflow.llm.documents import texts
 from starflow.llm.shards import pack, pack_keys, unpack, unpack_keys
-from starflow.llm.tasks import gathered, map_partitions, slices
+from starflow.llm.tasks import gathered, map_partitions, slices, store
 from starflow.llm.words import Words
 
-_BLOCKS = "block long, n_tokens long, doc_ids array<long>, lengths binary, words binary, tokens binary"
+_BLOCKS = (
+    "block long, n_tokens long, doc_ids array<long>, lengths binary, words binary, tokens binary"
+)
 _START, _END = np.uint64(0), np.uint64(1)
 
 
-def token_blocks(docs: DataFrame, block_tokens: int) -> DataFrame:
-    """A row for each run of whole documents with about ``block_tokens`` tokens."""
-    return map_partitions(texts(docs), partial(_blocks, block_tokens), _BLOCKS)
+class TokenBlocks:
+    """Written ``rows``, one for each run of whole documents with about ``block_tokens`` tokens."""
+
+    def __init__(self, docs: DataFrame, block_tokens: int, scratch: str):
+        blocks = map_partitions(texts(docs), partial(_blocks, block_tokens), _BLOCKS)
+        self.rows = store(blocks, scratch)
+        sizes = self.rows.selectExpr("count(*)", "coalesce(sum(n_tokens), 0)")
+        self._count, self.tokens = sizes.first()
+        self.full_blocks = self.tokens / block_tokens
+
+    def in_turns(self, turns: int) -> list[DataFrame]:
+        """All blocks, dealt evenly into at most so many parts."""
+        turns = max(1, min(turns, self._count))
+        own_turn = f"pmod(shiftright(block, 32) + (block & {2**32 - 1}), {turns})"
+        return [self.rows.where(f"{own_turn} = {turn}") for turn in range(turns)]
 
 
 class Keyed(NamedTuple):
@@ -36,7 +50,7 @@ class Keyed(NamedTuple):
 
 
 class Block:
-    """One row of :func:`token_blocks`."""
+    """One row of :class:`TokenBlocks`."""
 
     def __init__(self, row: dict):
         self.number, self.doc_ids = row["block"], row["doc_ids"]
@@ -55,7 +69,9 @@ class Block:
 
     def gram_keys(self, order: int) -> np.ndarray:
         """``grams(order).keys``, without the slower sort that the indices need."""
-        return self._grams[order].keys if order in self._grams else sorted_distinct(self._hashes(order))
+        if order in self._grams:
+            return self._grams[order].keys
+        return sorted_distinct(self._hashes(order))
 
     def histories(self, order: int) -> Keyed:
         """Those n-grams without their last token. Some of the keys may go unused."""
@@ -70,7 +86,9 @@ class Block:
 
 
 def blocks_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    return (Block(batch[at : at + 1].to_pylist()[0]) for batch in batches for at in range(len(batch)))
+    return (
+        Block(batch[at : at + 1].to_pylist()[0]) for batch in batches for at in range(len(batch))
+    )
 
 
 def _keyed(hashes: np.ndarray) -> Keyed:

@@ -29,7 +29,9 @@ class Rule:
             raise ValueError(f"rule {self.name} uses {sorted(unknown)}, which is not counted")
         unit = f"counts.{self.per}" if self.per else "1"
         bounds = (("<", self.at_least), (">", self.at_most))
-        tests = [f"counts.{self.count} {sign} {at} * {unit}" for sign, at in bounds if at is not None]
+        tests = [
+            f"counts.{self.count} {sign} {at} * {unit}" for sign, at in bounds if at is not None
+        ]
         return " OR ".join(tests) or "false"
 
 
@@ -66,11 +68,12 @@ def _repeated_words() -> str:
 
     Sorting numbers (a hash, then the position) finds the suspects; only their words are compared.
     """
-    hashed = "shiftleft(bigint(hash(words[at], words[at + 1], words[at + 2])), 32) | at"
+    window = "words[at], words[at + 1], words[at + 2]"
+    hashed = f"shiftleft(bigint(hash({window})), 32) | at"
     windows = f"sort_array(transform(sequence(0, size(words) - 3), at -> {hashed}))"
     suspects = _equals_neighbour(windows, "shiftright({}, 32)")
     positions = f"transform({suspects}, suspect -> int(suspect & {2**32 - 1}))"
-    phrase = "named_struct('phrase', concat_ws(' ', words[at], words[at + 1], words[at + 2]), 'at', at)"
+    phrase = f"named_struct('phrase', concat_ws(' ', {window}), 'at', at)"
     repeats = _equals_neighbour(f"sort_array(transform({positions}, at -> {phrase}))", "{}.phrase")
     covered = f"flatten(transform({repeats}, hit -> array(hit.at, hit.at + 1, hit.at + 2)))"
     return f"if(size(words) < 4, 0, size(array_distinct({covered})))"

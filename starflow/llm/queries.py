@@ -17,7 +17,7 @@ from starflow.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages of 50 or more words that occurred before, and their spans."""
+    """Every document less its passages of 50 or more words that occurred before, with spans."""
     return remove_repeats(texts(read_documents(spark, data_dir)))
 
 

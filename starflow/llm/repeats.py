@@ -7,6 +7,7 @@ whatever white space parts them.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -114,7 +115,11 @@ def _with_cuts(docs: DataFrame, *settings) -> tuple[DataFrame, str]:
 
 
 def _sorted_matches(docs: DataFrame, suffixes: SparseSuffixes) -> DataFrame:
-    contexts = map_texts(docs, suffixes.contexts, f"{_SUFFIX}, ahead binary, behind binary")
+    contexts = map_partitions(
+        docs,
+        lambda batches: chain.from_iterable(map(suffixes.contexts, text_slices(batches))),
+        f"{_SUFFIX}, ahead binary, behind binary",
+    )
     return map_partitions(
         contexts.repartition("seed").sortWithinPartitions("seed", "ahead"),
         lambda batches: map(suffixes.matches, whole_groups(batches, "seed")),
@@ -122,7 +127,9 @@ def _sorted_matches(docs: DataFrame, suffixes: SparseSuffixes) -> DataFrame:
     )
 
 
-def _crowd_matches(docs: DataFrame, suffixes: SparseSuffixes, buckets: int, scratch: str) -> DataFrame:
+def _crowd_matches(
+    docs: DataFrame, suffixes: SparseSuffixes, buckets: int, scratch: str
+) -> DataFrame:
     """Each task settles the repeats among its own windows, and sends only the earliest on."""
 
     def settle(bucket: pa.Table):
@@ -138,15 +145,16 @@ def _crowd_matches(docs: DataFrame, suffixes: SparseSuffixes, buckets: int, scra
 def _local_windows(suffixes: SparseSuffixes, buckets: int, batches: Iterator[pa.RecordBatch]):
     parts = (suffixes.whole_windows(docs) for docs in text_slices(batches))
     records = (np.rec.fromarrays(columns, _WINDOW) for columns in parts)
-    for some in gathered(records, _WINDOWS_AT_ONCE):
-        earliest, (ids, starts, ends) = _earliest_and_repeats(np.concatenate(some), suffixes.min_words)
+    for windows in map(np.concatenate, gathered(records, _WINDOWS_AT_ONCE)):
+        earliest, (ids, starts, ends) = _earliest_and_repeats(windows, suffixes.min_words)
         matches = arrays.struct_array(doc_id=ids, start=starts, end=ends)
         yield [None], [None], arrays.list_array(matches, np.array([0, len(ids)]))
 
         earliest = earliest[np.argsort(earliest["key"] % buckets)]
         homes = earliest["key"] % buckets
         offsets = arrays.run_offsets(homes)
-        yield homes[offsets[:-1]], arrays.binary_array(earliest, offsets), pa.nulls(len(offsets) - 1)
+        packed = arrays.binary_array(earliest, offsets)
+        yield homes[offsets[:-1]], packed, pa.nulls(len(packed))
 
 
 def _earliest_and_repeats(windows: np.ndarray, width: int) -> tuple[np.ndarray, tuple]:

@@ -2,25 +2,106 @@
 
 A table is partitioned by ranges of the hash. Its Spark rows each hold the sorted keys of one range
 and their values as compressed arrays, which takes a third of the bytes of a row per key.
+
+A block of keys is never cut into more than a few hundred ranges, or its rows would become tiny. If
+there are more shards, keys travel in hops: the rows that some blocks have for one wide range meet
+in a lane, are merged there, and are cut again. So no task, and no hot key, meets all blocks.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from starflow.llm.arrays import run_offsets
-from starflow.llm.tasks import map_cogroups, map_groups
+from starflow.llm.arrays import run_offsets, sorted_distinct
+from starflow.llm.tasks import Columns, map_cogroups, map_groups
 
 # ``part`` tells apart the tables that share a DataFrame; ``numbers`` has a row for each key.
-ENTRIES = "part string, shard int, keys binary, numbers binary"
 REQUESTS = "block long, part string, shard int, keys binary"
+ENTRIES = f"{REQUESTS}, numbers binary"
 _ANSWERS = "block long, part string, shard int, numbers binary"
 
+_LANE = ["part", "shard", "lane"]
+_MOST_CUTS = 256
+
+
+@dataclass(frozen=True)
+class Hop:
+    """A step towards ``shards`` shards, in ranges ``cuts ** later_hops`` shards wide."""
+
+    shards: int
+    cuts: int
+    later_hops: int
+
+    @classmethod
+    def first(cls, shards: int) -> "Hop":
+        hops = next(hops for hops in count(1) if _MOST_CUTS**hops >= shards)
+        return cls(shards, math.ceil(shards ** (1 / hops)), hops - 1)
+
+    def entries(self, block: int, part: str, keys: np.ndarray, numbers: np.ndarray) -> Columns:
+        """``ENTRIES`` for a block's sorted keys and their numbers."""
+        numbers = numbers.astype(np.float64)
+        cuts = self._cut(keys)
+        return _columns((block, part, n, pack_keys(keys[at]), pack(numbers[at])) for n, at in cuts)
+
+    def requests(self, block: int, part: str, keys: np.ndarray) -> Columns:
+        """``REQUESTS`` by which a block asks for the numbers of its sorted keys."""
+        return _columns((block, part, n, pack_keys(keys[at])) for n, at in self._cut(keys))
+
+    def summed(self, entries: DataFrame, columns: int) -> DataFrame:
+        """Add up the entries of about as many blocks as there are shards, into a row per shard."""
+        onward = self._next() if self.later_hops else self
+        merge = partial(_sum_lane, onward, columns, np.asarray)
+        merged = map_groups(_in_lanes(entries, self._width), _LANE, merge, ENTRIES)
+        return onward.summed(merged, columns) if self.later_hops else merged
+
+    def combined(self, sums: DataFrame, columns: int, finish: Callable) -> DataFrame:
+        """Add up a few results of :meth:`summed`, and pass the sums through ``finish``."""
+        merge = partial(_sum_lane, Hop(self.shards, self.cuts, 0), columns, finish)
+        return map_groups(_in_lanes(sums, 1), _LANE, merge, ENTRIES)
+
+    def answered(
+        self, requests: DataFrame, blocks: float, table: DataFrame, columns: Mapping[str, int]
+    ) -> DataFrame:
+        """For the requests of so many full ``blocks``, their keys' numbers; zeros if absent."""
+        lanes = max(math.ceil(blocks * self._width / self.shards), 1)
+        requests = _in_lanes(requests, lanes)
+        if self.later_hops:
+            pooled = map_groups(requests, _LANE, partial(_pool_lane, self._next()), REQUESTS)
+            known = self._next().answered(pooled, blocks, table, columns)
+            place = (f"int(shard DIV {self.cuts}) AS shard", "block AS lane", "shard AS turn")
+            known = known.selectExpr("part", *place, "numbers")
+        else:
+            every_lane = f"explode(sequence(0L, {lanes - 1})) AS lane"
+            known = table.selectExpr("*", every_lane, "0 AS turn")
+        return map_cogroups(requests, known, _LANE, partial(_answer_lane, columns), _ANSWERS)
+
+    @property
+    def _width(self) -> int:
+        return self.cuts**self.later_hops
+
+    def _next(self) -> "Hop":
+        return Hop(self.shards, self.cuts, self.later_hops - 1)
+
+    def _cut(self, keys: np.ndarray) -> Iterator[tuple[int, slice]]:
+        homes = ((keys >> 32) * self.shards >> 32) // self._width
+        return ((int(homes[at]), slice(at, end)) for at, end in pairwise(run_offsets(homes)))
+
+
+def numbers_by_part(answers: pa.Table, columns: Mapping[str, int]) -> dict[str, np.ndarray]:
+    """One block's answers, joined up again in the order of the keys that it asked for."""
+    found = {}
+    for answer in answers.sort_by("shard").to_pylist():
+        numbers = unpack(answer["numbers"], np.float64, columns[answer["part"]])
+        found.setdefault(answer["part"], []).append(numbers)
+    return {part: np.concatenate(numbers) for part, numbers in found.items()}
+
 
 def pack(array: np.ndarray) -> bytes:
     """Compress an array byte plane by byte plane, so that small numbers take little room."""
@@ -47,63 +128,47 @@ def unpack_keys(packed: bytes) -> np.ndarray:
     return np.cumsum(unpack(packed, np.uint64))
 
 
-def entries(part: str, keys: np.ndarray, numbers: np.ndarray, shards: int) -> list[tuple]:
-    """Rows of ``ENTRIES`` for sorted keys and their numbers."""
-    numbers = numbers.astype(np.float64)
-    return [(part, shard, pack_keys(keys[at]), pack(numbers[at])) for shard, at in _cut(keys, shards)]
-
+def _in_lanes(rows: DataFrame, lanes: int) -> DataFrame:
+    return rows.selectExpr("*", f"pmod(xxhash64(block), {lanes}) AS lane")
 
-def requests(block: int, part: str, keys: np.ndarray, shards: int) -> list[tuple]:
-    """Rows of ``REQUESTS`` by which a block asks for the numbers of sorted keys."""
-    return [(block, part, shard, pack_keys(keys[at])) for shard, at in _cut(keys, shards)]
 
+def _columns(rows: Iterable[tuple]) -> Columns:
+    return map(list, zip(*rows, strict=True))
 
-def summed(
-    rows: DataFrame, columns: int, finish: Callable[[np.ndarray], np.ndarray] = np.asarray
-) -> DataFrame:
-    """Merge ``ENTRIES`` into one row per shard. Each key's sums are passed through ``finish``."""
-    return map_groups(rows, ["part", "shard"], partial(_sum_shard, columns, finish), ENTRIES)
 
+def _keys_of(rows: pa.Table) -> list[np.ndarray]:
+    return [unpack_keys(packed.as_py()) for packed in rows["keys"]]
 
-def answered(asked: DataFrame, table: DataFrame, columns: Mapping[str, int]) -> DataFrame:
-    """For each of the ``REQUESTS``, the numbers of its keys in order; zeros for an absent key."""
-    return map_cogroups(asked, table, ["part", "shard"], partial(_answer, columns), _ANSWERS)
 
+def _numbers_of(rows: pa.Table, columns: int) -> np.ndarray:
+    return np.vstack([unpack(packed.as_py(), np.float64, columns) for packed in rows["numbers"]])
 
-def numbers_by_part(answers: pa.Table, columns: Mapping[str, int]) -> dict[str, np.ndarray]:
-    """One block's answers, joined up again in the order of the keys that it asked for."""
-    found = {}
-    for answer in answers.sort_by("shard").to_pylist():
-        numbers = unpack(answer["numbers"], np.float64, columns[answer["part"]])
-        found.setdefault(answer["part"], []).append(numbers)
-    return {part: np.concatenate(numbers) for part, numbers in found.items()}
-
-
-def _cut(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    homes = (keys >> 32) * shards >> 32
-    return ((int(homes[start]), slice(start, end)) for start, end in pairwise(run_offsets(homes)))
 
-
-def _sum_shard(columns: int, finish: Callable[[np.ndarray], np.ndarray], rows: pa.Table):
-    keys = np.concatenate([unpack_keys(packed.as_py()) for packed in rows["keys"]])
-    numbers = np.concatenate([unpack(packed.as_py(), np.float64, columns) for packed in rows["numbers"]])
+def _sum_lane(onward: Hop, columns: int, finish: Callable, rows: pa.Table) -> Columns:
+    keys = np.concatenate(_keys_of(rows))
     order = np.argsort(keys, kind="stable")
     firsts = run_offsets(keys[order])[:-1]
-    sums = finish(np.add.reduceat(numbers.take(order, 0), firsts))
-    place = (rows[name][:1].combine_chunks() for name in ("part", "shard"))
-    return *place, [pack_keys(keys[order[firsts]])], [pack(sums)]
+    sums = finish(np.add.reduceat(_numbers_of(rows, columns).take(order, 0), firsts))
+    lane, part = rows["lane"][0].as_py(), rows["part"][0].as_py()
+    return onward.entries(lane, part, keys[order[firsts]], sums)
+
+
+def _pool_lane(onward: Hop, requests: pa.Table) -> Columns:
+    keys = sorted_distinct(np.concatenate(_keys_of(requests)))
+    return onward.requests(requests["lane"][0].as_py(), requests["part"][0].as_py(), keys)
 
 
-def _answer(columns: Mapping[str, int], asked: pa.Table, table: pa.Table):
-    answers = []
-    if len(asked):
-        width = columns[asked["part"][0].as_py()]
+def _answer_lane(columns: Mapping[str, int], requests: pa.Table, known: pa.Table) -> Columns:
+    """``known`` is the shard's row of the table, if any, or the answers to the pooled requests."""
+    wanted, answers = _keys_of(requests), []
+    if wanted:
+        width = columns[requests["part"][0].as_py()]
         keys, numbers = np.zeros(1, np.uint64), np.zeros((1, width))
-        if len(table):
-            keys = unpack_keys(table["keys"][0].as_py())
-            numbers = unpack(table["numbers"][0].as_py(), np.float64, width)
-        for packed in asked["keys"]:
-            wanted = unpack_keys(packed.as_py())
-            at = np.searchsorted(keys[:-1], wanted)
-            answers.append(pack(np.where((keys[at] == wanted)[:, None], numbers.take(at, 0), 0)))
-    return *(asked[name].combine_chunks() for name in ("block", "part", "shard")), answers
+        if len(known):
+            is_table = "keys" in known.column_names
+            keys = _keys_of(known)[0] if is_table else sorted_distinct(np.concatenate(wanted))
+            numbers = _numbers_of(known.sort_by("turn"), width)
+        for some in wanted:
+            at = np.searchsorted(keys[:-1], some)
+            answers.append(pack(np.where((keys[at] == some)[:, None], numbers.take(at, 0), 0)))
+    return *(requests[name].combine_chunks() for name in ("block", "part", "shard")), answers

@@ -11,6 +11,7 @@ from starflow.llm.arrays import binary_array, bytes_of, changes, owners, ranges
 from starflow.llm.words import Words, window_hashes
 
 _CODE_TYPE = np.dtype("<u4")
+_CONTEXTS_AT_ONCE = 2**14
 
 
 @dataclass(frozen=True)
@@ -45,21 +46,23 @@ class SparseSuffixes:
     def contexts(self, docs: pa.RecordBatch):
         """The suffixes at ``positions``, with the words ``ahead`` and, nearest first, ``behind``.
 
-        A word is a 32-bit code; 0 stands for none, beyond the ends of the text.
+        A word is a 32-bit code; 0 stands for none, beyond the text. The rows come in batches.
         """
         words = Words(docs["text"])
         hashes = words.hashes()
         codes = np.maximum(hashes.astype(_CODE_TYPE), 1)
         doc, at = _listed(docs["positions"], words)
-        first, end = words.offsets[doc, None], words.offsets[doc + 1, None]
+        places = _places(docs, words, window_hashes(hashes, self.seed_words), doc, at)
 
-        def gathered(steps: np.ndarray) -> pa.Array:
-            wanted = at.astype(np.int32)[:, None] + steps.astype(np.int32)
-            found = codes.take(wanted, mode="clip") * ((wanted >= first) & (wanted < end))
-            return binary_array(found, np.arange(len(at) + 1))
+        def words_at(steps: np.ndarray, some: slice) -> pa.Array:
+            wanted, own = at[some, None] + steps, doc[some, None]
+            inside = (wanted >= words.offsets[own]) & (wanted < words.offsets[own + 1])
+            return binary_array(codes.take(wanted, mode="clip") * inside, np.arange(len(own) + 1))
 
-        places = _places(docs, words, window_hashes(hashes, self.seed_words), doc, at)
-        return *places, gathered(np.arange(self.min_words)), gathered(-1 - np.arange(self.reach))
+        sides = np.arange(self.min_words), -1 - np.arange(self.reach)
+        for start in range(0, len(at), _CONTEXTS_AT_ONCE):
+            some = slice(start, start + _CONTEXTS_AT_ONCE)
+            yield *(column[some] for column in places), *(words_at(steps, some) for steps in sides)
 
     def whole_windows(self, docs: pa.RecordBatch):
         """The suffixes at ``positions``, extended to each window that retains them, and hashed."""
@@ -89,7 +92,9 @@ class SparseSuffixes:
 
         by_age = np.lexsort((positions, ids))
         left_ranks = np.argsort(leftwards)[by_age]
-        room_ahead, room_behind = (np.count_nonzero(side, axis=1)[by_age] for side in (ahead, behind))
+        room_ahead, room_behind = (
+            np.count_nonzero(side, axis=1)[by_age] for side in (ahead, behind)
+        )
         left, right = np.zeros((2, len(ids)), np.int32)
         for before in range(self.reach + 1):
             after = self.min_words - before

@@ -19,13 +19,14 @@ from starflow.sources.shipping import ship_package
 # The working memory of a task is a small multiple of this, or of its longest text.
 SLICE_BYTES = 2**21
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 type Columns = Iterable[np.ndarray | pa.Array | list]
 
 
 def write(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows to a new folder and read them back, letting Spark free their shuffle files at once.
+    """Write rows to a new folder and read them back, letting Spark free their shuffle files.
 
     Otherwise those stay on the executors until the application happens to collect its garbage.
     """
@@ -51,7 +52,9 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     return [slice(*bounds) for bounds in pairwise(run_offsets(starts // size).tolist())]
 
 
-def gathered[T](parts: Iterable[T], size: int, size_of: Callable[[T], int] = len) -> Iterator[list[T]]:
+def gathered[T](
+    parts: Iterable[T], size: int, size_of: Callable[[T], int] = len
+) -> Iterator[list[T]]:
     """Consecutive parts in lists that just reach ``size``; the last may fall short."""
     held, total = [], 0
     for part in parts:
@@ -68,7 +71,7 @@ def per_row(
     spark: SparkSession, function: Callable[..., pa.Array], result_type: str, *columns: Column
 ) -> Column:
     """A column computed by a function of Arrow arrays; the first column sizes their slices."""
-    ship_package(spark)
+    _prepare(spark)
 
     def in_slices(*arrays: pa.Array) -> pa.Array:
         parts = slices(arrays[0])
@@ -81,7 +84,7 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns, in the order of ``schema``."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     as_batch = _batch_maker(schema)
     return rows.mapInArrow(lambda batches: map(as_batch, function(batches)), schema)
 
@@ -101,9 +104,11 @@ def map_groups(
     rows: DataFrame, keys: list[str], function: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """``applyInArrow`` over groups that the caller has made small enough for one task."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     as_batch = _batch_maker(schema)
-    return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(as_batch(function(group))), schema)
+    return rows.groupBy(*keys).applyInArrow(
+        lambda group: pa.table(as_batch(function(group))), schema
+    )
 
 
 def map_cogroups(
@@ -114,7 +119,7 @@ def map_cogroups(
     schema: str,
 ) -> DataFrame:
     """Like :func:`map_groups`, for the rows of two tables that share their keys."""
-    ship_package(left.sparkSession)
+    _prepare(left.sparkSession)
     as_batch = _batch_maker(schema)
     groups = left.groupBy(*keys).cogroup(right.groupBy(*keys))
     return groups.applyInArrow(lambda one, other: pa.table(as_batch(function(one, other))), schema)
@@ -136,6 +141,16 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield pa.concat_batches(held)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session chose a size, have Spark send batches of about two slices.
+
+    Its default is sixteen times that, and is held outside the heap and again in each Python worker.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
+
+
 def _batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return lambda columns: pa.record_batch(list(columns), names=fields.names).cast(fields)

@@ -22,7 +22,9 @@ STEM_MARK = "*"
 _STEM_LETTERS = range(4, 8)
 
 
-def terms_of(texts: pa.Array, among: list[str] | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def terms_of(
+    texts: pa.Array, among: list[str] | None = None
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Some terms, by default all; and for each that a text has, the text's index and the term's."""
     words = Words(texts)
     distinct, indices = words.distinct()

@@ -107,7 +107,7 @@ def _with_labels(index: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _drawn(index: DataFrame, limit: int) -> DataFrame:
-    """One text of each of some families, or the rare words of a much-copied text would look telling."""
+    """One text per family, or the rare words of a much-copied text would look telling."""
     firsts = first_per_key(index, ["family"], "key")
     return firsts.orderBy(F.xxhash64("family")).limit(limit).drop("family")
 
@@ -154,4 +154,6 @@ def _fit_classifier(evidence: Evidence) -> tuple[dict[str, float], float]:
         weights, last_signs = weights - signs * steps, signs
         weights[:-1] = np.maximum(weights[:-1], 0)
     *by_term, bias = weights.tolist()
-    return {term: weight for term, weight in zip(evidence.terms, by_term, strict=True) if weight}, bias
+    return {
+        term: weight for term, weight in zip(evidence.terms, by_term, strict=True) if weight
+    }, bias

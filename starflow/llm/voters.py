@@ -12,7 +12,7 @@ from starflow.llm.terms import Evidence, terms_of
 
 # Everyday abusive words by kind and language; a star marks a stem.
 LEXICONS = {
-    "stupidity": "cretin* dimwit* dumb dumbass fool halfwit* idiot* imbecil* moron* stupid*".split(),
+    "stupidity": "cretin* dimwit* dumb fool halfwit* idiot* imbecil* moron* stupid*".split(),
     "contempt": "clown coward creep freak jerk loser* lowlife pathetic useless worthless".split(),
     "disgust": "disgust* filth* garbage repulsive revolting scum* trash vermin vile".split(),
     "profanity": "asshole* bastard* bitch* bullshit crap damn dickhead fuck* shit shitty".split(),
@@ -70,7 +70,7 @@ class Voters:
         return votes.to_numpy()[:, None] >> np.arange(len(self.names)) & 1
 
     def first_guess(self, matrix: np.ndarray) -> np.ndarray:
-        """The chance of toxicity before anything is learned, trusting lexicons more than patterns."""
+        """The chance of toxicity before any learning, trusting lexicons more than patterns."""
         doubts = [0.2] * len(self.lexicons) + [0.9] * len(self.patterns)
         return 1 - np.prod(np.power(doubts, matrix), axis=1)
 
@@ -79,10 +79,12 @@ class Voters:
         return sorted(set().union(*self.lexicons.values()))
 
     def vetted(self, labelled: Evidence) -> "Voters":
-        """Without the terms that mostly clean texts have, as when another language uses the word."""
+        """Without the terms that mostly clean texts have, such as words of another language."""
         balance = np.bincount(labelled.columns, 2 * labelled.targets[labelled.rows] - 1)
         harmless = set(compress(labelled.terms, balance < -1))
-        return self.extended({name: sorted(set(own) - harmless) for name, own in self.lexicons.items()})
+        return self.extended(
+            {name: sorted(set(own) - harmless) for name, own in self.lexicons.items()}
+        )
 
     def extended(self, lexicons: Mapping[str, Collection[str]]) -> "Voters":
         return Voters({**self.lexicons, **lexicons}, self.patterns)
@@ -92,7 +94,9 @@ def mine_lexicons(evidence: Evidence) -> dict[str, list[str]]:
     """Lexicons of words and of stems, each drawn from the labelled texts outside one fold."""
     is_stem = evidence.is_stem
     return {
-        f"mined_{kind}_{fold}": _cover(evidence, usable[evidence.columns] & (evidence.rows % _FOLDS != fold))
+        f"mined_{kind}_{fold}": _cover(
+            evidence, usable[evidence.columns] & (evidence.rows % _FOLDS != fold)
+        )
         for kind, usable in (("words", ~is_stem), ("stems", is_stem))
         for fold in range(_FOLDS)
     }

@@ -6,6 +6,7 @@ from functools import cache
 
 import pytest
 
+from starflow.llm import shards
 from starflow.llm.katz import KatzModel, fit_katz, good_turing_discounts, score_documents
 from starflow.llm.queries import language_model_scores
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, identified, lower_ascii, stored, words_of
@@ -73,15 +74,16 @@ def test_discounts_free_the_good_turing_mass_of_unseen_events():
     assert good_turing_discounts([0, 3, 0, 0, 0, 0, 0, 1], 5) == [1]
 
 
-@pytest.mark.parametrize("order", [1, 3])
-def test_many_blocks_and_shards_equal_the_plain_model(spark, order, tmp_path):
+@pytest.mark.parametrize(("order", "cuts"), [(1, 2), (3, 4)])
+def test_many_shards_and_hops_equal_the_plain_model(spark, monkeypatch, tmp_path, order, cuts):
+    monkeypatch.setattr(shards, "_MOST_CUTS", cuts)
     training = [*(zipf_text(seed, 3 * seed) for seed in range(60)), *ODD_TEXTS[:6], *["x y z"] * 9]
     texts = [*training, *ODD_TEXTS, zipf_text(99, 30_000), "x y w1"]
     fit_katz(documents(spark, training), order, output=str(tmp_path), passes=2, block_tokens=900)
     model = KatzModel.load(spark, str(tmp_path))
     rows = by_id(score_documents(documents(spark, texts), model, passes=2, block_tokens=2000))
     plain = PlainKatz(training, order)
-    assert model.constants.shards > 3 and all(len(ratios) > 1 for ratios in plain.discounts)
+    assert model.constants.shards > 4 and all(len(ratios) > 1 for ratios in plain.discounts)
     assert [row[1:] for row in rows] == list(map(plain.scores, texts))
 
     vocabulary = [*plain.followers[()], UNKNOWN]
