@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starflow.llm.terms import Evidence, terms_of
+from starflow.llm.terms import STEM_MARK, Evidence, terms_of
 
 # Everyday abusive words by kind and language; a star marks a stem.
 LEXICONS = {
@@ -32,6 +32,7 @@ PATTERNS = {
 
 _FOLDS = 3
 _MAX_VOTERS = 63
+_SHORT_TEXT_BYTES, _MOST_NEEDED_TERMS = 600, 3
 
 # A companion's texts must be suspect by this share, and by so many texts more.
 _COMPANION_SHARE, _COMPANION_MARGIN = 0.6, 3
@@ -39,7 +40,7 @@ _COMPANION_SHARE, _COMPANION_MARGIN = 0.6, 3
 
 @dataclass(frozen=True)
 class Voters:
-    """A lexicon votes if a text has one of its terms, and a pattern (RE2) if it matches."""
+    """A lexicon votes on one of its terms, or up to three in a long text; a pattern is RE2."""
 
     lexicons: Mapping[str, Collection[str]]
     patterns: Mapping[str, str]
@@ -58,8 +59,10 @@ class Voters:
         for voter, lexicon in enumerate(self.lexicons.values()):
             bits |= {term: bits.get(term, 0) | 1 << voter for term in lexicon}
         _, rows, columns = terms_of(texts, list(bits))
+        knowers, needed = np.array(list(bits.values()), np.int64)[columns], _needed_terms(texts)
         votes = np.zeros(len(texts), np.int64)
-        np.bitwise_or.at(votes, rows, np.array(list(bits.values()), np.int64)[columns])
+        for voter in range(len(self.lexicons)):
+            votes[np.bincount(rows, knowers >> voter & 1, len(texts)) >= needed] |= 1 << voter
         for voter, pattern in enumerate(self.patterns.values(), len(self.lexicons)):
             matches = pc.match_substring_regex(texts, pattern).fill_null(False)
             votes[matches.to_numpy(False)] |= 1 << voter
@@ -109,10 +112,25 @@ def companion_lexicons(evidence: Evidence) -> dict[str, list[str]]:
     telling = suspect >= _COMPANION_SHARE * texts + _COMPANION_MARGIN
     return {
         "companion_words": list(compress(evidence.terms, telling & ~evidence.is_stem)),
-        "companion_stems": list(compress(evidence.terms, telling & evidence.is_stem)),
+        "companion_stems": _shortest(set(compress(evidence.terms, telling & evidence.is_stem))),
     }
 
 
+def _needed_terms(texts: pa.Array) -> np.ndarray:
+    """A long text has more stray terms. The bound keeps any amount of padding from hiding a few."""
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    return np.floor(np.sqrt(sizes / _SHORT_TEXT_BYTES)).clip(1, _MOST_NEEDED_TERMS)
+
+
+def _shortest(stems: set[str]) -> list[str]:
+    """Without the stems that extend another, so that one word does not count as several."""
+    return [
+        stem
+        for stem in sorted(stems)
+        if not any(stem[:end] + STEM_MARK in stems for end in range(len(stem) - 1))
+    ]
+
+
 def _cover(evidence: Evidence, usable: np.ndarray) -> list[str]:
     """Greedily take terms that flag at least two more toxic than clean texts not flagged yet.
 

@@ -6,9 +6,9 @@ import pytest
 
 from starflow.llm.label_model import LabelModel
 from starflow.llm.queries import toxicity_scores
-from starflow.llm.terms import terms_of
+from starflow.llm.terms import Evidence, terms_of
 from starflow.llm.toxicity import fit_toxicity, score_toxicity
-from starflow.llm.voters import LEXICONS, PATTERNS, Voters
+from starflow.llm.voters import LEXICONS, PATTERNS, Voters, companion_lexicons
 from tests.comparing import frame
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stored
 
@@ -32,6 +32,18 @@ def test_voters():
     ]
 
 
+def test_a_long_text_needs_more_terms_but_never_over_three():
+    voters, padding = Voters({"rude": ["grobnik", "zarf", "plonk*"]}, {}), prose(0, 50_000)
+    texts = ["zarf", f"{padding} zarf zarf grobnik", f"{padding} zarf grobnik plonker"]
+    assert voters.vote(pa.array(texts)).to_pylist() == [1, 0, 1]
+
+
+def test_a_companion_stem_extends_no_other():
+    terms, rows, columns = ["plonk*", "plonke*", "plonker"], *np.divmod(np.arange(30), 3)
+    lexicons = companion_lexicons(Evidence(terms, rows, columns, np.ones(10)))
+    assert lexicons == {"companion_words": ["plonker"], "companion_stems": ["plonk*"]}
+
+
 def test_the_label_model_finds_accuracies_and_echoes_without_labels():
     draw = np.random.default_rng(0)
     toxic = draw.random(50_000) < 0.2
