@@ -6,6 +6,7 @@ cutting it into pieces, which the forward algorithm gives. Case and the kind of
 ignored.
 """
 
+import json
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
@@ -13,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starflow.llm.arrays import run_sums, struct_array
@@ -23,6 +24,7 @@ from starflow.llm.tasks import map_texts, per_row, slices
 from starflow.llm.vocabulary import Pieces
 from starflow.llm.words import Words
 from starflow.operators.grouping import aggregate
+from starflow.sources.files import read_text, write_text
 from starflow.sources.scratch import materialize, temporary_folder
 
 UNDETERMINED = "und"
@@ -45,6 +47,21 @@ class LanguageModel:
     log_priors: np.ndarray
     log_probs: np.ndarray
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model and its vocabulary to a new folder. Until it is whole, it cannot load."""
+        table = pa.table({"piece": self.trie.pieces, "log_probs": list(self.log_probs)})
+        spark.createDataFrame(table).write.parquet(f"{folder}/pieces")
+        header = {"languages": self.languages, "log_priors": self.log_priors.tolist()}
+        write_text(spark, f"{folder}/languages.json", json.dumps(header))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        header = json.loads(read_text(spark, f"{folder}/languages.json"))
+        table = spark.read.parquet(f"{folder}/pieces").toArrow().sort_by("piece")
+        trie = PieceTrie(piece.decode() for piece in table["piece"].to_pylist() if len(piece) > 1)
+        log_probs = np.stack(table["log_probs"].to_numpy())
+        return cls(trie, header["languages"], np.array(header["log_priors"]), log_probs)
+
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """Texts by models. No piece spans two words, so each different word is scored once."""
         words = Words(texts)

@@ -5,12 +5,13 @@ are any, and from the words that keep the company of known ones. A label model l
 votes of the whole corpus how far to trust each voter, and its posteriors train a linear classifier.
 """
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starflow.llm.arrays import struct_array
@@ -21,6 +22,7 @@ from starflow.llm.tasks import per_row, store
 from starflow.llm.terms import Evidence, gather_evidence, locate_terms, terms_of
 from starflow.llm.voters import LEXICONS, PATTERNS, Voters, companion_lexicons, mine_lexicons
 from starflow.operators.grouping import aggregate, first_per_key
+from starflow.sources.files import read_text, write_text
 from starflow.sources.scratch import temporary_folder
 
 _STEPS = 1000
@@ -36,6 +38,25 @@ class ToxicityModel:
     weights: dict[str, float]
     bias: float
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder as JSON, where its lexicons and weights can be read."""
+        parts = {
+            "lexicons": {name: list(terms) for name, terms in self.voters.lexicons.items()},
+            "patterns": dict(self.voters.patterns),
+            "weights": self.weights,
+            "bias": self.bias,
+            "parents": self.label_model.parents.tolist(),
+            "joint": self.label_model.joint.tolist(),
+        }
+        write_text(spark, f"{folder}/toxicity.json", json.dumps(parts, ensure_ascii=False))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        parts = json.loads(read_text(spark, f"{folder}/toxicity.json"))
+        voters = Voters(parts["lexicons"], parts["patterns"])
+        label_model = LabelModel(np.array(parts["joint"]), np.array(parts["parents"]))
+        return cls(voters, label_model, parts["weights"], parts["bias"])
+
     def scores(self, text: pa.Array) -> np.ndarray:
         _, rows, columns = terms_of(text, list(self.weights))
         weights = np.array(list(self.weights.values()))

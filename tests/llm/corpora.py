@@ -2,7 +2,8 @@
 
 import random
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +65,16 @@ def by_id(rows: DataFrame) -> list:
     return sorted(rows.collect(), key=lambda row: row.doc_id)
 
 
+def streamed(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], folder: Path) -> list:
+    """What an operator makes of documents that reach it as a stream, one file to a batch."""
+    spark, landing, output = docs.sparkSession, str(folder / "landing"), str(folder / "output")
+    docs.write.parquet(landing)
+    arriving = spark.readStream.schema(docs.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    writer = operator(arriving).writeStream.trigger(availableNow=True)
+    writer.start(output, "parquet", checkpointLocation=str(folder / "progress")).awaitTermination()
+    return by_id(spark.read.parquet(output))
+
+
 def stored(data_dir: str, table: str, name: str) -> dict:
     """One column of a table by ``doc_id``."""
     columns = pq.read_table(f"{data_dir}/{table}.parquet").to_pydict()

@@ -4,11 +4,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from starflow.llm.language import fit_languages, identify_language, keep_identified
+from starflow.llm.language import LanguageModel, fit_languages, identify_language, keep_identified
 from starflow.llm.lattice import Lattice, PieceTrie
 from starflow.llm.queries import language_predictions
 from tests.comparing import frame
-from tests.llm.corpora import by_id, documents, stored
+from tests.llm.corpora import by_id, documents, stored, streamed
 
 ENGLISH = "the weather is nice and the children are playing with their friends in the garden"
 GERMAN = "das Wetter ist schön und die Kinder spielen mit ihren Freunden in dem Garten"
@@ -58,6 +58,17 @@ def test_the_filter_rejects_unlearned_and_unwanted_languages(spark, model):
     assert [row.doc_id for row in by_id(keep_identified(docs, model, wanted=["de"]))] == [1]
 
 
+def test_a_saved_model_judges_a_stream_as_the_fitted_one_judges_a_table(spark, model, tmp_path):
+    folder = str(tmp_path / "model")
+    model.save(spark, folder)
+    loaded = LanguageModel.load(spark, folder)
+    assert loaded.trie.pieces == model.trie.pieces
+    assert np.array_equal(loaded.log_probs, model.log_probs)
+    docs = documents(spark, [ENGLISH, GERMAN, "in", "сегодня", "", None])
+    expected = by_id(identify_language(docs, model))
+    assert streamed(docs, lambda rows: identify_language(rows, loaded), tmp_path) == expected
+
+
 def test_a_tie_goes_to_the_first_name(spark):
     twins = frame(spark, LABELLED, [(1, ENGLISH, "yy"), (2, ENGLISH, "xx")])
     found = identify_language(twins, fit_languages(twins, iterations=1)).first()

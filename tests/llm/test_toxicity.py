@@ -7,10 +7,10 @@ import pytest
 from starflow.llm.label_model import LabelModel
 from starflow.llm.queries import toxicity_scores
 from starflow.llm.terms import Evidence, terms_of
-from starflow.llm.toxicity import fit_toxicity, score_toxicity
+from starflow.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from starflow.llm.voters import LEXICONS, PATTERNS, Voters, companion_lexicons
 from tests.comparing import frame
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stored
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stored, streamed
 
 # All abusive text in this file is made up for the tests.
 
@@ -84,6 +84,23 @@ def test_lexicons_are_mined_from_odd_labels(spark):
     assert predicted == [n % 5 == 0 for n in range(300)]
 
 
+def test_a_saved_model_scores_a_stream_alike_and_is_never_overwritten(spark, tmp_path):
+    voters, votes = Voters({"rude": ["zärf", "plonk*"]}, {"loud": "!!"}), np.array([[0, 0], [1, 1]])
+    label_model = LabelModel.fit(votes, np.array([9, 1]), np.full(2, np.nan), votes.mean(axis=1))
+    model = ToxicityModel(voters, label_model, {"zärf": 5.1, "plonk*": 1 / 3}, -3.0)
+    folder = str(tmp_path / "model")
+    model.save(spark, folder)
+    with pytest.raises(FileExistsError):
+        model.save(spark, folder)
+    loaded = ToxicityModel.load(spark, folder)
+    assert loaded.voters == voters
+    assert np.array_equal(loaded.label_model.posterior(votes), label_model.posterior(votes))
+    docs = documents(spark, ["Zärf", "plonker", *ODD_TEXTS])
+    rows = streamed(docs, lambda arriving: score_toxicity(arriving, loaded), tmp_path)
+    assert rows == by_id(score_toxicity(docs, model))
+    assert [row.doc_id for row in rows if row.predicted] == [0]
+
+
 def test_held_out_accuracy(spark, medium_data):
     truth = stored(medium_data, "labels", "toxic")
     rows = toxicity_scores(spark, medium_data).collect()
