@@ -72,6 +72,9 @@ def time_by_pattern(text: str, pattern: str) -> str:
     # Any other text matches the second alternative, and leaves a date without digits.
     whole_text = f"(?s)^(?:{layout}|.*)"
     time = f"try_cast(regexp_replace({text}, {literal(whole_text)}, '{iso}') AS TIMESTAMP_NTZ)"
+    # Texts of other layouts mostly lack the separator, and are spared the regular expression.
+    if separator := re.search("[-/.]", pattern):
+        time = f"if(contains({text}, '{separator.group()}'), {time}, NULL)"
     if "a" not in groups:
         return time
     is_pm, is_twelve = (

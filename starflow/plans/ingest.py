@@ -63,6 +63,7 @@ def read_typed(
 
 def pair_files(flights: CsvFiles, bookings: CsvFiles) -> DataFrame:
     """Raw tickets: the n-th flight row with the n-th booking row. Logs both counts."""
+    sides = concurrently(flights.spark, [flights.rows, bookings.rows])
     surplus = flights.row_count - bookings.row_count
     log.log(
         logging.WARNING if surplus else logging.INFO,
@@ -71,7 +72,7 @@ def pair_files(flights: CsvFiles, bookings: CsvFiles) -> DataFrame:
         bookings.row_count,
         abs(surplus),
     )
-    return pair(*(side.rows().drop("file_name", "row_no") for side in (flights, bookings)))
+    return pair(*(side.drop("file_name", "row_no") for side in sides))
 
 
 def read_ticket_files(spark: SparkSession, flights_folder: str, bookings_folder: str) -> DataFrame:

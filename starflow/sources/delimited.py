@@ -88,13 +88,14 @@ class CsvFiles:
     def __init__(
         self, lines: DataFrame, separator: str, fields: Sequence[str], scratch: str | None = None
     ):
+        self.spark = lines.sparkSession
         self._lines = lines
         self._separator = separator
         self._fields = fields
         self._is_scan = "line_id" not in lines.columns
         self._filled = lines.where(f"NOT {_IS_BLANK}")
         if self._is_scan:
-            _pin_splits(lines.sparkSession)
+            _pin_splits(self.spark)
             self._filled = self._filled.selectExpr("*", "monotonically_increasing_id() AS line_id")
         summaries = aggregate(
             self._filled,
