@@ -1,18 +1,19 @@
 """Checks of the model's constraints, which Parquet files do not enforce.
 
-``location`` is a warehouse or a snapshot folder. Each check stacks what it needs from all tables
-into one narrow DataFrame and aggregates that once.
+``location`` is a warehouse or a snapshot folder. Each check stacks what it needs from the tables
+into narrow rows, and aggregates those together.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starflow.functions.text import fold
-from starflow.model.star import DIMENSIONS, FACT, MODEL_TABLES, ROLES, Column
+from starflow.model.star import DIMENSION_GROUPS, FACT, MODEL_TABLES, ROLES, Column, Dimension
 from starflow.operators.grouping import aggregate, literal_rows, union_all
-from starflow.warehouse.members import stored_members
-from starflow.warehouse.store import open_star
+from starflow.operators.joins import fits_broadcast
+from starflow.warehouse.store import Star, open_star
 
 
 def check_primary_keys(spark: SparkSession, location: str) -> DataFrame:
@@ -52,26 +53,7 @@ def check_primary_keys(spark: SparkSession, location: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, location: str) -> DataFrame:
     """Every fact key that names no member of its dimension. A sound warehouse gives no rows."""
     star = open_star(spark, location)
-    # Roles are told apart by number until the facts are aggregated, which keeps that pass cheap.
-    keys = f"posexplode(array({', '.join(role.key for role in ROLES)})) AS (role_no, member_key)"
-    named_keys = aggregate(
-        star.facts().selectExpr(FACT.key, keys).where("member_key IS NOT NULL"),
-        ["role_no", "member_key"],
-        "count(*) AS fact_rows",
-        f"min({FACT.key}) AS first_fact_key",
-    )
-    columns = ", ".join(f"'{role.key}'" for role in ROLES)
-    dimensions = ", ".join(f"'{role.dimension.name}'" for role in ROLES)
-    return (
-        named_keys.selectExpr("*", f"array({dimensions})[role_no] AS dim_name")
-        .join(stored_members(star, DIMENSIONS), ["dim_name", "member_key"], "anti")
-        .selectExpr(
-            f"array({columns})[role_no] AS key_column",
-            "member_key AS orphan_key",
-            "fact_rows",
-            "first_fact_key",
-        )
-    )
+    return union_all(_orphan_keys(star, group) for group in DIMENSION_GROUPS)
 
 
 def check_not_null(spark: SparkSession, location: str) -> DataFrame:
@@ -107,6 +89,35 @@ def violations(spark: SparkSession, location: str) -> dict[str, DataFrame]:
     }
 
 
+def _orphan_keys(star: Star, dimensions: Sequence[Dimension]) -> DataFrame:
+    """Few members are probed first, so only orphans are counted; many meet one row per key."""
+    roles = [role for role in ROLES if role.dimension in dimensions]
+    keys = f"posexplode(array({', '.join(role.key for role in roles)})) AS (role_no, member_key)"
+    own = ", ".join(str(dimensions.index(role.dimension)) for role in roles)
+    named = star.facts().selectExpr(FACT.key, keys).where("member_key IS NOT NULL")
+    named = named.selectExpr("*", f"array({own})[role_no] AS dim_no")
+    members = union_all(
+        star.read(dimension.table).selectExpr(f"{n} AS dim_no", f"{dimension.key} AS member_key")
+        for n, dimension in enumerate(dimensions)
+    )
+
+    def counted(rows: DataFrame) -> DataFrame:
+        measures = ("count(*) AS fact_rows", f"min({FACT.key}) AS first_fact_key")
+        return aggregate(rows, ["role_no", *members.columns], *measures)
+
+    if fits_broadcast(members):
+        orphans = counted(named.join(F.broadcast(members), members.columns, "anti"))
+    else:
+        orphans = counted(named).join(members, members.columns, "anti")
+    columns = ", ".join(f"'{role.key}'" for role in roles)
+    return orphans.selectExpr(
+        f"array({columns})[role_no] AS key_column",
+        "member_key AS orphan_key",
+        "fact_rows",
+        "first_fact_key",
+    )
+
+
 def _column_values(
     spark: SparkSession, location: str, is_checked: Callable[[Column], bool], finding: str
 ) -> DataFrame:

@@ -4,7 +4,7 @@ import re
 
 from starflow.model.feeds import FLIGHTS
 from starflow.model.star import DIMENSIONS
-from starflow.plans import cleaning, dimensions, ingest, profiling, reports, sales
+from starflow.plans import cleaning, dimensions, ingest, integrity, profiling, reports, sales
 from starflow.sources.datasets import read_feed, read_feeds
 from starflow.sources.scratch import materialize
 from starflow.warehouse.facts import build_facts
@@ -51,6 +51,12 @@ def test_a_report_pushes_its_filter_and_reads_two_fact_columns(spark, small_data
     assert {"airline_key", "delay_min"} in scanned_columns(plan)
 
 
+def test_sound_foreign_keys_are_dropped_before_any_shuffle(spark, small_data):
+    plan = physical_plan(integrity.check_foreign_keys(spark, small_data))
+    steps = re.findall(r"^\(\d+\) (\w+Join|Exchange)", plan, re.MULTILINE)
+    assert steps == ["BroadcastHashJoin", "Exchange"] * 2
+
+
 def test_a_feed_job_reads_only_the_fields_it_uses(spark, small_data):
     scans = scanned_columns(physical_plan(profiling.feed_pairing_audit(spark, small_data)))
     assert [scan - {"row_pos", "delivered_on"} for scan in scans] == [
