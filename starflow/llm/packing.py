@@ -27,6 +27,8 @@ _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 # What a piece costs a pool besides its ids, in bytes of text.
 _PIECE_OVERHEAD = 200
 
+_POOLS_PER_TASK = 4
+
 
 def pack_documents(
     docs: DataFrame,
@@ -55,7 +57,7 @@ def pack_documents(
     pieces = map_texts(documents, partial(_cut, definition, capacity, end_id), _PIECES)
     pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(pools)))
     schema = f"{_PIECES}, sequence_id long, offset long"
-    return map_groups(pooled, ["pool"], partial(_place, capacity), schema)
+    return map_groups(_dealt_to_tasks(pooled, pools), ["pool"], partial(_place, capacity), schema)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -69,6 +71,12 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _dealt_to_tasks(pooled: DataFrame, pools: int) -> DataFrame:
+    """A task sorts all its pools first, so tasks grow in number with the corpus, not in size."""
+    configured = int(pooled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pooled.repartition(max(pools // _POOLS_PER_TASK, min(pools, configured)), "pool")
+
+
 def _cut(definition: str, capacity: int, end_id: int, docs: pa.RecordBatch):
     ids, offsets = shared_tokenizer(definition).encode(docs["text"])
     totals = np.diff(offsets) + 1

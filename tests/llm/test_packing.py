@@ -16,6 +16,7 @@ from starflow.llm.byte_tokens import WordwiseTokenizer
 from starflow.llm.packing import assemble_sequences, pack_documents
 from starflow.llm.queries import packed_pieces
 from starflow.llm.vocabulary import BYTE_TOKENIZER, tokenizer_file
+from tests.comparing import physical_plan
 from tests.llm.corpora import ODD_TEXTS, documents, identified, prose, stored
 
 AWKWARD = [*" \n\t\xa0\x85 　\x1c'sa1.é漢", "<|endoftext|>", "'ll", " the"]
@@ -99,6 +100,16 @@ def test_odd_long_and_equal_texts_in_several_pools(spark, tokenizer):
     assert sorted(again.collect()) == sorted(rows)
 
 
+def test_many_pools_get_more_tasks_than_the_session_has_partitions(spark):
+    docs = documents(spark, [prose(seed, 40) for seed in range(100)])
+    pieces = pack_documents(docs, capacity=64, pool_bytes=500)
+    assert physical_plan(pieces).count(") Exchange") == 1
+    rows = pieces.selectExpr("*", "spark_partition_id() AS task").collect()
+    checked_sequences(rows, 64)
+    assert {row.doc_id for row in rows} == set(range(100))
+    assert len({row.task for row in rows}) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_repeated_and_missing_ids(spark):
     rows = [(1, "a"), (1, "a"), (1, "b c"), (None, "d"), (None, "d"), (None, "e f g")]
     pieces = pack_documents(identified(spark, rows)).orderBy("length").collect()
