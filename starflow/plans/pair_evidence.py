@@ -11,6 +11,8 @@ from starflow.operators.alignment import Run, best_runs
 CHUNK_SLOTS = 1024
 
 RUNS = "delivered_on date, first_slot long, last_slot long, shift long, evidence double"
+SHIFTS = "delivered_on date, chunk long, shift long"
+CEDED = "delivered_on date, last_slot long, ceded long"
 
 # The log-likelihood ratio that a run needs; chance reaches x about once in e**x tries. It needs
 # less with no shift, or with the one that the row counts show, than with any other.
@@ -20,6 +22,7 @@ EVIDENCE_OTHERWISE = 14
 # A stretch is unexplained if it is this much likelier to consist of unrelated rows.
 _DOUBT = 20
 
+# How far a chunk looks by itself. Shifts of any other size reach it as candidates.
 _REACHES = (4, 32, 256, CHUNK_SLOTS)
 
 # The share of true pairs with an unexplained fare, which limits the weight of any one pair.
@@ -37,8 +40,8 @@ class PairEvidence:
     def runs(self, flights: pa.Table, bookings: pa.Table) -> pa.Table:
         """The ``RUNS`` of flights that one shift explains; with a null shift, that none does.
 
-        Shifts near 0 and near the delivery's surplus are tried first. While a stretch stays
-        unexplained they are widened, up to a chunk's length around each of the ``centres``.
+        The chunk's ``candidates`` are tried, and the shifts near 0 and near the delivery's surplus.
+        While a stretch stays unexplained the latter are widened, up to a chunk's length.
         """
         found = self._runs(flights, bookings) if len(flights) and len(bookings) else []
         kinds = {"first_slot": pa.int64(), "last_slot": pa.int64(), "shift": pa.int64()}
@@ -48,12 +51,38 @@ class PairEvidence:
             [dict(zip(schema.names, row, strict=True)) for row in rows], schema
         )
 
+    def candidates(self, flights: pa.Table, bookings: pa.Table) -> pa.Table:
+        """Of all ``SHIFTS`` that pair these flights with these bookings, those of the best runs."""
+        schema = pa.schema({"delivered_on": pa.date32(), "chunk": pa.int64(), "shift": pa.int64()})
+        if not (len(flights["expected"].drop_null()) and len(bookings["log_fare"].drop_null())):
+            return schema.empty_table()
+        flights, bookings = flights.sort_by("slot"), bookings.sort_by("partner")
+        slots, partners = flights["slot"].to_numpy(), bookings["partner"].to_numpy()
+        shifts = np.arange(slots[0] - partners[-1], slots[-1] - partners[0] + 1)
+        scores = self._scores(flights, bookings, slots[:, None] - shifts)
+        runs = best_runs(scores, _costs(shifts, flights["surplus"][0].as_py()))
+        chunk = {name: flights[name][0] for name in ("delivered_on", "chunk")}
+        return pa.Table.from_pylist([chunk | {"shift": shifts[run.column]} for run in runs], schema)
+
+    def ceded(self, flights: pa.Table, bookings: pa.Table) -> pa.Table:
+        """How many bookings that two runs claim are ``CEDED`` by the earlier, at the best cut."""
+        run = flights.select(["delivered_on", "last_slot"])[:1]
+        if not (len(flights) and len(bookings)):
+            return run.append_column("ceded", pa.array([0] * len(run), pa.int64()))
+        partners = flights["partner"].to_numpy()
+        scores = self._scores(flights, bookings.sort_by("partner"), partners[:, None])[:, 0]
+        signs = np.where(flights["is_earlier"].to_numpy(), 1, -1)
+        lead = np.bincount(partners - partners.min(), signs * scores)
+        ceded = pa.array([len(lead) - np.append(0, np.cumsum(lead)).argmax()], pa.int64())
+        return run.append_column("ceded", ceded)
+
     def _runs(self, flights: pa.Table, bookings: pa.Table) -> list[tuple]:
         flights, bookings = flights.sort_by("slot"), bookings.sort_by("partner")
         slots, surplus = flights["slot"].to_numpy(), flights["surplus"][0].as_py()
+        candidates = np.array(flights["candidates"][0].as_py(), np.int64)
         for reach in _REACHES:
-            centres = [0, surplus, *flights["centres"][0].as_py() * (reach == CHUNK_SLOTS)]
-            shifts = np.unique(np.add.outer(centres, np.arange(-reach, reach + 1)))
+            near = np.add.outer([0, surplus], np.arange(-reach, reach + 1))
+            shifts = np.union1d(near, candidates)
             scores = self._scores(flights, bookings, slots[:, None] - shifts)
             runs = _apart(scores, shifts, best_runs(scores, _costs(shifts, surplus)))
             doubtful = _unexplained(scores, shifts, runs)

@@ -4,6 +4,7 @@ The feeds share no key, but a true pair is not random: the fare follows the cabi
 of the flight, and the booking precedes the departure. That relation is learned from the feeds
 themselves, since most of their pairs are right. Each delivery is cut into chunks, and in each
 chunk any number of runs is found in which one shift explains the pairs better than chance.
+Flights left between two runs are then held against every booking left between the same two.
 
 A *shift* is the number of booking lines lost so far, less that of flight lines. A *slip* is where
 it changes. Rows without evidence keep the shift before them, so a feed that was only cut short
@@ -11,11 +12,12 @@ stays as it is. A stretch that speaks against its shift, and for no other, is on
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starflow.operators.grouping import aggregate
 from starflow.operators.joins import broadcast_if_small, lookup
 from starflow.operators.ordering import Order, greatest_before, number_rows
-from starflow.plans.pair_evidence import CHUNK_SLOTS, RUNS, PairEvidence
+from starflow.plans.pair_evidence import CEDED, CHUNK_SLOTS, RUNS, SHIFTS, PairEvidence
 from starflow.sources.datasets import read_feeds
 from starflow.sources.scratch import materialize
 from starflow.sources.shipping import ship_package
@@ -23,6 +25,9 @@ from starflow.warehouse.tickets import all_tickets
 
 _MIN_PAIRS_PER_CABIN = 10
 _MIN_VARIANCE = 1e-4
+_WIDENING = 4
+
+_CHUNK, _BLOCK = ["delivered_on", "chunk"], ["delivered_on", "block"]
 
 
 def feed_slips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,64 +114,220 @@ def _slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _find_runs(slots: DataFrame) -> DataFrame:
-    """The runs of all chunks. A chunk meets the bookings around some ``centres`` of shifts.
+    """The runs of all chunks, whatever the size of their shifts.
 
-    Those begin as 0 and the difference of the row counts. While a delivery has an unexplained
-    stretch, the shifts found in it add theirs, so the search follows a drift of any size.
+    The gaps between runs are searched ever further from their neighbours' shifts, and a chunk is
+    weighed again when it gains a candidate. This ends only when every shift that a gap allows has
+    been tried, and no chunk has gained one.
     """
     ship_package(slots.sparkSession)
     figures = ("coalesce(avg(log_fare), 0)", f"greatest(var_pop(log_fare), {_MIN_VARIANCE})")
     evidence = PairEvidence(*slots.selectExpr(*figures).first())
-    flights = lookup(slots.where("has_flight"), _fare_lines(slots), "cabin", "row_pos")
-    surplus = "count_if(has_flight) - count_if(has_booking) AS surplus"
-    deliveries = aggregate(slots, ["delivered_on"], surplus).selectExpr(
-        "*", f"array_distinct(array(0L, {_centre('round', 'surplus')})) AS centres"
-    )
-    runs, searched = slots.sparkSession.createDataFrame([], RUNS).limit(0), materialize(deliveries)
-    while not searched.isEmpty():
-        found = _chunk_runs(flights, slots.where("has_booking"), searched, evidence)
-        runs = materialize(runs.join(searched, "delivered_on", "anti").union(found))
-        sides = ", ".join(f"collect_set({_centre(side, 'shift')})" for side in ("floor", "ceil"))
-        measures = (f"array_union({sides}) AS met", "any(shift IS NULL) AS in_doubt")
-        grown = searched.join(aggregate(runs, ["delivered_on"], *measures), "delivered_on").where(
-            "in_doubt AND size(array_except(met, centres)) > 0"
-        )
-        searched = materialize(
-            grown.selectExpr("delivered_on", "surplus", "array_union(centres, met) AS centres")
-        )
-    return runs
+    deliveries = _deliveries(slots)
+    flights, bookings = _sides(slots, deliveries)
+    chunks = deliveries.selectExpr(
+        "delivered_on",
+        f"explode(sequence(0L, last_flight DIV {CHUNK_SLOTS})) AS chunk",
+        "array(0L, surplus) AS candidates",
+    )
+    runs = materialize(_chunk_runs(flights, bookings, chunks, evidence))
+    weighed = chunks.selectExpr(*_CHUNK, "explode(candidates) AS shift")
+    reach, searched = CHUNK_SLOTS, None
+    while True:
+        standing = _uncontested(runs)
+        gaps = materialize(_gaps(standing, deliveries))
+        widest = gaps.selectExpr("coalesce(max(width), 0)").first()[0]
+        tiles = _tiles(gaps, reach)
+        untried = materialize(tiles if searched is None else tiles.subtract(searched))
+        neighbours = gaps.selectExpr(*_CHUNK, "explode(neighbours) AS shift")
+        offered = _candidates(flights, bookings, untried, evidence).union(neighbours)
+        weighed = weighed.union(runs.where("shift IS NOT NULL").select(*_CHUNK, "shift"))
+        gained = materialize(offered.subtract(weighed))
+        if not gained.isEmpty():
+            weighed = materialize(weighed.union(gained).distinct())
+            affected = weighed.join(gained, _CHUNK, "semi")
+            chunks = materialize(aggregate(affected, _CHUNK, "collect_set(shift) AS candidates"))
+            found = _chunk_runs(flights, bookings, chunks, evidence)
+            runs = materialize(runs.join(chunks, _CHUNK, "anti").unionByName(found))
+        elif reach >= widest:
+            return _parted(flights, bookings, materialize(standing.drop("chunk")), evidence)
+        reach, searched = reach * _WIDENING if reach < widest else reach, tiles
+
 
+def _deliveries(slots: DataFrame) -> DataFrame:
+    """The deliveries that have both feeds, with each feed's last slot."""
+    sizes = aggregate(
+        slots,
+        ["delivered_on"],
+        "count_if(has_flight) - count_if(has_booking) AS surplus",
+        "max(if(has_flight, slot, NULL)) AS last_flight",
+        "max(if(has_booking, slot, NULL)) AS last_booking",
+    )
+    return materialize(sizes.dropna())
 
-def _centre(rounding: str, shift: str) -> str:
-    return f"bigint({rounding}({shift} / {CHUNK_SLOTS})) * {CHUNK_SLOTS}"
 
+def _sides(slots: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The flights by ``chunk``, and the bookings by ``block`` of as many slots."""
 
-def _chunk_runs(
-    flights: DataFrame, bookings: DataFrame, searched: DataFrame, evidence: PairEvidence
-) -> DataFrame:
     def minutes(time: str) -> str:
         return f"double(timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01', {time}))"
 
-    own = f"slot DIV {CHUNK_SLOTS}"
-    flights = lookup(flights, searched, "delivered_on", "row_pos", "inner").selectExpr(
-        *searched.columns,
-        f"{own} AS chunk",
+    flights = lookup(slots.where("has_flight"), _fare_lines(slots), "cabin", "row_pos")
+    flights = lookup(flights, deliveries, "delivered_on", "row_pos", "inner").selectExpr(
+        "delivered_on",
+        f"slot DIV {CHUNK_SLOTS} AS chunk",
         "slot",
+        "surplus",
         "intercept + slope * log_duration AS expected",
         "variance",
         f"{minutes('departure_datetime')} AS departs",
     )
-    middle = f"{own} + centre DIV {CHUNK_SLOTS}"
-    chunks = f"flatten(transform(centres, centre -> sequence({middle} - 1, {middle} + 1)))"
-    bookings = lookup(bookings, searched, "delivered_on", "row_pos", "inner").selectExpr(
-        "delivered_on AS day",
-        f"explode(array_distinct({chunks})) AS chunk",
+    return flights, slots.where("has_booking").selectExpr(
+        "delivered_on",
+        f"slot DIV {CHUNK_SLOTS} AS block",
         "slot AS partner",
         "log_fare",
         f"{minutes('booking_datetime')} AS booked",
     )
-    sides = flights.groupBy("delivered_on", "chunk").cogroup(bookings.groupBy("day", "chunk"))
-    return sides.applyInArrow(lambda one, other: evidence.runs(one, other), RUNS)
+
+
+def _chunk_runs(
+    flights: DataFrame, bookings: DataFrame, chunks: DataFrame, evidence: PairEvidence
+) -> DataFrame:
+    """The runs of some chunks, each of which meets the bookings around its ``candidates``."""
+    middle = f"chunk - bigint(round(shift / {CHUNK_SLOTS}))"
+    blocks = f"flatten(transform(candidates, shift -> sequence({middle} - 1, {middle} + 1)))"
+    needed = chunks.selectExpr(*_CHUNK, f"explode(array_distinct({blocks})) AS block")
+    flights = flights.join(broadcast_if_small(chunks), _CHUNK)
+    sides = _cogroup(flights, bookings.join(broadcast_if_small(needed), _BLOCK), _CHUNK)
+    runs = sides.applyInArrow(lambda one, other: evidence.runs(one, other), RUNS)
+    return runs.selectExpr("*", f"first_slot DIV {CHUNK_SLOTS} AS chunk")
+
+
+def _candidates(
+    flights: DataFrame, bookings: DataFrame, tiles: DataFrame, evidence: PairEvidence
+) -> DataFrame:
+    """The shifts that explain a run in some tile. No call holds more than one tile."""
+    tiles = broadcast_if_small(tiles)
+    flights = flights.join(tiles, _CHUNK).where("slot BETWEEN first_slot AND last_slot")
+    bookings = bookings.join(tiles, _BLOCK).where("partner BETWEEN first_partner AND last_partner")
+    sides = _cogroup(flights, bookings, [*_BLOCK, "first_slot"])
+    return sides.applyInArrow(lambda one, other: evidence.candidates(one, other), SHIFTS)
+
+
+def _parted(
+    flights: DataFrame, bookings: DataFrame, runs: DataFrame, evidence: PairEvidence
+) -> DataFrame:
+    """Where runs of different chunks claim the same bookings, end the earlier at the best cut."""
+    disputes = _with_previous(runs.where("shift IS NOT NULL")).where(
+        "previous.first_slot - previous.shift < first_slot - shift"
+        " AND previous.last_slot - previous.shift BETWEEN first_slot - shift AND last_slot - shift"
+    )
+    partners = "sequence(first_slot - shift, previous.last_slot - previous.shift)"
+    claimed = materialize(
+        disputes.selectExpr(
+            "delivered_on",
+            "previous.last_slot",
+            "array(previous.shift, shift) AS shifts",
+            f"explode({partners}) AS partner",
+        )
+    )
+    if claimed.isEmpty():
+        return runs
+    rivals = claimed.selectExpr("*", "explode(shifts) AS shift").selectExpr(
+        "*", "partner + shift AS slot", "shift = shifts[0] AS is_earlier"
+    )
+    run = ["delivered_on", "last_slot"]
+    flights = flights.join(broadcast_if_small(rivals), ["delivered_on", "slot"])
+    bookings = bookings.join(broadcast_if_small(claimed), ["delivered_on", "partner"])
+    sides = _cogroup(flights, bookings, run)
+    ceded = sides.applyInArrow(lambda one, other: evidence.ceded(one, other), CEDED)
+    end = F.expr("last_slot - coalesce(ceded, 0)")
+    return materialize(runs.join(ceded, run, "left").withColumn("last_slot", end).drop("ceded"))
+
+
+def _cogroup(flights: DataFrame, bookings: DataFrame, keys: list[str]):
+    """Groups are small but costly, so Spark must not merge their partitions by size."""
+    tasks = int(flights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Both sides stem from one table; new aliases tell their columns apart.
+    bookings = bookings.selectExpr(*(f"{name} AS {name}" for name in bookings.columns))
+    one, other = (side.repartition(tasks, *keys).groupBy(*keys) for side in (flights, bookings))
+    return one.cogroup(other)
+
+
+def _with_previous(runs: DataFrame) -> DataFrame:
+    order, run = Order.of_position("first_slot"), "struct(last_slot, shift, first_slot)"
+    return greatest_before(runs, "previous", run, order.for_summary(runs), ["delivered_on"])
+
+
+def _uncontested(runs: DataFrame) -> DataFrame:
+    """Without the runs whose bookings all belong to a stronger one.
+
+    Among thousands of flights without bookings a few can fit by chance, and would misplace a slip.
+    """
+    first, last = (f"({end}_slot - shift) DIV {CHUNK_SLOTS}" for end in ("first", "last"))
+    claims = runs.where("shift IS NOT NULL").selectExpr(
+        "delivered_on AS day",
+        f"explode(sequence({first}, {last})) AS block",
+        "first_slot - shift AS first_partner",
+        "last_slot - shift AS last_partner",
+        "evidence AS strength",
+    )
+    beaten = (
+        f"day = delivered_on AND block = {first} AND strength > evidence"
+        " AND first_partner <= first_slot - shift AND last_slot - shift <= last_partner"
+    )
+    return runs.join(claims, F.expr(beaten), "anti")
+
+
+def _gaps(runs: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each chunk's flights between two runs, and the bookings that those ``neighbours`` leave.
+
+    No shift that pairs them is further than ``width`` from a neighbour's.
+    """
+    ends = deliveries.selectExpr(
+        "delivered_on", "last_flight + 1 AS first_slot", "last_flight - last_booking AS shift"
+    )
+    bounds = runs.where("shift IS NOT NULL").unionByName(ends, allowMissingColumns=True)
+    gaps = _with_previous(bounds).selectExpr(
+        "delivered_on",
+        "array(coalesce(previous.shift, 0), shift) AS neighbours",
+        "coalesce(previous.last_slot, 0) + 1 AS first_flight",
+        "first_slot - 1 AS last_flight",
+        "first_flight - neighbours[0] AS first_booking",
+        "last_flight - neighbours[1] AS last_booking",
+    )
+    longer_side = "greatest(last_flight - first_flight, last_booking - first_booking)"
+    chunks = f"sequence(first_flight DIV {CHUNK_SLOTS}, last_flight DIV {CHUNK_SLOTS})"
+    return gaps.where("first_flight <= last_flight").selectExpr(
+        "*",
+        f"if(first_booking <= last_booking, {longer_side}, 0) AS width",
+        f"explode({chunks}) AS chunk",
+    )
+
+
+def _tiles(gaps: DataFrame, reach: int) -> DataFrame:
+    """A gap's flights of one chunk by its bookings of one block, within reach of a neighbour."""
+    lowest = f"greatest(first_booking, first_slot - shift - {reach})"
+    highest = f"least(last_booking, last_slot - shift + {reach})"
+    blocks = (
+        f"transform(filter(neighbours, shift -> {lowest} <= {highest}),"
+        f" shift -> sequence({lowest} DIV {CHUNK_SLOTS}, {highest} DIV {CHUNK_SLOTS}))"
+    )
+    clipped = gaps.selectExpr(
+        "*",
+        f"greatest(first_flight, chunk * {CHUNK_SLOTS}) AS first_slot",
+        f"least(last_flight, (chunk + 1) * {CHUNK_SLOTS} - 1) AS last_slot",
+    )
+    tiles = clipped.selectExpr("*", f"explode(array_distinct(flatten({blocks}))) AS block")
+    return tiles.selectExpr(
+        *_CHUNK,
+        "block",
+        "first_slot",
+        "last_slot",
+        f"greatest(first_booking, block * {CHUNK_SLOTS}) AS first_partner",
+        f"least(last_booking, (block + 1) * {CHUNK_SLOTS} - 1) AS last_partner",
+    )
 
 
 def _slips(runs: DataFrame) -> DataFrame:

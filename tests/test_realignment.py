@@ -27,22 +27,28 @@ LOSSES = [
 # In this delivery, the fares of these tickets do not fit their flights.
 SCRAMBLED = (len(LOSSES) - 1, range(500, 600))
 
+LONG_LOSSES = [
+    (20_000, [], {*range(1000, 4000), *range(10_000, 13_000)}),
+    # The row counts agree, and the shift lies several widenings away from both neighbours.
+    (15_000, range(500, 7000), range(8000, 14_500)),
+    *[(3000, [], [])] * 12,
+]
+
 
 def delivery_day(delivery: int) -> date:
     return date(2024, 1, 1) + timedelta(weeks=delivery)
 
 
-@pytest.fixture(scope="module")
-def damaged(tmp_path_factory):
+def write_deliveries(folder, losses, scrambled=(None, ())):
     rng = random.Random(5)
     flights, bookings, true_pairs = [], [], set()
-    for delivery, (tickets, lost_flights, lost_bookings) in enumerate(LOSSES):
+    for delivery, (tickets, lost_flights, lost_bookings) in enumerate(losses):
         # Positions step by three, since gaps between them must not matter.
         places = [iter(range(delivery * 10**9, (delivery + 1) * 10**9, 3)) for _ in range(2)]
         for ticket in range(tickets):
             cabin, rate = rng.choice([("ECONOMY", 1), ("economy", 1), ("FIRST", 5)])
             minutes = round(40 * 15 ** rng.random())
-            if delivery == SCRAMBLED[0] and ticket in SCRAMBLED[1]:
+            if delivery == scrambled[0] and ticket in scrambled[1]:
                 rate *= 4
             fare = f"{minutes * rate * rng.lognormvariate(0, 0.15):.2f}"
             flight = None if ticket in lost_flights else next(places[0])
@@ -54,10 +60,17 @@ def damaged(tmp_path_factory):
             if booking is not None:
                 estimate = rng.choices([fare, None, "0", "-5"], weights=[30, 1, 1, 1])[0]
                 bookings.append(feed_row(booking, day, ticket_price_usd_est=estimate))
-    folder = write_data(
-        tmp_path_factory.mktemp("damaged"), flight_feed=flights, booking_feed=bookings
-    )
-    return folder, true_pairs
+    return write_data(folder, flight_feed=flights, booking_feed=bookings), true_pairs
+
+
+@pytest.fixture(scope="module")
+def damaged(tmp_path_factory):
+    return write_deliveries(tmp_path_factory.mktemp("damaged"), LOSSES, SCRAMBLED)
+
+
+@pytest.fixture(scope="module")
+def gutted(tmp_path_factory):
+    return write_deliveries(tmp_path_factory.mktemp("gutted"), LONG_LOSSES)
 
 
 def test_slips_are_found_and_a_cut_feed_is_left_alone(spark, damaged):
@@ -84,6 +97,27 @@ def test_nearly_every_true_pair_is_restored(spark, damaged):
     assert missed[0] + missed[1] + missed[2] <= 10 and max(missed) < 7
 
 
+def test_separate_long_losses_are_separate_slips(spark, gutted):
+    slips = sorted(feed_slips(spark, gutted[0]).collect())
+    expected = [(0, 3000, 3000), (0, 6000, 3000), (1, -6500, -6500), (1, 0, 6500)]
+    assert [(slip.delivered_on, slip.shift, slip.lost_lines) for slip in slips] == [
+        (delivery_day(delivery), *change) for delivery, *change in expected
+    ]
+    places = [1000, 10_000, 500, 1500]
+    assert [slip.slip_pos % 10**9 / 3 for slip in slips] == pytest.approx(places, abs=10)
+
+
+def test_pairs_between_long_losses_are_restored(spark, gutted):
+    folder, true_pairs = gutted
+    restored = tuples(feed_realign(spark, folder).select("flight_pos", "booking_pos"))
+    whole_pairs = {pair for pair in true_pairs if None not in pair}
+    missed = Counter(flight // 10**9 for flight, _ in whole_pairs - set(restored))
+    assert missed <= Counter({0: 20, 1: 20}), missed
+    for side in (0, 1):
+        used = Counter(pair[side] for pair in restored if pair[side] is not None)
+        assert used == Counter(pair[side] for pair in true_pairs if pair[side] is not None)
+
+
 @pytest.mark.parametrize("data", ["odd_data", "medium_data"])
 def test_every_row_of_both_feeds_appears_once(spark, request, data):
     folder = request.getfixturevalue(data)
