@@ -9,11 +9,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starflow.llm.arrays import list_array, offsets_of, owners, ranges, sorted_distinct
-from starflow.llm.tasks import map_texts
+from starflow.llm.documents import text_column
+from starflow.llm.tasks import map_texts, per_row, store
 from starflow.llm.words import Words
 from starflow.operators.grouping import aggregate
 
@@ -62,40 +63,68 @@ class Evidence:
         return np.array([term.endswith(STEM_MARK) for term in self.terms], bool)
 
 
-def gather_evidence(sample: DataFrame, max_terms: int) -> Evidence:
+def gather_evidence(sample: DataFrame, max_terms: int, scratch: str | None = None) -> Evidence:
     """The terms that most surely go with a high ``target``, and where they occur in a sample.
 
-    The sample is bounded, and has a unique ``key``, a ``text`` and a ``target`` from 0 to 1. A term
-    must be in two texts, mostly positive ones; those of the highest likelihood ratio are taken.
+    The sample is bounded, and has a unique ``key``, a ``text`` and a ``target`` from 0 to 1.
     """
-    rate = sample.selectExpr("(coalesce(sum(target), 0) + 0.5) / (count(*) + 1)").first()[0]
-    counted = map_texts(sample, _term_counts, "term string, texts long, positive double")
+    suspects = suspect_terms(sample.withColumn("share", F.lit(1.0)), scratch)
+    return locate_terms(sample, surest_terms(suspects, max_terms))
+
+
+def suspect_terms(docs: DataFrame, scratch: str | None = None) -> DataFrame:
+    """Each ``term`` that is in two texts, mostly positive ones, counted in one pass over all rows.
+
+    A row has a ``text`` and a ``target``, and counts as its ``share`` of a text. A term has its
+    number of ``texts``, of ``positive`` ones, and their likelihood ``ratio``.
+    """
+    rows = docs.select("text", "target", "share")
+    counted = map_texts(rows, _term_counts, "term string, texts double, positive double")
+    sums = ("round(sum(texts), 6) AS texts", "round(sum(positive), 6) AS positive")
+    possible = "term IS NULL OR positive > 1.5 AND positive > texts / 2"
+    counts = store(aggregate(counted, ["term"], *sums).where(possible), scratch)
+    overall = "(coalesce(sum(positive), 0) + 0.5) / (coalesce(sum(texts), 0) + 1)"
+    rate = counts.where("term IS NULL").selectExpr(overall).first()[0]
     ratio = (
         f"positive * ln(positive / texts / {rate}D)"
         f" + coalesce((texts - positive) * ln((1 - positive / texts) / {1 - rate}D), 0)"
     )
-    best = (
-        aggregate(counted, ["term"], "sum(texts) AS texts", "round(sum(positive), 6) AS positive")
-        .where(f"positive > 1.5 AND positive / texts > {(1 + rate) / 2}D")
-        .orderBy(F.expr(ratio).desc(), "term")
-    )
-    return locate_terms(sample, [row.term for row in best.take(max_terms)])
+    suspects = counts.where(f"term IS NOT NULL AND positive > texts * {(1 + rate) / 2}D")
+    return suspects.selectExpr("*", f"{ratio} AS ratio")
+
+
+def surest_terms(suspects: DataFrame, max_terms: int) -> list[str]:
+    return [row.term for row in suspects.orderBy(F.desc("ratio"), "term").take(max_terms)]
 
 
 def locate_terms(sample: DataFrame, terms: list[str]) -> Evidence:
-    schema = "key long, target double, terms array<int>"
-    found = map_texts(sample, partial(_term_lists, terms), schema).toArrow().sort_by("key")
+    return collect_evidence(sample.withColumn("terms", term_lists(sample, terms)), terms)
+
+
+def term_lists(docs: DataFrame, terms: list[str]) -> Column:
+    """For each ``text``, the indices of the terms that it has."""
+    return per_row(docs.sparkSession, partial(_term_lists, terms), "array<int>", text_column())
+
+
+def collect_evidence(sample: DataFrame, terms: list[str]) -> Evidence:
+    """From a bounded sample of ``key``, ``target`` and, as ``terms``, its :func:`term_lists`."""
+    found = sample.select("key", "target", "terms").toArrow().sort_by("key")
     lists = found["terms"].combine_chunks()
     rows = owners(lists.value_lengths().to_numpy())
     return Evidence(terms, rows, lists.flatten().to_numpy(), found["target"].to_numpy())
 
 
-def _term_counts(sample: pa.RecordBatch):
-    terms, rows, columns = terms_of(sample["text"])
-    return terms, np.bincount(columns), np.bincount(columns, sample["target"].to_numpy()[rows])
+def _term_counts(docs: pa.RecordBatch):
+    """The last row, without a term, counts all texts."""
+    terms, rows, columns = terms_of(docs["text"])
+    shares = docs["share"].to_numpy()
+    counts = (
+        np.append(np.bincount(columns, amounts[rows]), amounts.sum())
+        for amounts in (shares, shares * docs["target"].to_numpy())
+    )
+    return pa.concat_arrays([terms, pa.nulls(1, terms.type)]), *counts
 
 
-def _term_lists(terms: list[str], sample: pa.RecordBatch):
-    _, rows, columns = terms_of(sample["text"], terms)
-    offsets = np.searchsorted(rows, np.arange(len(sample) + 1))
-    return sample["key"], sample["target"], list_array(columns, offsets)
+def _term_lists(terms: list[str], texts: pa.Array) -> pa.Array:
+    _, rows, columns = terms_of(texts, terms)
+    return list_array(columns.astype(np.int32), np.searchsorted(rows, np.arange(len(texts) + 1)))

@@ -7,7 +7,7 @@ votes of the whole corpus how far to trust each voter, and its posteriors train
 
 import json
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +19,28 @@ from starflow.llm.documents import text_column, texts, with_fields
 from starflow.llm.label_model import LabelModel, logistic
 from starflow.llm.minhash import MinHash
 from starflow.llm.tasks import per_row, store
-from starflow.llm.terms import Evidence, gather_evidence, locate_terms, terms_of
+from starflow.llm.terms import (
+    Evidence,
+    collect_evidence,
+    gather_evidence,
+    locate_terms,
+    surest_terms,
+    suspect_terms,
+    term_lists,
+    terms_of,
+)
 from starflow.llm.voters import LEXICONS, PATTERNS, Voters, companion_lexicons, mine_lexicons
 from starflow.operators.grouping import aggregate, first_per_key
+from starflow.operators.joins import lookup
 from starflow.sources.files import read_text, write_text
 from starflow.sources.scratch import temporary_folder
 
 _STEPS = 1000
 _LASSO, _RIDGE = 0.1, 0.02
 
+# However rare a term is, its weight is fitted on this many of its texts, or on all that it has.
+_TEXTS_PER_TERM = 20
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -72,10 +85,12 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from all of ``docs``, and from ``labels`` (``doc_id``, ``toxic``) for some of them.
 
-    Votes are counted over every row. Lexicons are mined from at most ``sample_texts`` different
-    labelled texts, and the classifier, of at most ``max_terms`` terms, is fitted on as many with
-    posterior labels; a hash picks both samples. Null labels and ids are ignored, conflicting labels
-    are averaged, and near copies are sampled once. Without rows, every text scores low.
+    Votes are counted over every row, and terms over one text of every family of near copies. The
+    classifier's terms are those of all lexicons and the ``max_terms`` surest of the corpus. Their
+    weights are fitted on ``sample_texts`` families, and on some texts of each term besides.
+    Lexicons are vetted and mined on at most as many labelled families; a hash picks the samples.
+    Null labels and ids are ignored, and conflicting labels are averaged. Without rows, every text
+    scores low.
     """
     spark = docs.sparkSession
     keyed = texts(docs).selectExpr("*", "xxhash64(text) AS key")
@@ -83,21 +98,26 @@ def fit_toxicity(
         labels = docs.selectExpr("doc_id", "0 AS toxic").limit(0)
     with temporary_folder(spark, "toxicity") as scratch:
         family = per_row(spark, _families, "long", text_column()).alias("family")
-        index = store(keyed.select("doc_id", "key", family).distinct(), scratch)
-        known = store(_drawn(_with_labels(index, labels), sample_texts), scratch)
+        rows = keyed.select("doc_id", "key", family)
+        index = store(aggregate(rows, rows.columns, "count(*) AS copies"), scratch)
+        distinct = store(_distinct_texts(index, labels), scratch)
+        known = _drawn(distinct.where("label IS NOT NULL"), sample_texts)
         labelled = store(_texts_of(known, keyed).withColumnRenamed("label", "target"), scratch)
         voters = voters.vetted(locate_terms(labelled, voters.terms))
-        voters = voters.extended(mine_lexicons(gather_evidence(labelled, max_terms)))
+        voters = voters.extended(mine_lexicons(gather_evidence(labelled, max_terms, scratch)))
 
-        drawn = _drawn(index.drop("doc_id"), sample_texts).join(F.broadcast(known), "key", "left")
-        sample = store(_with_target(_texts_of(drawn, keyed), voters, voters.first_guess), scratch)
-        evidence = gather_evidence(sample, max_terms)
-        voters = voters.extended(companion_lexicons(evidence))
+        corpus = _with_shares(keyed, distinct, scratch)
+        counted = _with_votes(corpus.where("share > 0"), voters)
+        suspects = suspect_terms(_with_target(counted, voters, voters.first_guess), scratch)
+        voters = voters.extended(companion_lexicons(suspects))
+        terms = sorted({*voters.terms, *surest_terms(suspects, max_terms)})
 
-        label_model = _fit_label_model(keyed.join(F.broadcast(known), "key", "left"), voters)
-        posteriors = _with_target(sample, voters, label_model.posterior).select("key", "target")
-        targets = posteriors.toArrow().sort_by("key")["target"].to_numpy()
-    return ToxicityModel(voters, label_model, *_fit_classifier(replace(evidence, targets=targets)))
+        voted = _with_votes(corpus, voters).withColumn("terms", term_lists(corpus, terms))
+        voted = store(voted.drop("doc_id", "text"), scratch)
+        label_model = _fit_label_model(voted, voters)
+        sample = _fitting_sample(voted.where("share > 0"), _drawn(distinct, sample_texts))
+        evidence = collect_evidence(_with_target(sample, voters, label_model.posterior), terms)
+    return ToxicityModel(voters, label_model, *_fit_classifier(evidence))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -122,9 +142,33 @@ def _families(text: pa.Array) -> pa.Array:
     return pa.array(np.array(least, np.uint64).view(np.int64))
 
 
-def _with_labels(index: DataFrame, labels: DataFrame) -> DataFrame:
+def _distinct_texts(index: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each text's ``family``, ``key`` and number of ``copies``, and its ``label`` if it has one."""
     by_id = aggregate(labels.where("toxic IS NOT NULL"), ["doc_id"], "avg(double(toxic)) AS label")
-    return aggregate(index.join(by_id, "doc_id"), ["family", "key"], "avg(label) AS label")
+    known = aggregate(index.join(by_id, "doc_id"), ["key"], "avg(label) AS label")
+    return aggregate(index, ["family", "key"], "sum(copies) AS copies").join(known, "key", "left")
+
+
+def _with_shares(keyed: DataFrame, distinct: DataFrame, scratch: str) -> DataFrame:
+    """Add ``label`` and ``share``: the copies of a family's first text share 1, the others have 0.
+
+    Only the texts with a label or a copy are looked up, which keeps that table small.
+    """
+    firsts = aggregate(distinct, ["family"], "min(key) AS key").selectExpr("key", "1D AS whole")
+    shares = distinct.join(firsts, "key", "left").selectExpr(
+        "key", "label", "coalesce(whole / copies, 0) AS share"
+    )
+    special = store(shares.where("share < 1 OR label IS NOT NULL"), scratch)
+    return lookup(keyed, special, "key", "doc_id").fillna({"share": 1.0})
+
+
+def _fitting_sample(voted: DataFrame, drawn: DataFrame) -> DataFrame:
+    """The drawn texts and some of each term. Picking by terms alone does not bias a regression."""
+    uses = voted.selectExpr("key", "explode(terms) AS term").distinct()
+    place = "row_number() OVER (PARTITION BY term ORDER BY xxhash64(key)) AS place"
+    examples = uses.selectExpr("key", place).where(f"place <= {_TEXTS_PER_TERM}")
+    chosen = drawn.select("key").union(examples.select("key"))
+    return voted.join(F.broadcast(chosen), "key", "semi").dropDuplicates(["key"])
 
 
 def _drawn(index: DataFrame, limit: int) -> DataFrame:
@@ -138,20 +182,22 @@ def _texts_of(chosen: DataFrame, keyed: DataFrame) -> DataFrame:
     return keyed.join(F.broadcast(chosen), "key").drop("doc_id").dropDuplicates(["key"])
 
 
-def _with_target(sample: DataFrame, voters: Voters, belief: Callable) -> DataFrame:
-    """Add ``target``: a text's label if it has one, or else a belief based on its votes."""
+def _with_votes(docs: DataFrame, voters: Voters) -> DataFrame:
+    return docs.withColumn("votes", per_row(docs.sparkSession, voters.vote, "long", text_column()))
+
+
+def _with_target(voted: DataFrame, voters: Voters, belief: Callable) -> DataFrame:
+    """Add ``target``: a text's label if it has one, or else a belief based on its ``votes``."""
 
-    def believed(text: pa.Array) -> pa.Array:
-        return pa.array(belief(voters.matrix(voters.vote(text))))
+    def believed(votes: pa.Array) -> pa.Array:
+        return pa.array(belief(voters.matrix(votes)))
 
-    guess = per_row(sample.sparkSession, believed, "double", text_column())
-    return sample.withColumn("target", F.coalesce("label", guess))
+    return voted.withColumn("target", F.coalesce("label", F.arrow_udf(believed, "double")("votes")))
 
 
-def _fit_label_model(docs: DataFrame, voters: Voters) -> LabelModel:
+def _fit_label_model(voted: DataFrame, voters: Voters) -> LabelModel:
     """Only the different patterns of votes are gathered; their number is bound by the voters'."""
-    votes = per_row(docs.sparkSession, voters.vote, "long", text_column()).alias("votes")
-    patterns = docs.select(votes, "label").groupBy("votes", "label").count().toArrow()
+    patterns = voted.groupBy("votes", "label").count().toArrow()
     patterns = patterns.sort_by([("votes", "ascending"), ("label", "ascending")])
     matrix = voters.matrix(patterns["votes"])
     counts, labels = patterns["count"].to_numpy(), patterns["label"].to_numpy()

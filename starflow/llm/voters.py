@@ -7,6 +7,7 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from starflow.llm.terms import STEM_MARK, Evidence, terms_of
 
@@ -105,15 +106,12 @@ def mine_lexicons(evidence: Evidence) -> dict[str, list[str]]:
     }
 
 
-def companion_lexicons(evidence: Evidence) -> dict[str, list[str]]:
-    """Lexicons of the words and stems that occur far too often in suspect texts for chance."""
-    texts = np.bincount(evidence.columns)
-    suspect = np.bincount(evidence.columns, evidence.targets[evidence.rows])
-    telling = suspect >= _COMPANION_SHARE * texts + _COMPANION_MARGIN
-    return {
-        "companion_words": list(compress(evidence.terms, telling & ~evidence.is_stem)),
-        "companion_stems": _shortest(set(compress(evidence.terms, telling & evidence.is_stem))),
-    }
+def companion_lexicons(suspects: DataFrame) -> dict[str, list[str]]:
+    """Lexicons of all words and stems that occur far too often in suspect texts for chance."""
+    telling = suspects.where(f"positive >= {_COMPANION_SHARE}D * texts + {_COMPANION_MARGIN}")
+    terms = set(telling.select("term").toArrow()["term"].to_pylist())
+    stems = {term for term in terms if term.endswith(STEM_MARK)}
+    return {"companion_words": sorted(terms - stems), "companion_stems": _shortest(stems)}
 
 
 def _needed_terms(texts: pa.Array) -> np.ndarray:

@@ -6,7 +6,7 @@ import pytest
 
 from starflow.llm.label_model import LabelModel
 from starflow.llm.queries import toxicity_scores
-from starflow.llm.terms import Evidence, terms_of
+from starflow.llm.terms import terms_of
 from starflow.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from starflow.llm.voters import LEXICONS, PATTERNS, Voters, companion_lexicons
 from tests.comparing import frame
@@ -38,9 +38,10 @@ def test_a_long_text_needs_more_terms_but_never_over_three():
     assert voters.vote(pa.array(texts)).to_pylist() == [1, 0, 1]
 
 
-def test_a_companion_stem_extends_no_other():
-    terms, rows, columns = ["plonk*", "plonke*", "plonker"], *np.divmod(np.arange(30), 3)
-    lexicons = companion_lexicons(Evidence(terms, rows, columns, np.ones(10)))
+def test_a_companion_stem_extends_no_other(spark):
+    counts = [(term, 10.0, 10.0) for term in ("plonk*", "plonke*", "plonker")]
+    suspects = frame(spark, "term string, texts double, positive double", counts)
+    lexicons = companion_lexicons(suspects)
     assert lexicons == {"companion_words": ["plonker"], "companion_stems": ["plonk*"]}
 
 
@@ -84,6 +85,20 @@ def test_lexicons_are_mined_from_odd_labels(spark):
     assert predicted == [n % 5 == 0 for n in range(300)]
 
 
+def test_terms_outside_the_sample_are_counted_and_weighed(spark, either_size):
+    endings = ["idiot trash crap"] * 60 + ["loser scum zarf"] * 12 + ["dimwit vermin bullshit"]
+    texts = [f"{prose(n, 60)} {ending}" for n, ending in enumerate(endings + [""] * 500)]
+    copies = [f"{prose(999, 60)} idiot trash crap grobnik"] * 30
+    docs = documents(spark, texts + copies)
+    model, whole = fit_toxicity(docs, sample_texts=20), fit_toxicity(docs)
+    companions = model.voters.lexicons["companion_words"]
+    assert "zarf" in companions and "grobnik" not in companions
+    assert model.voters == whole.voters
+    assert {"zarf", "vermin"} <= set(model.weights)
+    predicted = [row.predicted for row in by_id(score_toxicity(docs, model))]
+    assert predicted == [1] * len(endings) + [0] * 500 + [1] * len(copies)
+
+
 def test_a_saved_model_scores_a_stream_alike_and_is_never_overwritten(spark, tmp_path):
     voters, votes = Voters({"rude": ["zärf", "plonk*"]}, {"loud": "!!"}), np.array([[0, 0], [1, 1]])
     label_model = LabelModel.fit(votes, np.array([9, 1]), np.full(2, np.nan), votes.mean(axis=1))
