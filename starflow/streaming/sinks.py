@@ -6,6 +6,7 @@ uses a watermark: feed rows arrive months out of order, and none may be dropped.
 """
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from starflow.functions.sums import rounded, total
 from starflow.model.feeds import FLIGHTS, LATE_AFTER_DAYS
 from starflow.model.star import FACT
 from starflow.operators.grouping import aggregate
+from starflow.operators.joins import merge_join, tasks_for
 from starflow.sources.delimited import CsvFiles, scan_text
 from starflow.sources.scratch import materialize, temporary_folder
 from starflow.sources.table import Table
@@ -65,7 +67,8 @@ def pair_feeds(flights: DataFrame, bookings: DataFrame, target: str) -> Streamin
 
     Without a watermark, a stream-to-stream join would keep every row in its state for ever. Here
     only rows that still lack their partner are kept: the :func:`unpaired_rows`. A batch reads those
-    in its own ranges of positions, and writes only the ones that it adds or releases.
+    in its own ranges of positions, and writes only the ones that it adds or releases. A larger
+    batch gets more tasks, not larger ones.
     """
 
     def side(rows: DataFrame, name: str) -> DataFrame:
@@ -82,11 +85,12 @@ def pair_feeds(flights: DataFrame, bookings: DataFrame, target: str) -> Streamin
             rows = arrived.unionByName(nearby)
             with_flight = rows.where("flight IS NOT NULL").drop("booking")
             with_booking = rows.where("booking IS NOT NULL").drop("flight")
-            pairs = with_flight.join(with_booking, "row_pos")
+            join = partial(merge_join, key="row_pos", tasks=tasks_for(rows))
+            pairs = join(with_flight, with_booking, how="inner")
             # Tickets first: a replay between the two commits still finds the old waiting rows.
             paired = tickets.append(pairs.select("row_pos", "flight.*", "booking.*"), label)
-            held = arrived.join(paired.select("row_pos"), "row_pos", "anti")
-            released = nearby.select("row_pos").join(paired.select("row_pos"), "row_pos", "semi")
+            held = join(arrived, paired.select("row_pos"), how="anti")
+            released = join(nearby.select("row_pos"), paired.select("row_pos"), how="semi")
             changes = held.unionByName(released, allowMissingColumns=True)
             waiting.append(changes.sortWithinPartitions("row_pos"), label)
         if waiting.is_fragmented():

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from starflow.model.feeds import BOOKINGS, FLIGHTS
-from starflow.operators.joins import BROADCAST_BYTES
+from starflow.operators.joins import BROADCAST_BYTES, TASK_ROWS
 from starflow.sources import table
 from starflow.sources.datasets import landed_schema
 from starflow.streaming import sinks
@@ -66,6 +66,16 @@ def test_rows_wait_for_their_partner_and_no_longer(spark, land, target):
     assert tuples(sinks.unpaired_rows(spark, target).select("row_pos")) == [(4,)]
 
 
+def test_a_large_batch_is_paired_in_tasks_of_bounded_size(spark, land, target, settings):
+    flights = land(FLIGHTS, *map(feed_row, range(1000))).select("row_pos", "seat")
+    bookings = land(BOOKINGS, *map(feed_row, range(1, 1001))).select("row_pos", "currency")
+    with settings({TASK_ROWS[0]: "100"}):
+        tickets = sinks.pair_feeds(flights, bookings, target).catch_up().read()
+    assert sorted(tuples(tickets)) == [(n, None, None) for n in range(1, 1000)]
+    assert max(n for _, n in tuples(tickets.groupBy("_metadata.file_name").count())) <= 100
+    assert sorted(tuples(sinks.unpaired_rows(spark, target).select("row_pos"))) == [(0,), (1000,)]
+
+
 def test_a_replayed_batch_adds_no_member_and_no_fact(spark, tmp_path, target):
     tickets = pair(
         frame(spark, landed_schema(FLIGHTS), [feed_row(0, record_id="1"), feed_row(1)]),
