@@ -13,6 +13,7 @@ from starflow.operators.grouping import aggregate, first_per_key, last_per_key,
 from starflow.operators.joins import broadcast_if_small, lookup
 from starflow.operators.ordering import number_positions
 from starflow.operators.projection import compute_once
+from starflow.operators.sieve import Sieve
 from starflow.session import concurrently
 from starflow.sources.datasets import read_feeds
 from starflow.sources.scratch import materialize, temporary_folder
@@ -40,7 +41,7 @@ def fact_upsert_by_record(
     tickets = valid_tickets(*read_feeds(spark, data_dir), list(FIELDS))
     load_id = new_load_id()
     with temporary_folder(spark, "upsert") as scratch:
-        winners = materialize(last_per_key(tickets, ["record_id"], "row_pos"), scratch)
+        winners = _last_versions(materialize(tickets, scratch), scratch)
         extend = partial(extend_dimensions, warehouse, winners, load_id=load_id, scratch=scratch)
         groups = concurrently(spark, [partial(extend, group) for group in DIMENSION_GROUPS])
         incoming = materialize(unnumbered_facts(winners, key_maps(groups)), scratch)
@@ -56,8 +57,11 @@ def fact_upsert_by_record(
     # A new member may take a number that an untouched fact held as an orphan key.
     status = "if(was_stored OR merge_action <> 'kept', status, NULL) AS status"
     columns = ("fact_key", "record_id", status, "delay_min", "ticket_price", "price_usd")
-    described = lookup(merged, materialize(statuses), "status_key", FACT.key)
-    return described.selectExpr(*columns, "merge_action").distinct()
+    described = lookup(merged, materialize(statuses.distinct()), "status_key", FACT.key)
+    result = described.selectExpr(*columns, "merge_action")
+    # Only stored facts can have copies.
+    is_new = "merge_action = 'inserted'"
+    return result.where(f"NOT ({is_new})").distinct().unionByName(result.where(is_new))
 
 
 def fact_deduplicate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -187,26 +191,38 @@ def star_flat_export(spark: SparkSession, location: str, output: str | None = No
     return publish_table(filed, output, "flat_tickets", _EXPORT_FOLDERS).drop(*_EXPORT_FOLDERS)
 
 
+def _last_versions(tickets: DataFrame, scratch: str) -> DataFrame:
+    """Each record's last ticket. Of tickets that surely came once, only the id is shuffled."""
+    versions = aggregate(tickets, ["record_id"], "count(*) AS versions")
+    single, resent = Sieve(versions.where("versions > 1"), "record_id", scratch).split(tickets)
+    return single.unionByName(materialize(last_per_key(resent, ["record_id"], "row_pos"), scratch))
+
+
 def _merge(stored: DataFrame, incoming: DataFrame, highest_key: int, scratch: str) -> DataFrame:
     """All facts after a merge of unnumbered ones with unique ``record_id``, and the action.
 
-    The stored facts' ids are probed with the incoming ones; their other columns pass through once.
+    The stored facts' ids are probed with the incoming ones. Whole rows are joined only where an id
+    may be on both sides; all others pass through without a shuffle.
     """
     incoming_ids = incoming.select("record_id")
     probed = lookup(
         stored.select(FACT.key, "record_id"), incoming_ids, "record_id", FACT.key, "semi"
     )
     matched = materialize(probed.select("record_id").distinct(), scratch)
-    unmatched = materialize(
-        incoming.join(broadcast_if_small(matched), "record_id", "anti"), scratch
-    )
-    inserted = number_positions(unmatched, FACT.key, "row_pos", highest_key + 1, unmatched, scratch)
+    sieve = Sieve(matched, "record_id", scratch)
+    untouched, touched = sieve.split(stored)
+    fresh, candidates = sieve.split(incoming)
+    candidates = materialize(candidates, scratch)
+    unmatched = fresh.unionByName(candidates.join(broadcast_if_small(matched), "record_id", "anti"))
+    positions = materialize(unmatched.select("row_pos"), scratch)
+    inserted = number_positions(unmatched, FACT.key, "row_pos", highest_key + 1, positions, scratch)
 
     values = [name for name in FACT.column_names if name not in (FACT.key, "record_id")]
-    corrections = incoming.selectExpr("record_id", f"struct({', '.join(values)}) AS new")
-    merged = lookup(stored, corrections, "record_id", FACT.key).selectExpr(
+    corrections = candidates.selectExpr("record_id", f"struct({', '.join(values)}) AS new")
+    merged = lookup(touched, corrections, "record_id", FACT.key).selectExpr(
         *(f"if(new IS NULL, {c}, new.{c}) AS {c}" if c in values else c for c in stored.columns),
         "if(new IS NULL, 'kept', 'updated') AS merge_action",
     )
     added = inserted.selectExpr(*FACT.column_names, "'inserted' AS merge_action")
-    return merged.unionByName(added, allowMissingColumns=True)
+    kept = untouched.selectExpr("*", "'kept' AS merge_action")
+    return merged.unionByName(kept).unionByName(added, allowMissingColumns=True)

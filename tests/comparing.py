@@ -41,7 +41,7 @@ def physical_plan(rows: DataFrame) -> str:
 
 @contextmanager
 def counting_rows(spark: SparkSession) -> Iterator[Counter]:
-    """Count the rows that tasks ``read`` from files and ``wrote`` to them during a block."""
+    """Count the rows that tasks ``read`` and ``wrote`` in a block, and the ``shuffled_bytes``."""
     context, counts = spark._jsc.sc(), Counter()
     no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
 
@@ -54,6 +54,7 @@ def counting_rows(spark: SparkSession) -> Iterator[Counter]:
     stages = newest_stages()
     while stages.hasNext() and (stage := stages.next()).stageId() > earlier:
         counts.update(read=stage.inputRecords(), wrote=stage.outputRecords())
+        counts.update(shuffled_bytes=stage.shuffleWriteBytes())
 
 
 def tuples(rows: DataFrame) -> list[tuple]:
