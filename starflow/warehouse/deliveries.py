@@ -48,7 +48,8 @@ ALL_DAYS = Period()
 def deliveries_in(tickets: DataFrame, *measures: str) -> dict[Delivery, tuple]:
     """The deliveries among paired tickets, oldest first, each with any further aggregates."""
     figures = ("count_if(has_flight)", "count_if(has_booking)", "min(row_pos)", "max(row_pos)")
-    rows = aggregate(tickets, ["string(delivered_on)"], *figures, *measures).collect()
+    days = aggregate(tickets, ["delivered_on"], *figures, *measures)
+    rows = days.selectExpr("string(delivered_on)", "* EXCEPT (delivered_on)").collect()
     size = len(Delivery._fields)
     return {Delivery(*row[:size]): row[size:] for row in sorted(rows, key=lambda row: row[0] or "")}
 
@@ -63,11 +64,20 @@ class Batch:
 
     def tickets(self) -> DataFrame:
         """The raw tickets. Only their range of positions is read from the feeds."""
+        return self._on_days(pair(*map(self._in_range, self.feeds)))
+
+    def among(self, tickets: DataFrame) -> DataFrame:
+        """This batch's share of tickets that are paired already."""
+        return self._on_days(self._in_range(tickets))
+
+    def _in_range(self, rows: DataFrame) -> DataFrame:
         first = min(delivery.first_pos for delivery in self.deliveries)
         last = max(delivery.last_pos for delivery in self.deliveries)
+        return rows.where(f"row_pos BETWEEN {first} AND {last}")
+
+    def _on_days(self, tickets: DataFrame) -> DataFrame:
         days = ", ".join(f"DATE '{delivery.day}'" for delivery in self.deliveries)
-        sides = (feed.where(f"row_pos BETWEEN {first} AND {last}") for feed in self.feeds)
-        return pair(*sides).where(f"delivered_on IN ({days})")
+        return tickets.where(f"delivered_on IN ({days})")
 
 
 @dataclass(frozen=True)

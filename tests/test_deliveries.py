@@ -10,6 +10,7 @@ from starflow.plans import ingest, loads, maintenance
 from starflow.plans.schedule import load_new_deliveries, withdraw_deliveries
 from starflow.sources.datasets import read_feeds
 from starflow.sources.table import Table
+from starflow.warehouse.deliveries import Batch
 from starflow.warehouse.load import Load
 from starflow.warehouse.store import Warehouse
 from starflow.warehouse.tickets import pair
@@ -62,6 +63,24 @@ def test_a_rerun_takes_the_new_delivery_and_a_retry_nothing(spark, landed, wareh
         run(*both, (SECOND, "3"))
 
 
+def test_a_backfill_ends_a_stopped_load_and_pairs_the_other_quarters_once(
+    spark, landed, warehouse, monkeypatch
+):
+    spring, summer = date(2024, 4, 1), date(2024, 7, 1)
+    data = landed((summer, "1"), (spring, "2"), (FIRST, "3"), (summer, "4"), (spring, None))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Load, "_commit_dimensions", lambda *_: 1 / 0)
+        loads.warehouse_backfill(spark, data, warehouse.location)
+
+    paired, tickets = [], Batch.tickets
+    monkeypatch.setattr(Batch, "tickets", lambda batch: paired.append(batch) or tickets(batch))
+    loads.warehouse_backfill(spark, data, warehouse.location)
+    assert [len(batch.deliveries) for batch in paired] == [1, 2]
+    assert records(warehouse) == [(1, 3), (2, 2), (3, 1), (4, 4)]
+    assert list(map(warehouse.is_loaded, warehouse.ledger.loads())) == [True] * 3
+    assert tuples(warehouse.quarantine.read().select("row_pos")) == [(4,)]
+
+
 def test_a_load_id_is_not_reused_for_other_tickets(spark, landed, warehouse):
     load = Load(warehouse.create(), "week-1")
     load.run(pair(*read_feeds(spark, landed((FIRST, "1")))))
