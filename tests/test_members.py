@@ -1,11 +1,15 @@
 """Resolving members on the paths that only large loads or large dimensions take."""
 
+import re
+
 from starflow.model.star import AIRPORT, PASSENGER
 from starflow.operators.joins import BROADCAST_BYTES, fits_broadcast
 from starflow.operators.ordering import BLOCK_ROWS
+from starflow.warehouse.facts import resolve_keys
+from starflow.warehouse.load import key_maps
 from starflow.warehouse.members import resolve_members, stored_members
 from starflow.warehouse.store import Snapshot
-from tests.comparing import frame, tuples
+from tests.comparing import frame, physical_plan, tuples
 from tests.samples import write_data
 
 
@@ -33,3 +37,17 @@ def test_a_small_load_into_a_large_dimension(spark, tmp_path, settings):
         assert fits_broadcast(tickets) and not fits_broadcast(stored_members(star, [PASSENGER]))
         members = resolve_members(tickets, star, [PASSENGER], str(tmp_path / "scratch"))
     assert dict(tuples(members.key_map())) == {"passenger:P7": 7, "passenger:NEW": 5000}
+
+
+def test_a_large_lookup_reads_the_tickets_once_and_sorts_by_a_number(spark, tmp_path, as_if_large):
+    tickets = spark.range(100).selectExpr(
+        "id AS row_pos", "if(id < 50, 'HUB', 'A' || id) AS origin_airport"
+    )
+    routes = tickets.selectExpr("*", "origin_airport AS destination_airport")
+    star = Snapshot(spark, write_data(tmp_path))
+    members = resolve_members(routes, star, (AIRPORT,), str(tmp_path / "scratch"))
+    keyed = resolve_keys(tickets, key_maps([members]))
+    plan = physical_plan(keyed)
+    assert len(re.findall(r"^\(\d+\) Range", plan, re.MULTILINE)) == 1
+    assert re.findall(r"\) SortMergeJoin\nLeft keys \[\d+\]: \[(\w+)", plan) == ["_salt"]
+    assert sorted(tuples(keyed)) == [(n, max(1, n - 48)) for n in range(100)]
